@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Any character other than ASCII digits, signs, exponent letters, points, commas and padding up to U+0020.
-_FOREIGN_CHARACTER = r"[^0-9+\-eE.,\x00-\x20]"
+# Nothing but ASCII digits, signs, exponent letters, points, commas and padding up to U+0020.
+_NUMERIC_LINE = r"^[0-9+\-eE.,\x00-\x20]*+\z"
 
 
 def split_numbers(line: Column | str) -> Column:
@@ -17,4 +17,4 @@ def split_numbers(line: Column | str) -> Column:
     field gives a null element, and an overflow an infinite one.
     """
     fields = F.split(F.rtrim(line, F.lit(",")), ",")
-    return F.when(~F.rlike(line, F.lit(_FOREIGN_CHARACTER)), fields.try_cast("array<double>"))
+    return F.when(F.rlike(line, F.lit(_NUMERIC_LINE)), fields.try_cast("array<double>"))

@@ -1,4 +1,4 @@
-"""Expressions over ``array<double>`` columns.
+"""Expressions over vector columns. These may hold floats too; arithmetic is always in double precision.
 
 Up to ``UNROLLED_WIDTH`` values, arithmetic is written out element by element, which keeps it in whole-stage code
 generation. Wider vectors use higher-order functions, so that plans do not grow with the width.
@@ -27,7 +27,7 @@ def is_finite(number: Column | str) -> Column:
 def all_finite(vector: str) -> Column:
     """True if the list exists and holds no null, NaN or infinity; never null."""
     # array_contains gives null, not false, when it finds nothing in a list that holds a null.
-    found = " OR ".join(f"array_contains({quoted(vector)}, double('{bad}'))" for bad in ("NaN", "inf", "-inf"))
+    found = " OR ".join(f"array_contains({quoted(vector)}, float('{bad}'))" for bad in ("NaN", "inf", "-inf"))
     return F.expr(f"({found}) IS FALSE")
 
 
@@ -60,7 +60,7 @@ def norm(vector: str) -> Column:
 def _sum_of_terms(term: str, left: str, right: str, width: int) -> Column:
     left, right = quoted(left), quoted(right)
     if 0 < width <= UNROLLED_WIDTH:
-        terms = (term.format(a=f"get({left}, {pos})", b=f"get({right}, {pos})") for pos in range(width))
+        terms = (term.format(a=f"double(get({left}, {pos}))", b=f"get({right}, {pos})") for pos in range(width))
         return F.expr(" + ".join(terms))
-    terms = f"zip_with({left}, {right}, (a, b) -> {term.format(a='a', b='b')})"
+    terms = f"zip_with({left}, {right}, (a, b) -> {term.format(a='double(a)', b='b')})"
     return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.constants import small_table
 from fitloom.jobs.outputs import publish, read_output, report_input
 from fitloom.operators.centers import Centers, with_nearest
-from fitloom.operators.kmeans import kmeans_init, kmeans_trace, lloyd_rounds, trace_table
+from fitloom.operators.kmeans import TRACE_SCHEMA, kmeans_init, kmeans_trace, lloyd_rounds, trace_rows, trace_table
 from fitloom.operators.point_sets import packed_points
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.side_tables import collect_model
@@ -85,13 +85,13 @@ def resumable_kmeans(points: DataFrame, width: int, start: Centers | None, n_rou
     if not log.unbroken_until():
         if start is None:
             raise ValueError(f"{output} holds no saved centers, so the run needs a start")
-        log.write(trace_table(spark, [], start), version=0)
+        log.write_rows(trace_rows([], start), TRACE_SCHEMA, 0)
     done = log.unbroken_until() - 1
     if done < n_rounds:
         centers = Centers.collect(log.read(done), width)
         with packed_points(points, width) as packed:
             for finished in lloyd_rounds(packed, centers, n_rounds, done):
-                log.write(trace_table(spark, [finished]), version=finished.round_no)
+                log.write_rows(trace_rows([finished]), TRACE_SCHEMA, finished.round_no)
     return log.read_log(stop=n_rounds + 1).where(F.col("round_no") > 0)
 
 

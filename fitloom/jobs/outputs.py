@@ -16,6 +16,7 @@ logger = logging.getLogger(__name__)
 def publish(df: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write the table ``name``. For its readers, this replaces what an earlier run wrote in one atomic step."""
     VersionedTable(df.sparkSession, f"{output}/{name}").write(df, partition_by=partition_by)
+    logger.info("published %s/%s", output, name)
 
 
 def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:

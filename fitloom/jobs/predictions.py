@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import is_vector
 from fitloom.operators.feed import latest_versions, version
 from fitloom.operators.scoring import predict
 from fitloom.operators.side_tables import broadcast_if_small
@@ -21,8 +20,8 @@ class PredictionTable:
 
     The predictions for the stored examples are written once, as ``stored``. A merge rewrites only ``merged``, the rows
     of the examples that messages have touched, and these take the place of the stored rows when the table is read.
-    So a merge costs in proportion to the feed, not to the table. A deleted example keeps a row without a model in
-    ``merged``, so that an older message which arrives late cannot bring it back.
+    So a merge costs in proportion to the feed, not to the table. Each touched example also has one row without a
+    model, which records its version. That is all a deleted one keeps, so an older message cannot bring it back.
     """
 
     def __init__(self, folder: str, models: DataFrame, width: int):
@@ -41,18 +40,16 @@ class PredictionTable:
         newer = latest_versions(feed.select(*_VERSION_COLUMNS, "withdrawn", "features"))
         held = self._merged.read() if self._merged.versions() else None
         if held is not None:
-            known = held.select(F.col("example_id").alias("_id"), version().alias("_version"))
+            known = _versions(held).select(F.col("example_id").alias("_id"), version().alias("_version"))
             newer = newer.join(known, (F.col("example_id") == F.col("_id")) & (version() <= F.col("_version")), "anti")
         newer = materialize(newer)
         if newer.isEmpty():
             return False
 
-        is_live = ~F.col("withdrawn") & is_vector("features", self._width)
-        written = self._predict(newer.where(is_live)).select(*_VERSION_COLUMNS, "model_id", "prediction")
-        rows = written.unionByName(newer.where(~is_live).select(*_VERSION_COLUMNS), allowMissingColumns=True)
-        if held is not None:
-            rows = rows.unionByName(held.join(broadcast_if_small(newer.select("example_id")), "example_id", "anti"))
-        self._merged.write(rows)
+        live = usable_vectors(newer.where(~F.col("withdrawn")), self._width)
+        predictions = self._predict(live).select(*_VERSION_COLUMNS, "model_id", "prediction")
+        rows = predictions.unionByName(newer.select(*_VERSION_COLUMNS), allowMissingColumns=True)
+        self._merged.write(rows if held is None else rows.unionByName(_without(held, newer)))
         return True
 
     def read(self) -> DataFrame:
@@ -62,8 +59,16 @@ class PredictionTable:
         if not self._merged.versions():
             return stored.select(*columns)
         merged = self._merged.read()
-        untouched = stored.join(broadcast_if_small(merged.select("example_id")), "example_id", "anti")
+        untouched = _without(stored, _versions(merged))
         return untouched.select(*columns).union(merged.where(F.isnotnull("model_id")).select(*columns))
 
     def _predict(self, rows: DataFrame) -> DataFrame:
         return predict(add_intercept(rows), self._models, self._width + 1)
+
+
+def _versions(merged: DataFrame) -> DataFrame:
+    return merged.where(F.isnull("model_id"))
+
+
+def _without(rows: DataFrame, examples: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(examples.select("example_id")), "example_id", "anti")

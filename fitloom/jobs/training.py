@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from fitloom.functions.constants import small_table
 from fitloom.jobs.outputs import publish, read_output, report_input
 from fitloom.operators.blocks import block_count
-from fitloom.operators.descent import RULES, Initializer, UpdateRule, descend, resume, zero_start
+from fitloom.operators.descent import HISTORY_SCHEMA, RULES, Initializer, Step, UpdateRule, descend, resume, zero_start
 from fitloom.operators.losses import Loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.ordering import zip_by_position
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.scoring import score_all
-from fitloom.operators.training import Training, compare_rules, history_table, objective_of, read_history, train_model
+from fitloom.operators.side_tables import collect_model
+from fitloom.operators.training import Training, compare_rules, objective_of, train_model
 from fitloom.operators.validation import add_intercept, assemble_examples
 from fitloom.sources.synthetic import generate_linear_data
 from fitloom.sources.versioned import VersionedTable
@@ -69,7 +70,7 @@ def training_job(
     report_input(spark, output, examples.count(), batches.n_rows)
     rule = schedule.rule(optimizer, rate, batches.n_rows)
     training = train_model(batches, width + 1, rule, schedule.steps, seed=schedule.seed)
-    history = history_table(spark, training.history)
+    history = training.history_table(spark)
     publish(history, output, "history")
     publish(training.model_table(spark), output, "model")
     return history
@@ -135,11 +136,12 @@ def resumable_training(
     if n_saved <= steps:
         with objective_of(data, width, steps, loss) as objective:
             if n_saved:
-                remaining = resume(objective, rule, read_history(log.read_log(stop=n_saved), width), steps)
+                saved = sorted(collect_model(log.read_log(stop=n_saved), 3 * width))
+                remaining = resume(objective, rule, [Step.from_row(row) for row in saved], steps)
             else:
                 remaining = descend(objective, rule, initializer(width, seed), steps)
             for step in remaining:
-                log.write(history_table(spark, [step]), version=step.step)
+                log.write_rows([step.row()], HISTORY_SCHEMA, step.step)
     return log.read_log(stop=steps + 1)
 
 

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import small_table
+from fitloom.errors import ModelTooLargeError
+from fitloom.functions.constants import evaluated_once, small_table
 from fitloom.functions.matrices import nearest_rows, squared_distances, to_matrix
 from fitloom.functions.vectors import is_vector, squared_distance
-from fitloom.operators import side_tables
+from fitloom.operators.side_tables import collect_model, pair_with_each
 from fitloom.operators.validation import usable_vectors
 
 
@@ -38,7 +39,15 @@ class Centers:
     @classmethod
     def collect(cls, centers: DataFrame, width: int) -> Centers:
         """Centers from a table, which must be within the size bound for models."""
-        return cls.of(side_tables.collect_model(centers.select("cluster_id", "center"), width), width)
+        return cls.of(collect_model(centers.select("cluster_id", "center"), width), width)
+
+    @classmethod
+    def collect_if_small(cls, centers: DataFrame, width: int) -> Centers | None:
+        """Centers from a table, or ``None`` if it is beyond the size bound for models."""
+        try:
+            return cls.collect(centers, width)
+        except ModelTooLargeError:
+            return None
 
     def __len__(self) -> int:
         return len(self.ids)
@@ -59,7 +68,7 @@ class Centers:
 
 def center_distances(points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
     """Every point once for each center, with its ``cluster_id`` and ``distance``."""
-    paired = side_tables.pair_with_each(points, centers.select("cluster_id", "center"), width)
+    paired = pair_with_each(points, centers.select("cluster_id", "center"), width)
     return paired.withColumn("distance", F.sqrt(squared_distance("features", "center", width))).drop("center")
 
 
@@ -69,9 +78,9 @@ def assign_clusters(points: DataFrame, key: str, centers: DataFrame, width: int)
     Both are null for an unusable point, or if there is no center. Centers within the size bound travel to the points.
     Beyond it, distances come from a join and are reduced by the points' unique ``key``.
     """
-    pairs = side_tables.collect_if_small(centers.select("cluster_id", "center"), side_tables.MAX_MODEL_VALUES // width)
-    if pairs is not None:
-        return with_nearest(points, Centers.of(pairs, width))
+    held = Centers.collect_if_small(centers, width)
+    if held is not None:
+        return with_nearest(points, held)
     distances = center_distances(usable_vectors(points.select(key, "features"), width), centers, width)
     nearest = distances.groupBy(key).agg(F.min(F.struct("distance", "cluster_id")).alias("nearest"))
     return points.join(nearest.select(key, "nearest.cluster_id", "nearest.distance"), key, "left")
@@ -116,4 +125,5 @@ def _add_nearest(points: DataFrame, centers: Centers, vector: str) -> DataFrame:
         missing = vectors.is_null().to_numpy(zero_copy_only=False)
         return found.take(pa.array(np.cumsum(~missing) - 1, mask=missing))
 
-    return points.withColumn("_nearest", nearest_center(vector)).select("*", "_nearest.*").drop("_nearest")
+    assigned = points.withColumn("_nearest", evaluated_once(nearest_center(vector)))
+    return assigned.select("*", "_nearest.*").drop("_nearest")

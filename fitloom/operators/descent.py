@@ -13,6 +13,10 @@ import numpy as np
 
 from fitloom.errors import DivergedError, EmptyInputError
 
+HISTORY_SCHEMA = (
+    "step int, batch_rows bigint, cost double, gradient array<double>, weights array<double>, delta array<double>"
+)
+
 
 class Measurement(NamedTuple):
     """What a batch says about some weights: its size, its mean loss, and its gradient summed over its rows."""
@@ -52,6 +56,15 @@ class Step(NamedTuple):
     weights: np.ndarray
     delta: np.ndarray
 
+    def row(self) -> tuple:
+        """The step as a row of ``HISTORY_SCHEMA``."""
+        return self.step, *self.measured, self.weights, self.delta
+
+    @classmethod
+    def from_row(cls, row: Sequence) -> Step:
+        step, batch_rows, cost, gradient, weights, delta = row
+        return cls(step, Measurement(batch_rows, cost, np.array(gradient)), np.array(weights), np.array(delta))
+
 
 UpdateRule = Callable[[State, Measurement], State]
 

@@ -105,7 +105,7 @@ def group_collect(df: DataFrame, keys: Mapping[str, Column], order: str, lists:
 def group_chunks(
     df: DataFrame, keys: Mapping[str, Column], order: str, lists: Mapping[str, str], chunk_rows: int
 ) -> DataFrame:
-    """Like :func:`group_collect` for groups of any size: a group comes as rows ``chunk_no`` 0, 1, ... of bounded length.
+    """Like :func:`group_collect` for groups of any size: a group comes in bounded rows, ``chunk_no`` 0, 1, ...
 
     Every chunk but a group's last holds exactly ``chunk_rows`` rows.
     """

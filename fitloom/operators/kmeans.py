@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.constants import small_table
 from fitloom.functions.tickets import ticket
-from fitloom.operators.centers import Centers
+from fitloom.operators.centers import Centers, assign_clusters
+from fitloom.operators.folds import vector_mean
 from fitloom.operators.ordering import first_per_group, take_first
 from fitloom.operators.point_sets import PointSet, Tally, cached_points, packed_points
 from fitloom.operators.sampling import (
@@ -28,6 +29,7 @@ from fitloom.operators.sampling import (
     with_tickets,
 )
 from fitloom.operators.side_tables import collect_model
+from fitloom.workspace import materialize
 
 TRACE_SCHEMA = "round_no int, cluster_id bigint, center array<double>, n_points bigint"
 
@@ -111,9 +113,19 @@ def kmeans_trace(points: DataFrame, start: Centers, n_rounds: int) -> list[Round
         return list(lloyd_rounds(packed, start, n_rounds))
 
 
-def kmeans_fit(points: DataFrame, start: Centers, n_rounds: int) -> DataFrame:
-    """The surviving centers after ``n_rounds``: ``cluster_id``, ``center`` and ``n_points`` won in the last round."""
-    return kmeans_trace(points, start, n_rounds)[-1].table(points.sparkSession)
+def kmeans_fit(points: DataFrame, key: str, centers: DataFrame, width: int, n_rounds: int) -> DataFrame:
+    """The surviving centers after ``n_rounds``: ``cluster_id``, ``center`` and ``n_points`` won in the last round.
+
+    Centers beyond the size bound for models stay in a table, which every round joins to the points.
+    """
+    _check_rounds(n_rounds)
+    start = Centers.collect_if_small(centers, width)
+    if start is not None:
+        return kmeans_trace(points, start, n_rounds)[-1].table(points.sparkSession)
+    for _ in range(n_rounds):
+        means = vector_mean(assign_clusters(points, key, centers, width), "features", width, ["cluster_id"])
+        centers = materialize(means.selectExpr("cluster_id", "mean AS center", "n_rows AS n_points"))
+    return centers
 
 
 def centers_before_round(points: DataFrame, start: Centers, round_no: int) -> Centers:
@@ -199,13 +211,17 @@ def kmeans_minibatch(
         return means.centers.table(points.sparkSession, rows.tally(means.centers).n_points)
 
 
-def trace_table(spark: SparkSession, trace: Iterable[Round], start: Centers | None = None) -> DataFrame:
-    """One row for each round and surviving center, as in ``TRACE_SCHEMA``. A ``start`` is listed under number 0."""
+def trace_rows(trace: Iterable[Round], start: Centers | None = None) -> list[tuple]:
+    """One row of ``TRACE_SCHEMA`` for each round and surviving center. A ``start`` is listed under number 0."""
     rows = [(0, *center, None) for center in zip(start.ids, start.coordinates)] if start else []
     for finished in trace:
         centers = zip(finished.centers.ids, finished.centers.coordinates, finished.n_points)
         rows.extend((finished.round_no, *center) for center in centers)
-    return small_table(spark, rows, TRACE_SCHEMA)
+    return rows
+
+
+def trace_table(spark: SparkSession, trace: Iterable[Round], start: Centers | None = None) -> DataFrame:
+    return small_table(spark, trace_rows(trace, start), TRACE_SCHEMA)
 
 
 def progress_table(spark: SparkSession, trace: Iterable[Round]) -> DataFrame:

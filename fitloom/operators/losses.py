@@ -31,18 +31,20 @@ class RowLoss:
 
     def __call__(self, examples: DataFrame, weights: np.ndarray) -> Measurement:
         width = len(weights)
-        if width < UNROLLED_WIDTH:
-            terms = f"array(cost, {', '.join(f'slope * get(features, {pos})' for pos in range(width))})"
-        else:
-            terms = "array_prepend(transform(features, value -> slope * value), cost)"
         rows = (
             examples.withColumn("weights", evaluated_once(constant(weights.tolist(), "array<double>")))
             .withColumn("prediction", dot("features", "weights", width))
             .withColumns({"cost": self.cost, "slope": self.slope})
-            .selectExpr(f"{terms} AS terms")
         )
-        ((n_rows, (cost, *gradient)),) = vector_sum(rows, "terms", width + 1).collect()
-        return Measurement(n_rows, cost / max(1, n_rows), np.array(gradient))
+        if width <= UNROLLED_WIDTH:
+            gradient = ", ".join(f"sum(slope * get(features, {pos}))" for pos in range(width))
+            sums = rows.selectExpr("count(*)", f"array(sum(cost), {gradient})")
+        else:
+            terms = rows.selectExpr("array_prepend(transform(features, value -> slope * value), cost) AS terms")
+            sums = vector_sum(terms, "terms", 1 + width)
+        ((n_rows, totals),) = sums.collect()
+        totals = np.array(totals, dtype=np.float64)
+        return Measurement(n_rows, totals[0] / max(1, n_rows), totals[1:])
 
 
 def huber_loss(threshold: float = 1.0) -> RowLoss:

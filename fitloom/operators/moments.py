@@ -75,7 +75,7 @@ def sum_moments(examples: DataFrame, width: int, by: Sequence[str] = ()) -> Data
     """The ``moments`` of validated examples, for each value of ``by`` or overall."""
     if not is_narrow(width):
         return add_moments(_batch_moments(examples, width, by), width, by)
-    values = [f"get(features, {pos}) AS _z{pos}" for pos in range(width)] + [f"target AS _z{width}"]
+    values = [f"double(get(features, {pos})) AS _z{pos}" for pos in range(width)] + [f"double(target) AS _z{width}"]
     sums = (f"coalesce(sum(_z{row} * _z{column}), 0D)" for row, column in zip(*np.triu_indices(width + 1)))
     moments = F.expr(f"array(double(count(*)), {', '.join(sums)})")
     return examples.selectExpr(*map(quoted, by), *values).groupBy(*by).agg(moments.alias("moments"))

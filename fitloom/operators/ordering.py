@@ -22,6 +22,13 @@ _MAX_CANDIDATES = 1 << 17
 _ROWS_PER_RANGE = 50_000
 _MAX_TOP_ROWS = 10_000
 
+# Cut points of any type travel as JSON, whose default formats would drop the microseconds.
+_CUT_FORMAT = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 class Descending(NamedTuple):
     """A key that sorts from the greatest value down, with nulls last. Plain keys sort upwards, with nulls first."""
@@ -40,7 +47,7 @@ class KeyRanges:
     every action; here a retried task or a second action sees the same ranges, so nothing has to be stored.
 
     The keys together must be unique, which lets a value of the first key that holds most rows span many ranges.
-    With ``weight``, a row takes up that many positions instead of one.
+    The table must give the same rows whenever it is read. With ``weight``, a row takes up that many positions.
     """
 
     def __init__(self, df: DataFrame, *keys: SortKey, weight: str | None = None):
@@ -49,6 +56,7 @@ class KeyRanges:
         self._names = [f"_key{place}" for place in range(len(keys))]
         self._keys = [Descending(name) if isinstance(key, Descending) else name for name, key in zip(self._names, keys)]
         self._rows = df.withColumns(dict(zip(self._names, map(_value, keys))))
+        self._key_type = self._rows.select(*self._names).schema
         self._weight = weight
 
         candidates = self._sample_cuts()
@@ -86,20 +94,22 @@ class KeyRanges:
         n_slots = min(_CANDIDATES_PER_RANGE * shuffle_width(self._rows.sparkSession), _MAX_CANDIDATES) - 1
         luck = F.xxhash64(*self._names)
         sample = self._rows.select(*self._names).sample(fraction=_CANDIDATE_RATE, seed=0)
-        winners = sample.groupBy(F.pmod(luck, F.lit(n_slots))).agg(F.min_by(F.struct(*self._names), luck).alias("cut"))
-        in_order = winners.select("cut.*").orderBy(*map(_sort_order, self._keys))
-        return [cut for (cut,) in in_order.select(F.to_json(F.struct(*self._names))).take(n_slots)]
+        cut = F.to_json(F.min_by(F.struct(*self._names), luck), _CUT_FORMAT).alias("cut")
+        cuts = sample.groupBy(F.pmod(luck, F.lit(n_slots))).agg(cut)
+        # Sorting the cuts as they will be read back keeps positions right even for a value that JSON alters.
+        read_back = cuts.withColumn("keys", F.from_json("cut", self._key_type, _CUT_FORMAT)).select("cut", "keys.*")
+        return [cut for (cut,) in read_back.orderBy(*map(_sort_order, self._keys)).select("cut").take(n_slots)]
 
     def _route(self, cuts: list[str]) -> DataFrame:
         """Add the number of cuts at or before each row, by a binary search with one projection for each level."""
         depth = len(cuts).bit_length()
         padded = cuts + cuts[-1:] * (2**depth - 1 - len(cuts))
-        cuts_type = ArrayType(self._rows.select(*self._names).schema)
         descend = F.expr(f"2 * {RANGE} + if({self._reaches_cut()}, 1, 0)")
         rows = self._rows.withColumn(RANGE, F.lit(0))
         for level in range(depth):
             stride = 2 ** (depth - level)
-            level_cuts = F.from_json(F.lit(f"[{','.join(padded[stride // 2 - 1 :: stride])}]"), cuts_type)
+            as_json = F.lit(f"[{','.join(padded[stride // 2 - 1 :: stride])}]")
+            level_cuts = F.from_json(as_json, ArrayType(self._key_type), _CUT_FORMAT)
             rows = rows.withColumn("_cut", F.get(level_cuts, RANGE)).withColumn(RANGE, descend)
         return rows.drop("_cut").withColumn(RANGE, F.expr(f"least({RANGE}, {len(cuts)})"))
 
@@ -133,9 +143,9 @@ def take_first(df: DataFrame, n: int, *keys: SortKey, name: str = "sort_pos") ->
     if n > _MAX_TOP_ROWS:
         return row_index(df, *keys, name=name).where(F.col(name) < n)
     order = [_sort_order(key) for key in keys]
-    # The window has no partitions, but it sees only the n rows that the top-k leaves.
-    place = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
-    return df.orderBy(*order).limit(max(n, 0)).withColumn(name, place)
+    # Each task passes on only its own first n rows, and only n are left to number.
+    first = df.orderBy(*order).limit(max(n, 0)).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, F.monotonically_increasing_id())
 
 
 def head_row(df: DataFrame, *keys: SortKey) -> DataFrame:
@@ -151,11 +161,18 @@ def zip_by_position(left: DataFrame, left_order: SortKey, right: DataFrame, righ
 def first_per_group(df: DataFrame, group: str, n: int, *keys: SortKey, name: str = "place") -> DataFrame:
     """The first ``n`` rows of every group, with their place from 1.
 
-    Spark applies a rank limit of up to 1,000 in every task before the shuffle, so even a group that holds most of
-    the table sends only ``n`` rows from each task.
+    Spark applies a small rank limit in every task before the shuffle, so even a group that holds most of the table
+    sends only ``n`` rows from each task. For a larger ``n``, the groups are first trimmed in salted parts.
     """
-    place = F.row_number().over(Window.partitionBy(group).orderBy(*map(_sort_order, keys)))
-    return df.withColumn(name, place).where(F.col(name) <= n)
+
+    def trimmed(rows: DataFrame, *parts: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*map(_sort_order, keys)))
+        return rows.withColumn(name, place).where(F.col(name) <= n)
+
+    spark = df.sparkSession
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        df = trimmed(df, group, F.pmod(F.hash(*map(_value, keys)), F.lit(shuffle_width(spark))))
+    return trimmed(df, group)
 
 
 def number_in_groups(

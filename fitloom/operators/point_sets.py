@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from fitloom.operators.centers import Centers
 from fitloom.operators.folds import vector_sum
 from fitloom.workspace import cached
 
+# Large enough to make the cost of a row negligible, and small enough for an Arrow batch to stay at a few megabytes.
+_PACKED_VALUES = 64
 # Small enough for a block and its intermediate results to stay in the processor's cache.
 _BLOCK_VALUES = 1 << 15
 _N_FIGURES = 4
@@ -36,7 +39,7 @@ class Tally(NamedTuple):
 
 @dataclass(frozen=True)
 class PointSet:
-    """Validated points in Spark's cache: rows with ``features``, or dense matrices in a ``block`` column."""
+    """Validated points in Spark's cache: rows with ``features``, or with the raw bytes of several as ``packed``."""
 
     frame: DataFrame
     width: int
@@ -86,21 +89,25 @@ class PointSet:
             places = np.flatnonzero(sums[:, 0])
             yield pa.record_batch({"place": places, "sums": to_vectors(sums[places])})
 
-        column = "features" if "features" in self.frame.columns else "block"
+        column = "features" if "features" in self.frame.columns else "packed"
         return self.frame.select(column).mapInArrow(add_up, "place bigint, sums array<double>")
 
 
 @contextmanager
 def packed_points(points: DataFrame, width: int) -> Iterator[PointSet]:
-    """Cache only the coordinates, packed into dense blocks that reach NumPy without any work for each row."""
+    """Cache only the coordinates, as raw bytes that reach NumPy by copying instead of value by value."""
+    point_bytes = 8 * max(1, width)
+    row_bytes = point_bytes * max(1, 8 * _PACKED_VALUES // point_bytes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in _blocks(batch.column(0), width):
-                yield pa.record_batch({"n_points": [len(block)], "block": [block.tobytes()]})
+            data = pa.py_buffer(to_matrix(batch.column(0), width))
+            ends = np.append(np.arange(0, data.size, row_bytes), data.size).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), data])
+            yield pa.record_batch({"packed": packed})
 
-    with cached(points.select("features").mapInArrow(pack, "n_points bigint, block binary")) as blocks:
-        yield _measured(blocks, width, F.col("n_points"))
+    with cached(points.select("features").mapInArrow(pack, "packed binary")) as rows:
+        yield _measured(rows, width, F.expr(f"length(packed) div {point_bytes}"))
 
 
 @contextmanager
@@ -118,8 +125,11 @@ def _measured(frame: DataFrame, width: int, n_points: Column) -> PointSet:
 
 def _blocks(column: pa.Array, width: int) -> list[np.ndarray]:
     if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-        return [np.frombuffer(block.as_buffer()).reshape(-1, width) for block in column]
-    matrix, length = to_matrix(column, width), max(1, _BLOCK_VALUES // width)
+        n_values = pc.sum(pc.binary_length(column), min_count=0).as_py() // 8
+        matrix = np.frombuffer(column.buffers()[2], count=n_values).reshape(-1, width)
+    else:
+        matrix = to_matrix(column, width)
+    length = max(1, _BLOCK_VALUES // width)
     return [matrix[start : start + length] for start in range(0, len(matrix), length)]
 
 

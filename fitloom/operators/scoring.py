@@ -60,14 +60,13 @@ def residuals_by_group(examples: DataFrame, models: DataFrame, width: int, group
 
     That is the integer ``key`` of the example with the largest absolute residual, the lowest one in a tie.
     """
-    worst = F.max_by(key, F.struct(F.abs("residual"), F.bitwise_not(key)))
-    grouped = score(examples, models, width).groupBy("model_id", group)
-    return grouped.agg(
-        F.count("*").alias("n_examples"),
-        F.avg("residual").alias("mean_residual"),
-        half_mean_square(),
-        worst.alias(f"worst_{key}"),
+    worst = F.max_by(key, F.struct(F.abs("residual"), F.bitwise_not(key))).alias(f"worst_{key}")
+    # Tasks sort their rows for this aggregate, which goes faster with the more varied column first.
+    grouped = score(examples, models, width).groupBy(group, "model_id")
+    errors = grouped.agg(
+        F.count("*").alias("n_examples"), F.avg("residual").alias("mean_residual"), half_mean_square(), worst
     )
+    return errors.select("model_id", group, *errors.columns[2:])
 
 
 def approx_cost(

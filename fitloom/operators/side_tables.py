@@ -53,4 +53,5 @@ def pair_with_each(rows: DataFrame, side: DataFrame, values_per_row: int) -> Dat
         every_line = F.explode(F.sequence(F.lit(0), F.lit(lines - 1)))
         return df.select("*", own_line.alias(own_axis), every_line.alias(other_axis))
 
-    return on_grid(rows, "_x", "_y").join(on_grid(side, "_y", "_x"), ["_x", "_y"]).drop("_x", "_y")
+    # Spark's size estimate misses the copies, so without the hint it might broadcast them all.
+    return on_grid(rows, "_x", "_y").join(on_grid(side, "_y", "_x").hint("merge"), ["_x", "_y"]).drop("_x", "_y")

@@ -21,6 +21,7 @@ from fitloom.functions.constants import small_table
 from fitloom.functions.matrices import to_matrix, to_vectors
 from fitloom.operators import side_tables
 from fitloom.operators.descent import (
+    HISTORY_SCHEMA,
     Initializer,
     Measurement,
     Objective,
@@ -44,9 +45,6 @@ from fitloom.operators.moments import (
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.workspace import cached
 
-HISTORY_SCHEMA = (
-    "step int, batch_rows bigint, cost double, gradient array<double>, weights array<double>, delta array<double>"
-)
 MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"
 
 # Beyond this width, the products of all pairs of features cost more than the passes that they save.
@@ -70,6 +68,10 @@ class Training:
         """One row: ``weights``, ``n_examples`` and ``cost``."""
         return small_table(spark, [(self.weights, self.final.n_rows, self.final.cost)], MODEL_SCHEMA)
 
+    def history_table(self, spark: SparkSession) -> DataFrame:
+        """One row for each step, as in ``HISTORY_SCHEMA``."""
+        return small_table(spark, map(Step.row, self.history), HISTORY_SCHEMA)
+
 
 def train_model(
     data: DataFrame | MiniBatches,
@@ -155,21 +157,6 @@ def objective_of(
         yield _from_scans(rows, batches, steps, loss or huber_loss(math.inf))
 
 
-def history_table(spark: SparkSession, history: Iterable[Step]) -> DataFrame:
-    """One row for each step, as in ``HISTORY_SCHEMA``."""
-    rows = [(step.step, *step.measured, step.weights, step.delta) for step in history]
-    return small_table(spark, rows, HISTORY_SCHEMA)
-
-
-def read_history(table: DataFrame, width: int) -> list[Step]:
-    """The steps of a table made by :func:`history_table`, in order."""
-    rows = sorted(side_tables.collect_model(table, 3 * width), key=lambda row: row.step)
-    return [
-        Step(step, Measurement(batch_rows, cost, np.array(gradient)), np.array(weights), np.array(delta))
-        for step, batch_rows, cost, gradient, weights, delta in rows
-    ]
-
-
 def _from_moments(data: DataFrame | MiniBatches, width: int, steps: int) -> Objective:
     if not isinstance(data, MiniBatches):
         moments = total_moments(data, width)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.errors import EmptyInputError
 from fitloom.functions.vectors import all_finite, is_finite, is_vector, with_intercept
 
 OK = "ok"
@@ -22,6 +23,15 @@ def example_verdict(width: int) -> Column:
     )
 
 
+def common_width(df: DataFrame, column: str = "features") -> int:
+    """The most frequent length of a table's vectors, for when the width is not known in advance."""
+    widths = df.groupBy(F.array_size(column).alias("width")).count().where("width > 0")
+    commonest = widths.orderBy(F.desc("count"), "width").first()
+    if commonest is None:
+        raise EmptyInputError(f"no row has any {column}")
+    return commonest.width
+
+
 def usable_vectors(df: DataFrame, width: int, column: str = "features") -> DataFrame:
     """The rows whose vector has exactly ``width`` values, all finite."""
     return df.where(is_vector(column, width))

@@ -59,7 +59,8 @@ def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving centers after the last round, and how many points each won in it."""
-    return _coordinates(kmeans.kmeans_fit(usable_points(spark, data_dir), start_centers(spark, data_dir), N_ROUNDS))
+    points, start = usable_points(spark, data_dir), usable_centers(spark, data_dir)
+    return _coordinates(kmeans.kmeans_fit(points, "point_id", start, POINT_WIDTH, N_ROUNDS))
 
 
 def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def compare_optimizers(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost, gradient, weights and change of every step of a run on the delivered blocks."""
     run = training.train_model(delivered_examples(spark, data_dir), MODEL_WIDTH, SGD, STEPS, initializer=zero_start)
-    return _history_rows(training.history_table(spark, run.history))
+    return _history_rows(run.history_table(spark))
 
 
 def training_history_resume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.operators.blocks import unpack_blocks
 from fitloom.operators.centers import Centers
@@ -68,6 +67,5 @@ def start_centers(spark: SparkSession, data_dir: str) -> Centers:
 
 
 def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All embeddings as double-precision points, dirty rows included."""
-    features = F.col("embedding").cast("array<double>").alias("features")
-    return load(spark, data_dir, "embeddings").select("vec_id", "label", features)
+    """All embeddings as points, dirty rows included. The operators widen their floats to double precision."""
+    return load(spark, data_dir, "embeddings").withColumnRenamed("embedding", "features")

@@ -7,6 +7,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that Hadoop and Spark would read as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Storage:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
@@ -21,8 +26,7 @@ class Storage:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under ``folder`` that match a glob pattern."""
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-        file_system, location = self._locate(f"{literal_folder}/{pattern}")
+        file_system, location = self._locate(f"{literal_path(folder)}/{pattern}")
         return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
     def read(self, path: str) -> bytes:

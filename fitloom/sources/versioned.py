@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import itertools
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.sources.storage import Storage
+from fitloom.functions.constants import arrow_table, parsed_schema
+from fitloom.sources.storage import Storage, literal_path
 
 _COMPLETE = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-\w+)/_SUCCESS")
 
@@ -40,14 +43,18 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as the given version, by default the next one."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
-        # Parquet alone would forget the types of partition columns, and the whole schema if there are no rows.
-        self._storage.create(f"{folder}/_schema.json", df.schema.json().encode())
+        folder = self._begin(max(self.versions(), default=-1) + 1 if version is None else version, df.schema)
         writer = df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
 
+    def write_rows(self, rows: Iterable[Sequence], schema: str, version: int) -> None:
+        """Store model state without a Spark job, which keeps it cheap to save after every step."""
+        folder = self._begin(version, parsed_schema(schema))
+        content = io.BytesIO()
+        pq.write_table(arrow_table(rows, schema), content)
+        self._storage.create(f"{folder}/part-00000.parquet", content.getvalue())
+        self._storage.create(f"{folder}/_SUCCESS", b"")
+
     def read(self, version: int | None = None) -> DataFrame:
         """One complete version, by default the newest."""
         folders = self._folders("*" if version is None else f"{version:08d}")
@@ -58,6 +65,12 @@ class VersionedTable:
         folders = self._folders()
         return self._load([folders[n] for n in folders if start <= n and (stop is None or n < stop)])
 
+    def _begin(self, version: int, schema: StructType) -> str:
+        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        # Parquet alone would forget the types of partition columns, and the whole schema if there are no rows.
+        self._storage.create(f"{folder}/_schema.json", schema.json().encode())
+        return folder
+
     def _folders(self, number: str = "*") -> dict[int, str]:
         markers = map(_COMPLETE.fullmatch, self._storage.find(self.path, f"v{number}-*/_SUCCESS"))
         return {int(marker["version"]): marker["folder"] for marker in markers if marker}
@@ -66,4 +79,4 @@ class VersionedTable:
         if not folders:
             raise FileNotFoundError(f"{self.path} has no such complete version")
         schema = StructType.fromJson(json.loads(self._storage.read(f"{folders[-1]}/_schema.json")))
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*map(literal_path, folders)).select(*schema.names)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.errors import InvalidInputError
-from fitloom.functions.constants import small_table
 from fitloom.functions.dates import utc_day
 from fitloom.operators.centers import Centers, cluster_members, with_nearest
 from fitloom.operators.kmeans import RunningMeans
@@ -25,9 +24,7 @@ _LINES = (
     "file_id bigint, file_path string, line_text string, features array<double>, cluster_id bigint, distance double, "
     "status string"
 )
-_DAYS = (
-    "arrived_day date, cluster_id bigint, center array<double>, n_points bigint, morning_center array<double>"
-)
+_DAYS = "arrived_day date, cluster_id bigint, center array<double>, n_points bigint, morning_center array<double>"
 
 
 def label_point_files(lines: DataFrame, centers: Centers, folder: str, every: str | None = None) -> StreamingQuery:
@@ -106,14 +103,14 @@ def update_centers_daily(points: DataFrame, start: Centers, folder: str, every:
             for date, morning, means in touched.values()
             for center in zip(morning.ids, means.centers.coordinates, means.n_points, morning.coordinates)
         ]
-        log.write(small_table(batch.sparkSession, rows, _DAYS), version=batch_id)
+        log.write_rows(rows, _DAYS, batch_id)
 
     usable = usable_vectors(points, start.width).select(utc_day("arrived_at").alias("arrived_day"), "features")
     return for_each_batch(usable, update, folder, every)
 
 
 def read_daily_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """For each ``arrived_day`` so far and each cluster: its ``center`` after that day and the ``n_points`` won by then."""
+    """For each ``arrived_day`` and cluster: its ``center`` after that day and the ``n_points`` won by then."""
     # A day that spans micro-batches is logged several times, and a center only ever moves by winning points.
     logged = VersionedTable(spark, f"{folder}/days").read_log().groupBy("arrived_day", "cluster_id")
     return logged.agg(F.max_by("center", "n_points").alias("center"), F.max("n_points").alias("n_points"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitloom.functions.constants import small_table
 from fitloom.functions.dates import utc_day
 from fitloom.operators.descent import State, UpdateRule, checked
 from fitloom.operators.feed import as_first_versions, latest_versions, version
@@ -48,7 +47,7 @@ def learn_daily(feed: DataFrame, width: int, rule: UpdateRule, folder: str, ever
             measured = checked(Moments.unpack(days[day]).measure(state.weights))
             state = rule(state, measured)
             rows.append((day, measured.n_rows, measured.cost, state.weights, days[day]))
-        table.write(small_table(batch.sparkSession, rows, _HISTORY), version=batch_id)
+        table.write_rows(rows, _HISTORY, batch_id)
 
     live = usable_examples(feed.where(~F.col("withdrawn")), width)
     dated = live.select("message_id", utc_day("arrived_at").alias("arrived_day"), "target", "features")
@@ -97,7 +96,8 @@ class _MaintainedFit:
         sums = {is_added: np.array(packed) for is_added, packed in changes.collect()}
         added, removed = sums.get(True, self._nothing), sums.get(False, self._nothing)
         before = self._fits.read(batch_id).first()
-        packed, retracted = np.array(before.moments) + added - removed, np.array(before.retracted) + removed
+        with np.errstate(invalid="ignore"):
+            packed, retracted = np.array(before.moments) + added - removed, np.array(before.retracted) + removed
 
         remaining, gone = (Moments.unpack(sums).products.diagonal() for sums in (packed, retracted))
         if not np.all(gone <= _MAX_RETRACTED_RATIO * remaining):
@@ -129,5 +129,4 @@ class _MaintainedFit:
         moments = Moments.unpack(packed)
         weights = best_weights(moments) if moments.n_rows and np.isfinite(packed).all() else None
         cost = None if weights is None else moments.measure(weights).cost
-        row = (weights, moments.n_rows, cost, packed, retracted)
-        self._fits.write(small_table(self._stored.sparkSession, [row], _FIT), version=number)
+        self._fits.write_rows([(weights, moments.n_rows, cost, packed, retracted)], _FIT, number)

@@ -7,6 +7,7 @@ import os
 from pathlib import Path
 
 import duckdb
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.plans.tables import SCHEMAS
@@ -15,8 +16,9 @@ NAN, INF = math.nan, math.inf
 
 
 def local_session() -> SparkSession:
+    """A session in which a task that fails gets a second attempt, as on a cluster."""
     spark = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
@@ -63,6 +65,17 @@ def column(df: DataFrame, name: str) -> list:
     return [row[name] for row in df.collect()]
 
 
+def failing_once(df: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has delivered them."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this attempt is lost")
+
+    return df.mapInArrow(deliver, df.schema)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
