@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import quoted
+
 # Nothing but ASCII digits, signs, exponent letters, points, commas and padding up to U+0020.
 _NUMERIC_LINE = r"^[0-9+\-eE.,\x00-\x20]*+\z"
 
 
-def split_numbers(line: Column | str) -> Column:
+def split_numbers(line: str) -> Column:
     """A line's fields as doubles, ignoring commas at its end and padding around each field.
 
     Spark's cast also accepts hexadecimal, type suffixes and words such as ``NaN``; a line with a character that
     these need gives null. Within the remaining alphabet the cast accepts exactly the decimal numbers: any other
     field gives a null element, and an overflow an infinite one.
     """
-    fields = F.split(F.rtrim(line, F.lit(",")), ",")
+    fields = F.split(F.expr(f"trim(TRAILING ',' FROM {quoted(line)})"), ",")
     return F.when(F.rlike(line, F.lit(_NUMERIC_LINE)), fields.try_cast("array<double>"))

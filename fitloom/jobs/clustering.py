@@ -32,7 +32,7 @@ def kmeans_file_job(
     ``quarantine``, and with ``strict`` they are an error. Publishes and returns ``trace``, the centers at the start
     (``round_no`` 0) and after every round.
     """
-    lines = read_points_csv(spark, folder).withColumn("width", F.array_size("features"))
+    lines = read_points_csv(spark, folder, keep_text=True).withColumn("width", F.array_size("features"))
     (width,) = lines.where(F.isnotnull("width")).agg(F.coalesce(F.min_by("width", "row_idx"), F.lit(0))).first()
 
     reason = F.when(F.isnull("width"), "unparsed").when(F.col("width") != width, "wrong_width")

@@ -1,4 +1,4 @@
-"""Judging clusters: their separation, their typical and their stray points, and their agreement with labels."""
+"""Assessing clusters: their separation, their typical and their stray points, and their agreement with labels."""
 
 from __future__ import annotations
 

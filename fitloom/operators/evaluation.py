@@ -20,8 +20,9 @@ from fitloom.operators.blocks import deal
 from fitloom.operators.descent import RULES, Sgd, UpdateRule, checked
 from fitloom.operators.moments import collect_moments, combined, sum_moments, total_moments
 from fitloom.operators.ordering import KeyRanges, SortKey
-from fitloom.operators.sampling import DEFAULT_SEED, check_fraction, draw_conditions, share_of
+from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, share_of
 from fitloom.operators.scoring import score
+from fitloom.workspace import cached
 
 
 class Holdout(NamedTuple):
@@ -61,12 +62,12 @@ def holdout(
 ) -> Holdout:
     """Train on an exact random ``fraction`` of the examples and score all of them."""
     check_fraction(fraction)
-    n_rows = examples.count()
-    n_drawn = share_of(n_rows, fraction)
-    if not n_drawn:
-        raise EmptyInputError("there is no usable example to train on")
-    (is_drawn,) = draw_conditions(examples, key, n_drawn, n_rows, seed)
-    marked = examples.withColumn("held_out", ~is_drawn)
+    with cached(examples.select(key)) as keys:
+        lottery = Lottery(keys, key, seed)
+        n_drawn = share_of(lottery.n_rows, fraction)
+        if not n_drawn:
+            raise EmptyInputError("there is no usable example to train on")
+        marked = examples.withColumn("held_out", ~lottery.draw(n_drawn))
     sides = collect_moments(sum_moments(marked, width, ["held_out"]), width, "held_out")
     weights = sides[False].descend(rule, steps)
 

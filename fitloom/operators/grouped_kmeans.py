@@ -35,12 +35,13 @@ def kmeans_per_group(points: DataFrame, group: str, key: str, width: int, k: int
 
     seeds = first_per_group(points, group, k, key)
     centers = seeds.select(group, F.expr("bigint(place - 1) AS cluster_id"), F.col("features").alias("center"))
+    every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
+    choices = F.sort_array(F.collect_list(F.struct("cluster_id", "center"))).alias("_choices")
     for round_no in range(n_rounds):
         if round_no and round_no % _ROUNDS_PER_PLAN == 0:
             centers = materialize(centers)
-        choices = centers.groupBy(group).agg(F.expr("sort_array(collect_list(struct(cluster_id, center))) AS _choices"))
-        every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("_lane")
-        per_lane = choices.join(large_groups, group, "left").select(group, every_lane, "_choices")
+        copies = centers.join(large_groups, group, "left").withColumn("_lane", every_lane)
+        per_lane = copies.repartition(n_tasks, group, "_lane").groupBy(group, "_lane").agg(choices)
         members = _choose(spread.join(per_lane.hint("shuffle_hash"), [group, "_lane"]), width, k)
         means = vector_mean(members, "features", width, [group, "cluster_id"])
         centers = means.select(group, "cluster_id", F.col("mean").alias("center"), F.col("n_rows").alias("n_points"))

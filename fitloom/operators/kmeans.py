@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.constants import small_table
@@ -20,14 +20,7 @@ from fitloom.operators.centers import Centers, assign_clusters
 from fitloom.operators.folds import vector_mean
 from fitloom.operators.ordering import first_per_group, take_first
 from fitloom.operators.point_sets import PointSet, Tally, cached_points, packed_points
-from fitloom.operators.sampling import (
-    DEFAULT_SEED,
-    check_fraction,
-    draw_conditions,
-    may_be_drawn,
-    share_of,
-    with_tickets,
-)
+from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, may_be_drawn, share_of, with_tickets
 from fitloom.operators.side_tables import collect_model
 from fitloom.workspace import materialize
 
@@ -178,12 +171,7 @@ def kmeans_restarts(
     if k < 1 or n_runs < 1:
         raise ValueError("restarts need at least one cluster and one run")
     with packed_points(points, width) as packed:
-        entered = with_tickets(points.select(key, "features"), key, seed, range(n_runs))
-        contenders = entered.where(may_be_drawn(F.lit(packed.n_points), F.lit(k)))
-        drawn = first_per_group(contenders, "_draw", k, "_ticket", key).select("_draw", "place", key, "features")
-        runs = [[] for _ in range(n_runs)]
-        for run_no, _, point_id, features in sorted(collect_model(drawn, width)):
-            runs[run_no].append((point_id, features))
+        runs = _draw_starts(points, key, packed, k, n_runs, seed)
         starts = [Centers.of(enumerate(features for _, features in run), width) for run in runs]
         fits = fit_each(packed, starts, n_rounds)
     best = min(range(n_runs), key=lambda run_no: fits[run_no].inertia)
@@ -205,8 +193,8 @@ def kmeans_minibatch(
     check_fraction(fraction)
     means = RunningMeans.at(start)
     with cached_points(points.select(key, "features"), start.width) as rows:
-        batch_rows = share_of(rows.n_points, fraction)
-        for is_drawn in draw_conditions(rows.frame, key, batch_rows, rows.n_points, seed, steps):
+        lottery = Lottery(rows.frame, key, seed, rows.n_points)
+        for is_drawn in lottery.draw_each(share_of(rows.n_points, fraction), steps):
             means = means.absorb(rows.where(is_drawn).tally(means.centers))
         return means.centers.table(points.sparkSession, rows.tally(means.centers).n_points)
 
@@ -230,6 +218,21 @@ def progress_table(spark: SparkSession, trace: Iterable[Round]) -> DataFrame:
     return small_table(spark, rows, "round_no int, n_clusters int, n_moved bigint, inertia double")
 
 
+def _draw_starts(points: DataFrame, key: str, packed: PointSet, k: int, n_runs: int, seed: int) -> list[list[tuple]]:
+    """For each run, the key and features of its ``k`` lowest tickets. All runs share one pass."""
+
+    def lowest(tickets: DataFrame) -> list[Row]:
+        first = first_per_group(tickets, "_draw", k, "_ticket", key)
+        return sorted(collect_model(first.select("_draw", "place", key, "features"), packed.width))
+
+    entered = with_tickets(points.select(key, "features"), key, seed, range(n_runs))
+    drawn = lowest(entered.where(may_be_drawn(F.lit(packed.n_points), F.lit(k))))
+    if len(drawn) < n_runs * min(k, packed.n_points):
+        # The low tickets are missing if the same seed has already drawn them out of the table.
+        drawn = lowest(entered)
+    return [[row[2:] for row in drawn if row[0] == run_no] for run_no in range(n_runs)]
+
+
 def _check_rounds(n_rounds: int) -> None:
     if n_rounds < 1:
         raise ValueError(f"k-means needs at least one round, not {n_rounds}")

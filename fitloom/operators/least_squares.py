@@ -1,25 +1,18 @@
-"""The best possible linear fit and how certain its weights are. Features must start with the constant 1.0."""
+"""The best possible linear fit. The examples' features must start with the constant 1.0."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.constants import constant, small_table
-from fitloom.functions.matrices import row_slices, to_matrix, to_vectors
-from fitloom.operators.moments import Moments, add_moments, collect_moments, packed_size, total_moments
-from fitloom.operators.ordering import KeyRanges, SortKey
-from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.operators.moments import Moments, total_moments
 
 # Directions with less than this share of the largest one's weight are rounding noise in the sums.
 _RANK_TOLERANCE = 1e-11
 # A column whose variance is below this share of its mean square loses too many digits unless it is centered.
 _MIN_RELATIVE_VARIANCE = 1e-5
-_CELL_ROWS = 2048
 
 
 def least_squares_fit(examples: DataFrame, width: int) -> DataFrame:
@@ -55,72 +48,6 @@ def best_weights(moments: Moments) -> np.ndarray:
     return _shortest(*_solutions(moments))
 
 
-def bootstrap_weights(
-    examples: DataFrame, width: int, order: SortKey, n_resamples: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Refit on resamples of exactly as many draws, with replacement, as there are rows.
-
-    One row, or none for empty input: the ``weights`` fitted on the rows themselves, and the mean (``boot_mean``) and
-    sample standard deviation (``boot_std``) of the refitted ones. Resamples are never materialized: each task works
-    out how often each of its rows is drawn and sums weighted moments, so all resamples share one pass.
-    """
-    if n_resamples < 2:
-        raise ValueError("a standard deviation needs at least two resamples")
-    schema = "weights array<double>, boot_mean array<double>, boot_std array<double>"
-    ranges = KeyRanges(examples, order)
-    n_rows = ranges.n_rows
-    if not n_rows:
-        return small_table(examples.sparkSession, [], schema)
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = np.triu_indices(width + 1)
-        totals = np.zeros((1 + n_resamples, packed_size(width)))
-        for batch in batches:
-            values = np.vstack([to_matrix(batch["features"], width).T, batch["target"].to_numpy()])
-            drawn = times_drawn(batch["row_idx"].to_numpy(), n_rows, n_resamples, seed)
-            times = np.vstack([np.ones(len(batch)), drawn])
-            totals[:, 0] += times.sum(axis=1)
-            for rows in row_slices(len(batch), len(left)):
-                totals[:, 1:] += times[:, rows] @ (values[left, rows] * values[right, rows]).T
-        yield pa.record_batch({"resample": np.arange(1 + n_resamples), "moments": to_vectors(totals)})
-
-    numbered = ranges.numbered().select("row_idx", "features", "target")
-    parts = numbered.mapInArrow(weigh, "resample bigint, moments array<double>")
-    moments = collect_moments(add_moments(parts, width, ["resample"]), width, "resample")
-    fits = np.array([best_weights(moments[resample]) for resample in range(1 + n_resamples)])
-    return small_table(examples.sparkSession, [(fits[0], fits[1:].mean(axis=0), fits[1:].std(axis=0, ddof=1))], schema)
-
-
-def times_drawn(positions: np.ndarray, n_rows: int, n_resamples: int, seed: int) -> np.ndarray:
-    """How often each resample (down) draws each of some ascending ``positions`` (across) in its ``n_rows`` draws."""
-    cells, starts = np.unique(positions // _CELL_ROWS, return_index=True)
-    places = np.split(positions % _CELL_ROWS, starts[1:])
-    return np.hstack([_cell_draws(int(cell), n_rows, n_resamples, seed)[:, at] for cell, at in zip(cells, places)])
-
-
-def _cell_draws(cell: int, n_rows: int, n_resamples: int, seed: int) -> np.ndarray:
-    """The draw counts of one run of ``_CELL_ROWS`` positions.
-
-    The draws are split between the two halves of the table by a seeded binomial, then between the halves of the
-    half that holds the cell, and so on. Every task repeats the same splits, so the counts of all cells together are
-    exactly multinomial without any task talking to another.
-    """
-
-    def rows_in(first: int, end: int) -> int:
-        return min(end * _CELL_ROWS, n_rows) - first * _CELL_ROWS
-
-    first, end = 0, -(-n_rows // _CELL_ROWS)
-    draws = np.full(n_resamples, n_rows)
-    while True:
-        random = np.random.default_rng([seed % 2**64, first, end])
-        if end - first == 1:
-            size = rows_in(first, end)
-            return np.array([np.bincount(random.integers(size, size=n), minlength=size) for n in draws])
-        middle = (first + end) // 2
-        in_first_half = random.binomial(draws, rows_in(first, middle) / rows_in(first, end))
-        first, end, draws = (first, middle, in_first_half) if cell < middle else (middle, end, draws - in_first_half)
-
-
 def _solutions(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
     """One best fit, and as columns the directions in which it can move without changing any prediction."""
     gram, pull = moments.products[:-1, :-1], moments.products[:-1, -1]

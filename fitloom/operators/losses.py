@@ -34,7 +34,8 @@ class RowLoss:
         rows = (
             examples.withColumn("weights", evaluated_once(constant(weights.tolist(), "array<double>")))
             .withColumn("prediction", dot("features", "weights", width))
-            .withColumns({"cost": self.cost, "slope": self.slope})
+            .withColumn("cost", self.cost)
+            .withColumn("slope", self.slope)
         )
         if width <= UNROLLED_WIDTH:
             gradient = ", ".join(f"sum(slope * get(features, {pos}))" for pos in range(width))

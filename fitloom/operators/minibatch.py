@@ -20,10 +20,10 @@ from fitloom.operators.blocks import block_count, deal, is_whole_block
 from fitloom.operators.ordering import KeyRanges, SortKey
 from fitloom.operators.sampling import (
     DEFAULT_SEED,
+    Lottery,
     check_fraction,
     find_cutoffs,
     group_quota,
-    sample_n,
     share_of,
     with_tickets,
 )
@@ -42,9 +42,9 @@ def minibatch(blocks: DataFrame, key: str, fraction: float, seed: int = DEFAULT_
     lists do not match are left out, since they have no rows to draw.
     """
     blocks = blocks.select(key, "targets", "features")
-    n_blocks = blocks.count()
-    if draws_whole_blocks(n_blocks, fraction):
-        return sample_n(blocks, key, share_of(n_blocks, fraction), seed, n_blocks)
+    lottery = Lottery(blocks, key, seed)
+    if draws_whole_blocks(lottery.n_rows, fraction):
+        return blocks.where(lottery.draw(share_of(lottery.n_rows, fraction)))
 
     entries = F.transform("targets", lambda _, place: F.struct(ticket(key, seed, place), place.alias("place")))
     places = F.sort_array(F.slice(F.sort_array(entries)["place"], 1, group_quota(F.array_size("targets"), fraction)))
@@ -93,7 +93,7 @@ class MiniBatches:
 
     def settle(self, steps: Sequence[int]) -> None:
         """Make the draws of those ``steps`` that have none yet, in one Spark query."""
-        steps = [step for step in steps if step not in self._cutoffs]
+        steps = sorted(set(steps) - self._cutoffs.keys())
         if not steps:
             return
         n_lotteries = max(1, self._n_lotteries)
@@ -103,7 +103,7 @@ class MiniBatches:
         size = F.when(is_larger, smaller + 1).otherwise(smaller)
         quota = F.when(is_larger, self._quota(smaller + 1)).otherwise(self._quota(smaller))
         tickets = with_tickets(units, self._unit, self._seed, steps)
-        found = find_cutoffs(tickets, ["_draw", "_lottery"], size, quota, len(steps) * self._n_lotteries)
+        found = find_cutoffs(tickets, ["_draw", "_lottery"], size, quota)
         for step in steps:
             self._cutoffs[step] = [found[step, lottery] for lottery in range(self._n_lotteries)]
 

@@ -6,18 +6,17 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from fitloom.functions.constants import constant
 from fitloom.operators.side_tables import broadcast_if_small
-from fitloom.workspace import materialize, shuffle_width
+from fitloom.workspace import cached, materialize, shuffle_width
 
 RANGE = "_range"
 
-_CANDIDATE_RATE = 1 / 256
-_CANDIDATES_PER_RANGE = 16
+_CANDIDATES_PER_RANGE = 12
 _MAX_CANDIDATES = 1 << 17
 _ROWS_PER_RANGE = 50_000
 _MAX_TOP_ROWS = 10_000
@@ -42,9 +41,9 @@ SortKey = Column | str | Descending
 class KeyRanges:
     """A table cut into even, consecutive key ranges, with the exact number of rows before each.
 
-    Two passes that read only the keys find the ranges: one samples candidate cut points, the other counts the rows
-    between them. The cut points then become constants of the plan. ``repartitionByRange`` would sample anew for
-    every action; here a retried task or a second action sees the same ranges, so nothing has to be stored.
+    The keys are read once: a sample of them gives candidate cut points, and counting the rows between those gives
+    the offsets. The cut points then become constants of the plan. ``repartitionByRange`` would sample anew for every
+    action; here a retried task or a second action sees the same ranges, so the rows never have to be stored.
 
     The keys together must be unique, which lets a value of the first key that holds most rows span many ranges.
     The table must give the same rows whenever it is read. With ``weight``, a row takes up that many positions.
@@ -56,27 +55,27 @@ class KeyRanges:
         self._names = [f"_key{place}" for place in range(len(keys))]
         self._keys = [Descending(name) if isinstance(key, Descending) else name for name, key in zip(self._names, keys)]
         self._rows = df.withColumns(dict(zip(self._names, map(_value, keys))))
-        self._key_type = self._rows.select(*self._names).schema
+        self._key_type = StructType([self._rows.schema[name] for name in self._names])
         self._weight = weight
 
-        candidates = self._sample_cuts()
-        sizes = np.zeros(len(candidates) + 1, dtype=np.int64)
-        size = F.sum(weight) if weight else F.count("*")
-        for place, n_rows in self._route(candidates).groupBy(RANGE).agg(size).collect():
-            sizes[place] = n_rows
-        self.n_rows = int(sizes.sum())
+        with cached(self._rows.select(*self._names, *([weight] if weight else []))) as only_keys:
+            self.n_rows = only_keys.count()
+            n_ranges = _range_count(df.sparkSession, self.n_rows)
+            candidates = self._sample_cuts(only_keys, min(_CANDIDATES_PER_RANGE * n_ranges, _MAX_CANDIDATES))
+            sizes = np.zeros(len(candidates) + 1, dtype=np.int64)
+            between = self._route(only_keys, candidates).groupBy(RANGE)
+            for place, size in (between.sum(weight) if weight else between.count()).collect():
+                sizes[place] = size
 
-        spark = df.sparkSession
-        wanted = min(max(self.n_rows // _ROWS_PER_RANGE, spark.sparkContext.defaultParallelism), shuffle_width(spark))
         before = np.cumsum(sizes[:-1])
-        chosen = np.unique(np.searchsorted(before, np.arange(1, wanted) * (self.n_rows / wanted)))
+        chosen = np.unique(np.searchsorted(before, np.arange(1, n_ranges) * (sizes.sum() / n_ranges)))
         chosen = chosen[chosen < len(candidates)]
         self._cuts = [candidates[place] for place in chosen]
         self._offsets = [0, *before[chosen].tolist()]
 
     def tagged(self) -> DataFrame:
         """The rows, unmoved, with the number of their range in the ``RANGE`` column."""
-        return self._route(self._cuts).drop(*self._names)
+        return self._route(self._rows, self._cuts).drop(*self._names)
 
     def numbered(self, name: str = "row_idx", keep_range: bool = False) -> DataFrame:
         """The rows in sorted order, one range to a partition, with their gap-free 0-based position."""
@@ -86,31 +85,30 @@ class KeyRanges:
         else:
             place = F.row_number().over(in_range) - 1
         offset = F.get(constant(self._offsets, "array<bigint>"), RANGE)
-        rows = self._route(self._cuts).repartitionById(len(self._offsets), RANGE).withColumn(name, offset + place)
+        moved = self._route(self._rows, self._cuts).repartitionById(len(self._offsets), RANGE)
+        rows = moved.withColumn(name, offset + place)
         return rows.drop(*self._names) if keep_range else rows.drop(RANGE, *self._names)
 
-    def _sample_cuts(self) -> list[str]:
-        """A bounded uniform sample of the keys, in order, as JSON."""
-        n_slots = min(_CANDIDATES_PER_RANGE * shuffle_width(self._rows.sparkSession), _MAX_CANDIDATES) - 1
-        luck = F.xxhash64(*self._names)
-        sample = self._rows.select(*self._names).sample(fraction=_CANDIDATE_RATE, seed=0)
-        cut = F.to_json(F.min_by(F.struct(*self._names), luck), _CUT_FORMAT).alias("cut")
-        cuts = sample.groupBy(F.pmod(luck, F.lit(n_slots))).agg(cut)
+    def _sample_cuts(self, keys: DataFrame, n_cuts: int) -> list[str]:
+        """About ``n_cuts`` keys drawn uniformly, in order, as JSON."""
+        sample = keys.sample(fraction=min(1.0, n_cuts / max(1, self.n_rows)), seed=0)
+        cuts = sample.select(F.to_json(F.struct(*self._names), _CUT_FORMAT).alias("cut"))
         # Sorting the cuts as they will be read back keeps positions right even for a value that JSON alters.
         read_back = cuts.withColumn("keys", F.from_json("cut", self._key_type, _CUT_FORMAT)).select("cut", "keys.*")
-        return [cut for (cut,) in read_back.orderBy(*map(_sort_order, self._keys)).select("cut").take(n_slots)]
+        return [cut for (cut,) in read_back.orderBy(*map(_sort_order, self._keys)).select("cut").take(2 * n_cuts)]
 
-    def _route(self, cuts: list[str]) -> DataFrame:
+    def _route(self, rows: DataFrame, cuts: list[str]) -> DataFrame:
         """Add the number of cuts at or before each row, by a binary search with one projection for each level."""
         depth = len(cuts).bit_length()
         padded = cuts + cuts[-1:] * (2**depth - 1 - len(cuts))
+        cuts_type = F.lit(ArrayType(self._key_type).json())
         descend = F.expr(f"2 * {RANGE} + if({self._reaches_cut()}, 1, 0)")
-        rows = self._rows.withColumn(RANGE, F.lit(0))
+        rows = rows.withColumn(RANGE, F.lit(0))
         for level in range(depth):
             stride = 2 ** (depth - level)
             as_json = F.lit(f"[{','.join(padded[stride // 2 - 1 :: stride])}]")
-            level_cuts = F.from_json(as_json, ArrayType(self._key_type), _CUT_FORMAT)
-            rows = rows.withColumn("_cut", F.get(level_cuts, RANGE)).withColumn(RANGE, descend)
+            cut = F.get(F.from_json(as_json, cuts_type, _CUT_FORMAT), RANGE)
+            rows = rows.withColumn("_cut", cut).withColumn(RANGE, descend)
         return rows.drop("_cut").withColumn(RANGE, F.expr(f"least({RANGE}, {len(cuts)})"))
 
     def _reaches_cut(self) -> str:
@@ -204,6 +202,10 @@ def number_in_groups(
     return numbered.where(F.col("group_pos") < quota).drop("_group", "_slot", "_before")
 
 
+def _range_count(spark: SparkSession, n_rows: int) -> int:
+    return min(max(n_rows // _ROWS_PER_RANGE, spark.sparkContext.defaultParallelism), shuffle_width(spark))
+
+
 def _value(key: SortKey) -> Column:
     key = key.key if isinstance(key, Descending) else key
     return F.col(key) if isinstance(key, str) else key

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import EmptyInputError, InvalidInputError
 from fitloom.functions.constants import constant
 from fitloom.functions.tickets import ticket
-from fitloom.operators.ordering import KeyRanges, SortKey, number_in_groups
+from fitloom.operators.ordering import KeyRanges, SortKey, number_in_groups, row_index
 from fitloom.workspace import shuffle_width
 
 DEFAULT_SEED = 42
@@ -43,20 +43,51 @@ def check_fraction(fraction: float) -> None:
         raise ValueError(f"the fraction must be above 0 and at most 1, not {fraction}")
 
 
-def sample_n(df: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED, n_rows: int | None = None) -> DataFrame:
-    """Exactly ``n`` rows, uniformly without replacement; asking for more than there are is an error.
+class Lottery:
+    """Draws without replacement among the rows of a table with a unique ``key``, as conditions on that key."""
+
+    def __init__(self, df: DataFrame, key: str, seed: int = DEFAULT_SEED, n_rows: int | None = None):
+        self.n_rows = df.count() if n_rows is None else n_rows
+        self._keys = df.select(key)
+        self._key = key
+        self._seed = seed
+
+    def draw(self, n: int) -> Column:
+        """A condition that holds for exactly ``n`` rows."""
+        return self.draw_each(n, 1)[0]
+
+    def draw_each(self, n: int, n_draws: int) -> list[Column]:
+        """The conditions of several independent draws, which share one pass over the keys."""
+        if not 0 <= n <= self.n_rows:
+            raise InvalidInputError(f"cannot draw {n} different rows from {self.n_rows}")
+        if n in (0, self.n_rows):
+            return [F.lit(n > 0)] * n_draws
+        tickets = with_tickets(self._keys, self._key, self._seed, range(n_draws))
+        cutoffs = find_cutoffs(tickets, ["_draw"], F.lit(self.n_rows), F.lit(n))
+        conditions = []
+        for draw in range(n_draws):
+            own = ticket(self._key, self._seed, draw)
+            conditions.append(own <= (cutoffs[(draw,)] if (draw,) in cutoffs else self._cutoff_by_sorting(own, n)))
+        return conditions
+
+    def _cutoff_by_sorting(self, tickets: Column, n: int) -> int:
+        """The slower way for tickets that are not evenly spread, as in a table that the same seed has sampled."""
+        ranked = row_index(self._keys.select(tickets.alias("ticket")), "ticket")
+        last, next_one = sorted(row.ticket for row in ranked.where(F.col("row_idx").between(n - 1, n)).collect())
+        if last == next_one:
+            raise InvalidInputError(f"cannot draw an exact sample, since {self._key} is not unique")
+        return last
 
-    ``key`` must be unique. Passing the table's ``n_rows`` saves counting them.
-    """
-    n_rows = df.count() if n_rows is None else n_rows
-    (is_drawn,) = draw_conditions(df, key, n, n_rows, seed)
-    return df.where(is_drawn)
+
+def sample_n(df: DataFrame, key: str, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``n`` rows, uniformly without replacement; asking for more than there are is an error."""
+    return df.where(Lottery(df, key, seed).draw(n))
 
 
 def sample_exact_fraction(df: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``fraction`` of the rows, rounded half up, uniformly without replacement."""
-    n_rows = df.count()
-    return sample_n(df, key, share_of(n_rows, fraction), seed, n_rows)
+    lottery = Lottery(df, key, seed)
+    return df.where(lottery.draw(share_of(lottery.n_rows, fraction)))
 
 
 def sample_by_group(
@@ -91,20 +122,6 @@ def sample_with_replacement(
     return draws.join(ranges.numbered("_pos"), "_pos").drop("_pos")
 
 
-def draw_conditions(df: DataFrame, key: str, n: int, n_rows: int, seed: int, n_draws: int = 1) -> list[Column]:
-    """For each of ``n_draws`` independent draws, a condition that holds for exactly ``n`` of the ``n_rows`` rows.
-
-    All draws share one pass over the keys.
-    """
-    if not 0 <= n <= n_rows:
-        raise InvalidInputError(f"cannot draw {n} different rows from {n_rows}")
-    if n in (0, n_rows):
-        return [F.lit(n > 0)] * n_draws
-    tickets = with_tickets(df.select(key), key, seed, range(n_draws))
-    cutoffs = find_cutoffs(tickets, ["_draw"], F.lit(n_rows), F.lit(n), n_draws)
-    return [ticket(key, seed, draw) <= cutoffs[(draw,)] for draw in range(n_draws)]
-
-
 def with_tickets(df: DataFrame, key: str, seed: int, draws: Sequence[int]) -> DataFrame:
     """Every row once for each of the ``draws``, with ``_draw`` and the row's ``_ticket`` in it."""
     entered = df.withColumn("_draw", F.explode(constant(list(draws), "array<int>")))
@@ -112,16 +129,14 @@ def with_tickets(df: DataFrame, key: str, seed: int, draws: Sequence[int]) -> Da
 
 
 def may_be_drawn(size: Column, quota: Column) -> Column:
-    """False for a ``_ticket`` that is too high to be among the ``quota`` lowest of ``size``."""
+    """False for a ``_ticket`` that is too high to be among the ``quota`` lowest of ``size`` evenly spread ones."""
     return _expected_rank(size) <= quota + _slack(quota)
 
 
-def find_cutoffs(
-    tickets: DataFrame, lottery: Sequence[str], size: Column, quota: Column, n_lotteries: int
-) -> dict[tuple, int]:
-    """For each of ``n_lotteries`` values of the ``lottery`` columns, the ``quota``-th lowest of its ``size`` tickets.
+def find_cutoffs(tickets: DataFrame, lottery: Sequence[str], size: Column, quota: Column) -> dict[tuple, int]:
+    """For each value of the ``lottery`` columns, the ``quota``-th lowest of its ``size`` tickets, if it is in the band.
 
-    Tickets above the band are passed over, and those below it are only counted. A cut-off is accepted only if
+    Tickets above the band are passed over, and those below it are only counted. A cut-off is returned only if
     exactly ``quota`` tickets reach up to it, so a sample is never of the wrong size.
     """
     in_band = F.when(_expected_rank(size) >= quota - _slack(quota), F.col("_ticket"))
@@ -129,10 +144,7 @@ def find_cutoffs(
     counts = contenders.groupBy(*lottery, quota.alias("_quota"), in_band.alias("_cutoff")).count()
     rank = F.sum("count").over(Window.partitionBy(*lottery).orderBy(F.asc_nulls_first("_cutoff")))
     found = counts.withColumn("_rank", rank).where("_rank = _quota AND _cutoff IS NOT NULL")
-    cutoffs = {tuple(row[:-1]): row[-1] for row in found.select(*lottery, "_cutoff").collect()}
-    if len(cutoffs) != n_lotteries:
-        raise InvalidInputError("cannot draw an exact sample: the key is not unique, or the row count is wrong")
-    return cutoffs
+    return {tuple(row[:-1]): row[-1] for row in found.select(*lottery, "_cutoff").collect()}
 
 
 def _expected_rank(size: Column) -> Column:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from fitloom.errors import EmptyInputError
 from fitloom.functions.vectors import dot, is_finite, is_vector
 from fitloom.operators.rows import by_position
-from fitloom.operators.sampling import DEFAULT_SEED, check_fraction, sample_n, share_of
+from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, share_of
 from fitloom.operators.side_tables import pair_with_each
+from fitloom.workspace import cached
 
 
 def predict(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
@@ -74,11 +75,12 @@ def approx_cost(
 ) -> DataFrame:
     """Each model's cost on one shared exact-size sample: ``n_sampled``, ``cost_estimate`` and its ``std_error``."""
     check_fraction(fraction)
-    n_rows = examples.count()
-    if not n_rows:
-        raise EmptyInputError("there is no usable example")
-    sample = sample_n(examples, key, max(1, share_of(n_rows, fraction)), seed, n_rows)
-    losses = score(sample, models, width).withColumn("loss", F.expr("residual * residual / 2"))
+    with cached(examples.select(key)) as keys:
+        lottery = Lottery(keys, key, seed)
+        if not lottery.n_rows:
+            raise EmptyInputError("there is no usable example")
+        is_drawn = lottery.draw(max(1, share_of(lottery.n_rows, fraction)))
+    losses = score(examples.where(is_drawn), models, width).withColumn("loss", F.expr("residual * residual / 2"))
     return losses.groupBy("model_id").agg(
         F.count("*").alias("n_sampled"),
         F.avg("loss").alias("cost_estimate"),

@@ -7,7 +7,7 @@ pass for a whole run (see ``moments``). Any other loss takes one aggregate over
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache

@@ -1,4 +1,4 @@
-"""Queries that cluster points and judge the clusters. Centers come as one row for each ``pos``."""
+"""Queries that cluster points and assess the clusters. Centers come as one row for each ``pos``."""
 
 from __future__ import annotations
 

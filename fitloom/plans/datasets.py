@@ -104,7 +104,7 @@ def foreach_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     writer = FolderWriter(spark, new_folder(spark, "export"))
     foreach_partition(exported, writer)
-    return writer.read(spark, exported.schema, "example_id")
+    return writer.read(spark, exported.schema)
 
 
 def _source_and_day() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.jobs.outputs import publish
 from fitloom.jobs.predictions import PredictionTable
-from fitloom.operators import evaluation, least_squares, scoring
+from fitloom.operators import bootstrap, evaluation, scoring
 from fitloom.operators.rows import by_position
 from fitloom.plans.regression import SGD, STEPS
 from fitloom.plans.tables import EXAMPLE_WIDTH, MODEL_WIDTH, delivered_examples, load, training_examples, trial_models
@@ -43,7 +43,7 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least-squares weights, with their mean and standard deviation over 50 resamples."""
-    fits = least_squares.bootstrap_weights(training_examples(spark, data_dir), MODEL_WIDTH, "example_id", 50)
+    fits = bootstrap.bootstrap_weights(training_examples(spark, data_dir), MODEL_WIDTH, "example_id", 50)
     return by_position(fits, weight="weights", boot_mean="boot_mean", boot_std="boot_std")
 
 

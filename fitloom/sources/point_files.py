@@ -11,7 +11,7 @@ from fitloom.functions.parsing import split_numbers
 from fitloom.functions.vectors import all_finite
 from fitloom.operators.ordering import KeyRanges, head_row
 from fitloom.operators.side_tables import broadcast_if_small
-from fitloom.workspace import materialize
+from fitloom.workspace import cached, materialize
 
 # A file's number is that of its folder ``file_id=17/``, which may hold it in parts, or else the last one in its
 # name, as in ``points-17.csv``.
@@ -19,29 +19,23 @@ _NUMBER_IN_FOLDER = r"/file_id=(-?\d+)/[^/]*$"
 _NUMBER_IN_NAME = r"^[^.]*?(\d+)[^.\d]*(\.|$)"
 
 
-def read_points_csv(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+def read_points_csv(spark: SparkSession, path: str, strict: bool = False, keep_text: bool = False) -> DataFrame:
     """One row for each line of a file, or of all files under a folder.
 
     The columns are ``row_idx``, the gap-free 0-based position among all lines; ``file_id`` and ``file_path``, which
-    in this order give the order of the files; ``line_no`` in that path, from 1; ``line_text``; and ``features``,
-    which is null unless every field is a finite decimal number. With ``strict``, such a line is an error.
+    in this order give the order of the files; ``line_no`` in that path, from 1; and ``features``, which is null unless
+    every field is a finite decimal number. Such a line is an error with ``strict``; otherwise it keeps its
+    ``line_text``, as do all lines with ``keep_text``.
 
     Large files are read in parallel splits. Lines are numbered within their split and only the splits' line counts
     are added up, so the lines themselves are not sorted.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
+    place = F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_serial")
+    kept_text = F.when(F.isnull("features") | F.lit(keep_text), F.col("line_text"))
     # How files are split can differ between two actions, so the numbered lines are stored once.
-    lines = materialize(
-        _parse_lines(
-            text,
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_serial"),
-        )
-    )
-    splits = lines.groupBy("file_path", "_split").agg(F.min("_serial").alias("_first"), F.count("*").alias("_lines"))
-    in_order = KeyRanges(splits.withColumn("file_id", _file_id()), "file_id", "file_path", "_split", weight="_lines")
-    file_start = F.min("_start").over(Window.partitionBy("file_path"))
-    starts = materialize(in_order.numbered("_start").withColumn("_file_start", file_start))
+    lines = materialize(_parse_lines(text, *place).withColumn("line_text", kept_text))
+    starts = _split_starts(lines)
 
     row_idx = F.col("_start") + (F.col("_serial") - F.col("_first"))
     numbered = lines.join(broadcast_if_small(starts), ["file_path", "_split"]).select(
@@ -72,6 +66,14 @@ def fail_on_lines(bad_lines: DataFrame) -> None:
         raise InvalidInputError(f"line {line.line_no} of {line.file_path} is not a point: {line.line_text!r}")
 
 
+def _split_starts(lines: DataFrame) -> DataFrame:
+    """For each split: its ``_first`` serial number, the position where it starts, and that where its file starts."""
+    sizes = lines.groupBy("file_path", "_split").agg(F.min("_serial").alias("_first"), F.count("*").alias("_lines"))
+    with cached(sizes.withColumn("file_id", _file_id())) as splits:
+        numbered = KeyRanges(splits, "file_id", "file_path", "_split", weight="_lines").numbered("_start")
+        return materialize(numbered.withColumn("_file_start", F.min("_start").over(Window.partitionBy("file_path"))))
+
+
 def _parse_lines(text: DataFrame, *extras: Column) -> DataFrame:
     lines = text.select(F.col("_metadata.file_path").alias("file_path"), *extras, F.col("value").alias("line_text"))
     parsed = lines.withColumn("features", evaluated_once(split_numbers("line_text")))

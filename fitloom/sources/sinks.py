@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.sources.storage import Storage
+from fitloom.sources.storage import Storage, literal_path
 
 Writer = Callable[[Iterator[pa.RecordBatch]], None]
 
@@ -42,11 +44,16 @@ def foreach_row(df: DataFrame, write_row: Callable[[dict], None]) -> None:
 
 
 class FolderWriter:
-    """A writer that records the rows it is handed as Parquet files in a shared folder."""
+    """A writer that records the rows it is handed as Parquet files in a shared folder, one for each partition.
+
+    A file appears only when it is complete, and under a name that every attempt at its partition shares. Rows that are
+    handed over again after a retry therefore appear once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
         self._uri = Storage(spark).uri(folder)
+        self._run = uuid.uuid4().hex
         file_system, path = FileSystem.from_uri(self._uri)
         file_system.create_dir(path)
 
@@ -54,15 +61,16 @@ class FolderWriter:
         first = next(batches, None)
         if first is None:
             return
+        task = TaskContext.get()
         file_system, path = FileSystem.from_uri(self._uri)
-        name = f"{uuid.uuid4().hex}.parquet"
-        # Spark skips names that start with an underscore, so the file of a task that dies is never read.
-        with pq.ParquetWriter(f"{path}/_{name}", first.schema, filesystem=file_system) as file:
-            file.write_batch(first)
-            for batch in batches:
+        name = f"part-{self._run}-{task.stageId()}-{task.partitionId()}.parquet"
+        # Spark does not read files whose names start with an underscore.
+        unfinished = f"{path}/_{task.taskAttemptId()}-{name}"
+        with pq.ParquetWriter(unfinished, first.schema, filesystem=file_system) as file:
+            for batch in chain([first], batches):
                 file.write_batch(batch)
-        file_system.move(f"{path}/_{name}", f"{path}/{name}")
+        file_system.move(unfinished, f"{path}/{name}")
 
-    def read(self, spark: SparkSession, schema: StructType, key: str) -> DataFrame:
-        """What the folder holds, with a row that was handed over twice appearing once."""
-        return spark.read.schema(schema).parquet(self._folder).dropDuplicates([key])
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """What the folder holds."""
+        return spark.read.schema(schema).parquet(literal_path(self._folder))

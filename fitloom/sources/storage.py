@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -46,10 +47,13 @@ class Storage:
         finally:
             stream.close()
 
-    def remove_at_exit(self, scratch_folder: str) -> None:
-        """Have a scratch folder that this application made removed when it ends."""
-        file_system, location = self._locate(scratch_folder)
+    def make_scratch_folder(self, parent: str) -> str:
+        """Make a new, empty folder in ``parent``. It alone is removed when the application ends."""
+        folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+        file_system, location = self._locate(folder)
+        file_system.mkdirs(location)
         file_system.deleteOnExit(location)
+        return folder
 
     def _locate(self, path: str):
         location = self._path(path)

@@ -25,21 +25,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for output that is to outlast the application."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return Storage(spark).make_scratch_folder(shared_folder(spark))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table that survives the loss of executors.
 
-    Unlike a checkpoint, the table keeps column pruning and size statistics. Its folder is made here and is
-    removed when the application ends.
+    Unlike a checkpoint, the table keeps column pruning and size statistics.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    df.write.parquet(folder)
-    Storage(spark).remove_at_exit(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    folder = scratch_folder(df.sparkSession)
+    df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from fitloom.operators import grouped_kmeans, side_tables
 from fitloom.operators.centers import Centers, assign_clusters, center_distances, cluster_members
 from fitloom.operators.cluster_reports import silhouette
 from fitloom.operators.grouped_kmeans import kmeans_per_group
-from fitloom.operators.kmeans import kmeans_fit, kmeans_init, kmeans_trace, kmeans_until_stable
+from fitloom.operators.kmeans import kmeans_fit, kmeans_init, kmeans_restarts, kmeans_trace, kmeans_until_stable
 from tests import brute_force as plain
 from tests.support import NAN, assert_same_rows, column, failing_once, physical_plan
 
@@ -78,6 +78,13 @@ def test_init_takes_all_points_if_there_are_too_few(spark):
     assert sorted(column(centers, "cluster_id")) == sorted(column(centers, "id")) == list(range(6))
 
 
+def test_restarts_draw_from_points_that_the_same_seed_left_behind(spark):
+    left = plain.lowest_tickets(range(1000), 1000, 42)[500:]
+    points = small_table(spark, [(key, [key]) for key in left], "id bigint, features array<double>")
+    runs, _ = kmeans_restarts(points, "id", 1, k=3, n_runs=2, n_rounds=1)
+    assert column(runs, "start_ids") == [plain.lowest_tickets(left, 3, 42, run_no) for run_no in range(2)]
+
+
 @pytest.mark.parametrize(("width", "max_collected"), [(1, 10**6), (7, 0), (100, 10**6), (100, 0)])
 def test_many_points_match_brute_force_despite_lost_tasks(spark, monkeypatch, width, max_collected):
     monkeypatch.setattr(side_tables, "MAX_CONSTANT_VALUES", max_collected)

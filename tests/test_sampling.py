@@ -61,6 +61,11 @@ def test_a_sample_survives_lost_tasks(spark):
     assert sorted(column(drawn, "id")) == sorted(plain.lowest_tickets(range(900), 300, 42))
 
 
+def test_a_sample_can_be_sampled_again_with_the_same_seed(spark):
+    drawn = sample_exact_fraction(sample_exact_fraction(spark.range(50_000), "id", 0.1), "id", 0.5)
+    assert sorted(column(drawn, "id")) == sorted(plain.lowest_tickets(range(50_000), 2500, 42))
+
+
 def test_keys_may_be_strings(spark):
     assert sample_n(spark.range(900).selectExpr("concat('row-', id) AS name"), "name", 77).distinct().count() == 77
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import DivergedError, InvalidInputError
 from fitloom.functions.constants import small_table
-from fitloom.operators import least_squares, side_tables, training
+from fitloom.operators import side_tables, training
+from fitloom.operators.bootstrap import CELL_ROWS, bootstrap_weights, times_drawn
 from fitloom.operators.descent import Adagrad, Sgd, StandardAdagrad, zero_start
 from fitloom.operators.evaluation import cross_validate, holdout
-from fitloom.operators.least_squares import bootstrap_weights, least_squares_fit, times_drawn
+from fitloom.operators.least_squares import least_squares_fit
 from fitloom.operators.losses import RowLoss, huber_loss, logistic_loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.moments import total_moments
@@ -216,18 +217,22 @@ def test_r_squared_is_null_when_all_targets_are_equal(spark, target):
     assert least_squares_fit(as_examples(spark, x, [target] * 37), 3).first().r_squared is None
 
 
+def resamples(n_rows, n_resamples, seed):
+    return np.hstack([times_drawn(cell, n_rows, n_resamples, seed) for cell in range(math.ceil(n_rows / CELL_ROWS))])
+
+
 def test_every_resample_has_exactly_as_many_draws_as_rows():
-    n_rows = 5 * least_squares._CELL_ROWS + 17
-    times = times_drawn(np.arange(n_rows), n_rows, 200, seed=1)
+    n_rows = 5 * CELL_ROWS + 17
+    times = resamples(n_rows, 200, seed=1)
     assert set(times.sum(axis=1)) == {n_rows}
     assert (times == 0).mean() == pytest.approx(math.exp(-1), abs=0.002)
     assert times[:, : n_rows // 2].sum(axis=1).std() == pytest.approx(math.sqrt(n_rows / 4), rel=0.2)
-    assert np.array_equal(times_drawn(np.arange(2000, 7001), n_rows, 200, seed=1), times[:, 2000:7001])
+    assert times[:, -17:].mean() == pytest.approx(1, abs=0.1)
 
 
 def test_bootstrap_refits_the_resamples(spark):
     x, y = random_problem(5000, 3)
-    fits = [plain.best_fit(x.repeat(n, axis=0), y.repeat(n)) for n in times_drawn(np.arange(5000), 5000, 6, seed=3)]
+    fits = [plain.best_fit(x.repeat(n, axis=0), y.repeat(n)) for n in resamples(5000, 6, seed=3)]
     expected = [plain.best_fit(x, y), np.mean(fits, axis=0), np.std(fits, axis=0, ddof=1)]
     bootstrapped = bootstrap_weights(as_examples(spark, x, y), 3, "id", 6, seed=3)
     assert_same_rows(bootstrapped.collect(), [np.array(expected).tolist()])
