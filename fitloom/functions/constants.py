@@ -1,16 +1,12 @@
-"""Ways to put small application-side values into a plan."""
+"""Constants in a plan, and keeping the optimizer from copying an expression."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
-from functools import cache
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 
 def constant(values: list, data_type: str | DataType) -> Column:
@@ -25,19 +21,3 @@ def evaluated_once(column: Column) -> Column:
     passes stays out of the generated code, so that the compiled code is reused.
     """
     return F.explode(F.array(column))
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Model-sized rows as a DataFrame. Going through Arrow means that reading it starts no Python worker."""
-    return spark.createDataFrame(arrow_table(rows, schema), parsed_schema(schema))
-
-
-def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
-    """Rows of Python or NumPy values as an Arrow table with the types of a DDL ``schema``."""
-    fields = to_arrow_schema(parsed_schema(schema))
-    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
-
-
-@cache
-def parsed_schema(schema: str) -> StructType:
-    return StructType.fromDDL(schema)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import small_table
 from fitloom.jobs.outputs import publish, read_output, report_input
 from fitloom.operators.centers import Centers, with_nearest
 from fitloom.operators.kmeans import TRACE_SCHEMA, kmeans_init, kmeans_trace, lloyd_rounds, trace_rows, trace_table
@@ -14,6 +13,7 @@ from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.side_tables import collect_model
 from fitloom.operators.validation import usable_vectors
 from fitloom.sources.point_files import fail_on_lines, read_points_csv
+from fitloom.sources.small_tables import small_table
 from fitloom.sources.versioned import VersionedTable
 
 

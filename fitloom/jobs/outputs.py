@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.functions.constants import small_table
+from fitloom.sources.small_tables import small_table
 from fitloom.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import small_table
 from fitloom.jobs.outputs import publish, read_output, report_input
 from fitloom.operators.blocks import block_count
 from fitloom.operators.descent import HISTORY_SCHEMA, RULES, Initializer, Step, UpdateRule, descend, resume, zero_start
@@ -21,6 +20,7 @@ from fitloom.operators.scoring import score_all
 from fitloom.operators.side_tables import collect_model
 from fitloom.operators.training import Training, compare_rules, objective_of, train_model
 from fitloom.operators.validation import add_intercept, assemble_examples
+from fitloom.sources.small_tables import small_table
 from fitloom.sources.synthetic import generate_linear_data
 from fitloom.sources.versioned import VersionedTable
 

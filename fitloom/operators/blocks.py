@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.folds import gather
-from fitloom.operators.ordering import KeyRanges, SortKey
+from fitloom.operators.key_ranges import KeyRanges, SortKey
 
 
 def block_count(n_rows: int, block_size: int) -> int:

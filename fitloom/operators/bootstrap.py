@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.functions.constants import small_table
 from fitloom.functions.matrices import row_slices, to_matrix, to_vectors
+from fitloom.operators.key_ranges import KeyRanges, SortKey
 from fitloom.operators.least_squares import best_weights
 from fitloom.operators.moments import add_moments, collect_moments, packed_size
-from fitloom.operators.ordering import KeyRanges, SortKey
 from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.sources.small_tables import small_table
 
 # Draws are generated for one cell of this many consecutive rows at a time.
 CELL_ROWS = 2000

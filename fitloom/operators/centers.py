@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.errors import ModelTooLargeError
-from fitloom.functions.constants import evaluated_once, small_table
+from fitloom.functions.constants import evaluated_once
 from fitloom.functions.matrices import nearest_rows, squared_distances, to_matrix
 from fitloom.functions.vectors import is_vector, squared_distance
 from fitloom.operators.side_tables import collect_model, pair_with_each
 from fitloom.operators.validation import usable_vectors
+from fitloom.sources.small_tables import small_table
 
 
 @dataclass(frozen=True, eq=False)

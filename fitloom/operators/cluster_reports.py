@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import small_table
 from fitloom.functions.matrices import nearest_rows, squared_distances, to_matrix
 from fitloom.operators.centers import Centers, cluster_centroids, cluster_members
 from fitloom.operators.folds import vector_mean
@@ -15,6 +14,7 @@ from fitloom.operators.kmeans import centers_before_round, fit_each
 from fitloom.operators.ordering import first_per_group
 from fitloom.operators.point_sets import packed_points
 from fitloom.operators.side_tables import collect_model
+from fitloom.sources.small_tables import small_table
 
 
 def exemplars(points: DataFrame, key: str, centers: Centers, n: int) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError, InvalidInputError
-from fitloom.functions.constants import small_table
 from fitloom.functions.vectors import is_finite
 from fitloom.operators.blocks import deal
 from fitloom.operators.descent import RULES, Sgd, UpdateRule, checked
+from fitloom.operators.key_ranges import KeyRanges, SortKey
 from fitloom.operators.moments import collect_moments, combined, sum_moments, total_moments
-from fitloom.operators.ordering import KeyRanges, SortKey
 from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, share_of
 from fitloom.operators.scoring import score
+from fitloom.sources.small_tables import small_table
 from fitloom.workspace import cached
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
 from fitloom.functions.vectors import UNROLLED_WIDTH, quoted
-from fitloom.operators.ordering import RANGE, KeyRanges, SortKey, number_in_groups
+from fitloom.operators.key_ranges import RANGE, KeyRanges, SortKey
+from fitloom.operators.ordering import number_in_groups
 from fitloom.workspace import shuffle_width
 
 State = TypeVar("State")

@@ -14,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import small_table
 from fitloom.functions.tickets import ticket
 from fitloom.operators.centers import Centers, assign_clusters
 from fitloom.operators.folds import vector_mean
@@ -22,6 +21,7 @@ from fitloom.operators.ordering import first_per_group, take_first
 from fitloom.operators.point_sets import PointSet, Tally, cached_points, packed_points
 from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, may_be_drawn, share_of, with_tickets
 from fitloom.operators.side_tables import collect_model
+from fitloom.sources.small_tables import small_table
 from fitloom.workspace import materialize
 
 TRACE_SCHEMA = "round_no int, cluster_id bigint, center array<double>, n_points bigint"

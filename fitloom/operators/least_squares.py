@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import constant, small_table
+from fitloom.functions.constants import constant
 from fitloom.operators.moments import Moments, total_moments
+from fitloom.sources.small_tables import small_table
 
 # Directions with less than this share of the largest one's weight are rounding noise in the sums.
 _RANK_TOLERANCE = 1e-11

@@ -17,7 +17,7 @@ from fitloom.functions.constants import constant
 from fitloom.functions.tickets import LAST_TICKET, ticket
 from fitloom.operators import side_tables
 from fitloom.operators.blocks import block_count, deal, is_whole_block
-from fitloom.operators.ordering import KeyRanges, SortKey
+from fitloom.operators.key_ranges import KeyRanges, SortKey
 from fitloom.operators.sampling import (
     DEFAULT_SEED,
     Lottery,

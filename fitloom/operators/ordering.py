@@ -3,123 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from fitloom.functions.constants import constant
+from fitloom.operators.key_ranges import Descending, KeyRanges, SortKey, key_value, sort_order
 from fitloom.operators.side_tables import broadcast_if_small
-from fitloom.workspace import cached, materialize, shuffle_width
+from fitloom.workspace import materialize, shuffle_width
 
-RANGE = "_range"
-
-_CANDIDATES_PER_RANGE = 12
-_MAX_CANDIDATES = 1 << 17
-_ROWS_PER_RANGE = 50_000
+# A top-k ends in one task, so more rows than this are taken from a full sort instead.
 _MAX_TOP_ROWS = 10_000
 
-# Cut points of any type travel as JSON, whose default formats would drop the microseconds.
-_CUT_FORMAT = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-
-
-class Descending(NamedTuple):
-    """A key that sorts from the greatest value down, with nulls last. Plain keys sort upwards, with nulls first."""
-
-    key: Column | str
-
-
-SortKey = Column | str | Descending
-
-
-class KeyRanges:
-    """A table cut into even, consecutive key ranges, with the exact number of rows before each.
-
-    The keys are read once: a sample of them gives candidate cut points, and counting the rows between those gives
-    the offsets. The cut points then become constants of the plan. ``repartitionByRange`` would sample anew for every
-    action; here a retried task or a second action sees the same ranges, so the rows never have to be stored.
-
-    The keys together must be unique, which lets a value of the first key that holds most rows span many ranges.
-    The table must give the same rows whenever it is read. With ``weight``, a row takes up that many positions.
-    """
-
-    def __init__(self, df: DataFrame, *keys: SortKey, weight: str | None = None):
-        if not keys:
-            raise ValueError("an order needs at least one key")
-        self._names = [f"_key{place}" for place in range(len(keys))]
-        self._keys = [Descending(name) if isinstance(key, Descending) else name for name, key in zip(self._names, keys)]
-        self._rows = df.withColumns(dict(zip(self._names, map(_value, keys))))
-        self._key_type = StructType([self._rows.schema[name] for name in self._names])
-        self._weight = weight
-
-        with cached(self._rows.select(*self._names, *([weight] if weight else []))) as only_keys:
-            self.n_rows = only_keys.count()
-            n_ranges = _range_count(df.sparkSession, self.n_rows)
-            candidates = self._sample_cuts(only_keys, min(_CANDIDATES_PER_RANGE * n_ranges, _MAX_CANDIDATES))
-            sizes = np.zeros(len(candidates) + 1, dtype=np.int64)
-            between = self._route(only_keys, candidates).groupBy(RANGE)
-            for place, size in (between.sum(weight) if weight else between.count()).collect():
-                sizes[place] = size
-
-        before = np.cumsum(sizes[:-1])
-        chosen = np.unique(np.searchsorted(before, np.arange(1, n_ranges) * (sizes.sum() / n_ranges)))
-        chosen = chosen[chosen < len(candidates)]
-        self._cuts = [candidates[place] for place in chosen]
-        self._offsets = [0, *before[chosen].tolist()]
-
-    def tagged(self) -> DataFrame:
-        """The rows, unmoved, with the number of their range in the ``RANGE`` column."""
-        return self._route(self._rows, self._cuts).drop(*self._names)
-
-    def numbered(self, name: str = "row_idx", keep_range: bool = False) -> DataFrame:
-        """The rows in sorted order, one range to a partition, with their gap-free 0-based position."""
-        in_range = Window.partitionBy(RANGE).orderBy(*map(_sort_order, self._keys))
-        if self._weight:
-            place = F.sum(self._weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col(self._weight)
-        else:
-            place = F.row_number().over(in_range) - 1
-        offset = F.get(constant(self._offsets, "array<bigint>"), RANGE)
-        moved = self._route(self._rows, self._cuts).repartitionById(len(self._offsets), RANGE)
-        rows = moved.withColumn(name, offset + place)
-        return rows.drop(*self._names) if keep_range else rows.drop(RANGE, *self._names)
-
-    def _sample_cuts(self, keys: DataFrame, n_cuts: int) -> list[str]:
-        """About ``n_cuts`` keys drawn uniformly, in order, as JSON."""
-        sample = keys.sample(fraction=min(1.0, n_cuts / max(1, self.n_rows)), seed=0)
-        cuts = sample.select(F.to_json(F.struct(*self._names), _CUT_FORMAT).alias("cut"))
-        # Sorting the cuts as they will be read back keeps positions right even for a value that JSON alters.
-        read_back = cuts.withColumn("keys", F.from_json("cut", self._key_type, _CUT_FORMAT)).select("cut", "keys.*")
-        return [cut for (cut,) in read_back.orderBy(*map(_sort_order, self._keys)).select("cut").take(2 * n_cuts)]
-
-    def _route(self, rows: DataFrame, cuts: list[str]) -> DataFrame:
-        """Add the number of cuts at or before each row, by a binary search with one projection for each level."""
-        depth = len(cuts).bit_length()
-        padded = cuts + cuts[-1:] * (2**depth - 1 - len(cuts))
-        cuts_type = F.lit(ArrayType(self._key_type).json())
-        descend = F.expr(f"2 * {RANGE} + if({self._reaches_cut()}, 1, 0)")
-        rows = rows.withColumn(RANGE, F.lit(0))
-        for level in range(depth):
-            stride = 2 ** (depth - level)
-            as_json = F.lit(f"[{','.join(padded[stride // 2 - 1 :: stride])}]")
-            cut = F.get(F.from_json(as_json, cuts_type, _CUT_FORMAT), RANGE)
-            rows = rows.withColumn("_cut", cut).withColumn(RANGE, descend)
-        return rows.drop("_cut").withColumn(RANGE, F.expr(f"least({RANGE}, {len(cuts)})"))
-
-    def _reaches_cut(self) -> str:
-        """SQL for "this row sorts at or after ``_cut``", field by field, since comparing structs is far slower."""
-        condition = "true"
-        for name, key in zip(reversed(self._names), reversed(self._keys)):
-            high, low = (f"_cut.{name}", name) if isinstance(key, Descending) else (name, f"_cut.{name}")
-            later = f"{high} > {low} OR {low} IS NULL AND {high} IS NOT NULL"
-            condition = f"({later} OR {high} <=> {low} AND {condition})"
-        return condition
-
 
 def row_index(df: DataFrame, *keys: SortKey, name: str = "row_idx") -> DataFrame:
     """Add each row's gap-free, 0-based, 64-bit position in the order of a unique key. Costs one shuffle."""
@@ -140,7 +34,7 @@ def take_first(df: DataFrame, n: int, *keys: SortKey, name: str = "sort_pos") ->
     """The first ``n`` rows in the order of a unique key, or all if there are fewer, with their 0-based place."""
     if n > _MAX_TOP_ROWS:
         return row_index(df, *keys, name=name).where(F.col(name) < n)
-    order = [_sort_order(key) for key in keys]
+    order = [sort_order(key) for key in keys]
     # Each task passes on only its own first n rows, and only n are left to number.
     first = df.orderBy(*order).limit(max(n, 0)).coalesce(1).sortWithinPartitions(*order)
     return first.withColumn(name, F.monotonically_increasing_id())
@@ -148,12 +42,12 @@ def take_first(df: DataFrame, n: int, *keys: SortKey, name: str = "sort_pos") ->
 
 def head_row(df: DataFrame, *keys: SortKey) -> DataFrame:
     """The first row in the order of the keys; no row if the table is empty."""
-    return df.orderBy(*map(_sort_order, keys)).limit(1)
+    return df.orderBy(*map(sort_order, keys)).limit(1)
 
 
 def zip_by_position(left: DataFrame, left_order: SortKey, right: DataFrame, right_order: SortKey) -> DataFrame:
     """Pair the i-th rows of two tables, each in the order of its own unique key, stopping at the shorter."""
-    return row_index(left, left_order).join(row_index(right, right_order), "row_idx")
+    return KeyRanges(right, right_order).look_up(row_index(left, left_order), "row_idx")
 
 
 def first_per_group(df: DataFrame, group: str, n: int, *keys: SortKey, name: str = "place") -> DataFrame:
@@ -164,12 +58,12 @@ def first_per_group(df: DataFrame, group: str, n: int, *keys: SortKey, name: str
     """
 
     def trimmed(rows: DataFrame, *parts: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*map(_sort_order, keys)))
+        place = F.row_number().over(Window.partitionBy(*parts).orderBy(*map(sort_order, keys)))
         return rows.withColumn(name, place).where(F.col(name) <= n)
 
     spark = df.sparkSession
     if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        df = trimmed(df, group, F.pmod(F.hash(*map(_value, keys)), F.lit(shuffle_width(spark))))
+        df = trimmed(df, group, F.pmod(F.hash(*map(key_value, keys)), F.lit(shuffle_width(spark))))
     return trimmed(df, group)
 
 
@@ -200,16 +94,3 @@ def number_in_groups(
     position = F.col("_before") + F.row_number().over(Window.partitionBy("_group", "_slot").orderBy(*order)) - 1
     numbered = rows.join(slots, ["_group", "_slot"]).withColumn("group_pos", position)
     return numbered.where(F.col("group_pos") < quota).drop("_group", "_slot", "_before")
-
-
-def _range_count(spark: SparkSession, n_rows: int) -> int:
-    return min(max(n_rows // _ROWS_PER_RANGE, spark.sparkContext.defaultParallelism), shuffle_width(spark))
-
-
-def _value(key: SortKey) -> Column:
-    key = key.key if isinstance(key, Descending) else key
-    return F.col(key) if isinstance(key, str) else key
-
-
-def _sort_order(key: SortKey) -> Column:
-    return _value(key).desc() if isinstance(key, Descending) else _value(key).asc()

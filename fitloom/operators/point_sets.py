@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +23,16 @@ from fitloom.workspace import cached
 _PACKED_VALUES = 64
 # Small enough for a block and its intermediate results to stay in the processor's cache.
 _BLOCK_VALUES = 1 << 15
+# The fields of a tally that come before its totals.
 _N_FIGURES = 4
 
 
 class Tally(NamedTuple):
-    """What each center won in one pass, in the order of the centers."""
+    """What each center won in one pass, in the order of the centers.
+
+    ``distance`` and ``inertia`` are the sums of its points' distances and squared distances, and ``totals`` is the
+    sum of the points themselves.
+    """
 
     n_points: np.ndarray
     n_moved: np.ndarray
@@ -53,8 +57,8 @@ class PointSet:
     def tally(self, centers: Centers, previous: Centers | None = None) -> Tally:
         """Give every point to its nearest center and sum, for each center, the points and their distances.
 
-        ``inertia`` sums the squared distances. With ``previous``, ``n_moved`` counts the points that those centers
-        would give to another cluster; assigning twice is cheaper than storing an assignment for every point.
+        ``n_moved`` counts the points that the ``previous`` centers would give to another cluster, and all points if
+        there are none. Assigning twice is cheaper than storing an assignment for every point.
         """
         return self.tally_each([centers], previous)[0]
 
@@ -66,6 +70,7 @@ class PointSet:
         sums = np.zeros(shape)
         if shape[0]:
             parts = self._task_sums(runs, previous, shape)
+            # The sums of a few tasks are added up right here, which saves a shuffle in every pass.
             if self.n_tasks * sums.size > side_tables.MAX_CONSTANT_VALUES:
                 parts = vector_sum(parts, "sums", shape[1], ["place"]).select("place", "total")
             for place, part in parts.collect():
@@ -124,9 +129,12 @@ def _measured(frame: DataFrame, width: int, n_points: Column) -> PointSet:
 
 
 def _blocks(column: pa.Array, width: int) -> list[np.ndarray]:
-    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
-        n_values = pc.sum(pc.binary_length(column), min_count=0).as_py() // 8
-        matrix = np.frombuffer(column.buffers()[2], count=n_values).reshape(-1, width)
+    """The points of a ``features`` or ``packed`` column as small matrices."""
+    if column.type in (pa.binary(), pa.large_binary()):
+        packed = column.cast(pa.large_binary())
+        _, offsets, data = packed.buffers()
+        first, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
+        matrix = np.frombuffer(data[first:end]).reshape(-1, width)
     else:
         matrix = to_matrix(column, width)
     length = max(1, _BLOCK_VALUES // width)

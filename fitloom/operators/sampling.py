@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fitloom.errors import EmptyInputError, InvalidInputError
 from fitloom.functions.constants import constant
 from fitloom.functions.tickets import ticket
-from fitloom.operators.ordering import KeyRanges, SortKey, number_in_groups, row_index
+from fitloom.operators.key_ranges import KeyRanges, SortKey
+from fitloom.operators.ordering import number_in_groups, row_index
 from fitloom.workspace import shuffle_width
 
 DEFAULT_SEED = 42
@@ -119,7 +120,7 @@ def sample_with_replacement(
         raise EmptyInputError("cannot draw from a table without rows")
     position = F.pmod(ticket("draw_no", seed), F.lit(max(1, ranges.n_rows)))
     draws = df.sparkSession.range(n).toDF("draw_no").withColumn("_pos", position)
-    return draws.join(ranges.numbered("_pos"), "_pos").drop("_pos")
+    return ranges.look_up(draws, "_pos").drop("_pos")
 
 
 def with_tickets(df: DataFrame, key: str, seed: int, draws: Sequence[int]) -> DataFrame:

@@ -12,8 +12,11 @@ from fitloom.errors import ModelTooLargeError
 from fitloom.functions.constants import constant
 from fitloom.workspace import shuffle_width
 
+# Numbers that the application may hold for one model: 64 MB of doubles.
 MAX_MODEL_VALUES = 1 << 23
+# Numbers that may be written into a query plan: 1 MB.
 MAX_CONSTANT_VALUES = 1 << 17
+# Rows of a few keys and counts that may be broadcast for a join.
 MAX_BROADCAST_ROWS = 1 << 21
 
 

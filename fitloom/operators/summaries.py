@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.folds import aggregate_rows, reduce_rows
-from fitloom.operators.ordering import SortKey
+from fitloom.operators.key_ranges import SortKey
 
 
 def series_summary(series: DataFrame, column: str, order: SortKey) -> DataFrame:

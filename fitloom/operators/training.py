@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.functions.constants import small_table
 from fitloom.functions.matrices import to_matrix, to_vectors
 from fitloom.operators import side_tables
 from fitloom.operators.descent import (
@@ -43,6 +42,7 @@ from fitloom.operators.moments import (
     total_moments,
 )
 from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.sources.small_tables import small_table
 from fitloom.workspace import cached
 
 MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"

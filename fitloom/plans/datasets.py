@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.dates import utc_day
 from fitloom.functions.vectors import is_finite, norm
 from fitloom.operators import folds, ordering, rows, summaries
+from fitloom.operators.key_ranges import Descending
 from fitloom.plans.tables import EXAMPLE_WIDTH, POINT_WIDTH, load, usable_points
 from fitloom.sources.sinks import FolderWriter, foreach_partition
 from fitloom.workspace import new_folder
@@ -81,7 +82,7 @@ def sort_by(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred examples with the largest finite targets."""
     labelled = load(spark, data_dir, "examples").where(is_finite("target"))
-    top = ordering.take_first(labelled, 100, ordering.Descending("target"), "example_id")
+    top = ordering.take_first(labelled, 100, Descending("target"), "example_id")
     return top.select("sort_pos", "example_id", "source_id", "target")
 
 

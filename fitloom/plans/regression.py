@@ -12,6 +12,7 @@ from fitloom.operators.centers import Centers, cluster_members
 from fitloom.operators.descent import Adagrad, Measurement, Sgd, StandardAdagrad, State, UpdateRule, zero_start
 from fitloom.operators.kmeans import centers_before_round
 from fitloom.operators.losses import huber_loss, logistic_loss
+from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.ordering import take_first
 from fitloom.operators.rows import by_position
 from fitloom.operators.scoring import predict
@@ -105,6 +106,13 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _weight_rows(run.model_table(spark))
 
 
+def train_model_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A regression that resists gross errors, from a random start and a fresh tenth of the blocks at every step."""
+    batches = MiniBatches.of(training_examples(spark, data_dir), "example_id", block_size=10, fraction=0.1)
+    run = training.train_model(batches, MODEL_WIDTH, SGD, STEPS, loss=huber_loss(threshold=1.0))
+    return _weight_rows(run.model_table(spark))
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classifier of whether the target is above 0, with ``n_correct``, the examples that it gets right."""
     examples = training_examples(spark, data_dir).withColumn("target", (F.col("target") > 0).cast("double"))

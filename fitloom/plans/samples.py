@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators import sampling
 from fitloom.operators.centers import cluster_members
+from fitloom.operators.key_ranges import KeyRanges
 from fitloom.operators.minibatch import MiniBatches, minibatch
-from fitloom.operators.ordering import KeyRanges
 from fitloom.plans.tables import load, start_centers, training_examples, usable_points
 from fitloom.workspace import materialize
 

@@ -9,7 +9,8 @@ from fitloom.errors import InvalidInputError
 from fitloom.functions.constants import evaluated_once
 from fitloom.functions.parsing import split_numbers
 from fitloom.functions.vectors import all_finite
-from fitloom.operators.ordering import KeyRanges, head_row
+from fitloom.operators.key_ranges import KeyRanges
+from fitloom.operators.ordering import head_row
 from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.workspace import cached, materialize
 

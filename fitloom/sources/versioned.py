@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.functions.constants import arrow_table, parsed_schema
+from fitloom.sources.small_tables import arrow_table, parsed_schema
 from fitloom.sources.storage import Storage, literal_path
 
 _COMPLETE = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-\w+)/_SUCCESS")

@@ -60,4 +60,5 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a large shuffle should have."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

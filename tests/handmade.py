@@ -8,8 +8,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 
-from fitloom.functions.constants import arrow_table
 from fitloom.plans.tables import SCHEMAS
+from fitloom.sources.small_tables import arrow_table
 from tests.support import INF, NAN, local_session
 
 BAD_NUMBERS = [None, NAN, INF, -INF]

@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import constant, small_table
+from fitloom.functions.constants import constant
 from fitloom.functions.dates import utc_day
 from fitloom.functions.matrices import nearest_rows, squared_distances, sum_by_label
 from fitloom.functions.tickets import ticket
 from fitloom.functions.vectors import UNROLLED_WIDTH, dot, is_finite, is_vector, norm, squared_distance
+from fitloom.sources.small_tables import small_table
 from tests import brute_force as plain
 from tests.handmade import BAD_NUMBERS, at, bad_vectors
 from tests.support import column

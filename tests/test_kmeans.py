@@ -3,12 +3,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.errors import ModelTooLargeError
-from fitloom.functions.constants import small_table
 from fitloom.operators import grouped_kmeans, side_tables
 from fitloom.operators.centers import Centers, assign_clusters, center_distances, cluster_members
 from fitloom.operators.cluster_reports import silhouette
 from fitloom.operators.grouped_kmeans import kmeans_per_group
 from fitloom.operators.kmeans import kmeans_fit, kmeans_init, kmeans_restarts, kmeans_trace, kmeans_until_stable
+from fitloom.sources.small_tables import small_table
 from tests import brute_force as plain
 from tests.support import NAN, assert_same_rows, column, failing_once, physical_plan
 

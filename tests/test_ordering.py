@@ -2,10 +2,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fitloom.operators import ordering, side_tables
+from fitloom.operators import key_ranges, ordering, side_tables
+from fitloom.operators.key_ranges import RANGE, Descending, KeyRanges
 from fitloom.operators.ordering import (
-    Descending,
-    KeyRanges,
     first_per_group,
     head_row,
     number_in_groups,
@@ -89,6 +88,22 @@ def test_zip_by_position_stops_at_the_shorter(spark, n_left, n_right):
     assert sorted(pairs) == [(place, 3 * place, -place) for place in range(min(n_left, n_right))]
 
 
+def test_looking_up_positions_does_not_shuffle_the_numbered_rows_again(spark):
+    wanted = spark.range(2 * N).selectExpr("id * 7 % 30000 AS at").hint("merge")
+    found = KeyRanges(spark.range(N).selectExpr("-id AS key"), Descending("key")).look_up(wanted, "at")
+    assert physical_plan(found).count("Exchange") == 2
+    assert sorted(found.collect()) == sorted((at, -at) for at in column(wanted, "at") if at < N)
+
+
+def test_plans_stay_small_with_as_many_ranges_as_a_large_cluster_has(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "_MAX_ROWS_PER_RANGE", 20)
+    ranges = KeyRanges(spark.range(200_000).selectExpr("id % 3 AS tie", "id"), Descending("tie"), "id")
+    assert len(physical_plan(ranges.look_up(spark.range(10**9).toDF("at"), "at"))) < 1_000_000
+
+    in_order = column(ranges.tagged().orderBy(F.desc("tie"), "id").select(RANGE), RANGE)
+    assert in_order == sorted(in_order) and len(set(in_order)) > 9000
+
+
 def test_first_per_group_trims_before_the_shuffle(spark):
     first = first_per_group(spark.range(N).selectExpr("id", "id % 2 AS parity"), "parity", 2, "id")
     assert sorted(first.collect()) == [(0, 0, 1), (1, 1, 1), (2, 0, 2), (3, 1, 2)]

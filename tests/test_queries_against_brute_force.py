@@ -112,18 +112,23 @@ def test_cluster_sample(spark, any_tables):
     assert_same_rows(samples.cluster_sample(spark, any_tables).collect(), expected)
 
 
+def batch_rows(n, seed, step):
+    """The positions in a mini-batch of a tenth of ``n`` rows in blocks of ten."""
+    n_blocks = max(1, n // 10)
+    blocks = [range(block_no, n, n_blocks) for block_no in range(n_blocks)]
+    if n_blocks >= 10:
+        drawn = [blocks[block_no] for block_no in plain.lowest_tickets(range(n_blocks), tenth(n_blocks), seed, step)]
+    else:
+        drawn = [plain.lowest_tickets(rows, max(1, tenth(len(rows))), seed, step) for rows in blocks]
+    return [row for rows in drawn for row in rows]
+
+
 def mini_batch_history(x, y, optimizer):
     """Rows of step, batch size, cost, gradient and weights for the default schedule."""
-    n, n_blocks = len(y), max(1, len(y) // 10)
-    weights, change, squares = np.random.RandomState(123).standard_normal(x.shape[1]), 0, 2
+    n, weights, change, squares = len(y), np.random.RandomState(123).standard_normal(x.shape[1]), 0, 2
     history = [(0, n, plain.half_mean_square(x, y, weights), (x @ weights - y) @ x, weights)]
     for step in range(1, 200):
-        if n_blocks >= 10:
-            blocks = plain.lowest_tickets(range(n_blocks), tenth(n_blocks), 123, step)
-            batch = np.flatnonzero(np.isin(np.arange(n) % n_blocks, blocks))
-        else:
-            blocks = [range(block_no, n, n_blocks) for block_no in range(n_blocks)]
-            batch = [row for rows in blocks for row in plain.lowest_tickets(rows, max(1, tenth(len(rows))), 123, step)]
+        batch = batch_rows(n, 123, step)
         cost, gradient = plain.half_mean_square(x[batch], y[batch], weights), (x[batch] @ weights - y[batch]) @ x[batch]
         if optimizer == "sgd":
             scaled = gradient / math.sqrt(len(batch) * step * n / 10)
@@ -172,6 +177,20 @@ def test_noisy_line_job_recovers_the_line(spark, scale):
         assert row.step < 199 or (row.intercept, row.slope) == pytest.approx((3.005, 10), abs=0.05)
 
 
+def test_train_model_minibatch(spark, any_tables):
+    _, x, y = examples(any_tables)
+    weights, change = np.random.RandomState(42).standard_normal(9), 0
+    for step in range(1, 51):
+        batch = batch_rows(len(y), 42, step)
+        gradient = np.clip(x[batch] @ weights - y[batch], -1, 1) @ x[batch] / len(batch)
+        change = 0.9 * change - gradient / math.sqrt(step)
+        weights = weights + change
+    errors = np.abs(x @ weights - y)
+    cost = np.where(errors <= 1, errors**2 / 2, errors - 0.5).mean()
+    expected = [(pos, weight, len(y), cost) for pos, weight in enumerate(weights)]
+    assert_same_rows(regression.train_model_minibatch(spark, any_tables).collect(), expected)
+
+
 def test_least_squares_fit(spark, any_tables):
     _, x, y = examples(any_tables)
     weights = plain.best_fit(x, y)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
-from fitloom.functions.constants import small_table
 from fitloom.functions.vectors import UNROLLED_WIDTH
 from fitloom.operators import folds
 from fitloom.operators.folds import (
@@ -20,6 +19,7 @@ from fitloom.operators.folds import (
 )
 from fitloom.operators.rows import by_position, flat_map_records, flat_map_rows, map_records, map_rows
 from fitloom.operators.summaries import feature_summary, series_summary
+from fitloom.sources.small_tables import small_table
 from tests.support import assert_same_rows, column, failing_once
 
 

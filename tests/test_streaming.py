@@ -9,13 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fitloom.functions.constants import arrow_table, small_table
 from fitloom.jobs.outputs import read_output
 from fitloom.operators import side_tables
 from fitloom.operators.centers import Centers
 from fitloom.operators.descent import Sgd
 from fitloom.plans.tables import SCHEMAS, load, start_centers, trial_models
 from fitloom.sources.point_files import stream_points_csv
+from fitloom.sources.small_tables import arrow_table, small_table
 from fitloom.streaming import clustering, regression, sampling, scoring
 from tests import brute_force as plain
 from tests.handmade import at

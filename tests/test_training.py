@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.errors import DivergedError, InvalidInputError
-from fitloom.functions.constants import small_table
 from fitloom.operators import side_tables, training
 from fitloom.operators.bootstrap import CELL_ROWS, bootstrap_weights, times_drawn
 from fitloom.operators.descent import Adagrad, Sgd, StandardAdagrad, zero_start
@@ -16,6 +15,7 @@ from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.moments import total_moments
 from fitloom.operators.scoring import linreg_cost, linreg_gradient, predict, residuals_by_group
 from fitloom.operators.training import compare_rules, train_model, train_per_group
+from fitloom.sources.small_tables import small_table
 from tests import brute_force as plain
 from tests.support import assert_same_rows, failing_once, physical_plan
 
