@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 UNROLLED_WIDTH = 72
 
+_PRODUCT = "{a} * {b}"
+_SQUARED_DIFFERENCE = "({a} - {b}) * ({a} - {b})"
+
 
 def quoted(name: str) -> str:
     """A column name as it is written in SQL."""
@@ -43,12 +46,24 @@ def with_intercept(vector: Column | str) -> Column:
 
 def dot(left: str, right: str, width: int) -> Column:
     """The dot product of two vectors of the given width."""
-    return _sum_of_terms("{a} * {b}", left, right, width)
+    return F.expr(_sum_of_terms(_PRODUCT, quoted(left), quoted(right), width))
 
 
 def squared_distance(left: str, right: str, width: int) -> Column:
     """The squared Euclidean distance between two vectors of the given width."""
-    return _sum_of_terms("({a} - {b}) * ({a} - {b})", left, right, width)
+    return F.expr(_sum_of_terms(_SQUARED_DIFFERENCE, quoted(left), quoted(right), width))
+
+
+def squared_distance_to_each(vector: str, others: str, width: int, max_others: int) -> Column:
+    """The squared distances from a vector to each of a list of vectors; the result may be padded with nulls."""
+
+    def distance_to(other: str) -> str:
+        return _sum_of_terms(_SQUARED_DIFFERENCE, quoted(vector), other, width)
+
+    if max_others * width > UNROLLED_WIDTH:
+        return F.expr(f"transform({quoted(others)}, _other -> {distance_to('_other')})")
+    distances = (distance_to(f"get({quoted(others)}, {place})") for place in range(max_others))
+    return F.expr(f"array({', '.join(distances)})")
 
 
 def norm(vector: str) -> Column:
@@ -57,10 +72,9 @@ def norm(vector: str) -> Column:
     return F.when(all_finite(vector), F.sqrt(squares))
 
 
-def _sum_of_terms(term: str, left: str, right: str, width: int) -> Column:
-    left, right = quoted(left), quoted(right)
+def _sum_of_terms(term: str, left: str, right: str, width: int) -> str:
+    """SQL for the sum of ``term`` over the pairs of elements of two vectors."""
     if 0 < width <= UNROLLED_WIDTH:
-        terms = (term.format(a=f"double(get({left}, {pos}))", b=f"get({right}, {pos})") for pos in range(width))
-        return F.expr(" + ".join(terms))
+        return " + ".join(term.format(a=f"double(get({left}, {n}))", b=f"get({right}, {n})") for n in range(width))
     terms = f"zip_with({left}, {right}, (a, b) -> {term.format(a='double(a)', b='b')})"
-    return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+    return f"aggregate({terms}, 0D, (total, term) -> total + term)"

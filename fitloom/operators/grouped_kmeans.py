@@ -1,7 +1,8 @@
 """A separate k-means for every group, for any number of groups of any size.
 
 The centers grow with the data here, so they stay in a DataFrame and each round joins them to the points. The points
-are shuffled once, with every large group split into lanes; after that only centers and partial sums move.
+are shuffled once, with every large group salted into lanes. The rounds of a plan all read that same shuffle, so after
+it only centers and partial sums move.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.vectors import squared_distance
+from fitloom.functions.vectors import squared_distance_to_each
 from fitloom.operators.folds import vector_mean
 from fitloom.operators.ordering import first_per_group
 from fitloom.workspace import materialize, shuffle_width
 
-_MIN_ROWS_PER_LANE = 20_000
+_ROWS_PER_LANE = 20_000
 _ROUNDS_PER_PLAN = 5
 
 
@@ -26,42 +27,42 @@ def kmeans_per_group(points: DataFrame, group: str, key: str, width: int, k: int
     if k < 1 or n_rounds < 1:
         raise ValueError("k-means needs at least one cluster and one round")
     points = points.where(F.isnotnull(group)).select(group, key, "features")
-    n_tasks = shuffle_width(points.sparkSession)
-    large_groups = F.broadcast(_large_groups(points, group, n_tasks))
+    large_groups = F.broadcast(_large_groups(points, group))
     n_lanes = F.coalesce("_lanes", F.lit(1))
 
     in_lanes = points.join(large_groups, group, "left").withColumn("_lane", F.pmod(F.hash(key), n_lanes))
-    spread = in_lanes.select(group, "_lane", "features").repartition(n_tasks, group, "_lane")
+    spread = in_lanes.select(group, "_lane", "features").repartition(group, "_lane")
 
     seeds = first_per_group(points, group, k, key)
     centers = seeds.select(group, F.expr("bigint(place - 1) AS cluster_id"), F.col("features").alias("center"))
     every_lane = F.explode(F.sequence(F.lit(0), n_lanes - 1))
-    choices = F.sort_array(F.collect_list(F.struct("cluster_id", "center"))).alias("_choices")
+    by_id = F.sort_array(F.collect_list(F.struct("cluster_id", "center")))
+    choices = by_id["cluster_id"].alias("_ids"), by_id["center"].alias("_centers")
     for round_no in range(n_rounds):
         if round_no and round_no % _ROUNDS_PER_PLAN == 0:
             centers = materialize(centers)
         copies = centers.join(large_groups, group, "left").withColumn("_lane", every_lane)
-        per_lane = copies.repartition(n_tasks, group, "_lane").groupBy(group, "_lane").agg(choices)
+        per_lane = copies.repartition(group, "_lane").groupBy(group, "_lane").agg(*choices)
         members = _choose(spread.join(per_lane.hint("shuffle_hash"), [group, "_lane"]), width, k)
         means = vector_mean(members, "features", width, [group, "cluster_id"])
         centers = means.select(group, "cluster_id", F.col("mean").alias("center"), F.col("n_rows").alias("n_points"))
     return centers
 
 
-def _large_groups(points: DataFrame, group: str, n_tasks: int) -> DataFrame:
-    """The number of ``_lanes`` of the largest groups.
+def _large_groups(points: DataFrame, group: str) -> DataFrame:
+    """The number of ``_lanes`` of the largest groups, as a table whose size depends only on the cluster's.
 
-    At most ``8 * n_tasks`` groups can hold more than an eighth of a task's share, which bounds the table; every other
-    group is small enough for a single lane.
+    At most eight groups for each task can hold more than an eighth of a task's share. Every other group is small
+    enough for a single lane.
     """
-    sizes = points.groupBy(group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > _MIN_ROWS_PER_LANE)
-    lanes = F.least(F.ceil(F.col("_rows") / _MIN_ROWS_PER_LANE), F.lit(8 * n_tasks)).cast("int")
-    return materialize(sizes.orderBy(F.desc("_rows")).limit(8 * n_tasks).select(group, lanes.alias("_lanes")))
+    most = 8 * shuffle_width(points.sparkSession)
+    sizes = points.groupBy(group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > _ROWS_PER_LANE)
+    lanes = F.least(F.ceil(F.col("_rows") / _ROWS_PER_LANE), F.lit(most)).cast("int")
+    return materialize(sizes.orderBy(F.desc("_rows")).limit(most).select(group, lanes.alias("_lanes")))
 
 
 def _choose(points: DataFrame, width: int, k: int) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest of each row's up to ``k`` ``_choices``; a tie goes to the first."""
-    slots = {f"_center{slot}": F.expr(f"get(_choices, {slot}).center") for slot in range(k)}
-    distances = F.array(*(squared_distance("features", center, width) for center in slots))
-    nearest = F.expr("get(_choices, int(array_position(_distances, array_min(_distances))) - 1).cluster_id")
-    return points.withColumns(slots).withColumn("_distances", distances).withColumn("cluster_id", nearest)
+    """Add the ``cluster_id`` of the nearest of each row's up to ``k`` ``_centers``; a tie goes to the first."""
+    measured = points.withColumn("_distances", squared_distance_to_each("features", "_centers", width, k))
+    nearest = F.array_position("_distances", F.array_min("_distances")).cast("int") - 1
+    return measured.withColumn("cluster_id", F.get("_ids", nearest))

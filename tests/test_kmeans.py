@@ -102,7 +102,7 @@ def test_silhouette_is_zero_without_another_cluster(spark):
 
 @pytest.mark.parametrize(("width", "k"), [(2, 3), (80, 2), (3, 40)])
 def test_every_group_is_clustered_on_its_own_points(spark, monkeypatch, width, k):
-    monkeypatch.setattr(grouped_kmeans, "_MIN_ROWS_PER_LANE", 20)
+    monkeypatch.setattr(grouped_kmeans, "_ROWS_PER_LANE", 20)
     monkeypatch.setattr(grouped_kmeans, "_ROUNDS_PER_PLAN", 2)
     matrix = np.random.default_rng(1).normal(size=(300, width))
     matrix[2] = matrix[1]
