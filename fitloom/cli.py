@@ -127,8 +127,17 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _noisy_line(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make a noisy line and recover it by SGD and by Adagrad."""
-    line, rates = (args.intercept, args.slope, args.seed), (args.sgd_rate, args.adagrad_rate)
-    curves = noisy_line_job(spark, args.size, args.output, *line, *rates, _schedule(args))
+    curves = noisy_line_job(
+        spark,
+        args.size,
+        args.output,
+        intercept=args.intercept,
+        slope=args.slope,
+        data_seed=args.seed,
+        sgd_rate=args.sgd_rate,
+        adagrad_rate=args.adagrad_rate,
+        schedule=_schedule(args),
+    )
     return curves.orderBy("step", ascending=False)
 
 

@@ -45,7 +45,8 @@ def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
             best = contenders.argmax(axis=0)
             unsure = np.flatnonzero(contenders.sum(axis=0, dtype=np.int32) != 1)
             if len(unsure):
-                best[unsure] = np.argmin([squared_distances(run[unsure], center) for center in centers], axis=0)
+                close_calls = run[unsure]
+                best[unsure] = np.argmin([squared_distances(close_calls, center) for center in centers], axis=0)
             nearest[rows] = best
     return nearest
 

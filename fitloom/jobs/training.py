@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from fitloom.jobs.outputs import publish, read_output, report_input
 from fitloom.operators.blocks import block_count
 from fitloom.operators.descent import HISTORY_SCHEMA, RULES, Initializer, Step, UpdateRule, descend, resume, zero_start
+from fitloom.operators.evaluation import holdout
 from fitloom.operators.losses import Loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.ordering import zip_by_position
@@ -24,6 +26,8 @@ from fitloom.sources.small_tables import small_table
 from fitloom.sources.synthetic import generate_linear_data
 from fitloom.sources.versioned import VersionedTable
 
+logger = logging.getLogger(__name__)
+
 # Rates on the mean gradient that suit features between 0 and 1.
 DEFAULT_RATES = {"sgd": 1.0, "adagrad": 10.0, "adagrad_standard": 1.0}
 
@@ -80,6 +84,7 @@ def noisy_line_job(
     spark: SparkSession,
     n_rows: int,
     output: str,
+    *,
     intercept: float = 3.0,
     slope: float = 10.0,
     data_seed: int = DEFAULT_SEED,
@@ -158,6 +163,20 @@ def fit_and_score(examples: DataFrame, width: int, rule: UpdateRule, steps: int,
     return read_output(spark, output, "predictions")
 
 
+def holdout_job(
+    examples: DataFrame, width: int, key: str, fraction: float, rule: UpdateRule, steps: int, output: str
+) -> DataFrame:
+    """Train on a random ``fraction`` of the usable raw examples, and return all with ``held_out`` and ``residual``.
+
+    Logs the cost on the drawn and on the held-out rows, and publishes both as ``costs``.
+    """
+    scored, costs = holdout(assemble_examples(examples, width), width + 1, key, fraction, rule, steps)
+    for held_out, n_examples, cost in costs.collect():
+        logger.info("the cost on %d %s rows is %g", n_examples, "held-out" if held_out else "drawn", cost)
+    publish(costs, output, "costs")
+    return scored
+
+
 def _line_examples(rows: DataFrame) -> DataFrame:
     return rows.select("row_idx", "target", F.array("feature").alias("features"))
 

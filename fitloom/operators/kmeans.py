@@ -195,7 +195,7 @@ def kmeans_minibatch(
     with cached_points(points.select(key, "features"), start.width) as rows:
         lottery = Lottery(rows.frame, key, seed, rows.n_points)
         for is_drawn in lottery.draw_each(share_of(rows.n_points, fraction), steps):
-            means = means.absorb(rows.where(is_drawn).tally(means.centers))
+            means = means.absorb(rows.tally(means.centers, where=is_drawn))
         return means.centers.table(points.sparkSession, rows.tally(means.centers).n_points)
 
 

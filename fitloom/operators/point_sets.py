@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -50,26 +50,25 @@ class PointSet:
     n_points: int
     n_tasks: int
 
-    def where(self, condition: Column) -> PointSet:
-        """A part of unpacked points; ``n_points`` stays that of the whole."""
-        return replace(self, frame=self.frame.where(condition))
-
-    def tally(self, centers: Centers, previous: Centers | None = None) -> Tally:
+    def tally(self, centers: Centers, previous: Centers | None = None, where: Column | None = None) -> Tally:
         """Give every point to its nearest center and sum, for each center, the points and their distances.
 
         ``n_moved`` counts the points that the ``previous`` centers would give to another cluster, and all points if
-        there are none. Assigning twice is cheaper than storing an assignment for every point.
+        there are none. Assigning twice is cheaper than storing an assignment for every point. ``where`` limits the
+        pass to some of the points, which must not be packed.
         """
-        return self.tally_each([centers], previous)[0]
+        return self.tally_each([centers], previous, where)[0]
 
-    def tally_each(self, runs: Sequence[Centers], previous: Centers | None = None) -> list[Tally]:
+    def tally_each(
+        self, runs: Sequence[Centers], previous: Centers | None = None, where: Column | None = None
+    ) -> list[Tally]:
         """The :meth:`tally` of several independent sets of centers, in one pass."""
         shape = (sum(map(len, runs)), _N_FIGURES + self.width)
         if shape[0] * self.width > side_tables.MAX_MODEL_VALUES:
             raise ModelTooLargeError(f"{shape[0]} centers hold more than {side_tables.MAX_MODEL_VALUES} values")
         sums = np.zeros(shape)
         if shape[0]:
-            parts = self._task_sums(runs, previous, shape)
+            parts = _task_sums(self.frame if where is None else self.frame.where(where), runs, previous, shape)
             # The sums of a few tasks are added up right here, which saves a shuffle in every pass.
             if self.n_tasks * sums.size > side_tables.MAX_CONSTANT_VALUES:
                 parts = vector_sum(parts, "sums", shape[1], ["place"]).select("place", "total")
@@ -80,23 +79,6 @@ class PointSet:
             for run in np.split(sums, np.cumsum([len(centers) for centers in runs]))[:-1]
         ]
 
-    def _task_sums(self, runs: Sequence[Centers], previous: Centers | None, shape: tuple[int, int]) -> DataFrame:
-        """From each task, one row of ``sums`` for each center that won points there."""
-        width = self.width
-        models = [(centers.ids, centers.coordinates) for centers in runs if len(centers)]
-        before = (previous.ids, previous.coordinates) if previous else None
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                for block in _blocks(batch.column(0), width):
-                    sums += np.vstack([_block_sums(block, ids, centers, before) for ids, centers in models])
-            places = np.flatnonzero(sums[:, 0])
-            yield pa.record_batch({"place": places, "sums": to_vectors(sums[places])})
-
-        column = "features" if "features" in self.frame.columns else "packed"
-        return self.frame.select(column).mapInArrow(add_up, "place bigint, sums array<double>")
-
 
 @contextmanager
 def packed_points(points: DataFrame, width: int) -> Iterator[PointSet]:
@@ -128,6 +110,24 @@ def _measured(frame: DataFrame, width: int, n_points: Column) -> PointSet:
     return PointSet(frame, width, total or 0, (last_task or 0) + 1)
 
 
+def _task_sums(points: DataFrame, runs: Sequence[Centers], previous: Centers | None, shape: tuple) -> DataFrame:
+    """From each task, one row of ``sums`` for each center that won points there, by its ``place`` among all runs."""
+    width = runs[0].width
+    models = [(centers.ids, centers.coordinates) for centers in runs if len(centers)]
+    before = (previous.ids, previous.coordinates) if previous else None
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            for block in _blocks(batch.column(0), width):
+                sums += np.vstack([_block_sums(block, ids, centers, before) for ids, centers in models])
+        places = np.flatnonzero(sums[:, 0])
+        yield pa.record_batch({"place": places, "sums": to_vectors(sums[places])})
+
+    column = "features" if "features" in points.columns else "packed"
+    return points.select(column).mapInArrow(add_up, "place bigint, sums array<double>")
+
+
 def _blocks(column: pa.Array, width: int) -> list[np.ndarray]:
     """The points of a ``features`` or ``packed`` column as small matrices."""
     if column.type in (pa.binary(), pa.large_binary()):

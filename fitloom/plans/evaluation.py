@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.jobs.outputs import publish
 from fitloom.jobs.predictions import PredictionTable
+from fitloom.jobs.training import holdout_job
 from fitloom.operators import bootstrap, evaluation, scoring
 from fitloom.operators.rows import by_position
 from fitloom.plans.regression import SGD, STEPS
@@ -60,8 +60,8 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's residual under a model trained on a random 80%; the costs of both sides are published."""
-    scored, costs = evaluation.holdout(training_examples(spark, data_dir), MODEL_WIDTH, "example_id", 0.8, SGD, STEPS)
-    publish(costs, new_folder(spark, "holdout"), "costs")
+    examples, output = load(spark, data_dir, "examples"), new_folder(spark, "holdout")
+    scored = holdout_job(examples, EXAMPLE_WIDTH, "example_id", 0.8, SGD, STEPS, output)
     return scored.select("example_id", "held_out", "residual")
 
 

@@ -44,7 +44,9 @@ class VersionedTable:
     def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as the given version, by default the next one."""
         folder = self._begin(max(self.versions(), default=-1) + 1 if version is None else version, df.schema)
-        writer = df.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        # Rows that the application holds would otherwise be spread over a tiny file for each core.
+        rows = df.coalesce(1) if df.isLocal() else df
+        writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
 
     def write_rows(self, rows: Iterable[Sequence], schema: str, version: int) -> None:

@@ -14,7 +14,7 @@ from fitloom.errors import InvalidInputError
 from fitloom.functions.dates import utc_day
 from fitloom.operators.centers import Centers, cluster_members, with_nearest
 from fitloom.operators.kmeans import RunningMeans
-from fitloom.operators.point_sets import cached_points
+from fitloom.operators.point_sets import PointSet, cached_points
 from fitloom.operators.side_tables import collect_model
 from fitloom.operators.validation import usable_vectors
 from fitloom.sources.versioned import VersionedTable
@@ -72,10 +72,32 @@ def monitor_drift(points: DataFrame, centers: Centers, folder: str, every: str |
 class _Day(NamedTuple):
     """A day of arrivals: the centers as they stood before it, and the running means including it so far."""
 
-    date: dt.date
+    date: dt.date | None
     morning: Centers
     means: RunningMeans
 
+    @classmethod
+    def newest(cls, entry: DataFrame | None, start: Centers) -> _Day:
+        """The newest day of a log entry; before the first day, the start without a date."""
+        rows = [] if entry is None else sorted(collect_model(entry, 2 * start.width))
+        rows = [row for row in rows if row.arrived_day == rows[-1].arrived_day]
+        if not rows:
+            return cls(None, start, RunningMeans.at(start))
+        morning = Centers.of([(row.cluster_id, row.morning_center) for row in rows], start.width)
+        centers = Centers.of([(row.cluster_id, row.center) for row in rows], start.width)
+        return cls(rows[0].arrived_day, morning, RunningMeans(centers, np.array([row.n_points for row in rows])))
+
+    def absorb(self, arrived: PointSet, date: dt.date) -> _Day:
+        """Take in the points of ``date``, which either continues this day or opens a later one."""
+        if self.date and date < self.date:
+            raise InvalidInputError(f"points of {date} arrived after those of {self.date}")
+        morning = self.morning if date == self.date else self.means.centers
+        return _Day(date, morning, self.means.absorb(arrived.tally(morning, where=F.col("arrived_day") == date)))
+
+    def rows(self) -> list[tuple]:
+        columns = self.morning.ids, self.means.centers.coordinates, self.means.n_points, self.morning.coordinates
+        return [(self.date, *center) for center in zip(*columns)] if self.date else []
+
 
 def update_centers_daily(points: DataFrame, start: Centers, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep centers current with one update for each UTC day of ``arrived_at``. See :func:`read_daily_centers`.
@@ -87,23 +109,12 @@ def update_centers_daily(points: DataFrame, start: Centers, folder: str, every:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         log = VersionedTable(batch.sparkSession, f"{folder}/days")
-        current = _newest_day(log.read(batch_id - 1), start.width) if batch_id else None
-        touched = {current.date: current} if current else {}
+        day = _Day.newest(log.read(batch_id - 1) if batch_id else None, start)
+        touched = {day.date: day}
         with cached_points(batch, start.width) as arrived:
             for (date,) in sorted(collect_model(batch.select("arrived_day").distinct(), 2 * start.coordinates.size)):
-                if current and date < current.date:
-                    raise InvalidInputError(f"points of {date} arrived after those of {current.date}")
-                if not current or date > current.date:
-                    means = current.means if current else RunningMeans.at(start)
-                    current = _Day(date, means.centers, means)
-                tally = arrived.where(F.col("arrived_day") == date).tally(current.morning)
-                touched[date] = current = current._replace(means=current.means.absorb(tally))
-        rows = [
-            (date, *center)
-            for date, morning, means in touched.values()
-            for center in zip(morning.ids, means.centers.coordinates, means.n_points, morning.coordinates)
-        ]
-        log.write_rows(rows, _DAYS, batch_id)
+                touched[date] = day = day.absorb(arrived, date)
+        log.write_rows([row for each in touched.values() for row in each.rows()], _DAYS, batch_id)
 
     usable = usable_vectors(points, start.width).select(utc_day("arrived_at").alias("arrived_day"), "features")
     return for_each_batch(usable, update, folder, every)
@@ -114,13 +125,3 @@ def read_daily_centers(spark: SparkSession, folder: str) -> DataFrame:
     # A day that spans micro-batches is logged several times, and a center only ever moves by winning points.
     logged = VersionedTable(spark, f"{folder}/days").read_log().groupBy("arrived_day", "cluster_id")
     return logged.agg(F.max_by("center", "n_points").alias("center"), F.max("n_points").alias("n_points"))
-
-
-def _newest_day(entry: DataFrame, width: int) -> _Day | None:
-    rows = sorted(collect_model(entry, 2 * width))
-    rows = [row for row in rows if row.arrived_day == rows[-1].arrived_day]
-    if not rows:
-        return None
-    morning = Centers.of([(row.cluster_id, row.morning_center) for row in rows], width)
-    centers = Centers.of([(row.cluster_id, row.center) for row in rows], width)
-    return _Day(rows[0].arrived_day, morning, RunningMeans(centers, np.array([row.n_points for row in rows])))

@@ -31,6 +31,14 @@ def any_tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session", params=["realistic", "odd"])
+def larger_tables(request, tables, tmp_path_factory):
+    """Folders with over a thousand examples and over a hundred blocks."""
+    if request.param == "realistic":
+        return tables
+    return handmade.write(tmp_path_factory.mktemp("many"), handmade.many_odd_rows())
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")

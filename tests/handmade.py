@@ -13,6 +13,8 @@ from fitloom.sources.small_tables import arrow_table
 from tests.support import INF, NAN, local_session
 
 BAD_NUMBERS = [None, NAN, INF, -INF]
+
+# Made-up lines that are deliberately corrupted.
 BAD_LINES = [
     "",
     " \t",
@@ -37,10 +39,10 @@ BAD_LINES = [
     "e5",
     "1e",
     "--1",
-    "１,2",
-    "−1,2",
-    " 1,2",
-    "1,2 ",
+    "\N{FULLWIDTH DIGIT ONE},2",
+    "\N{MINUS SIGN}1,2",
+    "\N{NO-BREAK SPACE}1,2",
+    "1,2\N{LINE SEPARATOR}",
 ]
 
 
@@ -88,6 +90,15 @@ def odd_rows() -> dict[str, list[tuple]]:
     return {name: [table[place] for place in random.permutation(len(table))] for name, table in rows.items()}
 
 
+def many_odd_rows() -> dict[str, list[tuple]]:
+    """The odd examples and blocks, each repeated under many ids, for queries that need a larger table."""
+    rows = odd_rows()
+    return {
+        name: [(n * n - 500, *content) for n, (_, *content) in enumerate(rows[name] * 15)]
+        for name in ("examples", "example_blocks")
+    }
+
+
 def _examples(random: np.random.Generator) -> dict[str, list[tuple]]:
     def sound() -> tuple[float, list[float]]:
         features = random.random(8).round(2)

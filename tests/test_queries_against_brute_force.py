@@ -40,9 +40,9 @@ def test_foreach_sink_round_trips_every_row(spark, any_tables):
     assert_same_rows(datasets.foreach_sink(spark, any_tables).collect(), expected)
 
 
-def test_generate_linear_data(spark, tables):
-    row_idx, feature, target = np.array(preparation.generate_linear_data(spark, tables).collect()).T
-    n, noise = len(plain.read(tables, "examples")), target - 3 - 10 * feature
+def test_generate_linear_data(spark, larger_tables):
+    row_idx, feature, target = np.array(preparation.generate_linear_data(spark, larger_tables).collect()).T
+    n, noise = len(plain.read(larger_tables, "examples")), target - 3 - 10 * feature
     assert sorted(row_idx) == list(range(n))
     for values in (feature, noise * 100):
         assert 0 <= values.min() and values.max() < 1
@@ -51,11 +51,11 @@ def test_generate_linear_data(spark, tables):
 
 
 @pytest.mark.parametrize(("query", "size"), [(samples.sample_n, lambda n: 500), (samples.sample_exact_fraction, tenth)])
-def test_samples_without_replacement(spark, tables, query, size):
-    rows = {row["example_id"]: row for row in plain.read(tables, "examples")}
+def test_samples_without_replacement(spark, larger_tables, query, size):
+    rows = {row["example_id"]: row for row in plain.read(larger_tables, "examples")}
     drawn = plain.lowest_tickets(rows, size(len(rows)), 42)
     expected = [(key, rows[key]["source_id"], rows[key]["target"]) for key in drawn]
-    assert_same_rows(query(spark, tables).collect(), expected)
+    assert_same_rows(query(spark, larger_tables).collect(), expected)
     assert_evenly_spread(drawn, list(rows))
 
 
@@ -75,10 +75,10 @@ def test_sample_with_replacement(spark, any_tables):
     assert abs(len(set(ids)) / len(rows) - (1 - math.exp(-1.2))) <= 2 / math.sqrt(len(rows))
 
 
-def test_minibatch_blocks_draws_whole_blocks(spark, tables):
-    blocks = {row["block_id"]: tuple(row.values()) for row in plain.read(tables, "example_blocks")}
+def test_minibatch_blocks_draws_whole_blocks(spark, larger_tables):
+    blocks = {row["block_id"]: tuple(row.values()) for row in plain.read(larger_tables, "example_blocks")}
     expected = [blocks[key] for key in plain.lowest_tickets(blocks, tenth(len(blocks)), 42)]
-    assert_same_rows(samples.minibatch_blocks(spark, tables).collect(), expected)
+    assert_same_rows(samples.minibatch_blocks(spark, larger_tables).collect(), expected)
 
 
 def test_minibatch_blocks_draws_rows_of_few_blocks(spark, odd_tables):
@@ -163,15 +163,14 @@ def test_training_job_ends_near_the_best_fit(spark, scale, query, margin, noise)
     assert plain.half_mean_square(x, y, np.array(weights)) <= (margin + noise / len(y)) * least
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_noisy_line_job_recovers_the_line(spark, scale):
-    _, feature, y = np.array(sorted(preparation.generate_linear_data(spark, data_dir(scale)).collect())).T
+def test_noisy_line_job_recovers_the_line(spark, larger_tables):
+    _, feature, y = np.array(sorted(preparation.generate_linear_data(spark, larger_tables).collect())).T
     expected = [
         (optimizer, step, cost, *weights.tolist())
         for optimizer in ("sgd", "adagrad")
         for step, _, cost, _, weights in mini_batch_history(np.column_stack([y * 0 + 1, feature]), y, optimizer)[2:]
     ]
-    curves = regression.noisy_line_job(spark, data_dir(scale)).collect()
+    curves = regression.noisy_line_job(spark, larger_tables).collect()
     assert_same_rows(curves, expected)
     for row in curves:
         assert row.step < 199 or (row.intercept, row.slope) == pytest.approx((3.005, 10), abs=0.05)
