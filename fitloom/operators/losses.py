@@ -1,4 +1,4 @@
-"""Losses other than the squared error. These are measured by one aggregate over the batch at every step."""
+"""Losses that are measured by one aggregate over the batch at every step."""
 
 from __future__ import annotations
 
@@ -48,6 +48,12 @@ class RowLoss:
         return Measurement(n_rows, totals[0] / max(1, n_rows), totals[1:])
 
 
+def squared_loss() -> RowLoss:
+    """Half the squared error. Training has a faster way for it, unless the examples are extremely wide."""
+    residual = F.col("prediction") - F.col("target")
+    return RowLoss(cost=residual * residual / 2, slope=residual)
+
+
 def huber_loss(threshold: float = 1.0) -> RowLoss:
     """Half the squared error up to ``threshold`` and linear beyond, so that gross errors cannot drag the fit."""
     residual = F.col("prediction") - F.col("target")

@@ -6,7 +6,6 @@ pass for a whole run (see ``moments``). Any other loss takes one aggregate over
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,7 +29,7 @@ from fitloom.operators.descent import (
     descend,
     gaussian_start,
 )
-from fitloom.operators.losses import Loss, huber_loss
+from fitloom.operators.losses import Loss, squared_loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.moments import (
     Moments,
@@ -43,13 +42,12 @@ from fitloom.operators.moments import (
 )
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.sources.small_tables import small_table
-from fitloom.workspace import cached
+from fitloom.workspace import cached, tasks_for
 
 MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"
 
 # Beyond this width, the products of all pairs of features cost more than the passes that they save.
 _MAX_MOMENTS_WIDTH = 2048
-_MIN_VALUES_PER_TASK = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -152,9 +150,7 @@ def objective_of(
         return
     batches = data if isinstance(data, MiniBatches) else None
     with cached(batches.rows if batches else data.select("target", "features")) as rows:
-        # Tasks with little to do would spend most of every step on being scheduled.
-        rows = rows.coalesce(1 + rows.count() * width // _MIN_VALUES_PER_TASK)
-        yield _from_scans(rows, batches, steps, loss or huber_loss(math.inf))
+        yield _from_scans(rows.coalesce(tasks_for(rows.count() * width)), batches, steps, loss or squared_loss())
 
 
 def _from_moments(data: DataFrame | MiniBatches, width: int, steps: int) -> Objective:

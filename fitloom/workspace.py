@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.sources.storage import Storage
 
+_MIN_VALUES_PER_TASK = 1 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -58,6 +60,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def tasks_for(n_values: int) -> int:
+    """The most tasks worth starting for a repeated pass over so many numbers; more would mostly be overhead."""
+    return 1 + n_values // _MIN_VALUES_PER_TASK
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a large shuffle should have."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

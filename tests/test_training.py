@@ -10,7 +10,7 @@ from fitloom.operators.bootstrap import CELL_ROWS, bootstrap_weights, times_draw
 from fitloom.operators.descent import Adagrad, Sgd, StandardAdagrad, zero_start
 from fitloom.operators.evaluation import cross_validate, holdout
 from fitloom.operators.least_squares import least_squares_fit
-from fitloom.operators.losses import RowLoss, huber_loss, logistic_loss
+from fitloom.operators.losses import huber_loss, logistic_loss, squared_loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.moments import total_moments
 from fitloom.operators.scoring import linreg_cost, linreg_gradient, predict, residuals_by_group
@@ -84,7 +84,7 @@ def test_no_steps_leave_the_seeded_start(four_rows):
 @pytest.mark.parametrize("scans", [False, True])
 def test_divergence_is_an_error(four_rows, scans):
     with pytest.raises(DivergedError):
-        train_model(four_rows, 2, Sgd(1e90), 3, loss=huber_loss(math.inf) if scans else None)
+        train_model(four_rows, 2, Sgd(1e90), 3, loss=squared_loss() if scans else None)
 
 
 def test_a_run_that_does_not_converge_says_so(four_rows):
@@ -119,10 +119,9 @@ def test_the_logistic_loss_does_not_overflow(spark):
 
 def test_a_caller_may_wrap_a_loss_in_a_penalty(spark):
     x, y = random_problem(30, 2)
-    residual = F.col("prediction") - F.col("target")
 
     def ridge(examples, weights):
-        measured = RowLoss(residual * residual / 2, residual)(examples, weights)
+        measured = squared_loss()(examples, weights)
         return measured._replace(
             cost=measured.cost + weights @ weights, gradient=measured.gradient + 2 * measured.n_rows * weights
         )
