@@ -7,12 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from fitloom.errors import InvalidInputError
+
 _SLICE_VALUES = 1 << 20
 
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """An Arrow column of validated vectors as a matrix with one row for each."""
-    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), width)
+    values, widths = vectors.flatten(), vectors.value_lengths().to_numpy(zero_copy_only=False)
+    if values.null_count or np.any(widths != width):
+        raise InvalidInputError(f"expected {width} numbers in each vector; validate the rows")
+    return values.to_numpy().astype(np.float64, copy=False).reshape(len(vectors), width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -45,8 +50,7 @@ def nearest_rows(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
             best = contenders.argmax(axis=0)
             unsure = np.flatnonzero(contenders.sum(axis=0, dtype=np.int32) != 1)
             if len(unsure):
-                close_calls = run[unsure]
-                best[unsure] = np.argmin([squared_distances(close_calls, center) for center in centers], axis=0)
+                best[unsure] = _nearest_by_differences(run[unsure], centers)
             nearest[rows] = best
     return nearest
 
@@ -62,3 +66,9 @@ def sum_by_label(matrix: np.ndarray, labels: np.ndarray, n_labels: int) -> np.nd
     width = matrix.shape[1]
     cells = labels[:, None] * width + np.arange(width)
     return np.bincount(cells.ravel(), matrix.ravel(), n_labels * width).reshape(n_labels, width)
+
+
+def _nearest_by_differences(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    if not (np.isfinite(points).all() and np.isfinite(centers).all()):
+        raise InvalidInputError("expected finite points and centers; validate the rows")
+    return np.argmin([squared_distances(points, center) for center in centers], axis=0)

@@ -39,6 +39,16 @@ def is_vector(vector: str, width: int) -> Column:
     return (F.array_size(vector) == width) & all_finite(vector)
 
 
+def required(vector: str, width: int) -> Column:
+    """The vector itself, but a row in which it is null, has another width or holds a null fails the query.
+
+    Sums would pass over such a row in silence, whereas NaN and the infinities show in their results.
+    """
+    name = quoted(vector)
+    is_whole = f"array_size({name}) = {width} AND array_contains({name}, float('NaN')) IS NOT NULL"
+    return F.expr(f"if({is_whole}, {name}, raise_error('expected {width} numbers in each vector; validate the rows'))")
+
+
 def with_intercept(vector: Column | str) -> Column:
     """The vector with a constant 1.0 in front, whose weight is a model's intercept."""
     return F.concat(F.array(F.lit(1.0)), vector)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import ModelTooLargeError
 from fitloom.functions.constants import evaluated_once
 from fitloom.functions.matrices import nearest_rows, squared_distances, to_matrix
-from fitloom.functions.vectors import is_vector, squared_distance
+from fitloom.functions.vectors import is_vector, required, squared_distance
 from fitloom.operators.side_tables import collect_model, pair_with_each
 from fitloom.operators.validation import usable_vectors
 from fitloom.sources.small_tables import small_table
@@ -69,7 +69,8 @@ class Centers:
 
 def center_distances(points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
     """Every point once for each center, with its ``cluster_id`` and ``distance``."""
-    paired = pair_with_each(points, centers.select("cluster_id", "center"), width)
+    points = points.withColumn("features", required("features", width))
+    paired = pair_with_each(points, centers.select("cluster_id", required("center", width).alias("center")), width)
     return paired.withColumn("distance", F.sqrt(squared_distance("features", "center", width))).drop("center")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
-from fitloom.functions.vectors import UNROLLED_WIDTH, quoted
+from fitloom.functions.vectors import UNROLLED_WIDTH, quoted, required
 from fitloom.operators.key_ranges import RANGE, KeyRanges, SortKey
 from fitloom.operators.ordering import number_in_groups
 from fitloom.workspace import shuffle_width
@@ -118,16 +118,19 @@ def group_chunks(
     return gather(chunked, [*keys, "chunk_no"], order, lists)
 
 
-def vector_sum(df: DataFrame, vector: str, width: int, by: Sequence[str] = ()) -> DataFrame:
+def vector_sum(df: DataFrame, vector: str, width: int, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """For each value of ``by``, or overall: ``n_rows`` and ``total``, the element-wise sum of validated vectors.
 
-    Tasks add up their own rows before the shuffle, so it does not matter how unevenly the keys are spread.
+    With ``weight``, each vector counts that column's value times. Tasks add up their own rows before the shuffle, so
+    it does not matter how unevenly the keys are spread.
     """
+    df = df.withColumn(vector, required(vector, width))
+    factor = f"{quoted(weight)} * " if weight else ""
     if width <= UNROLLED_WIDTH:
-        sums = ", ".join(f"coalesce(sum(get({quoted(vector)}, {pos})), 0D)" for pos in range(width))
+        sums = ", ".join(f"coalesce(sum({factor}get({quoted(vector)}, {pos})), 0D)" for pos in range(width))
         return df.groupBy(*by).agg(F.count("*").alias("n_rows"), F.expr(f"array({sums})").alias("total"))
-    values = df.select(*by, F.posexplode(vector).alias("_pos", "_value"))
-    sums = values.groupBy(*by, "_pos").agg(F.count("*").alias("_count"), F.sum("_value").alias("_sum"))
+    values = df.select("*", F.posexplode(vector).alias("_pos", "_value"))
+    sums = values.groupBy(*by, "_pos").agg(F.count("*").alias("_count"), F.expr(f"sum({factor}_value) AS _sum"))
     total = F.sort_array(F.collect_list(F.struct("_pos", "_sum")))["_sum"]
     return sums.groupBy(*by).agg(
         F.coalesce(F.max("_count"), F.lit(0)).alias("n_rows"),

@@ -16,6 +16,7 @@ from fitloom.workspace import cached, shuffle_width
 
 RANGE = "_range"
 
+_MIN_RANGES = 8
 _MIN_ROWS_PER_RANGE = 50_000
 _MAX_ROWS_PER_RANGE = 50_000_000
 _CANDIDATES_PER_RANGE = 12
@@ -118,9 +119,9 @@ class KeyRanges:
 
 
 def _range_count(spark: SparkSession, n_rows: int) -> int:
-    """A range for every core, more for a table that fills them, and enough to keep every range's sort bounded."""
-    filled = min(n_rows // _MIN_ROWS_PER_RANGE, shuffle_width(spark))
-    return max(spark.sparkContext.defaultParallelism, filled, n_rows // _MAX_ROWS_PER_RANGE)
+    """As many ranges as the table and the cluster can fill, and enough to keep every range's sort bounded."""
+    filled = min(_MIN_RANGES + n_rows // _MIN_ROWS_PER_RANGE, shuffle_width(spark))
+    return max(filled, n_rows // _MAX_ROWS_PER_RANGE)
 
 
 def _route(rows: DataFrame, keys: dict[str, bool], cuts: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ nothing, so the batch takes an exact share of the rows of every block instead.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ from fitloom.operators.sampling import (
 def draws_whole_blocks(n_blocks: int, fraction: float) -> bool:
     """Whether ``fraction`` of the blocks is at least one block."""
     check_fraction(fraction)
-    return n_blocks * Fraction(str(fraction)) >= 1
+    return n_blocks >= 1 / fraction
 
 
 def minibatch(blocks: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -65,14 +64,15 @@ class MiniBatches:
     def __init__(self, numbered: DataFrame, n_rows: int, n_blocks: int, fraction: float, seed: int = DEFAULT_SEED):
         self.rows = deal(numbered, n_blocks)
         self.n_rows = n_rows
-        self.whole_blocks = draws_whole_blocks(min(n_blocks, n_rows), fraction)
+        self.n_blocks = min(n_blocks, n_rows)
+        self.whole_blocks = draws_whole_blocks(self.n_blocks, fraction)
         self._fraction = fraction
         self._seed = seed
         # Either one lottery among all blocks, or a lottery among the rows of each block.
         if self.whole_blocks:
-            self._unit, self._n_units, self._n_lotteries = "block_no", min(n_blocks, n_rows), 1
+            self._unit, self._n_units, self._n_lotteries = "block_no", self.n_blocks, 1
         else:
-            self._unit, self._n_units, self._n_lotteries = "row_idx", n_rows, min(n_blocks, n_rows)
+            self._unit, self._n_units, self._n_lotteries = "row_idx", n_rows, self.n_blocks
         self._cutoffs = {0: [LAST_TICKET] * self._n_lotteries}
 
     @classmethod

@@ -24,6 +24,7 @@ from fitloom.functions.vectors import UNROLLED_WIDTH, quoted
 from fitloom.operators.descent import Measurement, State, UpdateRule
 from fitloom.operators.folds import vector_sum
 from fitloom.operators.side_tables import collect_model
+from fitloom.operators.validation import required_examples
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,13 @@ def is_narrow(width: int) -> bool:
 
 def sum_moments(examples: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``moments`` of validated examples, for each value of ``by`` or overall."""
+    examples = required_examples(examples, width)
     if not is_narrow(width):
         return add_moments(_batch_moments(examples, width, by), width, by)
-    values = [f"double(get(features, {pos})) AS _z{pos}" for pos in range(width)] + [f"double(target) AS _z{width}"]
+    features = [f"double(get(features, {pos})) AS _z{pos}" for pos in range(width)]
+    values = examples.selectExpr(*map(quoted, by), *features, f"target AS _z{width}")
     sums = (f"coalesce(sum(_z{row} * _z{column}), 0D)" for row, column in zip(*np.triu_indices(width + 1)))
-    moments = F.expr(f"array(double(count(*)), {', '.join(sums)})")
-    return examples.selectExpr(*map(quoted, by), *values).groupBy(*by).agg(moments.alias("moments"))
+    return values.groupBy(*by).agg(F.expr(f"array(double(count(*)), {', '.join(sums)}) AS moments"))
 
 
 def add_moments(parts: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:

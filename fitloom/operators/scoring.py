@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
-from fitloom.functions.vectors import dot, is_finite, is_vector
+from fitloom.functions.vectors import dot, is_finite, is_vector, required
+from fitloom.operators.folds import vector_sum
 from fitloom.operators.rows import by_position
 from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, share_of
 from fitloom.operators.side_tables import pair_with_each
@@ -21,8 +22,7 @@ from fitloom.workspace import cached
 
 def predict(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """Every row once for each model, with the model's other columns and its ``prediction``."""
-    paired = pair_with_each(rows, models, width)
-    return paired.withColumn("prediction", dot("features", "weights", width)).drop("weights")
+    return _predict(rows.withColumn("features", required("features", width)), models, width)
 
 
 def score(examples: DataFrame, models: DataFrame, width: int) -> DataFrame:
@@ -33,7 +33,7 @@ def score(examples: DataFrame, models: DataFrame, width: int) -> DataFrame:
 def score_all(examples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """Like :func:`score` for examples that are not validated: one with unusable features keeps a row of nulls."""
     prediction = F.when(is_vector("features", width), F.col("prediction"))
-    return predict(examples, models, width).withColumn("prediction", prediction).withColumn("residual", _residual())
+    return _predict(examples, models, width).withColumn("prediction", prediction).withColumn("residual", _residual())
 
 
 def half_mean_square() -> Column:
@@ -50,10 +50,10 @@ def linreg_cost(examples: DataFrame, models: DataFrame, width: int) -> DataFrame
 
 def linreg_gradient(examples: DataFrame, models: DataFrame, width: int) -> DataFrame:
     """For each model and ``pos``, the ``gradient`` ``X'(Xw - y)``: a sum over the examples, and 0 if there is none."""
-    values = score(examples, models, width).select("model_id", "residual", F.posexplode("features"))
-    terms = values.select("model_id", "pos", (F.col("residual") * F.col("col")).alias("gradient"))
-    zeros = models.select("model_id", F.posexplode(F.array_repeat(F.lit(0.0), width)))
-    return terms.union(zeros).groupBy("model_id", "pos").agg(F.sum("gradient").alias("gradient"))
+    terms = score(examples, models, width).select("model_id", "residual", "features")
+    zeros = models.select("model_id", F.lit(0.0), F.array_repeat(F.lit(0.0), width))
+    sums = vector_sum(terms.union(zeros), "features", width, ["model_id"], weight="residual")
+    return by_position(sums.drop("n_rows"), gradient="total")
 
 
 def residuals_by_group(examples: DataFrame, models: DataFrame, width: int, group: str, key: str) -> DataFrame:
@@ -102,5 +102,10 @@ def residual_quantiles(
     return quantiles.select("model_id", "pct", "n_examples", "abs_residual")
 
 
+def _predict(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
+    paired = pair_with_each(rows, models.withColumn("weights", required("weights", width)), width)
+    return paired.withColumn("prediction", dot("features", "weights", width)).drop("weights")
+
+
 def _residual() -> Column:
     return F.when(is_finite("target"), F.col("prediction") - F.col("target"))

@@ -41,6 +41,7 @@ from fitloom.operators.moments import (
     total_moments,
 )
 from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.operators.validation import required_examples
 from fitloom.sources.small_tables import small_table
 from fitloom.workspace import cached, tasks_for
 
@@ -48,6 +49,7 @@ MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"
 
 # Beyond this width, the products of all pairs of features cost more than the passes that they save.
 _MAX_MOMENTS_WIDTH = 2048
+_MAX_SMALL_BLOCK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,7 @@ def objective_of(
         yield _from_moments(data, width, steps)
         return
     batches = data if isinstance(data, MiniBatches) else None
-    with cached(batches.rows if batches else data.select("target", "features")) as rows:
+    with cached(required_examples(batches.rows if batches else data.select("target", "features"), width)) as rows:
         yield _from_scans(rows.coalesce(tasks_for(rows.count() * width)), batches, steps, loss or squared_loss())
 
 
@@ -174,9 +176,10 @@ def _from_moments(data: DataFrame | MiniBatches, width: int, steps: int) -> Obje
 
 def _batch_moments(batches: MiniBatches, width: int, steps: range) -> dict[int, Moments]:
     if batches.whole_blocks and is_narrow(width):
-        # A block's rows lie far apart, so summing before the shuffle would only make each row larger.
-        blocks = sum_moments(batches.rows.repartition("block_no"), width, ["block_no"])
-        by_step = add_moments(batches.select(steps, blocks), width, ["step"])
+        # The rows of a small block lie in different tasks, so summing before the shuffle would only widen each row.
+        has_small_blocks = batches.n_rows <= _MAX_SMALL_BLOCK_ROWS * batches.n_blocks
+        rows = batches.rows.repartition("block_no") if has_small_blocks else batches.rows
+        by_step = add_moments(batches.select(steps, sum_moments(rows, width, ["block_no"])), width, ["step"])
     else:
         by_step = sum_moments(batches.select(steps), width, ["step"])
     return collect_moments(by_step, width, "step")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
-from fitloom.functions.vectors import all_finite, is_finite, is_vector, with_intercept
+from fitloom.functions.vectors import all_finite, is_finite, is_vector, required, with_intercept
 
 OK = "ok"
 
@@ -42,6 +42,12 @@ def usable_examples(examples: DataFrame, width: int) -> DataFrame:
     return usable_vectors(examples.where(is_finite("target")), width)
 
 
+def required_examples(examples: DataFrame, width: int) -> DataFrame:
+    """The same examples, but one without a target or with misshapen features fails the query."""
+    target = F.expr("coalesce(double(target), raise_error('expected a target in each row; validate the rows'))")
+    return examples.withColumn("target", target).withColumn("features", required("features", width))
+
+
 def add_intercept(df: DataFrame) -> DataFrame:
     """Put the constant 1.0 in front of every row's features, making them one wider."""
     return df.withColumn("features", with_intercept("features"))

@@ -1,8 +1,12 @@
 import pytest
+from hypothesis import settings
 
 from tests import handmade
 from tests.support import data_dir, local_session
 
+settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark():

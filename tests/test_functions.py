@@ -2,7 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
@@ -74,7 +74,6 @@ def test_tickets_follow_from_seed_draw_and_key(spark):
 GRID = st.integers(-3, 3).map(float)
 
 
-@settings(deadline=None)
 @given(arrays(float, (20, 3), elements=GRID), arrays(float, (5, 3), elements=GRID), st.sampled_from([0, 1e9, -1e14]))
 def test_nearest_rows_is_exact_on_ties_and_far_from_the_origin(points, centers, offset):
     expected, _ = plain.nearest(points, dict(enumerate(centers)))

@@ -42,7 +42,7 @@ def test_sizes_round_half_up(spark, n_rows, fraction, expected):
     assert spark.range(1).select(group_quota(F.lit(n_rows), fraction)).first()[0] == max(1, expected)
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=12)
 @given(st.integers(0, 6000), st.floats(0, 1), st.integers(-(2**63), 2**63 - 1), st.integers(1, 7))
 def test_a_sample_is_exact_and_independent_of_storage(spark, n_rows, fraction, seed, n_partitions):
     drawn = sample_exact_fraction(spark.range(n_rows).repartition(n_partitions), "id", fraction, seed)
