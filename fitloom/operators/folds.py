@@ -121,8 +121,8 @@ def group_chunks(
 def vector_sum(df: DataFrame, vector: str, width: int, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """For each value of ``by``, or overall: ``n_rows`` and ``total``, the element-wise sum of validated vectors.
 
-    With ``weight``, each vector counts that column's value times. Tasks add up their own rows before the shuffle, so
-    it does not matter how unevenly the keys are spread.
+    With ``weight``, each vector is first multiplied by that column. Tasks add up their own rows before the shuffle,
+    so it does not matter how unevenly the keys are spread.
     """
     df = df.withColumn(vector, required(vector, width))
     factor = f"{quoted(weight)} * " if weight else ""

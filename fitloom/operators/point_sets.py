@@ -17,7 +17,7 @@ from fitloom.functions.matrices import nearest_rows, squared_distances, sum_by_l
 from fitloom.operators import side_tables
 from fitloom.operators.centers import Centers
 from fitloom.operators.folds import vector_sum
-from fitloom.workspace import cached, tasks_for
+from fitloom.workspace import cached, few_tasks_for
 
 # Large enough to make the cost of a row negligible, and small enough for an Arrow batch to stay at a few megabytes.
 _PACKED_VALUES = 64
@@ -48,6 +48,8 @@ class PointSet:
     frame: DataFrame
     width: int
     n_points: int
+    # At most this many tasks make a pass, if the points are few.
+    n_tasks: int | None
 
     def tally(self, centers: Centers, previous: Centers | None = None, where: Column | None = None) -> Tally:
         """Give every point to its nearest center and sum, for each center, the points and their distances.
@@ -69,7 +71,7 @@ class PointSet:
         if shape[0]:
             parts = _task_sums(self.frame if where is None else self.frame.where(where), runs, previous, shape)
             # The sums of a few tasks are added up right here, which saves a shuffle in every pass.
-            if tasks_for(self.n_points * self.width) * sums.size > side_tables.MAX_CONSTANT_VALUES:
+            if self.n_tasks is None or self.n_tasks * sums.size > side_tables.MAX_CONSTANT_VALUES:
                 parts = vector_sum(parts, "sums", shape[1], ["place"]).select("place", "total")
             for place, part in parts.collect():
                 sums[place] += part
@@ -105,7 +107,8 @@ def cached_points(points: DataFrame, width: int) -> Iterator[PointSet]:
 
 def _measured(rows: DataFrame, width: int, points_in_row: Column) -> PointSet:
     ((n_points,),) = rows.agg(F.coalesce(F.sum(points_in_row), F.lit(0))).collect()
-    return PointSet(rows.coalesce(tasks_for(n_points * width)), width, n_points)
+    n_tasks = few_tasks_for(n_points * width)
+    return PointSet(rows.coalesce(n_tasks) if n_tasks else rows, width, n_points, n_tasks)
 
 
 def _task_sums(points: DataFrame, runs: Sequence[Centers], previous: Centers | None, shape: tuple) -> DataFrame:

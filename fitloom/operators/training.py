@@ -43,7 +43,7 @@ from fitloom.operators.moments import (
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.validation import required_examples
 from fitloom.sources.small_tables import small_table
-from fitloom.workspace import cached, tasks_for
+from fitloom.workspace import cached, few_tasks_for
 
 MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"
 
@@ -152,7 +152,8 @@ def objective_of(
         return
     batches = data if isinstance(data, MiniBatches) else None
     with cached(required_examples(batches.rows if batches else data.select("target", "features"), width)) as rows:
-        yield _from_scans(rows.coalesce(tasks_for(rows.count() * width)), batches, steps, loss or squared_loss())
+        n_tasks = few_tasks_for(rows.count() * width)
+        yield _from_scans(rows.coalesce(n_tasks) if n_tasks else rows, batches, steps, loss or squared_loss())
 
 
 def _from_moments(data: DataFrame | MiniBatches, width: int, steps: int) -> Objective:

@@ -1,5 +1,5 @@
 """Ready-made queries over a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
-Beside each module, a ``*_sql`` module states the same results in DuckDB SQL, straight from their definitions.
+The ``*_sql`` modules state the same results in DuckDB SQL, straight from their definitions, wherever SQL can.
 Queries that write tables put them in a new folder under ``spark.checkpoint.dir``.
 """

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.sources.storage import Storage
 
 _MIN_VALUES_PER_TASK = 1 << 20
+_FEW_TASKS = 200
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,9 +61,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def tasks_for(n_values: int) -> int:
-    """The most tasks worth starting for a repeated pass over so many numbers; more would mostly be overhead."""
-    return 1 + n_values // _MIN_VALUES_PER_TASK
+def few_tasks_for(n_values: int) -> int | None:
+    """How many tasks a repeated pass over a small table can fill, since more would mostly be overhead.
+
+    For a large table it is ``None``: that keeps its partitions, as regrouping many of them is itself slow.
+    """
+    n_tasks = 1 + n_values // _MIN_VALUES_PER_TASK
+    return n_tasks if n_tasks <= _FEW_TASKS else None
 
 
 def shuffle_width(spark: SparkSession) -> int:

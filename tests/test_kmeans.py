@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fitloom import workspace
 from fitloom.errors import ModelTooLargeError
 from fitloom.operators import grouped_kmeans, side_tables
 from fitloom.operators.centers import Centers, assign_clusters, center_distances, cluster_members
@@ -85,9 +86,13 @@ def test_restarts_draw_from_points_that_the_same_seed_left_behind(spark):
     assert column(runs, "start_ids") == [plain.lowest_tickets(left, 3, 42, run_no) for run_no in range(2)]
 
 
-@pytest.mark.parametrize(("width", "max_collected"), [(1, 10**6), (7, 0), (100, 10**6), (100, 0)])
-def test_many_points_match_brute_force_despite_lost_tasks(spark, monkeypatch, width, max_collected):
+@pytest.mark.parametrize(
+    ("width", "max_collected", "few_tasks"), [(1, 10**6, 9), (7, 0, 9), (7, 10**6, 0), (100, 10**6, 9), (100, 0, 0)]
+)
+def test_many_points_match_brute_force_despite_lost_tasks(spark, monkeypatch, width, max_collected, few_tasks):
     monkeypatch.setattr(side_tables, "MAX_CONSTANT_VALUES", max_collected)
+    monkeypatch.setattr(workspace, "_MIN_VALUES_PER_TASK", 10_000)
+    monkeypatch.setattr(workspace, "_FEW_TASKS", few_tasks)
     matrix = np.random.default_rng(width).normal(size=(40_000 // width, width))
     trace = kmeans_trace(failing_once(as_points(spark, matrix)), held(matrix[:5]), 3)
     for finished, (centers, sizes) in zip(trace, plain.lloyd(matrix, dict(enumerate(matrix[:5])), 3)):

@@ -143,6 +143,7 @@ def test_mini_batches_give_the_same_run_by_moments_and_by_scans(spark, monkeypat
 
     in_one_pass = history()
     monkeypatch.setattr(side_tables, "MAX_CONSTANT_VALUES", 8)
+    monkeypatch.setattr(training, "_MAX_SMALL_BLOCK_ROWS", 1)
     assert_same_rows(history(), in_one_pass)
     monkeypatch.setattr(training, "_MAX_MOMENTS_WIDTH", 0)
     assert_same_rows(history(), in_one_pass)
