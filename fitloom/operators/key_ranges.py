@@ -83,6 +83,9 @@ class KeyRanges:
         self._cuts = [candidates[place] for place in chosen]
         self._offsets = [0, *before[chosen].tolist()]
 
+    def __len__(self) -> int:
+        return len(self._offsets)
+
     def tagged(self) -> DataFrame:
         """The rows, unmoved, with the number of their range in the ``RANGE`` column."""
         return _route(self._rows, self._keys, self._cuts).drop(*self._keys)
@@ -94,7 +97,7 @@ class KeyRanges:
             place = F.sum(self._weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col(self._weight)
         else:
             place = F.row_number().over(in_range) - 1
-        moved = _route(self._rows, self._keys, self._cuts).repartitionById(len(self._offsets), RANGE)
+        moved = _route(self._rows, self._keys, self._cuts).repartitionById(len(self), RANGE)
         rows = moved.withColumn(name, F.get(constant(self._offsets, "array<bigint>"), RANGE) + place)
         return rows.drop(*self._keys) if keep_range else rows.drop(RANGE, *self._keys)
 
@@ -105,7 +108,7 @@ class KeyRanges:
         """
         starts = [json.dumps({position: offset}) for offset in self._offsets[1:]]
         wanted = other.where(F.col(position) < self.n_rows)
-        moved = _route(wanted, {position: False}, starts).repartitionById(len(self._offsets), RANGE)
+        moved = _route(wanted, {position: False}, starts).repartitionById(len(self), RANGE)
         return moved.join(self.numbered(position, keep_range=True), [position, RANGE]).drop(RANGE)
 
     def _sample_cuts(self, keys: DataFrame, n_cuts: int) -> list[str]:

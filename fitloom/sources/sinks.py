@@ -52,8 +52,7 @@ class FolderWriter:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        # Arrow knows Hadoop's file systems by the same schemes, except for S3.
-        self._uri = Storage(spark).uri(folder).replace("s3a://", "s3://", 1)
+        self._uri = Storage(spark).arrow_uri(folder)
         self._run = uuid.uuid4().hex
         file_system, path = FileSystem.from_uri(self._uri)
         file_system.create_dir(path)

@@ -20,10 +20,11 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def uri(self, path: str) -> str:
-        """``path`` with its scheme, for clients that do not know the cluster's default file system."""
+    def arrow_uri(self, path: str) -> str:
+        """``path`` with its scheme, for Arrow in a task, which does not know the cluster's default file system."""
         file_system, location = self._locate(path)
-        return file_system.makeQualified(location).toUri().toString()
+        # Arrow knows Hadoop's file systems by the same schemes, except for S3.
+        return file_system.makeQualified(location).toUri().toString().replace("s3a://", "s3://", 1)
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under ``folder`` that match a glob pattern."""

@@ -13,6 +13,11 @@ from fitloom.sources.storage import Storage
 
 _MIN_VALUES_PER_TASK = 1 << 20
 _FEW_TASKS = 200
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,13 +42,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return Storage(spark).make_scratch_folder(shared_folder(spark))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table that survives the loss of executors.
 
-    Unlike a checkpoint, the table keeps column pruning and size statistics.
+    Unlike a checkpoint, the table keeps column pruning and size statistics. Rows of a megabyte or more need
+    ``large_rows``, since Parquet otherwise buffers a hundred rows before it looks at their size.
     """
     folder = scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(folder)
+    df.write.mode("append").options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
