@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import inspect
 import logging
+import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.errors import DivergedError, InvalidInputError
-from fitloom.jobs.clustering import cluster_and_export, cluster_table, kmeans_file_job
+from fitloom.jobs.clustering import cluster_and_export, cluster_table, cluster_tree_job, kmeans_file_job
 from fitloom.jobs.outputs import publish, read_output
-from fitloom.jobs.training import DEFAULT_RATES, Schedule, noisy_line_job, training_job
+from fitloom.jobs.training import (
+    DEFAULT_RATES,
+    Schedule,
+    noisy_line_job,
+    scaled_training_job,
+    sparse_model_job,
+    training_job,
+)
 from fitloom.jobs.validation import validate_examples
-from fitloom.operators.centers import Centers
-from fitloom.operators.descent import RULES
+from fitloom.operators.block_losses import huber_block_loss
+from fitloom.operators.centers import AnyCenters, centers_of
+from fitloom.operators.descent import RULES, UpdateRule, gaussian_start, zero_start
+from fitloom.operators.losses import logistic_loss
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.validation import common_width, usable_vectors
 from fitloom.plans import clustering, datasets, evaluation, preparation, regression, samples
@@ -34,6 +44,9 @@ _QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_LOSSES = {"squared": lambda: None, "huber": huber_block_loss, "logistic": logistic_loss}
+_INITIALIZERS = {"gaussian": gaussian_start, "zero": zero_start}
+
 _ARGUMENTS = {
     "input": {"help": "the table or folder to read"},
     "output": {"help": "the folder for the job's tables"},
@@ -45,7 +58,12 @@ _ARGUMENTS = {
     "--width": {"type": int, "help": "features in a usable row; if not given, the most frequent number"},
     "--features": {"type": int, "required": True, "help": "features in a usable message"},
     "--key": {"help": "the column that identifies a row; if not given, the first"},
-    "--optimizer": {"choices": list(RULES), "default": "sgd", "help": "the update rule"},
+    "--rule": {"choices": list(RULES), "default": "sgd", "help": "the update rule"},
+    "--optimizer": {"default": "sgd", "help": f"{', '.join(DEFAULT_RATES)}, or module:function(rate, momentum)"},
+    "--loss": {"default": "squared", "help": f"{', '.join(_LOSSES)}, or module:function() that returns a loss"},
+    "--initializer": {"default": "gaussian", "help": f"{', '.join(_INITIALIZERS)}, or module:function(width, seed)"},
+    "--levels": {"type": int, "default": 6, "help": "how many penalties to try, each half the one before"},
+    "--depth": {"type": int, "default": 4, "help": "how many times to split"},
     "--rate": {"type": float, "help": f"the rate on the mean gradient; if not given, by optimizer: {DEFAULT_RATES}"},
     "--sgd-rate": {"type": float, "default": DEFAULT_RATES["sgd"], "help": "the rate of SGD"},
     "--adagrad-rate": {"type": float, "default": DEFAULT_RATES["adagrad"], "help": "the rate of Adagrad"},
@@ -84,18 +102,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     commands: dict[str, tuple[Callable, str]] = {
         "validate": (_validate, "input output --width --strict"),
-        "train": (_train, f"input output --width --key --optimizer --rate {_SCHEDULE}"),
+        "train": (_train, f"input output --width --key --loss --optimizer --initializer --rate {_SCHEDULE}"),
+        "train-scaled": (_train_scaled, "input output --width --rule --rate --momentum --steps"),
+        "train-sparse": (_train_sparse, "input output --width --key --levels"),
         "noisy-line": (_noisy_line, f"size output --intercept --slope --seed --sgd-rate --adagrad-rate {_SCHEDULE}"),
         "kmeans": (_kmeans, "input output --width --key --clusters --rounds --seed"),
         "kmeans-files": (_kmeans_files, "input output --clusters --rounds --seed --strict"),
+        "cluster-tree": (_cluster_tree, "input output --width --key --depth --rounds"),
         "export-clusters": (_export_clusters, "input centers output --rounds"),
         "query": (_query, "name input output"),
         "stream-label-files": (_label_files, "input centers output --every"),
         "stream-drift": (_drift, "input centers output --every"),
-        "stream-kmeans": (_daily_centers, "input centers output --every"),
+        "stream-kmeans": (_daily_centers, "input centers output --every --strict"),
         "stream-score": (_score, "input models output --every"),
         "stream-cost": (_daily_cost, "input models output --every"),
-        "stream-learn": (_learn, "input output --features --optimizer --rate --momentum --every"),
+        "stream-learn": (_learn, "input output --features --rule --rate --momentum --every"),
         "stream-best-fit": (_best_fit, "input examples output --width --every"),
         "stream-sample": (_sample, "input output --rows --seed --every"),
     }
@@ -121,10 +142,25 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a linear model on a table of examples by mini-batches."""
     examples = spark.read.parquet(args.input)
     width, key = args.width or common_width(examples), args.key or examples.columns[0]
-    history = training_job(examples, width, args.output, args.optimizer, args.rate, _schedule(args), key)
+    optimizer = _chosen(args.optimizer, {name: name for name in DEFAULT_RATES})
+    own = {"loss": _chosen(args.loss, _LOSSES)(), "initializer": _chosen(args.initializer, _INITIALIZERS)}
+    history = training_job(examples, width, args.output, optimizer, args.rate, _schedule(args), key, **own)
     return history.select("step", "batch_rows", "cost").orderBy("step", ascending=False)
 
 
+def _train_scaled(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on standardized features, and save the model in their original units."""
+    examples = spark.read.parquet(args.input)
+    return scaled_training_job(examples, args.width or common_width(examples), _rule(args), args.steps, args.output)
+
+
+def _train_sparse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find the features that matter, by the penalty that does best on held-out examples."""
+    examples = spark.read.parquet(args.input)
+    width, key = args.width or common_width(examples), args.key or examples.columns[0]
+    return sparse_model_job(examples, width, key, args.output, args.levels).drop("weights")
+
+
 def _noisy_line(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make a noisy line and recover it by SGD and by Adagrad."""
     curves = noisy_line_job(
@@ -153,6 +189,13 @@ def _kmeans_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return kmeans_file_job(spark, args.input, args.output, args.clusters, args.rounds, args.seed, args.strict)
 
 
+def _cluster_tree(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split a table of points in two again and again, and write each point with its leaf."""
+    points = spark.read.parquet(args.input)
+    width, key = args.width or common_width(points), args.key or points.columns[0]
+    return cluster_tree_job(points, key, width, args.output, args.depth, args.rounds)
+
+
 def _export_clusters(spark: SparkSession, args: Namespace) -> DataFrame:
     """Refine given centers and write the points into one folder for each cluster."""
     start = _centers(spark, args)
@@ -178,7 +221,8 @@ def _drift(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _daily_centers(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Update centers once for each day of a stream of points."""
-    return update_centers_daily(_stream(spark, args, "points"), _centers(spark, args), args.output, args.every)
+    points, start = _stream(spark, args, "points"), _centers(spark, args)
+    return update_centers_daily(points, start, args.output, args.every, args.strict)
 
 
 def _score(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -193,8 +237,7 @@ def _daily_cost(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _learn(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Train a model on a feed, each day being one mini-batch."""
-    rule = RULES[args.optimizer](DEFAULT_RATES[args.optimizer] if args.rate is None else args.rate, args.momentum)
-    return learn_daily(_stream(spark, args, "example_feed"), args.features, rule, args.output, args.every)
+    return learn_daily(_stream(spark, args, "example_feed"), args.features, _rule(args), args.output, args.every)
 
 
 def _best_fit(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -209,6 +252,17 @@ def _sample(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return keep_sample(feed, "message_id", args.rows, args.output, args.seed, args.every)
 
 
+def _chosen(name: str, built_in: Mapping[str, object]) -> object:
+    """One of the built-in choices, or what ``module:name`` refers to."""
+    if name not in built_in and ":" not in name:
+        raise SystemExit(f"fitloom: {name!r} is neither module:function nor one of {', '.join(built_in)}")
+    return built_in[name] if name in built_in else pkgutil.resolve_name(name)
+
+
+def _rule(args: Namespace) -> UpdateRule:
+    return RULES[args.rule](DEFAULT_RATES[args.rule] if args.rate is None else args.rate, args.momentum)
+
+
 def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.steps, args.block_size, args.batch_fraction, args.momentum, args.train_seed)
 
@@ -217,10 +271,10 @@ def _stream(spark: SparkSession, args: Namespace, like: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[like]).parquet(args.input)
 
 
-def _centers(spark: SparkSession, args: Namespace) -> Centers:
+def _centers(spark: SparkSession, args: Namespace) -> AnyCenters:
     table = spark.read.parquet(args.centers)
     width = common_width(table, "center")
-    return Centers.collect(usable_vectors(table, width, "center"), width)
+    return centers_of(usable_vectors(table, width, "center"), width)
 
 
 def _models(spark: SparkSession, args: Namespace) -> tuple[DataFrame, int]:

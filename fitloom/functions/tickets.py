@@ -6,11 +6,16 @@ after any task retry.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LAST_TICKET = 2**63 - 1
 
+_SPARK_HASH_SEED = 42
+# The five primes of the XXH64 hash.
+_XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+
 
 def ticket(key: Column | str, seed: int, draw: Column | int = 0) -> Column:
     """A uniform signed 64-bit number. Each ``draw`` number is an independent lottery under the same seed.
@@ -23,3 +28,22 @@ def ticket(key: Column | str, seed: int, draw: Column | int = 0) -> Column:
 def uniform(key: Column | str, seed: int, draw: Column | int = 0) -> Column:
     """A uniform double in [0, 1), made of the ticket's upper 53 bits."""
     return F.shiftrightunsigned(ticket(key, seed, draw), 11) * 2.0**-53
+
+
+def tickets_of(keys: np.ndarray, seed: int, draw: int = 0) -> np.ndarray:
+    """The :func:`ticket` of each ``bigint`` key, for code that already holds its rows in a task."""
+    state = np.array([_SPARK_HASH_SEED], np.uint64)
+    for values in ([seed], [draw], keys):
+        state = _xxh64(np.asarray(values, np.int64).view(np.uint64), state)
+    return state.view(np.int64)
+
+
+def _xxh64(values: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    def rotated(words: np.ndarray, n_bits: int) -> np.ndarray:
+        return words << n_bits | words >> (64 - n_bits)
+
+    one, two, three, four, five = _XXH64_PRIMES
+    hashes = rotated((seed + five + 8) ^ (rotated(values * two, 31) * one), 27) * one + four
+    hashes = (hashes ^ hashes >> 33) * two
+    hashes = (hashes ^ hashes >> 29) * three
+    return hashes ^ hashes >> 32

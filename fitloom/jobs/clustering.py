@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.outputs import publish, read_output, report_input
-from fitloom.operators.centers import Centers, with_nearest
-from fitloom.operators.kmeans import TRACE_SCHEMA, kmeans_init, kmeans_trace, lloyd_rounds, trace_rows, trace_table
-from fitloom.operators.point_sets import packed_points
+from fitloom.operators.centers import AnyCenters, Centers, centers_of, with_nearest
+from fitloom.operators.cluster_tree import ClusterTree
+from fitloom.operators.kmeans import TRACE_SCHEMA, kmeans_init, kmeans_trace, lloyd_rounds, trace_table
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.side_tables import collect_model
 from fitloom.operators.validation import usable_vectors
@@ -42,7 +44,7 @@ def kmeans_file_job(
         fail_on_lines(read_output(spark, output, "quarantine"))
 
     points = lines.where(F.col("width") == width)
-    start = Centers.collect(kmeans_init(points, "row_idx", k, seed), width)
+    start = centers_of(kmeans_init(points, "row_idx", k, seed), width)
     trace = trace_table(spark, kmeans_trace(points, start, n_rounds), start)
     publish(trace, output, "trace")
     return trace
@@ -74,7 +76,7 @@ def cluster_table(
     return centers
 
 
-def resumable_kmeans(points: DataFrame, width: int, start: Centers | None, n_rounds: int, output: str) -> DataFrame:
+def resumable_kmeans(points: DataFrame, width: int, start: AnyCenters | None, n_rounds: int, output: str) -> DataFrame:
     """Run k-means on validated points until ``n_rounds`` are done, saving the centers as every round finishes.
 
     Run again with the same folder, after a crash or with more rounds, it continues from the last complete round and
@@ -85,24 +87,37 @@ def resumable_kmeans(points: DataFrame, width: int, start: Centers | None, n_rou
     if not log.unbroken_until():
         if start is None:
             raise ValueError(f"{output} holds no saved centers, so the run needs a start")
-        log.write_rows(trace_rows([], start), TRACE_SCHEMA, 0)
+        start.save(log, 0, TRACE_SCHEMA, None, 0)
     done = log.unbroken_until() - 1
     if done < n_rounds:
-        centers = Centers.collect(log.read(done), width)
-        with packed_points(points, width) as packed:
-            for finished in lloyd_rounds(packed, centers, n_rounds, done):
-                log.write_rows(trace_rows([finished]), TRACE_SCHEMA, finished.round_no)
+        with closing(lloyd_rounds(points, centers_of(log.read(done), width), n_rounds, done)) as rounds:
+            for round_no, centers, n_points, *_ in rounds:
+                centers.save(log, round_no, TRACE_SCHEMA, n_points, round_no)
     return log.read_log(stop=n_rounds + 1).where(F.col("round_no") > 0)
 
 
-def cluster_and_export(points: DataFrame, start: Centers, n_rounds: int, output: str) -> DataFrame:
+def cluster_and_export(points: DataFrame, start: AnyCenters, n_rounds: int, output: str) -> DataFrame:
     """Fit k-means on validated points and label every point with its nearest final center.
 
     Publishes ``centers`` and ``points``, which has one folder ``cluster_id=<id>`` for each cluster, and returns what
     those folders hold. Every task writes its own part of each folder, so a large cluster is not funnelled through one.
+    After a rerun, other tools find the one current export in the folder that the file ``points/_CURRENT`` names.
     """
     spark = points.sparkSession
     last = kmeans_trace(points, start, n_rounds)[-1]
     publish(last.table(spark), output, "centers")
     publish(with_nearest(points, last.centers), output, "points", partition_by=["cluster_id"])
     return read_output(spark, output, "points")
+
+
+def cluster_tree_job(rows: DataFrame, key: str, width: int, output: str, depth: int, n_rounds: int = 5) -> DataFrame:
+    """Validate raw points with an integer ``key``, and split them in two again and again, ``depth`` times.
+
+    Publishes ``input_report``, ``tree`` and ``points``, each with the ``node_id`` of its leaf, and returns the tree.
+    """
+    spark, points = rows.sparkSession, usable_vectors(rows, width)
+    tree = ClusterTree.grow(points, key, width, depth, n_rounds)
+    report_input(spark, output, rows.count(), tree.n_points)
+    publish(tree.table(spark), output, "tree")
+    publish(tree.with_leaves(points), output, "points")
+    return tree.table(spark)

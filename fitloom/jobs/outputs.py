@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.sources.small_tables import small_table
-from fitloom.sources.versioned import VersionedTable
+from fitloom.sources.versioned import Snapshots, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 
 def publish(df: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> None:
     """Write the table ``name``. For its readers, this replaces what an earlier run wrote in one atomic step."""
-    VersionedTable(df.sparkSession, f"{output}/{name}").write(df, partition_by=partition_by)
+    Snapshots(df.sparkSession, f"{output}/{name}").write(df, partition_by=partition_by)
     logger.info("published %s/%s", output, name)
 
 

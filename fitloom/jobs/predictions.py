@@ -9,7 +9,7 @@ from fitloom.operators.feed import latest_versions, version
 from fitloom.operators.scoring import predict
 from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.operators.validation import add_intercept, usable_vectors
-from fitloom.sources.versioned import VersionedTable
+from fitloom.sources.keyed import KeyedTable
 from fitloom.workspace import materialize
 
 _VERSION_COLUMNS = ["example_id", "recorded_at", "message_id"]
@@ -18,57 +18,45 @@ _VERSION_COLUMNS = ["example_id", "recorded_at", "message_id"]
 class PredictionTable:
     """Each model's prediction for the current version of every example, for raw examples with ``width`` features.
 
-    The predictions for the stored examples are written once, as ``stored``. A merge rewrites only ``merged``, the rows
-    of the examples that messages have touched, and these take the place of the stored rows when the table is read.
-    So a merge costs in proportion to the feed, not to the table. Each touched example also has one row without a
-    model, which records its version. That is all a deleted one keeps, so an older message cannot bring it back.
+    The rows lie in buckets by ``example_id``. A merge reads the buckets that its messages touch and rewrites those
+    that change, so its cost follows the batch, not the table or the merges before it; reading is a plain scan. An
+    example that a message has touched also has one row without a model, which records its version. That is all a
+    deleted one keeps, so an older message cannot bring it back.
     """
 
     def __init__(self, folder: str, models: DataFrame, width: int):
-        self._stored = VersionedTable(models.sparkSession, f"{folder}/stored")
-        self._merged = VersionedTable(models.sparkSession, f"{folder}/merged")
+        self._table = KeyedTable(models.sparkSession, folder, "example_id")
         self._models = models.select("model_id", "weights")
         self._width = width
 
     def load(self, examples: DataFrame) -> None:
-        """Write the predictions for the stored examples, which every message supersedes."""
-        predictions = self._predict(usable_vectors(examples.select("example_id", "features"), self._width))
-        self._stored.write(predictions.select("model_id", "example_id", "prediction"))
+        """Start the table anew with the predictions for the stored examples, which every message supersedes."""
+        unversioned = {"recorded_at": F.lit(None).cast("timestamp"), "message_id": F.lit(None).cast("bigint")}
+        rows = self._predict(examples.select("example_id", "features").withColumns(unversioned))
+        self._table.create(rows, examples.count() * self._models.count())
 
     def merge(self, feed: DataFrame) -> bool:
         """Insert, replace and delete as the feed's newer messages say; false, and no write, if there are none."""
-        newer = latest_versions(feed.select(*_VERSION_COLUMNS, "withdrawn", "features"))
-        held = self._merged.read() if self._merged.versions() else None
-        if held is not None:
-            known = _versions(held).select(F.col("example_id").alias("_id"), version().alias("_version"))
-            newer = newer.join(known, (F.col("example_id") == F.col("_id")) & (version() <= F.col("_version")), "anti")
-        newer = materialize(newer)
-        if newer.isEmpty():
-            return False
-
-        live = usable_vectors(newer.where(~F.col("withdrawn")), self._width)
-        predictions = self._predict(live).select(*_VERSION_COLUMNS, "model_id", "prediction")
-        rows = predictions.unionByName(newer.select(*_VERSION_COLUMNS), allowMissingColumns=True)
-        self._merged.write(rows if held is None else rows.unionByName(_without(held, newer)))
-        return True
+        before = self._table.at()
+        markers = before.read(before.touched_by(feed)).where(F.isnull("model_id"))
+        known = markers.select(F.col("example_id").alias("_id"), version().alias("_version"))
+        is_outdated = (F.col("example_id") == F.col("_id")) & (version() <= F.col("_version"))
+        latest = latest_versions(feed.select(*_VERSION_COLUMNS, "withdrawn", "features"))
+        newer = materialize(latest.join(known, is_outdated, "anti"))
+
+        changed = before.touched_by(newer)
+        if changed:
+            rows = before.read(changed).join(broadcast_if_small(newer.select("example_id")), "example_id", "anti")
+            rows = rows.unionByName(self._predict(newer.where(~F.col("withdrawn"))))
+            rows = rows.unionByName(newer.select(*_VERSION_COLUMNS), allowMissingColumns=True)
+            self._table.replace(before, changed, rows)
+        return bool(changed)
 
     def read(self) -> DataFrame:
         """``model_id``, ``example_id``, ``message_id`` (null for a stored example) and ``prediction``."""
-        columns = ["model_id", "example_id", "message_id", "prediction"]
-        stored = self._stored.read().withColumn("message_id", F.lit(None).cast("bigint"))
-        if not self._merged.versions():
-            return stored.select(*columns)
-        merged = self._merged.read()
-        untouched = _without(stored, _versions(merged))
-        return untouched.select(*columns).union(merged.where(F.isnotnull("model_id")).select(*columns))
-
-    def _predict(self, rows: DataFrame) -> DataFrame:
-        return predict(add_intercept(rows), self._models, self._width + 1)
-
-
-def _versions(merged: DataFrame) -> DataFrame:
-    return merged.where(F.isnull("model_id"))
-
+        rows = self._table.at().read().where(F.isnotnull("model_id"))
+        return rows.select("model_id", "example_id", "message_id", "prediction")
 
-def _without(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(examples.select("example_id")), "example_id", "anti")
+    def _predict(self, versions: DataFrame) -> DataFrame:
+        scored = predict(add_intercept(usable_vectors(versions, self._width)), self._models, self._width + 1)
+        return scored.select(*_VERSION_COLUMNS, "model_id", "prediction")

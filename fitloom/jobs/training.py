@@ -4,24 +4,37 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs.outputs import publish, read_output, report_input
 from fitloom.operators.blocks import block_count
-from fitloom.operators.descent import HISTORY_SCHEMA, RULES, Initializer, Step, UpdateRule, descend, resume, zero_start
+from fitloom.operators.descent import (
+    RULES,
+    SAVED_STEP_SCHEMA,
+    Adagrad,
+    Initializer,
+    State,
+    UpdateRule,
+    descend,
+    gaussian_start,
+    resume,
+    zero_start,
+)
 from fitloom.operators.evaluation import holdout
+from fitloom.operators.lasso import lasso_path
 from fitloom.operators.losses import Loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.ordering import zip_by_position
 from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.operators.scaling import train_standardized
 from fitloom.operators.scoring import score_all
-from fitloom.operators.side_tables import collect_model
 from fitloom.operators.training import Training, compare_rules, objective_of, train_model
-from fitloom.operators.validation import add_intercept, assemble_examples
+from fitloom.operators.validation import add_intercept, assemble_examples, usable_examples
 from fitloom.sources.small_tables import small_table
 from fitloom.sources.synthetic import generate_linear_data
 from fitloom.sources.versioned import VersionedTable
@@ -29,7 +42,10 @@ from fitloom.sources.versioned import VersionedTable
 logger = logging.getLogger(__name__)
 
 # Rates on the mean gradient that suit features between 0 and 1.
-DEFAULT_RATES = {"sgd": 1.0, "adagrad": 10.0, "adagrad_standard": 1.0}
+DEFAULT_RATES = {"sgd": 1.0, "adagrad": 10.0, "adagrad_seeded": 10.0, "adagrad_standard": 1.0}
+
+# From a rate and a momentum to an update rule.
+RuleMaker = Callable[[float, float], UpdateRule]
 
 # The first steps' costs dwarf the rest of a curve, so comparisons leave them out.
 FIRST_COMPARED_STEP = 2
@@ -45,12 +61,22 @@ class Schedule:
     momentum: float = 0.9
     seed: int = 123
 
-    def rule(self, optimizer: str, rate: float | None, n_rows: int) -> UpdateRule:
-        """The rule on a batch's summed gradient, with ``rate`` scaled so that it means the same for any table size."""
-        if optimizer not in RULES:
-            raise ValueError(f"unknown optimizer {optimizer!r}; choose one of {', '.join(RULES)}")
+    def rule(
+        self, optimizer: str | RuleMaker, rate: float | None, n_rows: int, seeded: np.ndarray | None = None
+    ) -> UpdateRule:
+        """A named rule on a batch's summed gradient, with ``rate`` scaled so that it means the same for any table size.
+
+        ``adagrad_seeded`` starts each weight's sum at twice the square of its ``seeded`` value. A caller's own rule
+        is made from the rate as it is, by default 1.
+        """
+        if callable(optimizer):
+            return optimizer(1.0 if rate is None else rate, self.momentum)
+        if optimizer not in DEFAULT_RATES:
+            raise ValueError(f"unknown optimizer {optimizer!r}; choose one of {', '.join(DEFAULT_RATES)}")
         rate = DEFAULT_RATES[optimizer] if rate is None else rate
         expected_rows = self.batch_fraction * max(1, n_rows)
+        if optimizer == "adagrad_seeded":
+            return Adagrad(rate / expected_rows, self.momentum, averaged=False, initial=2 * np.square(seeded))
         scale = {"sgd": math.sqrt(expected_rows), "adagrad": expected_rows, "adagrad_standard": 1.0}[optimizer]
         return RULES[optimizer](rate / scale, self.momentum, averaged=False)
 
@@ -59,12 +85,19 @@ def training_job(
     examples: DataFrame,
     width: int,
     output: str,
-    optimizer: str = "sgd",
+    optimizer: str | RuleMaker = "sgd",
     rate: float | None = None,
     schedule: Schedule = Schedule(),
     key: str = "example_id",
+    *,
+    loss: Loss | None = None,
+    initializer: Initializer = gaussian_start,
 ) -> DataFrame:
-    """Validate and block raw examples with ``width`` features, and train by mini-batches from a random start.
+    """Validate and block raw examples with ``width`` features, and train by mini-batches.
+
+    ``optimizer`` is one of ``DEFAULT_RATES`` or makes a rule of the caller's own; ``adagrad_seeded`` takes the
+    initializer's values for the next seed. ``loss`` is half the squared error unless given; ``BlockLoss(cost,
+    gradient)`` is handed each batch as blocks. Empty input and a cost that is not finite are errors.
 
     Publishes ``input_report``, ``history`` and ``model``, and returns the history.
     """
@@ -72,14 +105,38 @@ def training_job(
     usable = assemble_examples(examples, width)
     batches = MiniBatches.of(usable, key, schedule.block_size, schedule.batch_fraction, schedule.seed)
     report_input(spark, output, examples.count(), batches.n_rows)
-    rule = schedule.rule(optimizer, rate, batches.n_rows)
-    training = train_model(batches, width + 1, rule, schedule.steps, seed=schedule.seed)
-    history = training.history_table(spark)
+    rule = schedule.rule(optimizer, rate, batches.n_rows, initializer(width + 1, schedule.seed + 1))
+    run = train_model(batches, width + 1, rule, schedule.steps, loss=loss, initializer=initializer, seed=schedule.seed)
+    history = run.history_table(spark)
     publish(history, output, "history")
-    publish(training.model_table(spark), output, "model")
+    publish(run.model_table(spark), output, "model")
     return history
 
 
+def scaled_training_job(examples: DataFrame, width: int, rule: UpdateRule, steps: int, output: str) -> DataFrame:
+    """Train on the usable raw examples with standardized features, and return the row of ``train_standardized``.
+
+    Publishes that row as ``scaling``, and ``model``, whose weights apply to the features as they are.
+    """
+    fitted = train_standardized(usable_examples(examples, width), width, rule, steps)
+    publish(fitted, output, "scaling")
+    publish(fitted.selectExpr("array_prepend(slopes, intercept) AS weights", "n_examples", "cost"), output, "model")
+    return fitted
+
+
+def sparse_model_job(
+    examples: DataFrame, width: int, key: str, output: str, n_levels: int = 6, hold_out_every: int = 5
+) -> DataFrame:
+    """Find which features of raw examples matter, by the penalty that does best on held-out ones.
+
+    Publishes and returns ``path``, as of ``lasso_path``, and publishes the best fit with its penalty as ``model``.
+    """
+    path = lasso_path(assemble_examples(examples, width), width + 1, key, n_levels, hold_out_every)
+    publish(path, output, "path")
+    publish(path.where("is_best").select("weights", "penalty", "holdout_cost"), output, "model")
+    return path
+
+
 def noisy_line_job(
     spark: SparkSession,
     n_rows: int,
@@ -133,7 +190,8 @@ def resumable_training(
     """Train up to step ``steps``, saving every step as it finishes, and return the whole saved history.
 
     Run again with the same folder, after a crash or with more steps, it continues from the last complete step with
-    the same step number, momentum and rule memory. The other arguments are those of ``train_model``.
+    the same step number, momentum and rule memory; only that step is read. The other arguments are those of
+    ``train_model``.
     """
     spark = (data.rows if isinstance(data, MiniBatches) else data).sparkSession
     log = VersionedTable(spark, f"{output}/steps")
@@ -141,13 +199,13 @@ def resumable_training(
     if n_saved <= steps:
         with objective_of(data, width, steps, loss) as objective:
             if n_saved:
-                saved = sorted(collect_model(log.read_log(stop=n_saved), 3 * width))
-                remaining = resume(objective, rule, [Step.from_row(row) for row in saved], steps)
+                (last,) = log.read_rows(n_saved - 1)
+                remaining = resume(objective, rule, State.after(last), steps)
             else:
                 remaining = descend(objective, rule, initializer(width, seed), steps)
             for step in remaining:
-                log.write_rows([step.row()], HISTORY_SCHEMA, step.step)
-    return log.read_log(stop=steps + 1)
+                log.write_rows([step.saved_row()], SAVED_STEP_SCHEMA, step.step)
+    return log.read_log(stop=steps + 1).drop("memory")
 
 
 def fit_and_score(examples: DataFrame, width: int, rule: UpdateRule, steps: int, output: str) -> DataFrame:

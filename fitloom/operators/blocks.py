@@ -27,7 +27,11 @@ def pack_blocks(examples: DataFrame, order: SortKey, block_size: int) -> DataFra
     Sizes differ by at most one and stay below twice ``block_size``.
     """
     ranges = KeyRanges(examples, order)
-    dealt = deal(ranges.numbered(), block_count(ranges.n_rows, block_size))
+    return gather_blocks(deal(ranges.numbered(), block_count(ranges.n_rows, block_size)))
+
+
+def gather_blocks(dealt: DataFrame) -> DataFrame:
+    """One row for each ``block_no`` of dealt examples, as in :func:`pack_blocks`."""
     return gather(dealt, ["block_no"], "row_idx", {"targets": "target", "features": "features"})
 
 

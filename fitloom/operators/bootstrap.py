@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fitloom.functions.matrices import row_slices, to_matrix, to_vectors
 from fitloom.operators.key_ranges import KeyRanges, SortKey
 from fitloom.operators.least_squares import best_weights
-from fitloom.operators.moments import add_moments, collect_moments, packed_size
+from fitloom.operators.moments import collect_moments, packed_size, selected_moments
 from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.operators.side_tables import rows_per_page
 from fitloom.sources.small_tables import small_table
 
 # Draws are generated for one cell of this many consecutive rows at a time.
@@ -26,7 +27,7 @@ def bootstrap_weights(
 
     One row, or none for empty input: the ``weights`` fitted on the rows themselves, and the mean (``boot_mean``) and
     sample standard deviation (``boot_std``) of the refitted ones. Resamples are never materialized: each task works
-    out how often each of its rows is drawn and sums weighted moments, so all resamples share one pass.
+    out how often each of its rows is drawn, so as many resamples as the size bound allows share one pass.
     """
     if n_resamples < 2:
         raise ValueError("a standard deviation needs at least two resamples")
@@ -34,9 +35,12 @@ def bootstrap_weights(
     ranges = KeyRanges(examples, order)
     if not ranges.n_rows:
         return small_table(examples.sparkSession, [], schema)
-    parts = _resampled_moments(ranges.numbered(), width, ranges.n_rows, n_resamples, seed)
-    moments = collect_moments(add_moments(parts, width, ["resample"]), width, "resample")
-    original, *refits = (best_weights(moments[resample]) for resample in range(1 + n_resamples))
+    numbered, fits = ranges.numbered().select("row_idx", "features", "target"), []
+    while resamples := range(1 + n_resamples)[len(fits) :][: rows_per_page(packed_size(width))]:
+        drawn = partial(_drawn_rows, resamples, ranges.n_rows, n_resamples, seed)
+        moments = collect_moments(selected_moments(numbered, width, "resample", drawn), width, "resample")
+        fits += [best_weights(moments[resample]) for resample in resamples]
+    original, *refits = fits
     summary = (original, np.mean(refits, axis=0), np.std(refits, axis=0, ddof=1))
     return small_table(examples.sparkSession, [summary], schema)
 
@@ -67,28 +71,12 @@ def times_drawn(cell: int, n_rows: int, n_resamples: int, seed: int) -> np.ndarr
     return np.bincount(picks, minlength=n_resamples * size).reshape(n_resamples, size)
 
 
-def _resampled_moments(numbered: DataFrame, width: int, n_rows: int, n_resamples: int, seed: int) -> DataFrame:
-    """Each task's share of the ``moments`` of every ``resample``; number 0 is the rows themselves."""
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = np.triu_indices(width + 1)
-        totals = np.zeros((1 + n_resamples, packed_size(width)))
-        for cell, rows in _cells(batches):
-            places = rows["row_idx"].to_numpy() - cell * CELL_ROWS
-            times = np.vstack([np.ones(len(rows)), times_drawn(cell, n_rows, n_resamples, seed).take(places, axis=1)])
-            columns = np.vstack([*to_matrix(rows["features"], width).T, rows["target"].to_numpy()])
-            totals[:, 0] += times.sum(axis=1)
-            for part in row_slices(len(rows), len(left)):
-                totals[:, 1:] += times[:, part] @ (columns[left, part] * columns[right, part]).T
-        yield pa.record_batch({"resample": np.arange(1 + n_resamples), "moments": to_vectors(totals)})
-
-    return numbered.select("row_idx", "features", "target").mapInArrow(weigh, "resample bigint, moments array<double>")
-
-
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The runs of neighbouring rows that lie in the same cell."""
-    for batch in batches:
-        cells = batch["row_idx"].to_numpy() // CELL_ROWS
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            yield int(cells[start]), batch.slice(start, end - start)
+def _drawn_rows(
+    resamples: range, n_rows: int, n_resamples: int, seed: int, batch: pa.RecordBatch
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The places of a batch's rows, as often as each resample draws them; number 0 is the rows themselves."""
+    cells, places = np.divmod(batch["row_idx"].to_numpy(), CELL_ROWS)
+    times = np.ones((1 + n_resamples, len(batch)), np.int64)
+    for cell in np.unique(cells).tolist():
+        times[1:, cells == cell] = times_drawn(cell, n_rows, n_resamples, seed)[:, places[cells == cell]]
+    return ((resample, np.repeat(np.arange(len(batch)), times[resample])) for resample in resamples)

@@ -2,15 +2,20 @@
 
 Unless a function says otherwise, points and centers must be validated and ``width`` wide. Nearest means by Euclidean
 distance, with a tie going to the lowest ``cluster_id``.
+
+Centers within the size bound for models travel to the points with every task. Beyond it they are stored, and tasks
+read them a page at a time. Either way no point is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +23,16 @@ from fitloom.errors import ModelTooLargeError
 from fitloom.functions.constants import evaluated_once
 from fitloom.functions.matrices import nearest_rows, squared_distances, to_matrix
 from fitloom.functions.vectors import is_vector, required, squared_distance
-from fitloom.operators.side_tables import collect_model, pair_with_each
-from fitloom.operators.validation import usable_vectors
-from fitloom.sources.small_tables import small_table
+from fitloom.operators.side_tables import collect_model, pair_with_each, rows_per_page
+from fitloom.sources.small_tables import parsed_schema, small_table
+from fitloom.sources.storage import arrow_location
+from fitloom.sources.versioned import VersionedTable
+from fitloom.workspace import materialize
+
+CENTERS_SCHEMA = "cluster_id bigint, center array<double>, n_points bigint"
+
+# Called in a task, it gives all centers in parts: ascending ids, and a matrix row for each.
+Pages = Callable[[], Iterable[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -42,14 +54,6 @@ class Centers:
         """Centers from a table, which must be within the size bound for models."""
         return cls.of(collect_model(centers.select("cluster_id", "center"), width), width)
 
-    @classmethod
-    def collect_if_small(cls, centers: DataFrame, width: int) -> Centers | None:
-        """Centers from a table, or ``None`` if it is beyond the size bound for models."""
-        try:
-            return cls.collect(centers, width)
-        except ModelTooLargeError:
-            return None
-
     def __len__(self) -> int:
         return len(self.ids)
 
@@ -61,10 +65,69 @@ class Centers:
         """The ``k`` centers with the lowest ids, or all if there are fewer."""
         return Centers(self.ids[:k], self.coordinates[:k])
 
+    @property
+    def pages(self) -> Pages:
+        return partial(list, [(self.ids, self.coordinates)])
+
     def table(self, spark: SparkSession, n_points: Sequence[int]) -> DataFrame:
         """One row for each center: ``cluster_id``, ``center`` and its entry of ``n_points``."""
-        rows = zip(self.ids, self.coordinates, n_points)
-        return small_table(spark, rows, "cluster_id bigint, center array<double>, n_points bigint")
+        return small_table(spark, self.rows(n_points), CENTERS_SCHEMA)
+
+    def rows(self, n_points: Sequence[int] | None, *labels: object) -> list[tuple]:
+        """The rows of :meth:`table`, each after the same ``labels``."""
+        counts = [None] * len(self) if n_points is None else n_points
+        return [(*labels, *center) for center in zip(self.ids, self.coordinates, counts)]
+
+    def save(self, log: VersionedTable, version: int, schema: str, n_points: Sequence[int] | None, *labels) -> None:
+        """Store :meth:`rows` as a version of a table."""
+        log.write_rows(self.rows(n_points, *labels), schema, version)
+
+
+@dataclass(frozen=True, eq=False)
+class StoredCenters:
+    """Like :class:`Centers`, for any number of them: a stored table that has its own column ``n_points``."""
+
+    frame: DataFrame
+    n_centers: int
+    width: int
+
+    @classmethod
+    def of(cls, centers: DataFrame, width: int) -> StoredCenters:
+        if "n_points" not in centers.columns:
+            centers = centers.withColumn("n_points", F.lit(None).cast("bigint"))
+        typed = {"cluster_id": F.col("cluster_id").cast("bigint"), "center": F.col("center").cast("array<double>")}
+        stored = materialize(centers.withColumns(typed))
+        return cls(stored, stored.count(), width)
+
+    def __len__(self) -> int:
+        return self.n_centers
+
+    @property
+    def pages(self) -> Pages:
+        return partial(_read_pages, self.frame.inputFiles(), self.width, rows_per_page(self.width))
+
+    def table(self, spark: SparkSession, n_points: None = None) -> DataFrame:
+        return self.labelled(CENTERS_SCHEMA)
+
+    def labelled(self, schema: str, *labels: object) -> DataFrame:
+        """The rows of :meth:`table`, each after the same ``labels``."""
+        columns = [*map(F.lit, labels), *map(F.col, parsed_schema(CENTERS_SCHEMA).names)]
+        fields = parsed_schema(schema)
+        return self.frame.select(*(column.cast(to.dataType).alias(to.name) for column, to in zip(columns, fields)))
+
+    def save(self, log: VersionedTable, version: int, schema: str, n_points: None, *labels) -> None:
+        log.write(self.labelled(schema, *labels), version)
+
+
+AnyCenters = Centers | StoredCenters
+
+
+def centers_of(table: DataFrame, width: int) -> AnyCenters:
+    """The centers of a table: held if they are within the size bound for models, and otherwise stored."""
+    try:
+        return Centers.collect(table, width)
+    except ModelTooLargeError:
+        return StoredCenters.of(table.select("cluster_id", "center"), width)
 
 
 def center_distances(points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
@@ -74,27 +137,21 @@ def center_distances(points: DataFrame, centers: DataFrame, width: int) -> DataF
     return paired.withColumn("distance", F.sqrt(squared_distance("features", "center", width))).drop("center")
 
 
-def assign_clusters(points: DataFrame, key: str, centers: DataFrame, width: int) -> DataFrame:
+def assign_clusters(points: DataFrame, centers: DataFrame, width: int) -> DataFrame:
     """Add the nearest center's ``cluster_id`` and ``distance`` to points that need not be validated.
 
-    Both are null for an unusable point, or if there is no center. Centers within the size bound travel to the points.
-    Beyond it, distances come from a join and are reduced by the points' unique ``key``.
+    Both are null for an unusable point, or if there is no center.
     """
-    held = Centers.collect_if_small(centers, width)
-    if held is not None:
-        return with_nearest(points, held)
-    distances = center_distances(usable_vectors(points.select(key, "features"), width), centers, width)
-    nearest = distances.groupBy(key).agg(F.min(F.struct("distance", "cluster_id")).alias("nearest"))
-    return points.join(nearest.select(key, "nearest.cluster_id", "nearest.distance"), key, "left")
+    return with_nearest(points, centers_of(centers, width))
 
 
-def with_nearest(points: DataFrame, centers: Centers) -> DataFrame:
-    """Like :func:`assign_clusters` for centers that the application holds. Works on streams, and never shuffles."""
+def with_nearest(points: DataFrame, centers: AnyCenters) -> DataFrame:
+    """Like :func:`assign_clusters` for centers that are already at hand. Works on streams."""
     usable = points.withColumn("_usable", F.when(is_vector("features", centers.width), F.col("features")))
     return _add_nearest(usable, centers, "_usable").drop("_usable")
 
 
-def cluster_members(points: DataFrame, centers: Centers) -> DataFrame:
+def cluster_members(points: DataFrame, centers: AnyCenters) -> DataFrame:
     """Validated points with their ``cluster_id`` and ``distance``. Without centers there are no members."""
     return _add_nearest(points if len(centers) else points.where(F.lit(False)), centers, "features")
 
@@ -110,18 +167,35 @@ def cluster_centroids(members: DataFrame) -> DataFrame:
     )
 
 
-def _add_nearest(points: DataFrame, centers: Centers, vector: str) -> DataFrame:
+def nearest_centers(points: np.ndarray, pages: Pages) -> tuple[np.ndarray, np.ndarray]:
+    """In a task: each point's ``cluster_id`` and squared distance."""
+    best_ids, best_squares = np.full(len(points), np.iinfo(np.int64).max), np.full(len(points), np.inf)
+    for page_ids, coordinates in pages():
+        nearest = nearest_rows(points, coordinates)
+        ids, squares = page_ids[nearest], squared_distances(points, coordinates[nearest])
+        better = (squares < best_squares) | (squares == best_squares) & (ids < best_ids)
+        best_ids, best_squares = np.where(better, ids, best_ids), np.where(better, squares, best_squares)
+    return best_ids, best_squares
+
+
+def _read_pages(files: Sequence[str], width: int, page_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for file_system, path in map(arrow_location, files):
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            for batch in file.iter_batches(page_rows, columns=["cluster_id", "center"], use_threads=False):
+                page = batch.sort_by("cluster_id")
+                yield page["cluster_id"].to_numpy(), to_matrix(page["center"], width)
+
+
+def _add_nearest(points: DataFrame, centers: AnyCenters, vector: str) -> DataFrame:
     """One matrix product for each Arrow batch is several times faster here than an expression for each center."""
     if not len(centers):
         return points.withColumns({"cluster_id": F.lit(None).cast("bigint"), "distance": F.lit(None).cast("double")})
-    ids, coordinates = centers.ids, centers.coordinates
+    pages, width = centers.pages, centers.width
 
     @F.arrow_udf("cluster_id bigint, distance double")
     def nearest_center(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors.drop_null(), coordinates.shape[1])
-        nearest = nearest_rows(matrix, coordinates)
-        distances = np.sqrt(squared_distances(matrix, coordinates[nearest]))
-        found = pa.StructArray.from_arrays([ids[nearest], distances], ["cluster_id", "distance"])
+        ids, squares = nearest_centers(to_matrix(vectors.drop_null(), width), pages)
+        found = pa.StructArray.from_arrays([ids, np.sqrt(squares)], ["cluster_id", "distance"])
         if not vectors.null_count:
             return found
         missing = vectors.is_null().to_numpy(zero_copy_only=False)

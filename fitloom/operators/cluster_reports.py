@@ -7,34 +7,47 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.matrices import nearest_rows, squared_distances, to_matrix
-from fitloom.operators.centers import Centers, cluster_centroids, cluster_members
+from fitloom.functions.matrices import squared_distances, to_matrix
+from fitloom.operators.centers import (
+    AnyCenters,
+    StoredCenters,
+    centers_of,
+    cluster_centroids,
+    cluster_members,
+    nearest_centers,
+)
 from fitloom.operators.folds import vector_mean
-from fitloom.operators.kmeans import centers_before_round, fit_each
+from fitloom.operators.kmeans import centers_before_round, fit_each, kmeans_trace
 from fitloom.operators.ordering import first_per_group
 from fitloom.operators.point_sets import packed_points
-from fitloom.operators.side_tables import collect_model
+from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.sources.small_tables import small_table
+from fitloom.workspace import materialize
 
 
-def exemplars(points: DataFrame, key: str, centers: Centers, n: int) -> DataFrame:
+def exemplars(points: DataFrame, key: str, centers: AnyCenters, n: int) -> DataFrame:
     """Each cluster's ``n`` members nearest to its center, by ``place`` from 1; a tie goes to the lowest ``key``."""
     members = cluster_members(points, centers).select("cluster_id", key, "distance")
     return first_per_group(members, "cluster_id", n, "distance", key).select("cluster_id", "place", key, "distance")
 
 
-def outliers(points: DataFrame, start: Centers, n_rounds: int, factor: float) -> DataFrame:
+def outliers(points: DataFrame, start: AnyCenters, n_rounds: int, factor: float) -> DataFrame:
     """Fit k-means and keep the points more than ``factor`` times their cluster's ``mean_distance`` from its center."""
-    with packed_points(points, start.width) as packed:
-        ((last, final),) = fit_each(packed, [start], n_rounds)
-    rows = zip(last.centers.ids, final.distance / np.maximum(final.n_points, 1))
-    # One row for each center, so this is within the size bound that the centers have passed.
-    means = F.broadcast(small_table(points.sparkSession, rows, "cluster_id bigint, mean_distance double"))
-    members = cluster_members(points, last.centers).join(means, "cluster_id")
-    return members.where(F.col("distance") > factor * F.col("mean_distance"))
+    if isinstance(start, StoredCenters):
+        members = cluster_members(points, kmeans_trace(points, start, n_rounds)[-1].centers)
+        means = members.groupBy("cluster_id").agg(F.avg("distance").alias("mean_distance"))
+        means = broadcast_if_small(materialize(means))
+    else:
+        with packed_points(points, start.width) as packed:
+            ((last, final),) = fit_each(packed, [start], n_rounds)
+        members = cluster_members(points, last.centers)
+        rows = zip(last.centers.ids, final.distance / np.maximum(final.n_points, 1))
+        # One row for each center, so this is within the size bound that the centers have passed.
+        means = F.broadcast(small_table(points.sparkSession, rows, "cluster_id bigint, mean_distance double"))
+    return members.join(means, "cluster_id").where(F.col("distance") > factor * F.col("mean_distance"))
 
 
-def silhouette(points: DataFrame, centers: Centers) -> DataFrame:
+def silhouette(points: DataFrame, centers: AnyCenters) -> DataFrame:
     """For each non-empty cluster: ``n_points``, their mean ``silhouette`` and ``n_misplaced``, those below zero.
 
     A point's score is ``(b - a) / max(a, b)``: ``a`` is its mean squared distance to the other points of its cluster,
@@ -42,30 +55,31 @@ def silhouette(points: DataFrame, centers: Centers) -> DataFrame:
     cluster. The mean squared distance to a cluster's points is the squared distance to their mean plus their
     variance, so the score is exact after two passes and no two points are ever compared.
     """
-    centroids = collect_model(cluster_centroids(cluster_members(points, centers)), 1)
-    means, variances, sizes = np.zeros_like(centers.coordinates), np.zeros(len(centers)), np.zeros(len(centers))
-    for cluster_id, pos, coordinate, spread, n_points in centroids:
-        place = np.searchsorted(centers.ids, cluster_id)
-        means[place, pos], sizes[place] = coordinate, n_points
-        variances[place] += spread**2
-    filled = sizes > 0
-    ids, coordinates = centers.ids[filled], centers.coordinates[filled]
-    means, variances, sizes = means[filled], variances[filled], sizes[filled]
+    mean = F.sort_array(F.collect_list(F.struct("pos", "coordinate")))["coordinate"]
+    figures = F.concat(mean, F.array(F.sum(F.col("spread") ** 2), F.max("n_points").cast("double"))).alias("center")
+    by_cluster = cluster_centroids(cluster_members(points, centers)).groupBy("cluster_id").agg(figures)
+    # A cluster's mean, variance and size reach the tasks as if they were a center that is two wider.
+    clusters = centers_of(by_cluster, centers.width + 2)
+    width, center_pages, cluster_pages = centers.width, centers.pages, clusters.pages
 
     @F.arrow_udf("cluster_id bigint, score double")
     def silhouette_score(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors, coordinates.shape[1])
-        own = nearest_rows(matrix, coordinates)
-        within = (squared_distances(matrix, means[own]) + variances[own]) * sizes[own] / np.maximum(sizes[own] - 1, 1)
-        between = np.full(len(matrix), np.inf)
-        for place, (mean, variance) in enumerate(zip(means, variances)):
-            np.minimum(between, squared_distances(matrix, mean) + variance, out=between, where=own != place)
-        larger = np.maximum(within, between)
-        is_defined = (sizes[own] > 1) & (larger > 0) & (len(ids) > 1)
-        scores = np.divide(between - within, larger, out=np.zeros(len(matrix)), where=is_defined)
-        return pa.StructArray.from_arrays([ids[own], scores], ["cluster_id", "score"])
+        matrix = to_matrix(vectors, width)
+        own, _ = nearest_centers(matrix, center_pages)
+        within, between = np.full((2, len(matrix)), np.inf)
+        for ids, page in cluster_pages():
+            for cluster_id, mean, variance, size in zip(ids, page[:, :-2], page[:, -2], page[:, -1]):
+                squares = squared_distances(matrix, mean) + variance
+                np.minimum(between, squares, out=between, where=own != cluster_id)
+                if size > 1:
+                    np.multiply(squares, size / (size - 1), out=within, where=own == cluster_id)
+        larger, scores = np.maximum(within, between), np.zeros(len(matrix))
+        defined = np.isfinite(larger) & (larger > 0)
+        scores[defined] = (between[defined] - within[defined]) / larger[defined]
+        return pa.StructArray.from_arrays([own, scores], ["cluster_id", "score"])
 
-    scores = points.where(F.lit(len(ids) > 0)).select(silhouette_score("features").alias("scored")).select("scored.*")
+    scored = points.where(F.lit(len(clusters) > 0)).select(silhouette_score("features").alias("scored"))
+    scores = scored.select("scored.*")
     return scores.groupBy("cluster_id").agg(
         F.count("*").alias("n_points"),
         F.avg("score").alias("silhouette"),
@@ -80,7 +94,7 @@ def label_agreement(points: DataFrame, label: str, width: int, n_rounds: int) ->
     Points without a label start no cluster, but they are clustered and counted.
     """
     means = vector_mean(points.where(F.isnotnull(label)), "features", width, [label])
-    start = Centers.collect(means.withColumnsRenamed({label: "cluster_id", "mean": "center"}), width)
+    start = centers_of(means.withColumnsRenamed({label: "cluster_id", "mean": "center"}), width)
     members = cluster_members(points, centers_before_round(points, start, n_rounds))
     counts = members.groupBy("cluster_id", label).agg(F.count("*").alias("n_points"))
     return counts.withColumn("share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy("cluster_id")))

@@ -5,17 +5,21 @@ Rules hold only model-sized state. They work on arrays, so one call can also adv
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.sql import Row
 
 from fitloom.errors import DivergedError, EmptyInputError
 
 HISTORY_SCHEMA = (
     "step int, batch_rows bigint, cost double, gradient array<double>, weights array<double>, delta array<double>"
 )
+# A rule may remember anything, so its memory is pickled: resume only from folders that you trust.
+SAVED_STEP_SCHEMA = f"{HISTORY_SCHEMA}, memory binary"
 
 
 class Measurement(NamedTuple):
@@ -43,27 +47,41 @@ class State(NamedTuple):
         weights = np.asarray(weights, dtype=np.float64)
         return cls(0, weights, np.zeros_like(weights))
 
+    @classmethod
+    def after(cls, saved: Row) -> State:
+        """The state that a row of ``SAVED_STEP_SCHEMA`` ended in."""
+        return cls(saved.step, np.array(saved.weights), np.array(saved.delta), pickle.loads(saved.memory))
+
     def moved(self, delta: np.ndarray, memory: Any = None) -> State:
         """The state one step later."""
         return self._replace(step=self.step + 1, weights=self.weights + delta, delta=delta, memory=memory)
 
 
 class Step(NamedTuple):
-    """One entry of a training history: the batch as measured before the update, and the weights after it."""
+    """One entry of a training history: the batch as measured before the update, and the model after it."""
 
-    step: int
     measured: Measurement
-    weights: np.ndarray
-    delta: np.ndarray
+    state: State
+
+    @property
+    def step(self) -> int:
+        return self.state.step
+
+    @property
+    def weights(self) -> np.ndarray:
+        return self.state.weights
+
+    @property
+    def delta(self) -> np.ndarray:
+        return self.state.delta
 
     def row(self) -> tuple:
         """The step as a row of ``HISTORY_SCHEMA``."""
         return self.step, *self.measured, self.weights, self.delta
 
-    @classmethod
-    def from_row(cls, row: Sequence) -> Step:
-        step, batch_rows, cost, gradient, weights, delta = row
-        return cls(step, Measurement(batch_rows, cost, np.array(gradient)), np.array(weights), np.array(delta))
+    def saved_row(self) -> tuple:
+        """The step as a row of ``SAVED_STEP_SCHEMA``, which alone is enough to go on from."""
+        return *self.row(), pickle.dumps(self.state.memory)
 
 
 UpdateRule = Callable[[State, Measurement], State]
@@ -151,23 +169,16 @@ def descend(objective: Objective, rule: UpdateRule, start: np.ndarray, steps: in
     if steps < 0:
         raise ValueError(f"cannot make {steps} steps")
     state = State.at(start)
-    first = Step(0, checked(objective(state.weights, 0)), state.weights, state.delta)
-    yield first
-    yield from resume(objective, rule, [first], steps)
-
+    yield Step(checked(objective(state.weights, 0)), state)
+    yield from resume(objective, rule, state, steps)
 
-def resume(objective: Objective, rule: UpdateRule, history: Sequence[Step], steps: int) -> Iterator[Step]:
-    """The steps that follow ``history``, up to number ``steps``.
 
-    Replaying the saved gradients through the rule restores its memory, so the history is all that a restart needs.
-    """
-    state = State.at(history[0].weights)
-    for saved in history[1:]:
-        state = rule(state, saved.measured)._replace(weights=saved.weights, delta=saved.delta)
-    for step in range(len(history), steps + 1):
+def resume(objective: Objective, rule: UpdateRule, state: State, steps: int) -> Iterator[Step]:
+    """The steps that follow ``state``, up to number ``steps``."""
+    for step in range(state.step + 1, steps + 1):
         measured = checked(objective(state.weights, step))
-        state = rule(state, measured)
-        yield Step(step, measured, state.weights, state.delta)
+        state = rule(state, measured)._replace(step=step)
+        yield Step(measured, state)
 
 
 def checked(measured: Measurement) -> Measurement:

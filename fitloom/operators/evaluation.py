@@ -45,7 +45,7 @@ def cross_validate(
     ranges = KeyRanges(examples, order)
     if ranges.n_rows < n_folds:
         raise InvalidInputError(f"cannot make {n_folds} folds of {ranges.n_rows} usable examples")
-    folds = collect_moments(sum_moments(deal(ranges.numbered(), n_folds, "fold"), width, ["fold"]), width, "fold")
+    folds = collect_moments(sum_moments(deal(ranges.numbered(), n_folds, "fold"), width, "fold"), width, "fold")
 
     rows = []
     for fold in range(n_folds):
@@ -68,7 +68,7 @@ def holdout(
         if not n_drawn:
             raise EmptyInputError("there is no usable example to train on")
         marked = examples.withColumn("held_out", ~lottery.draw(n_drawn))
-    sides = collect_moments(sum_moments(marked, width, ["held_out"]), width, "held_out")
+    sides = collect_moments(sum_moments(marked, width, "held_out"), width, "held_out")
     weights = sides[False].descend(rule, steps)
 
     spark = examples.sparkSession
@@ -109,4 +109,5 @@ def sweep_settings(examples: DataFrame, width: int, settings: DataFrame) -> Data
     )
     is_runnable = F.expr("(optimizer IN ('sgd', 'adagrad') AND n_steps >= 0) IS TRUE")
     judged = cleaned.withColumn("is_valid", is_runnable & is_finite("alpha") & is_finite("momentum"))
-    return judged.mapInArrow(train, "setting_id bigint, is_valid boolean, cost double")
+    spread = judged.repartition(settings.sparkSession.sparkContext.defaultParallelism)
+    return spread.mapInArrow(train, "setting_id bigint, is_valid boolean, cost double")

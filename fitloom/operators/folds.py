@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from fitloom.errors import EmptyInputError
 from fitloom.functions.vectors import UNROLLED_WIDTH, quoted, required
@@ -22,29 +24,38 @@ State = TypeVar("State")
 
 _RUN_LENGTH = 4096
 _MERGE_FAN_IN = 256
+# A decimal gains a digit with every addition until it has 38.
+_MAX_WIDENINGS = 40
 
 
 def reduce_rows(
-    df: DataFrame, value: Column, operator: Callable[[Column, Column], Column], *order: SortKey
+    df: DataFrame,
+    value: Column,
+    operator: Callable[[Column, Column], Column],
+    *order: SortKey,
+    result_type: DataType | str | None = None,
 ) -> DataFrame:
-    """Combine every row's ``value`` from left to right into one row with the column ``value``.
+    """Combine every row's ``value``, of any type, from left to right into one row with the column ``value``.
 
-    ``operator`` must be associative but need not commute. Runs of neighbouring rows are reduced in parallel, then
-    runs of their results, and so on, so no group ever holds more than one run. An empty table is an error.
+    ``operator`` must be associative but need not commute. Values and results are cast to ``result_type``, by default
+    the type that the operator widens them to. Runs of neighbouring rows are reduced in parallel, then runs of their
+    results, and so on, so no group ever holds more than one run. An empty table is an error. For an operator that is
+    Python code, see :func:`reduce_values`.
     """
-    ranges = KeyRanges(df, *order)
-    if not ranges.n_rows:
-        raise EmptyInputError("cannot reduce a table without rows")
+    ranges = _ranges_to_reduce(df, order)
+    result_type = _widest_type(df.select(value.alias("value")), operator) if result_type is None else result_type
 
     def reduce_runs(parts: DataFrame, span: int, *within: str) -> DataFrame:
-        run = F.sort_array(F.collect_list(F.struct("_pos", "value")))["value"]
+        run = _sorted_entries(parts, "_pos", "value")["value"]
         runs = parts.groupBy(*within, F.expr(f"_pos div {span}")).agg(F.min("_pos").alias("_pos"), run.alias("run"))
         rest = F.slice("run", 2, F.array_size("run"))
-        return runs.select("_pos", F.reduce(rest, F.get("run", 0), lambda a, b: operator(a, b)).alias("value"))
+        reduced = F.reduce(rest, F.get("run", 0), lambda left, right: operator(left, right).cast(result_type))
+        return runs.select("_pos", reduced.alias("value"))
 
     span = _RUN_LENGTH
+    values = ranges.numbered("_pos", keep_range=True).withColumn("value", value.cast(result_type))
     # The first level stays within the ranges, where the rows already are.
-    parts = reduce_runs(ranges.numbered("_pos", keep_range=True).withColumn("value", value), span, RANGE)
+    parts = reduce_runs(values, span, RANGE)
     while True:
         span *= _RUN_LENGTH
         parts = reduce_runs(parts, span)
@@ -52,6 +63,44 @@ def reduce_rows(
             return parts.select("value")
 
 
+def reduce_values(
+    df: DataFrame,
+    values: Callable[[pa.RecordBatch], Iterable[State]],
+    operator: Callable[[State, State], State],
+    finish: Callable[[State], pa.RecordBatch],
+    schema: str,
+    *order: SortKey,
+) -> DataFrame:
+    """Combine Python values of any type from left to right, and return the rows that ``finish`` makes of the result.
+
+    ``values`` gets consecutive rows in order, each with its position as ``row_idx``, and gives their values in order:
+    one for each row, as ``pa.RecordBatch.to_pylist`` does, or fewer, already combined. ``operator`` must be
+    associative but need not commute. Every task reduces a range of the order, and their results are reduced in a
+    tree, on the executors. An empty table is an error.
+    """
+
+    def reducing(read: Callable[[pa.RecordBatch], Iterable[State]]) -> Callable:
+        def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for first in batches:
+                result = reduce(operator, chain.from_iterable(map(read, chain([first], batches))))
+                yield pa.record_batch({RANGE: first[RANGE][:1], "result": [cloudpickle.dumps(result)]})
+
+        return reduce_task
+
+    def results(batch: pa.RecordBatch) -> Iterator[State]:
+        return map(cloudpickle.loads, batch["result"].to_pylist())
+
+    ranges, packed = _ranges_to_reduce(df, order), f"{RANGE} int, result binary"
+    in_order, n_parts = ranges.numbered(keep_range=True), len(ranges)
+    parts = in_order.mapInArrow(reducing(lambda batch: values(batch.drop_columns(RANGE))), packed)
+    while n_parts > 1:
+        n_parts = -(-n_parts // _MERGE_FAN_IN)
+        runs = parts.withColumns({"_place": F.col(RANGE), RANGE: F.expr(f"int({RANGE} div {_MERGE_FAN_IN})")})
+        in_order = runs.repartitionById(n_parts, RANGE).sortWithinPartitions("_place")
+        parts = in_order.mapInArrow(reducing(results), packed)
+    return parts.mapInArrow(lambda batches: map(finish, chain.from_iterable(map(results, batches))), schema)
+
+
 def aggregate_rows(
     df: DataFrame,
     zero: State,
@@ -98,7 +147,7 @@ def group_collect(df: DataFrame, keys: Mapping[str, Column], order: str, lists:
     """
     ranges = KeyRanges(df.withColumns(dict(keys)), order)
     pieces = gather(ranges.tagged(), [*keys, RANGE], order, lists)
-    in_order = F.sort_array(F.collect_list(F.struct(RANGE, *lists)))
+    in_order = _sorted_entries(pieces, RANGE, *lists)
     groups = pieces.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), in_order.alias("_pieces"))
     return groups.select(*keys, "n_rows", *(F.flatten(F.col("_pieces")[name]).alias(name) for name in lists))
 
@@ -146,8 +195,47 @@ def vector_mean(df: DataFrame, vector: str, width: int, by: Sequence[str] = ())
 
 def gather(df: DataFrame, by: Sequence[str], order: str, lists: Mapping[str, str]) -> DataFrame:
     """Turn bounded groups into lists sorted by ``order``."""
-    entry = F.struct(F.col(order).alias("_order"), *(F.col(column).alias(name) for name, column in lists.items()))
+    fields = F.col(order).alias("_order"), *(F.col(column).alias(name) for name, column in lists.items())
     # Gathering does not shrink the data, so moving the rows first saves a pointless partial aggregation.
     grouped = df.repartition(*by).groupBy(*by)
-    groups = grouped.agg(F.count("*").alias("n_rows"), F.sort_array(F.collect_list(entry)).alias("_entries"))
+    groups = grouped.agg(F.count("*").alias("n_rows"), _sorted_entries(df, *fields).alias("_entries"))
     return groups.select(*by, "n_rows", *(F.col("_entries")[name].alias(name) for name in lists))
+
+
+def _sorted_entries(df: DataFrame, *fields: Column | str) -> Column:
+    """An aggregate: the group's ``fields`` as structs, in the order of the first, which is unique."""
+    entries, entry_type = F.collect_list(F.struct(*fields)), df.select(*fields).schema
+    if _is_orderable(entry_type):
+        return F.sort_array(entries)
+    # A comparator is slower, but it does not ask that the other fields can be compared.
+    first = entry_type.names[0]
+    return F.array_sort(
+        entries, lambda a, b: F.when(a[first] > b[first], 1).when(a[first] < b[first], -1).otherwise(0)
+    )
+
+
+def _is_orderable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_orderable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_orderable(data_type.elementType)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
+def _widest_type(values: DataFrame, operator: Callable[[Column, Column], Column]) -> DataType:
+    """The type of ``value`` after the operator has been applied until the type no longer changes."""
+    data_type = values.schema["value"].dataType
+    for _ in range(_MAX_WIDENINGS):
+        sample = values.sparkSession.range(0).select(F.lit(None).cast(data_type).alias("value"))
+        (result,) = sample.select(operator(F.col("value"), F.col("value"))).schema.toNullable()
+        if result.dataType == data_type:
+            return data_type
+        data_type = result.dataType
+    raise ValueError("the operator keeps changing the type of its values; give a result_type")
+
+
+def _ranges_to_reduce(df: DataFrame, order: Sequence[SortKey]) -> KeyRanges:
+    ranges = KeyRanges(df, *order)
+    if not ranges.n_rows:
+        raise EmptyInputError("cannot reduce a table without rows")
+    return ranges

@@ -1,42 +1,49 @@
 """Lloyd's k-means. A round gives each point to its nearest center, then moves each center to its points' mean.
 
 A center that wins no point is gone for good, and the others keep their ids. A round is one pass over the cached
-points and moves only each task's sums, never a point. Independent runs share their passes.
+points and moves only each task's sums, never a point. Independent runs share their passes. Centers beyond the size
+bound for models stay in a table, and give the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Generator, Iterable, Sequence
+from contextlib import closing
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.constants import constant
 from fitloom.functions.tickets import ticket
-from fitloom.operators.centers import Centers, assign_clusters
-from fitloom.operators.folds import vector_mean
+from fitloom.operators.centers import CENTERS_SCHEMA, AnyCenters, Centers, StoredCenters, centers_of, cluster_members
+from fitloom.operators.folds import vector_sum
 from fitloom.operators.ordering import first_per_group, take_first
 from fitloom.operators.point_sets import PointSet, Tally, cached_points, packed_points
 from fitloom.operators.sampling import DEFAULT_SEED, Lottery, check_fraction, may_be_drawn, share_of, with_tickets
-from fitloom.operators.side_tables import collect_model
+from fitloom.operators.side_tables import collect_model, rows_per_page
 from fitloom.sources.small_tables import small_table
-from fitloom.workspace import materialize
+from fitloom.workspace import cached
 
-TRACE_SCHEMA = "round_no int, cluster_id bigint, center array<double>, n_points bigint"
+TRACE_SCHEMA = f"round_no int, {CENTERS_SCHEMA}"
+
+# Mini-batches are laid out for so many steps at a time that they hold about this many times the points.
+_DRAWS_PER_POINT = 2
 
 
 class Round(NamedTuple):
     """A finished round: the surviving centers after it, what each won, and the round's own figures.
 
     ``inertia`` is the sum of squared distances before the centers moved. ``n_moved`` counts the points that changed
-    cluster, which is all of them unless moves are tracked.
+    cluster, which is all of them unless moves are tracked. Stored centers have their ``n_points`` in their table.
     """
 
     round_no: int
-    centers: Centers
-    n_points: np.ndarray
+    centers: AnyCenters
+    n_points: np.ndarray | None
     inertia: float
     n_moved: int
 
@@ -66,14 +73,34 @@ class Fit(NamedTuple):
 class RunningMeans:
     """Centers that each stand at the mean of all points they have won so far; one without any stays put."""
 
-    centers: Centers
-    n_points: np.ndarray
+    centers: AnyCenters
+    n_points: np.ndarray | None = None
 
     @classmethod
-    def at(cls, centers: Centers) -> RunningMeans:
+    def at(cls, centers: AnyCenters) -> RunningMeans:
+        if isinstance(centers, StoredCenters):
+            return cls(replace(centers, frame=centers.frame.withColumn("n_points", F.lit(0).cast("bigint"))))
         return cls(centers, np.zeros(len(centers), dtype=np.int64))
 
-    def absorb(self, tally: Tally) -> RunningMeans:
+    @classmethod
+    def like(cls, centers: AnyCenters, saved: DataFrame) -> RunningMeans:
+        """Running means from their saved ``cluster_id``, ``center`` and ``n_points``, held or stored as ``centers``."""
+        table, width = saved.select("cluster_id", "center", "n_points"), centers.width
+        if isinstance(centers, StoredCenters):
+            return cls(StoredCenters.of(table, width))
+        rows = sorted(collect_model(table, width))
+        return cls(Centers.of([row[:2] for row in rows], width), np.array([row.n_points for row in rows], np.int64))
+
+    def absorb(self, points: PointSet, where: Column, by: AnyCenters) -> RunningMeans:
+        """Take in some points, each for the cluster whose center in ``by`` is nearest."""
+        if isinstance(self.centers, StoredCenters):
+            won = vector_sum(cluster_members(points.frame.where(where), by), "features", by.width, ["cluster_id"])
+            n_points = F.col("n_points") + F.coalesce("n_rows", F.lit(0))
+            mean = F.zip_with("center", "total", lambda old, total: (old * F.col("n_points") + total) / n_points)
+            columns = F.coalesce(mean, "center").alias("center"), n_points.alias("n_points")
+            moved = self.centers.frame.join(won, "cluster_id", "left").select("cluster_id", *columns)
+            return RunningMeans(StoredCenters.of(moved, by.width))
+        tally = points.tally(by, where=where)
         n_points, won = self.n_points + tally.n_points, tally.n_points > 0
         means = self.centers.coordinates.copy()
         means[won] = (means[won] * self.n_points[won, None] + tally.totals[won]) / n_points[won, None]
@@ -89,52 +116,45 @@ def kmeans_init(points: DataFrame, key: str, k: int, seed: int = DEFAULT_SEED) -
 
 
 def lloyd_rounds(
-    points: PointSet, centers: Centers, n_rounds: int, done: int = 0, track_moves: bool = False
-) -> Iterator[Round]:
-    """Rounds ``done + 1`` to ``n_rounds``, each as it finishes."""
-    previous = None
-    for round_no in range(done + 1, n_rounds + 1):
-        finished = Round.after(round_no, centers, points.tally(centers, previous))
-        previous, centers = centers if track_moves else None, finished.centers
-        yield finished
-
-
-def kmeans_trace(points: DataFrame, start: Centers, n_rounds: int) -> list[Round]:
-    """All rounds of a run of fixed length; the last one holds the fitted centers."""
+    points: DataFrame, centers: AnyCenters, n_rounds: int, done: int = 0, track_moves: bool = False
+) -> Generator[Round, None, None]:
+    """Rounds ``done + 1`` to ``n_rounds``, each as it finishes. The points are cached until the generator ends."""
     _check_rounds(n_rounds)
-    with packed_points(points, start.width) as packed:
-        return list(lloyd_rounds(packed, start, n_rounds))
-
+    previous, is_stored = None, isinstance(centers, StoredCenters)
+    with (cached_points if is_stored else packed_points)(points.select("features"), centers.width) as held:
+        for round_no in range(done + 1, n_rounds + 1):
+            if is_stored:
+                finished = _stored_round(round_no, held.frame, centers, previous)
+            else:
+                finished = Round.after(round_no, centers, held.tally(centers, previous))
+            previous, centers = centers if track_moves else None, finished.centers
+            yield finished
+
+
+def kmeans_trace(points: DataFrame, start: AnyCenters, n_rounds: int) -> list[Round]:
+    """All rounds of a run of fixed length; the last one holds the fitted centers."""
+    return list(lloyd_rounds(points, start, n_rounds))
 
-def kmeans_fit(points: DataFrame, key: str, centers: DataFrame, width: int, n_rounds: int) -> DataFrame:
-    """The surviving centers after ``n_rounds``: ``cluster_id``, ``center`` and ``n_points`` won in the last round.
 
-    Centers beyond the size bound for models stay in a table, which every round joins to the points.
-    """
-    _check_rounds(n_rounds)
-    start = Centers.collect_if_small(centers, width)
-    if start is not None:
-        return kmeans_trace(points, start, n_rounds)[-1].table(points.sparkSession)
-    for _ in range(n_rounds):
-        means = vector_mean(assign_clusters(points, key, centers, width), "features", width, ["cluster_id"])
-        centers = materialize(means.selectExpr("cluster_id", "mean AS center", "n_rows AS n_points"))
-    return centers
+def kmeans_fit(points: DataFrame, centers: DataFrame, width: int, n_rounds: int) -> DataFrame:
+    """The surviving centers after ``n_rounds``: ``cluster_id``, ``center`` and ``n_points`` won in the last round."""
+    return kmeans_trace(points, centers_of(centers, width), n_rounds)[-1].table(points.sparkSession)
 
 
-def centers_before_round(points: DataFrame, start: Centers, round_no: int) -> Centers:
+def centers_before_round(points: DataFrame, start: AnyCenters, round_no: int) -> AnyCenters:
     """The centers to which that round gives the points, for jobs that go on with its clusters' members."""
     _check_rounds(round_no)
     return kmeans_trace(points, start, round_no - 1)[-1].centers if round_no > 1 else start
 
 
-def kmeans_until_stable(points: DataFrame, start: Centers, max_rounds: int, tolerance: float) -> list[Round]:
+def kmeans_until_stable(points: DataFrame, start: AnyCenters, max_rounds: int, tolerance: float) -> list[Round]:
     """The rounds up to the first in which at most ``tolerance`` of the points change cluster."""
-    _check_rounds(max_rounds)
     trace = []
-    with packed_points(points, start.width) as packed:
-        for finished in lloyd_rounds(packed, start, max_rounds, track_moves=True):
+    with closing(lloyd_rounds(points, start, max_rounds, track_moves=True)) as rounds:
+        for finished in rounds:
             trace.append(finished)
-            if finished.n_moved / max(1, packed.n_points) <= tolerance:
+            # In the first round, all points count as moved.
+            if finished.n_moved / max(1, trace[0].n_moved) <= tolerance:
                 break
     return trace
 
@@ -149,14 +169,25 @@ def fit_each(points: PointSet, starts: Sequence[Centers], n_rounds: int) -> list
     return [Fit(last, final) for last, final in zip(finished, points.tally_each(runs))]
 
 
-def kmeans_elbow(points: DataFrame, start: Centers, ks: Sequence[int], n_rounds: int) -> DataFrame:
-    """A run from the first ``k`` centers for each ``k``: its survivors, their extreme sizes and the final inertia."""
-    with packed_points(points, start.width) as packed:
-        fits = fit_each(packed, [start.first(k) for k in ks], n_rounds)
-    rows = []
-    for k, fit in zip(ks, fits):
-        sizes = fit.last.n_points
-        rows.append((k, len(sizes), min(sizes, default=None), max(sizes, default=None), fit.inertia))
+def kmeans_elbow(points: DataFrame, centers: DataFrame, width: int, ks: Sequence[int], n_rounds: int) -> DataFrame:
+    """A run from the first ``k`` centers for each ``k``: its survivors, their extreme sizes and the final inertia.
+
+    The runs share their passes if all their centers together are within the size bound for models.
+    """
+    in_order, rows = centers.orderBy("cluster_id"), []
+    if sum(ks) <= rows_per_page(width):
+        start = Centers.collect(in_order.limit(max(ks)), width)
+        with packed_points(points, width) as packed:
+            fits = fit_each(packed, [start.first(k) for k in ks], n_rounds)
+        for k, fit in zip(ks, fits):
+            sizes = fit.last.n_points
+            rows.append((k, len(sizes), min(sizes, default=None), max(sizes, default=None), fit.inertia))
+    else:
+        for k in ks:
+            # One more round measures the final centers.
+            *_, last, extra = kmeans_trace(points, centers_of(in_order.limit(k), width), n_rounds + 1)
+            sizes = last.table(points.sparkSession).agg(F.count("*"), F.min("n_points"), F.max("n_points"))
+            rows.append((k, *sizes.first(), extra.inertia))
     schema = "k int, n_clusters int, smallest bigint, largest bigint, inertia double"
     return small_table(points.sparkSession, rows, schema)
 
@@ -184,32 +215,40 @@ def kmeans_restarts(
 
 
 def kmeans_minibatch(
-    points: DataFrame, key: str, start: Centers, steps: int, fraction: float, seed: int = DEFAULT_SEED
+    points: DataFrame, key: str, start: AnyCenters, steps: int, fraction: float, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Fit centers from a fresh exact-size sample at every step (Sculley, "Web-Scale K-Means Clustering", 2010).
 
     One row for every starting center: ``cluster_id``, ``center`` and ``n_points``, its share of all points at the end.
+    The draws are known in advance, so one pass lays out those of many steps, and a step reads only its own.
     """
     check_fraction(fraction)
-    means = RunningMeans.at(start)
-    with cached_points(points.select(key, "features"), start.width) as rows:
-        lottery = Lottery(rows.frame, key, seed, rows.n_points)
-        for is_drawn in lottery.draw_each(share_of(rows.n_points, fraction), steps):
-            means = means.absorb(rows.tally(means.centers, where=is_drawn))
-        return means.centers.table(points.sparkSession, rows.tally(means.centers).n_points)
-
-
-def trace_rows(trace: Iterable[Round], start: Centers | None = None) -> list[tuple]:
+    with cached(points.select(key)) as keys:
+        lottery = Lottery(keys, key, seed)
+        n_drawn = share_of(lottery.n_rows, fraction)
+        cutoffs = lottery.cutoffs(n_drawn, steps)
+
+    means, steps_per_pass = RunningMeans.at(start), round(_DRAWS_PER_POINT / fraction)
+    for first in range(0, steps, steps_per_pass):
+        upcoming = range(steps)[first : first + steps_per_pass]
+        entered = with_tickets(points, key, seed, upcoming)
+        drawn = entered.where(F.col("_ticket") <= F.get(constant(cutoffs, "array<bigint>"), "_draw"))
+        with cached_points(drawn.select("_draw", "features"), start.width, parted_by="_draw") as held:
+            for step in upcoming:
+                means = means.absorb(held, F.col("_draw") == step, means.centers)
+
+    sizes = cluster_members(points, means.centers).groupBy("cluster_id").count()
+    fitted = means.centers.table(points.sparkSession, means.n_points).join(sizes, "cluster_id", "left")
+    return fitted.select("cluster_id", "center", F.coalesce("count", F.lit(0)).alias("n_points"))
+
+
+def trace_table(spark: SparkSession, trace: Sequence[Round], start: AnyCenters | None = None) -> DataFrame:
     """One row of ``TRACE_SCHEMA`` for each round and surviving center. A ``start`` is listed under number 0."""
-    rows = [(0, *center, None) for center in zip(start.ids, start.coordinates)] if start else []
-    for finished in trace:
-        centers = zip(finished.centers.ids, finished.centers.coordinates, finished.n_points)
-        rows.extend((finished.round_no, *center) for center in centers)
-    return rows
-
-
-def trace_table(spark: SparkSession, trace: Iterable[Round], start: Centers | None = None) -> DataFrame:
-    return small_table(spark, trace_rows(trace, start), TRACE_SCHEMA)
+    states = [(0, start, None)] * (start is not None) + [finished[:3] for finished in trace]
+    if isinstance(trace[0].centers, StoredCenters):
+        return reduce(DataFrame.union, (centers.labelled(TRACE_SCHEMA, number) for number, centers, _ in states))
+    rows = [row for number, centers, n_points in states for row in centers.rows(n_points, number)]
+    return small_table(spark, rows, TRACE_SCHEMA)
 
 
 def progress_table(spark: SparkSession, trace: Iterable[Round]) -> DataFrame:
@@ -218,6 +257,23 @@ def progress_table(spark: SparkSession, trace: Iterable[Round]) -> DataFrame:
     return small_table(spark, rows, "round_no int, n_clusters int, n_moved bigint, inertia double")
 
 
+def _stored_round(round_no: int, points: DataFrame, centers: StoredCenters, previous: StoredCenters | None) -> Round:
+    before = F.col("cluster_id") if previous else F.lit(None).cast("bigint")
+    points = (cluster_members(points, previous) if previous else points).select("features", before.alias("before"))
+    figures = F.expr("concat(array(double(cluster_id IS DISTINCT FROM before), distance * distance), features)")
+    members = cluster_members(points, centers).withColumn("figures", figures)
+    sums = vector_sum(members, "figures", 2 + centers.width, ["cluster_id"]).selectExpr(
+        "cluster_id",
+        f"transform(slice(total, 3, {centers.width}), value -> value / n_rows) AS center",
+        "n_rows AS n_points",
+        "total[0] AS n_moved",
+        "total[1] AS inertia",
+    )
+    moved = StoredCenters.of(sums, centers.width)
+    inertia, n_moved = moved.frame.agg(F.sum("inertia"), F.sum("n_moved")).first()
+    return Round(round_no, moved, None, inertia or 0.0, int(n_moved or 0))
+
+
 def _draw_starts(points: DataFrame, key: str, packed: PointSet, k: int, n_runs: int, seed: int) -> list[list[tuple]]:
     """For each run, the key and features of its ``k`` lowest tickets. All runs share one pass."""
 

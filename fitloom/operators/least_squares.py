@@ -1,70 +1,114 @@
-"""The best possible linear fit. The examples' features must start with the constant 1.0."""
+"""The best possible linear fit, and the examples that sway it. Features must start with the constant 1.0."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.constants import constant
-from fitloom.operators.moments import Moments, total_moments
+from fitloom.functions.constants import constant, evaluated_once
+from fitloom.functions.matrices import to_matrix
+from fitloom.functions.vectors import dot
+from fitloom.operators.moments import NOISE, Moments, collect_moments, combined, sum_moments, total_moments
 from fitloom.sources.small_tables import small_table
 
-# Directions with less than this share of the largest one's weight are rounding noise in the sums.
-_RANK_TOLERANCE = 1e-11
-# A column whose variance is below this share of its mean square loses too many digits unless it is centered.
-_MIN_RELATIVE_VARIANCE = 1e-5
+# Beyond this leverage, the formula for leaving an example out loses digits, and the fit is made anew instead.
+# Leverages add up to the width, so hardly more examples than that can exceed it.
+_MAX_LEVERAGE = 0.9
 
 
-def least_squares_fit(examples: DataFrame, width: int) -> DataFrame:
-    """The weights with the least squared error, the shortest if several: one row, or none for empty input.
+class Solution(NamedTuple):
+    """The shortest best ``weights``, and ``whitening``, which maps features to coordinates of unit second moments.
 
-    The columns are ``weights``, ``n_examples``, ``cost`` and ``r_squared``, which is null if all targets are equal.
-    One pass is enough, unless a column varies so little around its mean that a second, centered pass is needed.
+    It has a column for each direction that the examples determine.
     """
-    schema = "weights array<double>, n_examples bigint, cost double, r_squared double"
-    moments = total_moments(examples, width)
-    if not moments.n_rows:
-        return small_table(examples.sparkSession, [], schema)
 
-    origin = np.zeros(width + 1)
-    if np.any(_variation(moments)[1:] < _MIN_RELATIVE_VARIANCE * moments.products.diagonal()[1:]):
-        origin[1:] = moments.products[0, 1:] / moments.n_rows
-        centered = F.zip_with("features", constant(origin[:-1].tolist(), "array<double>"), lambda x, mean: x - mean)
-        shifted = examples.withColumns({"features": centered, "target": F.col("target") - float(origin[-1])})
-        moments = total_moments(shifted, width)
+    weights: np.ndarray
+    whitening: np.ndarray
 
-    weights, free = _solutions(moments)
-    cost = moments.measure(weights).cost
-    weights[0] += origin[-1] - origin[:-1] @ weights
-    free[0] -= origin[:-1] @ free
-    target_variation = _variation(moments)[-1]
-    varies = target_variation > _RANK_TOLERANCE * moments.products[-1, -1]
-    r_squared = 1 - 2 * moments.n_rows * cost / target_variation if varies else None
-    return small_table(examples.sparkSession, [(_shortest(weights, free), moments.n_rows, cost, r_squared)], schema)
+    @classmethod
+    def of(cls, moments: Moments) -> Solution:
+        features, targets = moments.factor[:, :-1], moments.factor[:, -1]
+        # Scaling every feature to the same size keeps the rank decision independent of units.
+        sizes = np.abs(features).max(axis=0, initial=0)
+        sizes[sizes == 0] = 1
+        left, strengths, right = np.linalg.svd(features / sizes)
+        directions, rank = right.T / sizes[:, None], np.sum(strengths > NOISE * strengths.max(initial=0))
+        whitening = directions[:, :rank] / strengths[:rank]
+        weights = whitening @ (targets @ left[:, :rank])
+        free = np.linalg.qr(directions[:, rank:]).Q
+        return cls(weights - free @ (weights @ free), whitening)
+
+    @property
+    def is_unique(self) -> bool:
+        return self.whitening.shape[1] == len(self.weights)
 
 
 def best_weights(moments: Moments) -> np.ndarray:
     """The weights with the least squared error on the examples behind ``moments``, the shortest if several."""
-    return _shortest(*_solutions(moments))
+    return Solution.of(moments).weights
 
 
-def _solutions(moments: Moments) -> tuple[np.ndarray, np.ndarray]:
-    """One best fit, and as columns the directions in which it can move without changing any prediction."""
-    gram, pull = moments.products[:-1, :-1], moments.products[:-1, -1]
-    # Scaling every feature to the same length keeps the rank decision independent of units.
-    lengths = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
-    strengths, directions = np.linalg.eigh(gram / np.outer(lengths, lengths))
-    directions = directions / lengths[:, None]
-    fixed = strengths > _RANK_TOLERANCE * strengths[-1]
-    return directions[:, fixed] @ (pull @ directions[:, fixed] / strengths[fixed]), directions[:, ~fixed]
+def least_squares_fit(examples: DataFrame, width: int) -> DataFrame:
+    """The weights with the least squared error, the shortest if several: one row, or none for empty input.
 
+    The columns are ``weights``, ``n_examples``, ``cost`` and ``r_squared``, which is null if all targets are equal.
+    """
+    schema = "weights array<double>, n_examples bigint, cost double, r_squared double"
+    moments = total_moments(examples, width)
+    if not moments.n_rows:
+        return small_table(examples.sparkSession, [], schema)
+    weights = best_weights(moments)
+    cost, cost_of_mean = moments.measure(weights).cost, moments.centered()[1].measure(np.zeros(width - 1)).cost
+    r_squared = 1 - cost / cost_of_mean if cost_of_mean else None
+    return small_table(examples.sparkSession, [(weights, moments.n_rows, cost, r_squared)], schema)
 
-def _shortest(weights: np.ndarray, free: np.ndarray) -> np.ndarray:
-    basis, _ = np.linalg.qr(free)
-    return weights - basis @ (weights @ basis)
 
+def influential_examples(examples: DataFrame, width: int, key: str, factor: float = 4.0) -> DataFrame:
+    """The examples whose ``influence``, which is Cook's distance, exceeds ``factor`` over the number of examples.
 
-def _variation(moments: Moments) -> np.ndarray:
-    """For every feature and the target, the sum of squared distances from its mean."""
-    return moments.products.diagonal() - moments.products[0] ** 2 / moments.n_rows
+    They come with their ``residual`` under the best fit and their ``left_out_residual`` under the best fit without
+    them. All those fits follow from one by the examples' leverages, so this takes three passes and shuffles no
+    example. An example is not listed if either fit is not unique, and none is if the fit is perfect. ``key`` is a
+    unique integer.
+    """
+    moments = total_moments(examples, width)
+    fit = Solution.of(moments)
+    squares = 2 * moments.n_rows * moments.measure(fit.weights).cost
+    if moments.n_rows <= width or not fit.is_unique or squares**0.5 <= NOISE * np.linalg.norm(moments.factor[:, -1]):
+        unknown = F.lit(None).cast("double")
+        return examples.withColumns(dict.fromkeys(["residual", "left_out_residual", "influence"], unknown)).limit(0)
+
+    @F.arrow_udf("double")
+    def leverage_of(features: pa.Array) -> pa.Array:
+        return pa.array(np.square(to_matrix(features, width) @ fit.whitening).sum(axis=1))
+
+    leverage, residual = F.col("_leverage"), F.col("residual")
+    weighed = examples.withColumn("_leverage", evaluated_once(leverage_of("features")))
+    refits = _refits(weighed.withColumn("_alone", F.when(leverage > _MAX_LEVERAGE, F.col(key))), width, fit.weights)
+    scored = (
+        weighed.join(F.broadcast(refits), F.col(key) == F.col("_alone"), "left")
+        .withColumn("_weights", constant(fit.weights.tolist(), "array<double>"))
+        .withColumn("residual", dot("features", "_weights", width) - F.col("target"))
+    )
+    left_out = F.when(F.isnull("_alone"), residual / (1 - leverage)).otherwise(F.col("_left_out"))
+    shift = F.when(F.isnull("_alone"), leverage * left_out * left_out).otherwise(F.col("_shift"))
+    influence = shift / float(width * squares / (moments.n_rows - width))
+    judged = scored.withColumns({"left_out_residual": left_out, "influence": influence})
+    return judged.where(F.col("influence") > factor / moments.n_rows).drop("_leverage", "_weights", *refits.columns)
+
+
+def _refits(examples: DataFrame, width: int, weights: np.ndarray) -> DataFrame:
+    """For each example set ``_alone``: its residual without it, and the summed squared shift of all predictions."""
+    parts = collect_moments(sum_moments(examples, width, "_alone"), width, "_alone")
+    features, rows = combined(list(parts.values())).factor[:, :-1], []
+    for alone in parts.keys() - {None}:
+        refit = Solution.of(combined([part for other, part in parts.items() if other != alone]))
+        # The gradient of a single example by its constant feature is its residual.
+        left_out = parts[alone].measure(refit.weights).gradient[0]
+        shift = np.square(features @ (refit.weights - weights)).sum()
+        rows.append((alone, left_out, shift) if refit.is_unique else (alone, None, None))
+    return small_table(examples.sparkSession, rows, "_alone bigint, _left_out double, _shift double")

@@ -15,6 +15,7 @@ from fitloom.operators.descent import Measurement
 from fitloom.operators.folds import vector_sum
 
 # Any function that measures weights on a DataFrame of examples; it may, say, add a penalty to a ``RowLoss``.
+# A ``BlockLoss`` is given blocks instead.
 Loss = Callable[[DataFrame, np.ndarray], Measurement]
 
 

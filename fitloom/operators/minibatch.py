@@ -6,17 +6,20 @@ nothing, so the batch takes an exact share of the rows of every block instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
 from fitloom.functions.constants import constant
-from fitloom.functions.tickets import LAST_TICKET, ticket
+from fitloom.functions.tickets import LAST_TICKET, ticket, tickets_of
 from fitloom.operators import side_tables
 from fitloom.operators.blocks import block_count, deal, is_whole_block
 from fitloom.operators.key_ranges import KeyRanges, SortKey
+from fitloom.operators.moments import Selector
 from fitloom.operators.sampling import (
     DEFAULT_SEED,
     Lottery,
@@ -120,6 +123,19 @@ class MiniBatches:
         is_drawn = ticket(self._unit, self._seed, F.col("step")) <= F.get("_cutoffs", self._lottery())
         return entered.where(is_drawn).drop("_cutoffs")
 
+    def selector(self, steps: Sequence[int]) -> Selector:
+        """The same batches as :meth:`select`, for a task that holds dealt rows and need not copy them for each step."""
+        self.settle(steps)
+        cutoffs = {step: np.array(self._cutoffs[step]) for step in steps}
+        unit, seed, n_lotteries = self._unit, self._seed, self._n_lotteries
+
+        def select(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            units, lotteries = batch[unit].to_numpy(), batch["row_idx"].to_numpy() % n_lotteries
+            for step, highest in cutoffs.items():
+                yield step, np.flatnonzero(tickets_of(units, seed, step) <= highest[lotteries])
+
+        return select
+
     def _lottery(self) -> Column:
         return F.lit(0) if self._n_lotteries <= 1 else F.pmod("row_idx", F.lit(self._n_lotteries)).cast("int")
 

@@ -1,61 +1,89 @@
-"""Sums of products of examples, which hold all that the squared error can tell about them.
+"""A few rows that stand for any number of examples, as far as the squared error can tell.
 
-With ``z = (features, target)`` and ``v = (weights, -1)``, a row's residual is ``z . v``. So the matrix ``sum(z z')``
-gives the cost and the gradient at any weights. Spark sums it in one pass, with partial aggregation, and any number
-of steps, rules or settings then need no further pass. Moments of disjoint rows add up.
+With ``Z = (features, target)`` and ``v = (weights, -1)``, the residuals are ``Z v``. The triangular factor ``R`` of
+``Z = Q R`` has the same second moments, ``R'R = Z'Z``, so it gives the cost and the gradient at any weights, and any
+number of steps, rules or settings need no further pass. The factors of disjoint rows merge by factoring them again.
 
-In a DataFrame, moments are one ``array<double>`` column: the row count, then the matrix's upper triangle.
+Summing ``Z'Z`` itself would lose twice as many digits to a large mean or a close fit. The factor is as accurate as
+the rows are.
+
+A set that factoring would not even halve stays as it is and is its own factor, so moments never take more room than
+the examples that they stand for. In a DataFrame they are ``n_rows`` and ``factor``, the doubles of its rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, LongType, StructType
 
-from fitloom.functions.matrices import to_matrix, to_vectors
-from fitloom.functions.vectors import UNROLLED_WIDTH, quoted
+from fitloom.functions.matrices import to_matrix
+from fitloom.functions.runs import binary_column, offsets_of, raw_bytes, run_numbers, run_places
 from fitloom.operators.descent import Measurement, State, UpdateRule
-from fitloom.operators.folds import vector_sum
 from fitloom.operators.side_tables import collect_model
 from fitloom.operators.validation import required_examples
+from fitloom.workspace import shuffle_width
+
+# From a batch of examples to numbered sets of its rows, each given by the rows' places, which may repeat.
+Selector = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+
+# What is less than this share of a column's length is rounding noise.
+NOISE = 1e-12
+
+_HELD_VALUES = 1 << 21
+_MERGE_FAN_IN = 256
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The row count and the matrix ``sum(z z')`` of one set of examples, or of a stack of sets."""
+    """The row count and the factor of one set of examples, or of a stack of sets."""
 
     n_rows: int | np.ndarray
-    products: np.ndarray
+    factor: np.ndarray
 
     @classmethod
-    def unpack(cls, packed: Sequence[float] | np.ndarray) -> Moments:
-        """Moments from their form in a DataFrame; a matrix gives a stack, with one set for each row."""
-        packed = np.asarray(packed, dtype=np.float64)
-        side = math.isqrt(2 * (packed.shape[-1] - 1))
-        rows, columns = np.triu_indices(side)
-        products = np.empty((*packed.shape[:-1], side, side))
-        products[..., rows, columns] = products[..., columns, rows] = packed[..., 1:]
-        return cls(packed[..., 0].astype(np.int64)[()], products)
+    def unpack(cls, n_rows: int, factor: bytes, width: int) -> Moments:
+        """Moments from their form in a row."""
+        return cls(n_rows, np.frombuffer(factor).reshape(-1, width + 1))
+
+    @classmethod
+    def unpack_each(cls, batch: pa.RecordBatch, width: int) -> Moments:
+        """A stack with one set for each row. Rows of zeros make the factors equally tall."""
+        heights, rows = _unpacked(batch["factor"], width + 1)
+        return cls(batch["n_rows"].to_numpy(), _stacked(rows, heights))
+
+    def pack(self) -> tuple[int, bytes]:
+        """``n_rows`` and ``factor`` as they are stored."""
+        return self.n_rows, self.factor.tobytes()
+
+    def centered(self) -> tuple[np.ndarray, Moments]:
+        """The means of all columns after a leading constant 1.0, and their moments about those means.
+
+        A column that varies by no more than rounding is constant.
+        """
+        triangle = np.linalg.qr(self.factor, "r")
+        along_constant, rest = triangle[0, 1:], triangle[1:, 1:]
+        varies = np.abs(rest).max(axis=0, initial=0) > NOISE * np.abs(along_constant)
+        return along_constant / triangle[0, 0], Moments(self.n_rows, rest * varies)
 
     def measure(self, weights: np.ndarray) -> Measurement:
         """The half mean squared error at ``weights`` and the summed gradient ``X'(Xw - y)``."""
-        direction = np.concatenate([weights, -np.ones((*weights.shape[:-1], 1))], axis=-1)
+        features, targets = self.factor[..., :-1], self.factor[..., -1]
         with np.errstate(all="ignore"):
-            weighted = (self.products @ direction[..., None])[..., 0]
-            squares = (weighted * direction).sum(axis=-1)
-            # Rounding can leave a perfect fit a hair below zero; an overflow stays infinite or NaN.
-            return Measurement(self.n_rows, np.abs(squares) / (2 * self.n_rows), weighted[..., :-1])
+            residuals = (features @ weights[..., None])[..., 0] - targets
+            gradient = (residuals[..., None, :] @ features)[..., 0, :]
+            return Measurement(self.n_rows, np.square(residuals).sum(axis=-1) / (2 * self.n_rows), gradient)
 
     def descend(self, rule: UpdateRule, steps: int) -> np.ndarray:
         """The weights after ``steps`` full-batch updates from zero. A model that diverges ends up not finite."""
-        state = State.at(np.zeros_like(self.products[..., 0, 1:]))
+        state = State.at(np.zeros((*self.factor.shape[:-2], self.factor.shape[-1] - 1)))
         with np.errstate(all="ignore"):
             for _ in range(steps):
                 state = rule(state, self.measure(state.weights))
@@ -63,67 +91,172 @@ class Moments:
 
 
 def packed_size(width: int) -> int:
-    """How many numbers the moments of examples with ``width`` features take."""
-    return 1 + (width + 1) * (width + 2) // 2
+    """How many numbers the factor of many examples with ``width`` features takes."""
+    return (width + 1) ** 2
+
+
+def no_moments(width: int) -> Moments:
+    return Moments(0, np.zeros((0, width + 1)))
+
+
+def combined(parts: Sequence[Moments]) -> Moments:
+    """The moments of the union of disjoint sets of examples."""
+    rows = np.vstack([part.factor for part in parts])
+    return Moments(sum(part.n_rows for part in parts), np.linalg.qr(rows, "r") if _is_tall(*rows.shape) else rows)
+
+
+def sum_moments(examples: DataFrame, width: int, by: str) -> DataFrame:
+    """The moments of validated examples for each value of ``by``. A task sends one row for each of its groups."""
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _condensed(map(as_sets, batches))
+
+    def as_sets(batch: pa.RecordBatch) -> _Sets:
+        ones = np.ones(len(batch), np.int64)
+        return _Sets(batch.select([by, "_group"]), ones, ones, _rows(batch, width))
+
+    rows = required_examples(examples, width).select(*dict.fromkeys([by, "features", "target"]), _group(examples, by))
+    return add_moments(rows.mapInArrow(condense, _schema(examples, by)), width, by)
+
+
+def selected_moments(examples: DataFrame, width: int, name: str, select: Selector) -> DataFrame:
+    """The moments of a model-sized number of overlapping sets, numbered in the column ``name``, from one pass."""
+
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, nothing = {}, no_moments(width)
+        for batch in batches:
+            rows = _rows(batch, width)
+            for number, places in select(batch):
+                held[number] = combined([held.get(number, nothing), Moments(len(places), rows[places])])
+        if held:
+            n_rows, factors = zip(*(moments.pack() for moments in held.values()))
+            yield pa.record_batch({name: list(held), "n_rows": n_rows, "factor": factors})
+
+    parts = required_examples(examples, width).mapInArrow(condense, f"{name} bigint, n_rows bigint, factor binary")
+    return add_moments(parts, width, name)
 
 
-def is_narrow(width: int) -> bool:
-    """Whether every product can have an aggregate of its own in generated code."""
-    return packed_size(width) <= UNROLLED_WIDTH
+def add_moments(parts: DataFrame, width: int, by: str) -> DataFrame:
+    """Merge the moments of disjoint sets for each value of ``by``; on a large cluster, in two levels."""
 
+    def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _condensed(map(as_sets, batches))
 
-def sum_moments(examples: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """The ``moments`` of validated examples, for each value of ``by`` or overall."""
-    examples = required_examples(examples, width)
-    if not is_narrow(width):
-        return add_moments(_batch_moments(examples, width, by), width, by)
-    features = [f"double(get(features, {pos})) AS _z{pos}" for pos in range(width)]
-    values = examples.selectExpr(*map(quoted, by), *features, f"target AS _z{width}")
-    sums = (f"coalesce(sum(_z{row} * _z{column}), 0D)" for row, column in zip(*np.triu_indices(width + 1)))
-    return values.groupBy(*by).agg(F.expr(f"array(double(count(*)), {', '.join(sums)}) AS moments"))
+    def as_sets(batch: pa.RecordBatch) -> _Sets:
+        return _Sets(batch.select([by, "_group"]), batch["n_rows"].to_numpy(), *_unpacked(batch["factor"], width + 1))
 
+    def merged(rows: DataFrame, *salt: Column) -> DataFrame:
+        moved = rows.select(by, "n_rows", "factor", _group(rows, by)).repartition("_group", *salt)
+        return moved.sortWithinPartitions("_group").mapInArrow(condense, _schema(rows, by))
 
-def add_moments(parts: DataFrame, width: int, by: Sequence[str] = ()) -> DataFrame:
-    """Add up the ``moments`` of disjoint sets of examples, for each value of ``by`` or overall."""
-    return vector_sum(parts, "moments", packed_size(width), by).select(*by, F.col("total").alias("moments"))
+    n_tasks = shuffle_width(parts.sparkSession)
+    if n_tasks > _MERGE_FAN_IN:
+        parts = merged(parts, F.pmod(F.xxhash64("factor", F.spark_partition_id()), F.lit(4 * math.isqrt(n_tasks))))
+    return merged(parts)
 
 
 def collect_moments(moments: DataFrame, width: int, key: str) -> dict:
     """A model-sized table of moments as a dict by its ``key`` column."""
-    return {row[key]: Moments.unpack(row.moments) for row in collect_model(moments, packed_size(width))}
+    rows = collect_model(moments, packed_size(width))
+    return {row[key]: Moments.unpack(row.n_rows, row.factor, width) for row in rows}
 
 
 def total_moments(examples: DataFrame, width: int) -> Moments:
     """The moments of a whole table of validated examples."""
-    (row,) = collect_model(sum_moments(examples, width), packed_size(width))
-    return Moments.unpack(row.moments)
+    return _only(sum_moments(examples.withColumn("_all", F.lit(0)), width, "_all"), width)
 
 
-def combined(parts: Sequence[Moments]) -> Moments:
-    """The moments of the union of disjoint sets of examples."""
-    return Moments(sum(part.n_rows for part in parts), sum(part.products for part in parts))
+def total_of_parts(parts: DataFrame, width: int) -> Moments:
+    """The union of all sets in a table of moments."""
+    return _only(add_moments(parts.withColumn("_all", F.lit(0)), width, "_all"), width)
 
 
-def _batch_moments(examples: DataFrame, width: int, by: Sequence[str]) -> DataFrame:
-    """Moments of wide examples: one matrix product for each Arrow batch and each key in it."""
-    keys = list(by)
+def _only(moments: DataFrame, width: int) -> Moments:
+    return next((Moments.unpack(row.n_rows, row.factor, width) for row in moments.collect()), no_moments(width))
 
-    def groups(batch: pa.RecordBatch) -> Iterator[tuple[list[pa.Array], slice | np.ndarray]]:
-        if not keys:
-            yield [], slice(None)
-            return
-        places = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(len(batch))))
-        for group in places.group_by(keys, use_threads=False).aggregate([("_place", "list")]).to_batches(1):
-            yield group.select(keys).columns, group["_place_list"].flatten().to_numpy()
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        triangle = np.triu_indices(width + 1)
-        for batch in batches:
-            values = np.column_stack([to_matrix(batch["features"], width), batch["target"].to_numpy()])
-            for key, places in groups(batch):
-                block = values[places]
-                packed = np.append(len(block), (block.T @ block)[triangle])
-                yield pa.record_batch([*key, to_vectors(packed[None])], names=[*keys, "moments"])
-
-    schema = StructType([examples.schema[key] for key in keys]).add("moments", ArrayType(DoubleType()))
-    return examples.select(*keys, "features", "target").mapInArrow(multiply, schema)
+class _Sets(NamedTuple):
+    """Sets of examples in a task: their keys and sizes, how many rows the factor of each has, and all those rows."""
+
+    keys: pa.RecordBatch
+    n_rows: np.ndarray
+    heights: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def merge(cls, parts: Sequence[_Sets]) -> _Sets:
+        """One set for each key, in the order in which the keys first appear."""
+        all_keys, *arrays = zip(*parts)
+        keys, (n_rows, heights, rows) = pa.concat_batches(all_keys), map(np.concatenate, arrays)
+        labels = keys["_group"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        firsts, row_labels = np.unique(labels, return_index=True)[1], np.repeat(labels, heights)
+        factors = _factor_each(rows[np.argsort(row_labels, kind="stable")], np.bincount(row_labels))
+        return cls(keys.take(firsts), np.bincount(labels, n_rows).astype(np.int64), *factors)
+
+    def split_off_last(self) -> tuple[_Sets, _Sets]:
+        others, last = np.split(self.rows, [-self.heights[-1]])
+        return _Sets(*(field[:-1] for field in self[:3]), others), _Sets(*(field[-1:] for field in self[:3]), last)
+
+    def pack(self) -> pa.RecordBatch:
+        factors = binary_column(self.rows.ravel(), self.rows.shape[1] * offsets_of(self.heights))
+        counted = self.keys.drop_columns("_group").append_column("n_rows", pa.array(self.n_rows))
+        return counted.append_column("factor", factors)
+
+
+def _condensed(arriving: Iterable[_Sets]) -> Iterator[pa.RecordBatch]:
+    """Merge sets by key in bounded memory. If they arrive sorted, every key comes out once."""
+    held, n_values = [], 0
+    for sets in arriving:
+        held.append(sets)
+        n_values += sets.rows.size
+        if n_values > _HELD_VALUES:
+            merged = _Sets.merge(held)
+            if merged.rows.size > _HELD_VALUES:
+                finished, merged = merged.split_off_last()
+                yield finished.pack()
+            held, n_values = [merged], 0
+    if held:
+        yield _Sets.merge(held).pack()
+
+
+def _factor_each(rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The heights and the rows of the factors of consecutive runs. Runs of similar size are factored together."""
+    side, starts = rows.shape[1], offsets_of(sizes)[:-1]
+    is_tall, magnitudes = _is_tall(sizes, side), np.frexp(sizes)[1]
+    heights = np.where(is_tall, side, sizes)
+    factors, factor_starts = rows[run_places(heights, starts)], offsets_of(heights)
+    for magnitude in np.unique(magnitudes[is_tall]):
+        runs = np.flatnonzero(is_tall & (magnitudes == magnitude))
+        stack = _stacked(rows[run_places(sizes[runs], starts[runs])], sizes[runs])
+        factors[run_places(heights[runs], factor_starts[runs])] = np.linalg.qr(stack, "r").reshape(-1, side)
+    return heights, factors
+
+
+def _is_tall(height: int | np.ndarray, side: int) -> bool | np.ndarray:
+    return height > 2 * side
+
+
+def _stacked(rows: np.ndarray, heights: np.ndarray) -> np.ndarray:
+    stack = np.zeros((len(heights), heights.max(), rows.shape[1]))
+    stack[run_numbers(heights), run_places(heights)] = rows
+    return stack
+
+
+def _unpacked(factors: pa.Array, side: int) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = raw_bytes(factors)
+    return np.diff(bounds) // (8 * side), np.frombuffer(data).reshape(-1, side)
+
+
+def _rows(examples: pa.RecordBatch, width: int) -> np.ndarray:
+    return np.column_stack([to_matrix(examples["features"], width), examples["target"].to_numpy()])
+
+
+def _group(df: DataFrame, by: str) -> Column:
+    """A stand-in for the key that Arrow can compare, which it cannot do with nested values."""
+    is_nested = not isinstance(df.schema[by].dataType, AtomicType)
+    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return (F.to_json(F.struct(by), {"timeZone": "UTC", **exact_times}) if is_nested else F.col(by)).alias("_group")
+
+
+def _schema(df: DataFrame, by: str) -> StructType:
+    return StructType([df.schema[by]]).add("n_rows", LongType()).add("factor", BinaryType())

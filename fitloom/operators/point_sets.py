@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import ModelTooLargeError
 from fitloom.functions.matrices import nearest_rows, squared_distances, sum_by_label, to_matrix, to_vectors
+from fitloom.functions.runs import binary_column, raw_bytes
 from fitloom.operators import side_tables
 from fitloom.operators.centers import Centers
 from fitloom.operators.folds import vector_sum
@@ -67,41 +68,52 @@ class PointSet:
         shape = (sum(map(len, runs)), _N_FIGURES + self.width)
         if shape[0] * self.width > side_tables.MAX_MODEL_VALUES:
             raise ModelTooLargeError(f"{shape[0]} centers hold more than {side_tables.MAX_MODEL_VALUES} values")
+        models = [(centers.ids, centers.coordinates) for centers in runs if len(centers)]
+        before = (previous.ids, previous.coordinates) if previous else None
+        sums = self.add_up(lambda block: np.vstack([_block_sums(block, *run, before) for run in models]), shape, where)
+        return [
+            Tally(run[:, 0].astype(np.int64), run[:, 1].astype(np.int64), run[:, 2], run[:, 3], run[:, _N_FIGURES:])
+            for run in np.split(sums, np.cumsum([len(centers) for centers in runs]))[:-1]
+        ]
+
+    def add_up(
+        self, block_sums: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int], where: Column | None = None
+    ) -> np.ndarray:
+        """One pass: the sum of a model-sized matrix over blocks of the points. Its first column counts points."""
         sums = np.zeros(shape)
         if shape[0]:
-            parts = _task_sums(self.frame if where is None else self.frame.where(where), runs, previous, shape)
+            parts = _task_sums(self.frame if where is None else self.frame.where(where), self.width, block_sums, shape)
             # The sums of a few tasks are added up right here, which saves a shuffle in every pass.
             if self.n_tasks is None or self.n_tasks * sums.size > side_tables.MAX_CONSTANT_VALUES:
                 parts = vector_sum(parts, "sums", shape[1], ["place"]).select("place", "total")
             for place, part in parts.collect():
                 sums[place] += part
-        return [
-            Tally(run[:, 0].astype(np.int64), run[:, 1].astype(np.int64), run[:, 2], run[:, 3], run[:, _N_FIGURES:])
-            for run in np.split(sums, np.cumsum([len(centers) for centers in runs]))[:-1]
-        ]
+        return sums
 
 
 @contextmanager
 def packed_points(points: DataFrame, width: int) -> Iterator[PointSet]:
     """Cache only the coordinates, as raw bytes that reach NumPy by copying instead of value by value."""
     point_bytes = 8 * max(1, width)
-    row_bytes = point_bytes * max(1, 8 * _PACKED_VALUES // point_bytes)
+    points_per_row = max(1, 8 * _PACKED_VALUES // point_bytes)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = pa.py_buffer(to_matrix(batch.column(0), width))
-            ends = np.append(np.arange(0, data.size, row_bytes), data.size).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), data])
-            yield pa.record_batch({"packed": packed})
+            bounds = np.append(np.arange(0, len(batch), points_per_row), len(batch))
+            yield pa.record_batch({"packed": binary_column(to_matrix(batch.column(0), width).ravel(), width * bounds)})
 
     with cached(points.select("features").mapInArrow(pack, "packed binary")) as rows:
         yield _measured(rows, width, F.expr(f"length(packed) div {point_bytes}"))
 
 
 @contextmanager
-def cached_points(points: DataFrame, width: int) -> Iterator[PointSet]:
-    """Cache points with all their columns, for passes that each look at a part of them."""
-    with cached(points) as rows:
+def cached_points(points: DataFrame, width: int, parted_by: str | None = None) -> Iterator[PointSet]:
+    """Cache points with all their columns.
+
+    For passes that each look at one value of the column ``parted_by``, the cache is sorted by it, so that Spark skips
+    the others by their statistics.
+    """
+    with cached(points.sortWithinPartitions(parted_by) if parted_by else points) as rows:
         yield _measured(rows, width, F.lit(1))
 
 
@@ -111,17 +123,14 @@ def _measured(rows: DataFrame, width: int, points_in_row: Column) -> PointSet:
     return PointSet(rows.coalesce(n_tasks) if n_tasks else rows, width, n_points, n_tasks)
 
 
-def _task_sums(points: DataFrame, runs: Sequence[Centers], previous: Centers | None, shape: tuple) -> DataFrame:
-    """From each task, one row of ``sums`` for each center that won points there, by its ``place`` among all runs."""
-    width = runs[0].width
-    models = [(centers.ids, centers.coordinates) for centers in runs if len(centers)]
-    before = (previous.ids, previous.coordinates) if previous else None
+def _task_sums(points: DataFrame, width: int, block_sums: Callable, shape: tuple[int, int]) -> DataFrame:
+    """From each task, the rows of its ``sums`` that count any points, each with its ``place``."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
             for block in _blocks(batch.column(0), width):
-                sums += np.vstack([_block_sums(block, ids, centers, before) for ids, centers in models])
+                sums += block_sums(block)
         places = np.flatnonzero(sums[:, 0])
         yield pa.record_batch({"place": places, "sums": to_vectors(sums[places])})
 
@@ -132,10 +141,7 @@ def _task_sums(points: DataFrame, runs: Sequence[Centers], previous: Centers | N
 def _blocks(column: pa.Array, width: int) -> list[np.ndarray]:
     """The points of a ``features`` or ``packed`` column as small matrices."""
     if column.type in (pa.binary(), pa.large_binary()):
-        packed = column.cast(pa.large_binary())
-        _, offsets, data = packed.buffers()
-        first, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
-        matrix = np.frombuffer(data[first:end]).reshape(-1, width)
+        matrix = np.frombuffer(raw_bytes(column)[0]).reshape(-1, width)
     else:
         matrix = to_matrix(column, width)
     length = max(1, _BLOCK_VALUES // width)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError, InvalidInputError
 from fitloom.functions.constants import constant
-from fitloom.functions.tickets import ticket
+from fitloom.functions.tickets import LAST_TICKET, ticket
 from fitloom.operators.key_ranges import KeyRanges, SortKey
 from fitloom.operators.ordering import number_in_groups, row_index
 from fitloom.workspace import shuffle_width
@@ -59,17 +59,23 @@ class Lottery:
 
     def draw_each(self, n: int, n_draws: int) -> list[Column]:
         """The conditions of several independent draws, which share one pass over the keys."""
+        return [
+            F.lit(False) if cutoff is None else ticket(self._key, self._seed, draw) <= cutoff
+            for draw, cutoff in enumerate(self.cutoffs(n, n_draws))
+        ]
+
+    def cutoffs(self, n: int, n_draws: int) -> list[int | None]:
+        """The highest winning ticket of each draw; ``None`` if no row is drawn."""
         if not 0 <= n <= self.n_rows:
             raise InvalidInputError(f"cannot draw {n} different rows from {self.n_rows}")
         if n in (0, self.n_rows):
-            return [F.lit(n > 0)] * n_draws
+            return [LAST_TICKET if n else None] * n_draws
         tickets = with_tickets(self._keys, self._key, self._seed, range(n_draws))
-        cutoffs = find_cutoffs(tickets, ["_draw"], F.lit(self.n_rows), F.lit(n))
-        conditions = []
-        for draw in range(n_draws):
-            own = ticket(self._key, self._seed, draw)
-            conditions.append(own <= (cutoffs[(draw,)] if (draw,) in cutoffs else self._cutoff_by_sorting(own, n)))
-        return conditions
+        found = find_cutoffs(tickets, ["_draw"], F.lit(self.n_rows), F.lit(n))
+        return [
+            found[(draw,)] if (draw,) in found else self._cutoff_by_sorting(ticket(self._key, self._seed, draw), n)
+            for draw in range(n_draws)
+        ]
 
     def _cutoff_by_sorting(self, tickets: Column, n: int) -> int:
         """The slower way for tickets that are not evenly spread, as in a table that the same seed has sampled."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -34,6 +35,23 @@ def collect_model(df: DataFrame, values_per_row: int) -> list[Row]:
     return rows
 
 
+def rows_per_page(values_per_row: int) -> int:
+    """How many rows of model state the application may hold at once."""
+    return max(1, MAX_MODEL_VALUES // max(1, values_per_row))
+
+
+def in_pages(df: DataFrame, key: str, values_per_row: int) -> Iterator[list[Row]]:
+    """A table of model state of any length, by its ascending unique ``key``, in pages within the size bound."""
+    rest, size = df, rows_per_page(values_per_row)
+    # A top-k sets aside memory for all k rows, so it is used only on tables that need it.
+    while (page := collect_if_small(rest, size)) is None:
+        page = rest.orderBy(key).take(size)
+        yield page
+        rest = df.where(F.col(key) > page[-1][key])
+    if page:
+        yield sorted(page, key=lambda row: row[key])
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a narrow stored table for broadcast if its row count allows; otherwise the join shuffles."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

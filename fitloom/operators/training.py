@@ -1,12 +1,13 @@
 """Training linear models by full-batch or mini-batch gradient descent.
 
 Spark reads the examples; the application only ever holds model-sized sums and weights. The squared error needs one
-pass for a whole run (see ``moments``). Any other loss takes one aggregate over the cached examples for each step.
+pass for a whole run (see ``moments``). Any other loss takes one aggregate over the cached examples for each step. For
+mini-batches the cache holds a row for each block, so a step draws among blocks and unpacks only its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
@@ -14,10 +15,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitloom.functions.matrices import to_matrix, to_vectors
-from fitloom.operators import side_tables
+from fitloom.functions.matrices import row_slices, to_vectors
+from fitloom.operators.block_losses import BlockLoss, squared_block_loss
+from fitloom.operators.blocks import gather_blocks, unpack_blocks
 from fitloom.operators.descent import (
     HISTORY_SCHEMA,
     Initializer,
@@ -29,27 +32,32 @@ from fitloom.operators.descent import (
     descend,
     gaussian_start,
 )
-from fitloom.operators.losses import Loss, squared_loss
+from fitloom.operators.losses import Loss
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.moments import (
     Moments,
-    add_moments,
     collect_moments,
-    is_narrow,
+    no_moments,
     packed_size,
+    selected_moments,
     sum_moments,
     total_moments,
 )
 from fitloom.operators.sampling import DEFAULT_SEED
+from fitloom.operators.side_tables import rows_per_page
 from fitloom.operators.validation import required_examples
 from fitloom.sources.small_tables import small_table
 from fitloom.workspace import cached, few_tasks_for
 
 MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"
 
-# Beyond this width, the products of all pairs of features cost more than the passes that they save.
+# Beyond these widths, factoring the examples costs more than the passes that it saves. Mini-batches reach that point
+# sooner, since each of them is factored for a single step.
 _MAX_MOMENTS_WIDTH = 2048
+_MAX_BATCH_MOMENTS_WIDTH = 128
 _MAX_SMALL_BLOCK_ROWS = 10_000
+# A call of a Python function takes about as long as reading this many numbers.
+_VALUES_PER_CALL = 2000
 
 
 @dataclass(frozen=True)
@@ -87,9 +95,9 @@ def train_model(
     """Make ``steps`` weight updates with a caller's own loss, update rule and initializer.
 
     ``data`` holds validated examples with ``width`` features, a constant included: as a DataFrame if every step is to
-    use all rows, or as ``MiniBatches`` of any fraction. The default loss is half the squared error. With a
-    ``tolerance``, training stops as soon as the gradient on all rows is at most that many times as long as at the
-    start. Empty input and a cost that is not finite are errors.
+    use all rows, or as ``MiniBatches`` of any fraction. The DataFrame may hold blocks instead. The default loss is
+    half the squared error. With a ``tolerance``, training stops as soon as the gradient on all rows is at most that
+    many times as long as at the start. Empty input and a cost that is not finite are errors.
     """
     with objective_of(data, width, steps, loss) as objective:
         history, converged = [], False
@@ -133,13 +141,14 @@ def train_per_group(examples: DataFrame, width: int, group: str, rule: UpdateRul
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moments = Moments.unpack(to_matrix(batch["moments"], packed_size(width)))
-            weights = moments.descend(rule, steps)
-            columns = [batch[group], to_vectors(weights), moments.n_rows, moments.measure(weights).cost]
-            yield pa.record_batch(columns, names=[group, "weights", "n_examples", "cost"])
+            for rows in row_slices(len(batch), (width + 1) ** 2):
+                moments = Moments.unpack_each(batch[rows], width)
+                weights = moments.descend(rule, steps)
+                columns = [batch[group][rows], to_vectors(weights), moments.n_rows, moments.measure(weights).cost]
+                yield pa.record_batch(columns, names=[group, "weights", "n_examples", "cost"])
 
     schema = StructType([examples.schema[group], *StructType.fromDDL(MODEL_SCHEMA)])
-    return sum_moments(examples, width, [group]).mapInArrow(train, schema)
+    return sum_moments(examples, width, group).mapInArrow(train, schema)
 
 
 @contextmanager
@@ -147,56 +156,87 @@ def objective_of(
     data: DataFrame | MiniBatches, width: int, steps: int, loss: Loss | None = None
 ) -> Iterator[Objective]:
     """The function that measures weights on the batches of steps 0 to ``steps``; it holds a cache while open."""
-    if loss is None and width <= _MAX_MOMENTS_WIDTH:
-        yield _from_moments(data, width, steps)
-        return
     batches = data if isinstance(data, MiniBatches) else None
-    with cached(required_examples(batches.rows if batches else data.select("target", "features"), width)) as rows:
-        n_tasks = few_tasks_for(rows.count() * width)
-        yield _from_scans(rows.coalesce(n_tasks) if n_tasks else rows, batches, steps, loss or squared_loss())
+    if loss is None and width <= _MAX_MOMENTS_WIDTH and not (batches and width > _MAX_BATCH_MOMENTS_WIDTH):
+        yield _from_batch_moments(batches, width, steps) if batches else _from_moments(_as_examples(data), width)
+        return
 
+    loss = loss or squared_block_loss()
+    with cached(_layout(data, width)) as table:
+        n_values = F.sum(F.array_size("targets") if _holds_blocks(table) else F.lit(1)) * width
+        n_calls = F.count("*") * int(isinstance(loss, BlockLoss) and loss.per_block)
+        n_tasks = few_tasks_for(table.agg(n_values + n_calls * _VALUES_PER_CALL).first()[0] or 0)
+
+        def measure(batch: DataFrame, weights: np.ndarray) -> Measurement:
+            if isinstance(loss, BlockLoss):
+                return loss(_as_blocks(batch, loss.per_block), weights, few_tasks=n_tasks is not None)
+            return loss(_as_examples(batch), weights)
+
+        yield _from_scans(table.coalesce(n_tasks) if n_tasks else table, batches, steps, measure)
 
-def _from_moments(data: DataFrame | MiniBatches, width: int, steps: int) -> Objective:
-    if not isinstance(data, MiniBatches):
-        moments = total_moments(data, width)
-        return lambda weights, step: moments.measure(weights)
 
-    # Batches do not depend on the weights, so one pass sums the moments of as many steps as the size bound allows.
-    per_pass = max(1, min(data.steps_per_pass, side_tables.MAX_MODEL_VALUES // packed_size(width)))
-    held = {} if data.n_rows else {0: Moments.unpack(np.zeros(packed_size(width)))}
+def _from_moments(examples: DataFrame, width: int) -> Objective:
+    moments = total_moments(examples, width)
+    return lambda weights, step: moments.measure(weights)
+
+
+def _from_batch_moments(batches: MiniBatches, width: int, steps: int) -> Objective:
+    # Batches do not depend on the weights, so one pass finds the moments of as many steps as the size bound allows.
+    per_pass = min(batches.steps_per_pass, rows_per_page(packed_size(width)))
+    held = {} if batches.n_rows else {0: no_moments(width)}
 
     def objective(weights: np.ndarray, step: int) -> Measurement:
         nonlocal held
         if step not in held:
-            upcoming = _batch_moments(data, width, range(step, min(step + per_pass, steps + 1)))
+            select = batches.selector(range(step, min(step + per_pass, steps + 1)))
+            upcoming = collect_moments(selected_moments(batches.rows, width, "step", select), width, "step")
             held = {0: held[0], **upcoming} if 0 in held else upcoming
         return held[step].measure(weights)
 
     return objective
 
 
-def _batch_moments(batches: MiniBatches, width: int, steps: range) -> dict[int, Moments]:
-    if batches.whole_blocks and is_narrow(width):
-        # The rows of a small block lie in different tasks, so summing before the shuffle would only widen each row.
-        has_small_blocks = batches.n_rows <= _MAX_SMALL_BLOCK_ROWS * batches.n_blocks
-        rows = batches.rows.repartition("block_no") if has_small_blocks else batches.rows
-        by_step = add_moments(batches.select(steps, sum_moments(rows, width, ["block_no"])), width, ["step"])
-    else:
-        by_step = sum_moments(batches.select(steps), width, ["step"])
-    return collect_moments(by_step, width, "step")
-
-
-def _from_scans(rows: DataFrame, batches: MiniBatches | None, steps: int, loss: Loss) -> Objective:
+def _from_scans(
+    table: DataFrame, batches: MiniBatches | None, steps: int, measure: Callable[[DataFrame, np.ndarray], Measurement]
+) -> Objective:
     # Without mini-batches, the same weights are often measured twice in a row: as step 0 and as step 1, for one.
     @lru_cache(maxsize=1)
     def on_all_rows(weights: tuple[float, ...]) -> Measurement:
-        return loss(rows, np.array(weights))
+        return measure(table, np.array(weights))
 
     def objective(weights: np.ndarray, step: int) -> Measurement:
         if batches is None or step == 0:
             return on_all_rows(tuple(weights))
         first = step - step % batches.steps_per_pass
         batches.settle(range(first, min(first + batches.steps_per_pass, steps + 1)))
-        return loss(batches.select([step], rows), weights)
+        return measure(batches.select([step], table), weights)
 
     return objective
+
+
+def _layout(data: DataFrame | MiniBatches, width: int) -> DataFrame:
+    """What to cache for repeated passes: blocks if small ones are drawn whole, and otherwise the rows as they are."""
+    if not isinstance(data, MiniBatches):
+        if _holds_blocks(data):
+            return data.select("targets", "features")
+        return required_examples(data.select("target", "features"), width)
+    rows = required_examples(data.rows, width)
+    return gather_blocks(rows) if data.whole_blocks and data.n_rows <= _MAX_SMALL_BLOCK_ROWS * data.n_blocks else rows
+
+
+def _holds_blocks(table: DataFrame) -> bool:
+    return "targets" in table.columns and "target" not in table.columns
+
+
+def _as_examples(table: DataFrame) -> DataFrame:
+    return unpack_blocks(table) if _holds_blocks(table) else table
+
+
+def _as_blocks(table: DataFrame, per_block: bool) -> DataFrame:
+    if _holds_blocks(table):
+        return table
+    if not per_block:
+        return table.select(F.array("target").alias("targets"), F.array("features").alias("features"))
+    if "block_no" not in table.columns:
+        raise ValueError("a loss of whole blocks needs a table of blocks, or mini-batches")
+    return gather_blocks(table)

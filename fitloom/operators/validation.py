@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
+from fitloom.functions.constants import evaluated_once
 from fitloom.functions.vectors import all_finite, is_finite, is_vector, required, with_intercept
 
 OK = "ok"
@@ -42,6 +43,20 @@ def usable_examples(examples: DataFrame, width: int) -> DataFrame:
     return usable_vectors(examples.where(is_finite("target")), width)
 
 
+def usable_blocks(blocks: DataFrame, width: int, min_rows: int = 1) -> DataFrame:
+    """The blocks with two equally long lists, cut down to their usable examples, if ``min_rows`` of them are left."""
+    entries = F.expr(f"""
+        filter(
+            arrays_zip(targets, features),
+            entry -> abs(entry.targets) < double('inf') AND array_size(entry.features) = {width}
+                AND forall(entry.features, value -> abs(value) < double('inf'))
+        )
+    """)
+    whole = blocks.where(F.array_size("targets") == F.array_size("features"))
+    kept = whole.withColumn("_kept", evaluated_once(entries)).where(F.array_size("_kept") >= min_rows)
+    return kept.withColumns({"targets": F.col("_kept.targets"), "features": F.col("_kept.features")}).drop("_kept")
+
+
 def required_examples(examples: DataFrame, width: int) -> DataFrame:
     """The same examples, but one without a target or with misshapen features fails the query."""
     target = F.expr("coalesce(double(target), raise_error('expected a target in each row; validate the rows'))")

@@ -47,7 +47,7 @@ def center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's nearest given center and its distance; both are null for an unusable point."""
     points = load(spark, data_dir, "points")
-    assigned = centers.assign_clusters(points, "point_id", usable_centers(spark, data_dir), POINT_WIDTH)
+    assigned = centers.assign_clusters(points, usable_centers(spark, data_dir), POINT_WIDTH)
     return assigned.select("point_id", "cluster_id", "distance")
 
 
@@ -60,7 +60,7 @@ def cluster_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving centers after the last round, and how many points each won in it."""
     points, start = usable_points(spark, data_dir), usable_centers(spark, data_dir)
-    return _coordinates(kmeans.kmeans_fit(points, "point_id", start, POINT_WIDTH, N_ROUNDS))
+    return _coordinates(kmeans.kmeans_fit(points, start, POINT_WIDTH, N_ROUNDS))
 
 
 def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,8 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits from the first 2, 4, 8 and 12 given centers side by side, to choose how many clusters to use."""
-    return kmeans.kmeans_elbow(usable_points(spark, data_dir), start_centers(spark, data_dir), [2, 4, 8, 12], N_ROUNDS)
+    points, start = usable_points(spark, data_dir), usable_centers(spark, data_dir)
+    return kmeans.kmeans_elbow(points, start, POINT_WIDTH, [2, 4, 8, 12], N_ROUNDS)
 
 
 def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +116,12 @@ def cluster_and_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.select("point_id", "source_id", "cluster_id", "distance")
 
 
+def cluster_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coarse and fine clusters from splitting the points in two, four times over; the leaves are published."""
+    points, output = load(spark, data_dir, "points"), new_folder(spark, "cluster-tree")
+    return _coordinates(jobs.cluster_tree_job(points, "point_id", POINT_WIDTH, output, depth=4, n_rounds=N_ROUNDS))
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the points of each given center are separated from the other clusters."""
     return cluster_reports.silhouette(usable_points(spark, data_dir), start_centers(spark, data_dir))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.jobs.predictions import PredictionTable
 from fitloom.jobs.training import holdout_job
-from fitloom.operators import bootstrap, evaluation, scoring
+from fitloom.operators import bootstrap, evaluation, least_squares, scoring
+from fitloom.operators.block_losses import check_gradients, huber_block_loss, squared_block_loss
 from fitloom.operators.rows import by_position
 from fitloom.plans.regression import SGD, STEPS
 from fitloom.plans.tables import EXAMPLE_WIDTH, MODEL_WIDTH, delivered_examples, load, training_examples, trial_models
@@ -23,6 +24,19 @@ def linreg_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.linreg_gradient(delivered_examples(spark, data_dir), trial_models(spark, data_dir), MODEL_WIDTH)
 
 
+def gradient_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each trial model, the slope of the Huber cost against its own gradient and the squared error's."""
+    examples, models, huber = training_examples(spark, data_dir), trial_models(spark, data_dir), huber_block_loss(1.0)
+    candidates = {"clipped": huber.gradient, "plain": squared_block_loss().gradient}
+    return check_gradients(examples, models, MODEL_WIDTH, huber.cost, candidates)
+
+
+def influential_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The examples that sway the best fit unusually much, and how badly a fit without each predicts it."""
+    swaying = least_squares.influential_examples(training_examples(spark, data_dir), MODEL_WIDTH, "example_id")
+    return swaying.select("example_id", "source_id", "residual", "left_out_residual", "influence")
+
+
 def residuals_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trial model and source: the bias, the cost and the worst example."""
     examples, models = training_examples(spark, data_dir), trial_models(spark, data_dir)

@@ -8,22 +8,26 @@ from pyspark.sql import functions as F
 
 from fitloom.jobs import training as jobs
 from fitloom.operators import least_squares, training
+from fitloom.operators.block_losses import huber_block_loss, ranking_loss
 from fitloom.operators.centers import Centers, cluster_members
 from fitloom.operators.descent import Adagrad, Measurement, Sgd, StandardAdagrad, State, UpdateRule, zero_start
 from fitloom.operators.kmeans import centers_before_round
-from fitloom.operators.losses import huber_loss, logistic_loss
+from fitloom.operators.losses import Loss, huber_loss, logistic_loss
 from fitloom.operators.minibatch import MiniBatches
+from fitloom.operators.ordered_sgd import ordered_sgd
 from fitloom.operators.ordering import take_first
 from fitloom.operators.rows import by_position
 from fitloom.operators.scoring import predict
-from fitloom.operators.validation import add_intercept, assemble_examples, usable_examples
+from fitloom.operators.validation import add_intercept, assemble_examples, usable_blocks, usable_examples
 from fitloom.plans.tables import (
     EXAMPLE_WIDTH,
     MODEL_WIDTH,
+    POINT_WIDTH,
     WIDE_EXAMPLE_WIDTH,
     delivered_examples,
     load,
     training_examples,
+    usable_points,
 )
 from fitloom.workspace import new_folder
 
@@ -42,6 +46,29 @@ def adagrad_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mini_batch_history(spark, data_dir, "adagrad")
 
 
+def custom_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of 199 mini-batch SGD steps under a loss of the caller's own, which resists gross errors."""
+    return _mini_batch_history(spark, data_dir, "sgd", huber_block_loss(threshold=1.0))
+
+
+def scaled_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model of the points' last feature from the others and from the time of arrival, which dwarfs them."""
+    inputs = F.array_append(F.slice("features", 1, POINT_WIDTH - 1), F.col("arrived_at").cast("double"))
+    target = F.get("features", POINT_WIDTH - 1)
+    examples = usable_points(spark, data_dir).select(target.alias("target"), inputs.alias("features"))
+    fitted = jobs.scaled_training_job(examples, POINT_WIDTH, Sgd(0.1, 0.9), 199, new_folder(spark, "scaled-training"))
+    return by_position(
+        fitted, input_mean="input_means", input_std="input_stds", scaled_weight="scaled_weights", weight="slopes"
+    )
+
+
+def sparse_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Models of the wide examples under six penalties, and which does best on a held-out fifth."""
+    examples, output = load(spark, data_dir, "wide_examples"), new_folder(spark, "sparse-model")
+    path = _weight_rows(jobs.sparse_model_job(examples, WIDE_EXAMPLE_WIDTH, "wide_id", output))
+    return path.select("level", "pos", "penalty", "weight", "holdout_cost", "is_best")
+
+
 def noisy_line_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves of mini-batch SGD and Adagrad on a noisy line with as many rows as there are stored examples."""
     return jobs.noisy_line_job(spark, load(spark, data_dir, "examples").count(), new_folder(spark, "noisy-line"))
@@ -109,10 +136,23 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_model_minibatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A regression that resists gross errors, from a random start and a fresh tenth of the blocks at every step."""
     batches = MiniBatches.of(training_examples(spark, data_dir), "example_id", block_size=10, fraction=0.1)
-    run = training.train_model(batches, MODEL_WIDTH, SGD, STEPS, loss=huber_loss(threshold=1.0))
+    run = training.train_model(batches, MODEL_WIDTH, SGD, STEPS, loss=huber_block_loss(threshold=1.0))
     return _weight_rows(run.model_table(spark))
 
 
+def train_block_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model that ranks the examples within each delivered block, from a loss that sees a whole block at once."""
+    blocks = usable_blocks(load(spark, data_dir, "example_blocks"), EXAMPLE_WIDTH, min_rows=2)
+    run = training.train_model(blocks, EXAMPLE_WIDTH, SGD, STEPS, loss=ranking_loss(), initializer=zero_start)
+    return _weight_rows(run.model_table(spark).withColumnRenamed("n_examples", "n_blocks"))
+
+
+def reduce_any_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One SGD update for each stored example, strictly in input order, chained by an ordered reduction of matrices."""
+    chained = ordered_sgd(training_examples(spark, data_dir), MODEL_WIDTH, "example_id", rate=0.1)
+    return by_position(chained, weight="weights", mean_weight="mean_weights")
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classifier of whether the target is above 0, with ``n_correct``, the examples that it gets right."""
     examples = training_examples(spark, data_dir).withColumn("target", (F.col("target") > 0).cast("double"))
@@ -160,9 +200,9 @@ def _fit(examples: DataFrame, width: int, rule: UpdateRule) -> DataFrame:
     return _weight_rows(run.model_table(examples.sparkSession))
 
 
-def _mini_batch_history(spark: SparkSession, data_dir: str, optimizer: str) -> DataFrame:
-    examples = load(spark, data_dir, "examples")
-    history = jobs.training_job(examples, EXAMPLE_WIDTH, new_folder(spark, f"{optimizer}-training"), optimizer)
+def _mini_batch_history(spark: SparkSession, data_dir: str, optimizer: str, loss: Loss | None = None) -> DataFrame:
+    examples, output = load(spark, data_dir, "examples"), new_folder(spark, f"{optimizer}-training")
+    history = jobs.training_job(examples, EXAMPLE_WIDTH, output, optimizer, loss=loss)
     return _history_rows(history).drop("delta")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.blocks import unpack_blocks
-from fitloom.operators.centers import Centers
+from fitloom.operators.centers import AnyCenters, centers_of
 from fitloom.operators.validation import assemble_examples, usable_vectors
 
 SCHEMAS = {
@@ -61,9 +61,9 @@ def usable_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(load(spark, data_dir, "start_centers"), POINT_WIDTH, "center")
 
 
-def start_centers(spark: SparkSession, data_dir: str) -> Centers:
+def start_centers(spark: SparkSession, data_dir: str) -> AnyCenters:
     """The usable given centers, as the start of a k-means run."""
-    return Centers.collect(usable_centers(spark, data_dir), POINT_WIDTH)
+    return centers_of(usable_centers(spark, data_dir), POINT_WIDTH)
 
 
 def embedding_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +18,7 @@ from fitloom.functions.vectors import all_finite
 from fitloom.operators.key_ranges import KeyRanges
 from fitloom.operators.ordering import head_row
 from fitloom.operators.side_tables import broadcast_if_small
+from fitloom.sources.storage import arrow_location
 from fitloom.workspace import cached, materialize
 
 # A file's number is that of its folder ``file_id=17/``, which may hold it in parts, or else the last one in its
@@ -32,10 +39,10 @@ def read_points_csv(spark: SparkSession, path: str, strict: bool = False, keep_t
     are added up, so the lines themselves are not sorted.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    place = F.col("_metadata.file_block_start").alias("_split"), F.monotonically_increasing_id().alias("_serial")
+    serial = F.monotonically_increasing_id()
     kept_text = F.when(F.isnull("features") | F.lit(keep_text), F.col("line_text"))
     # How files are split can differ between two actions, so the numbered lines are stored once.
-    lines = materialize(_parse_lines(text, *place).withColumn("line_text", kept_text))
+    lines = materialize(_parse_lines(text).withColumns({"line_text": kept_text, "_serial": serial}))
     starts = _split_starts(lines)
 
     row_idx = F.col("_start") + (F.col("_serial") - F.col("_first"))
@@ -57,7 +64,7 @@ def stream_points_csv(spark: SparkSession, folder: str, max_files_per_batch: int
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _parse_lines(reader.text(folder)).select(_file_id().alias("file_id"), "*")
+    return _parse_lines(reader.text(folder)).select(_file_id().alias("file_id"), "*").drop("_split")
 
 
 def fail_on_lines(bad_lines: DataFrame) -> None:
@@ -75,12 +82,38 @@ def _split_starts(lines: DataFrame) -> DataFrame:
         return materialize(numbered.withColumn("_file_start", F.min("_start").over(Window.partitionBy("file_path"))))
 
 
-def _parse_lines(text: DataFrame, *extras: Column) -> DataFrame:
-    lines = text.select(F.col("_metadata.file_path").alias("file_path"), *extras, F.col("value").alias("line_text"))
-    parsed = lines.withColumn("features", evaluated_once(split_numbers("line_text")))
+def _parse_lines(text: DataFrame) -> DataFrame:
+    lines = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS _split", "value AS line_text")
+    exact = lines.mapInArrow(_restore_marks, "file_path string, _split bigint, line_text string")
+    parsed = exact.withColumn("features", evaluated_once(split_numbers("line_text")))
     return parsed.withColumn("features", F.when(all_finite("features"), F.col("features")))
 
 
+def _restore_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put back the byte order mark that Spark's reader takes off a first line, so that it parses like any other."""
+    seen = set()
+    for batch in batches:
+        marked = np.zeros(len(batch), bool)
+        opening = pc.if_else(pc.equal(batch["_split"], 0), batch["file_path"], None)
+        for path in set(opening.unique().drop_null().to_pylist()) - seen:
+            seen.add(path)
+            marked[opening.index(path).as_py()] = _starts_with_mark(path)
+        if marked.any():
+            texts = pc.binary_join_element_wise(pc.if_else(marked, "\ufeff", ""), batch["line_text"], "")
+            batch = batch.drop_columns("line_text").append_column("line_text", texts)
+        yield batch
+
+
+def _starts_with_mark(uri: str) -> bool:
+    """False also on a file system that only Spark can open."""
+    try:
+        file_system, path = arrow_location(uri)
+    except (OSError, pa.ArrowException):
+        return False
+    with file_system.open_input_stream(path) as file:
+        return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
+
 def _file_id() -> Column:
     """The number of the file at ``file_path``; null if it has none."""
     in_folder = F.regexp_extract("file_path", _NUMBER_IN_FOLDER, 1)

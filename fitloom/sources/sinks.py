@@ -12,12 +12,11 @@ from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fitloom.sources.storage import Storage, literal_path
+from fitloom.sources.storage import Storage, arrow_location, literal_path
 
 Writer = Callable[[Iterator[pa.RecordBatch]], None]
 
@@ -52,9 +51,9 @@ class FolderWriter:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._uri = Storage(spark).arrow_uri(folder)
+        self._uri = Storage(spark).uri(folder)
         self._run = uuid.uuid4().hex
-        file_system, path = FileSystem.from_uri(self._uri)
+        file_system, path = arrow_location(self._uri)
         file_system.create_dir(path)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> None:
@@ -62,7 +61,7 @@ class FolderWriter:
         if first is None:
             return
         task = TaskContext.get()
-        file_system, path = FileSystem.from_uri(self._uri)
+        file_system, path = arrow_location(self._uri)
         name = f"part-{self._run}-{task.stageId()}-{task.partitionId()}.parquet"
         # Spark does not read files whose names start with an underscore.
         unfinished = f"{path}/_{task.taskAttemptId()}-{name}"

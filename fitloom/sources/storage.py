@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import string
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +16,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """How a task reaches a URI through Arrow, which knows Hadoop's file systems by the same schemes except for S3."""
+    # Java leaves letters beyond ASCII in a URI as they are, and Arrow refuses them.
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=string.punctuation))
+
+
 class Storage:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
@@ -20,11 +29,10 @@ class Storage:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def arrow_uri(self, path: str) -> str:
-        """``path`` with its scheme, for Arrow in a task, which does not know the cluster's default file system."""
+    def uri(self, path: str) -> str:
+        """``path`` with its scheme, for clients that do not know the cluster's default file system."""
         file_system, location = self._locate(path)
-        # Arrow knows Hadoop's file systems by the same schemes, except for S3.
-        return file_system.makeQualified(location).toUri().toString().replace("s3a://", "s3://", 1)
+        return file_system.makeQualified(location).toUri().toString()
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under ``folder`` that match a glob pattern."""
@@ -39,15 +47,20 @@ class Storage:
         finally:
             stream.close()
 
-    def create(self, path: str, content: bytes) -> None:
-        """Write a new file; an existing one is an error."""
+    def create(self, path: str, content: bytes, overwrite: bool = False) -> None:
+        """Write a file; an existing one is an error without ``overwrite``."""
         file_system, location = self._locate(path)
-        stream = file_system.create(location, False)
+        stream = file_system.create(location, overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder. This is only for one that the caller has made itself, under a random name, in this run."""
+        file_system, location = self._locate(folder)
+        file_system.delete(location, True)
+
     def make_scratch_folder(self, parent: str) -> str:
         """Make a new, empty folder in ``parent``. It alone is removed when the application ends."""
         folder = f"{parent}/scratch-{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced by writing a new version, never by deleting the old one."""
+"""Parquet tables that are replaced by writing a new version, never by overwriting the old one."""
 
 from __future__ import annotations
 
@@ -7,16 +7,22 @@ import itertools
 import json
 import re
 import uuid
+from collections import deque
 from collections.abc import Iterable, Sequence
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from fitloom.functions.vectors import quoted
 from fitloom.sources.small_tables import arrow_table, parsed_schema
 from fitloom.sources.storage import Storage, literal_path
 
-_COMPLETE = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-\w+)/_SUCCESS")
+KEEP_SETTING = "spark.fitloom.keepSnapshots"
+POINTER = "_CURRENT"
+
+_COMPLETE = re.compile(r".*/(?P<folder>v(?P<version>\d+)-\w+)/_SUCCESS")
+_ONLY_FILE = "part-00000.parquet"
 
 
 class VersionedTable:
@@ -24,7 +30,7 @@ class VersionedTable:
 
     A version counts once its ``_SUCCESS`` marker exists, so readers never see a half-written one. Every attempt
     has a folder of its own, so a job or micro-batch that is repeated after a crash simply writes its version again.
-    Versions are either snapshots (see :meth:`read`) or the entries of a log (see :meth:`read_log`).
+    Versions are the entries of a log (see :meth:`read_log`), or else :class:`Snapshots`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,44 +47,85 @@ class VersionedTable:
         complete = self._folders()
         return next(number for number in itertools.count() if number not in complete)
 
-    def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Store ``df`` as the given version, by default the next one."""
+    def write(self, df: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> str:
+        """Store ``df`` as the given version, by default the next one, and return the name of its folder."""
         folder = self._begin(max(self.versions(), default=-1) + 1 if version is None else version, df.schema)
         # Rows that the application holds would otherwise be spread over a tiny file for each core.
         rows = df.coalesce(1) if df.isLocal() else df
         writer = rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(folder)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        self._completed(folder)
+        return folder
 
     def write_rows(self, rows: Iterable[Sequence], schema: str, version: int) -> None:
         """Store model state without a Spark job, which keeps it cheap to save after every step."""
         folder = self._begin(version, parsed_schema(schema))
         content = io.BytesIO()
         pq.write_table(arrow_table(rows, schema), content)
-        self._storage.create(f"{folder}/part-00000.parquet", content.getvalue())
-        self._storage.create(f"{folder}/_SUCCESS", b"")
+        self._storage.create(f"{self.path}/{folder}/{_ONLY_FILE}", content.getvalue())
+        self._storage.create(f"{self.path}/{folder}/_SUCCESS", b"")
+        self._completed(folder)
 
     def read(self, version: int | None = None) -> DataFrame:
         """One complete version, by default the newest."""
-        folders = self._folders("*" if version is None else f"{version:08d}")
-        return self._load([folders[number] for number in sorted(folders)[-1:]])
+        return self.read_folders([self._folder(version)])
+
+    def read_rows(self, version: int | None = None) -> list[Row]:
+        """What :meth:`write_rows` stored, in the same order and again without a Spark job."""
+        content = self._storage.read(f"{self.path}/{self._folder(version)}/{_ONLY_FILE}")
+        return [Row(**row) for row in pq.ParquetFile(io.BytesIO(content)).read().to_pylist()]
 
     def read_log(self, start: int = 0, stop: int | None = None) -> DataFrame:
         """The rows of all complete versions from ``start`` up to, but not including, ``stop``."""
         folders = self._folders()
-        return self._load([folders[n] for n in folders if start <= n and (stop is None or n < stop)])
+        return self.read_folders([folders[n] for n in folders if start <= n and (stop is None or n < stop)])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"{self.path} has no such complete version")
+        paths = (literal_path(f"{self.path}/{folder}") for folder in folders)
+        schema = self.schema_in(folders[-1])
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
+
+    def schema_in(self, folder: str) -> StructType:
+        return StructType.fromJson(json.loads(self._storage.read(f"{self.path}/{folder}/_schema.json")))
 
     def _begin(self, version: int, schema: StructType) -> str:
-        folder = f"{self.path}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
         # Parquet alone would forget the types of partition columns, and the whole schema if there are no rows.
-        self._storage.create(f"{folder}/_schema.json", schema.json().encode())
+        self._storage.create(f"{self.path}/{folder}/_schema.json", schema.json().encode())
         return folder
 
+    def _completed(self, folder: str) -> None:
+        """What to do once a version is complete; for a log, nothing."""
+
+    def _folder(self, version: int | None) -> str:
+        folders = self._folders("*" if version is None else f"{version:08d}")
+        if not folders:
+            raise FileNotFoundError(f"{self.path} has no such complete version")
+        return folders[max(folders)]
+
     def _folders(self, number: str = "*") -> dict[int, str]:
         markers = map(_COMPLETE.fullmatch, self._storage.find(self.path, f"v{number}-*/_SUCCESS"))
         return {int(marker["version"]): marker["folder"] for marker in markers if marker}
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"{self.path} has no such complete version")
-        schema = StructType.fromJson(json.loads(self._storage.read(f"{folders[-1]}/_schema.json")))
-        return self.spark.read.schema(schema).parquet(*map(literal_path, folders)).select(*schema.names)
+
+class Snapshots(VersionedTable):
+    """Versions that each supersede the one before. For other tools, the file ``_CURRENT`` names the newest's folder.
+
+    Of the versions that this object has written, only the newest ``spark.fitloom.keepSnapshots`` stay, by default 10.
+    So a running stream takes bounded room, and nothing that an earlier run or anyone else wrote is ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.n_kept = int(spark.conf.get(KEEP_SETTING, "10"))
+        if self.n_kept < 2:
+            raise ValueError(f"{KEEP_SETTING} must be at least 2, since a repeated batch builds on the one before")
+        self._written: deque[str] = deque()
+
+    def _completed(self, folder: str) -> None:
+        self._storage.create(f"{self.path}/{POINTER}", folder.encode(), overwrite=True)
+        self._written.append(folder)
+        while len(self._written) > self.n_kept:
+            self._storage.remove(f"{self.path}/{self._written.popleft()}")

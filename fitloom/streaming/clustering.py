@@ -3,31 +3,34 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from itertools import chain
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.errors import InvalidInputError
 from fitloom.functions.dates import utc_day
-from fitloom.operators.centers import Centers, cluster_members, with_nearest
+from fitloom.operators.centers import CENTERS_SCHEMA, AnyCenters, cluster_members, with_nearest
 from fitloom.operators.kmeans import RunningMeans
 from fitloom.operators.point_sets import PointSet, cached_points
-from fitloom.operators.side_tables import collect_model
+from fitloom.operators.side_tables import in_pages
 from fitloom.operators.validation import usable_vectors
-from fitloom.sources.versioned import VersionedTable
+from fitloom.sources.versioned import Snapshots, VersionedTable
 from fitloom.streaming.runtime import append_to_table, for_each_batch, keep_current
 
+logger = logging.getLogger(__name__)
+
 _LINES = (
     "file_id bigint, file_path string, line_text string, features array<double>, cluster_id bigint, distance double, "
     "status string"
 )
-_DAYS = "arrived_day date, cluster_id bigint, center array<double>, n_points bigint, morning_center array<double>"
+_DAYS = f"arrived_day date, previous_day date, {CENTERS_SCHEMA}"
 
 
-def label_point_files(lines: DataFrame, centers: Centers, folder: str, every: str | None = None) -> StreamingQuery:
+def label_point_files(lines: DataFrame, centers: AnyCenters, folder: str, every: str | None = None) -> StreamingQuery:
     """Label the lines of ``stream_points_csv`` with their nearest center, and quarantine those that are no points.
 
     Both kinds are appended in one commit, as the partitions ``status=labelled`` and ``status=quarantined`` of the
@@ -54,7 +57,7 @@ def lines_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.agg(F.count("*").alias("n_lines"), F.avg("distance").alias("mean_distance"))
 
 
-def monitor_drift(points: DataFrame, centers: Centers, folder: str, every: str | None = None) -> StreamingQuery:
+def monitor_drift(points: DataFrame, centers: AnyCenters, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``drift`` current: ``n_points``, ``mean_distance`` and ``max_distance`` by UTC day and cluster.
 
     There is no watermark, so a usable point counts on its ``recorded_day`` however late it arrives. The state is one
@@ -69,59 +72,86 @@ def monitor_drift(points: DataFrame, centers: Centers, folder: str, every: str |
     return keep_current(figures, folder, "drift", every)
 
 
-class _Day(NamedTuple):
-    """A day of arrivals: the centers as they stood before it, and the running means including it so far."""
+def update_centers_daily(
+    points: DataFrame, start: AnyCenters, folder: str, every: str | None = None, strict: bool = False
+) -> StreamingQuery:
+    """Keep centers current with one update for each UTC day of ``arrived_at``. See :func:`read_daily_centers`.
 
-    date: dt.date | None
-    morning: Centers
-    means: RunningMeans
+    A day's usable points go to the centers as they stood before that day, and each center becomes the mean of all
+    points it has won so far. A day is written to the log ``days`` as soon as a later one begins, and only the newest
+    is held, so it does not matter how days are cut into micro-batches or how many one of them spans.
 
-    @classmethod
-    def newest(cls, entry: DataFrame | None, start: Centers) -> _Day:
-        """The newest day of a log entry; before the first day, the start without a date."""
-        rows = [] if entry is None else sorted(collect_model(entry, 2 * start.width))
-        rows = [row for row in rows if row.arrived_day == rows[-1].arrived_day]
-        if not rows:
-            return cls(None, start, RunningMeans.at(start))
-        morning = Centers.of([(row.cluster_id, row.morning_center) for row in rows], start.width)
-        centers = Centers.of([(row.cluster_id, row.center) for row in rows], start.width)
-        return cls(rows[0].arrived_day, morning, RunningMeans(centers, np.array([row.n_points for row in rows])))
+    Days must arrive in order. Points of a day that is already closed are counted in a warning and set aside, see
+    :func:`read_late_points`; with ``strict``, they are an error.
+    """
+    spark = points.sparkSession
+    closed, late = VersionedTable(spark, f"{folder}/days"), VersionedTable(spark, f"{folder}/late")
+    newest = Snapshots(spark, f"{folder}/newest_day")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        day = _Day.restore(newest.read(batch_id - 1) if batch_id else None, closed, start)
+        with cached_points(batch.select("arrived_day", "features"), start.width, parted_by="arrived_day") as arrived:
+            first_open, n_late = day.date, 0
+            sizes = in_pages(arrived.frame.groupBy("arrived_day").count(), "arrived_day", 2)
+            for date, n_points in chain.from_iterable(sizes):
+                if first_open and date < first_open:
+                    if strict:
+                        raise InvalidInputError(f"points of {date} arrived after those of {first_open}")
+                    n_late += n_points
+                    continue
+                if day.date and date != day.date:
+                    day.save(closed, day.date.toordinal())
+                day = day.absorb(arrived, date)
+        if n_late:
+            logger.warning("set aside %d points of days before %s", n_late, first_open)
+        if n_late or not batch_id:
+            late.write(batch.where(F.col("arrived_day") < F.lit(first_open)), batch_id)
+        day.save(newest, batch_id)
+
+    usable = usable_vectors(points.where(F.isnotnull("arrived_at")), start.width)
+    return for_each_batch(usable.withColumn("arrived_day", utc_day("arrived_at")), update, folder, every)
 
-    def absorb(self, arrived: PointSet, date: dt.date) -> _Day:
-        """Take in the points of ``date``, which either continues this day or opens a later one."""
-        if self.date and date < self.date:
-            raise InvalidInputError(f"points of {date} arrived after those of {self.date}")
-        morning = self.morning if date == self.date else self.means.centers
-        return _Day(date, morning, self.means.absorb(arrived.tally(morning, where=F.col("arrived_day") == date)))
 
-    def rows(self) -> list[tuple]:
-        columns = self.morning.ids, self.means.centers.coordinates, self.means.n_points, self.morning.coordinates
-        return [(self.date, *center) for center in zip(*columns)] if self.date else []
+def read_daily_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ``arrived_day`` and cluster: its ``center`` after that day and the ``n_points`` won by then."""
+    closed, days = VersionedTable(spark, f"{folder}/days"), VersionedTable(spark, f"{folder}/newest_day").read()
+    newest = days.select("previous_day").first()
+    if newest and newest.previous_day:
+        # Later entries belong to a micro-batch that has not finished.
+        days = days.union(closed.read_log(stop=newest.previous_day.toordinal() + 1))
+    return days.drop("previous_day")
 
 
-def update_centers_daily(points: DataFrame, start: Centers, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep centers current with one update for each UTC day of ``arrived_at``. See :func:`read_daily_centers`.
+def read_late_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that :func:`update_centers_daily` set aside, with their ``arrived_day``."""
+    return VersionedTable(spark, f"{folder}/late").read_log()
 
-    A day's usable points go to the centers as they stood before that day, and each center becomes the mean of all
-    points it has won so far. The morning's centers are saved with the newest day, so it does not matter how days are
-    cut into micro-batches. Days must arrive in order: a point of a day that is already closed is an error.
-    """
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        log = VersionedTable(batch.sparkSession, f"{folder}/days")
-        day = _Day.newest(log.read(batch_id - 1) if batch_id else None, start)
-        touched = {day.date: day}
-        with cached_points(batch, start.width) as arrived:
-            for (date,) in sorted(collect_model(batch.select("arrived_day").distinct(), 2 * start.coordinates.size)):
-                touched[date] = day = day.absorb(arrived, date)
-        log.write_rows([row for each in touched.values() for row in each.rows()], _DAYS, batch_id)
+class _Day(NamedTuple):
+    """A day of arrivals: the centers as the ``previous`` day left them, and the running means including it so far."""
 
-    usable = usable_vectors(points, start.width).select(utc_day("arrived_at").alias("arrived_day"), "features")
-    return for_each_batch(usable, update, folder, every)
+    date: dt.date | None
+    previous: dt.date | None
+    morning: AnyCenters
+    means: RunningMeans
 
+    @classmethod
+    def restore(cls, saved: DataFrame | None, closed: VersionedTable, start: AnyCenters) -> _Day:
+        """The day that was saved; before the first day, the start without a date."""
+        dates = saved and saved.select("arrived_day", "previous_day").first()
+        if not dates:
+            return cls(None, None, start, RunningMeans.at(start))
+        date, previous = dates
+        morning = RunningMeans.like(start, closed.read(previous.toordinal())).centers if previous else start
+        return cls(date, previous, morning, RunningMeans.like(start, saved))
 
-def read_daily_centers(spark: SparkSession, folder: str) -> DataFrame:
-    """For each ``arrived_day`` and cluster: its ``center`` after that day and the ``n_points`` won by then."""
-    # A day that spans micro-batches is logged several times, and a center only ever moves by winning points.
-    logged = VersionedTable(spark, f"{folder}/days").read_log().groupBy("arrived_day", "cluster_id")
-    return logged.agg(F.max_by("center", "n_points").alias("center"), F.max("n_points").alias("n_points"))
+    def absorb(self, arrived: PointSet, date: dt.date) -> _Day:
+        """Take in the points of ``date``, which either continues this day or opens a later one."""
+        day = self if date == self.date else _Day(date, self.date, self.means.centers, self.means)
+        return day._replace(means=day.means.absorb(arrived, F.col("arrived_day") == date, day.morning))
+
+    def save(self, table: VersionedTable, version: int) -> None:
+        if self.date:
+            self.means.centers.save(table, version, _DAYS, self.means.n_points, self.date, self.previous)
+        else:
+            table.write_rows([], _DAYS, version)

@@ -2,56 +2,53 @@
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import attrgetter
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.functions.dates import utc_day
-from fitloom.operators.descent import State, UpdateRule, checked
-from fitloom.operators.feed import as_first_versions, latest_versions, version
+from fitloom.operators.descent import SAVED_STEP_SCHEMA, State, Step, UpdateRule, checked
+from fitloom.operators.feed import as_first_versions, latest_versions
 from fitloom.operators.least_squares import best_weights
-from fitloom.operators.moments import Moments, packed_size, sum_moments
-from fitloom.operators.side_tables import broadcast_if_small, collect_model
+from fitloom.operators.moments import Moments, combined, packed_size, sum_moments, total_of_parts
+from fitloom.operators.side_tables import in_pages, rows_per_page
 from fitloom.operators.validation import add_intercept, assemble_examples, usable_examples
-from fitloom.sources.versioned import VersionedTable
+from fitloom.sources.keyed import KeyedTable, KeyedVersion
+from fitloom.sources.small_tables import small_table
+from fitloom.sources.versioned import Snapshots, VersionedTable
 from fitloom.streaming.runtime import for_each_batch, unique_messages
+from fitloom.workspace import materialize
 
-_HISTORY = "arrived_day date, batch_rows bigint, cost double, weights array<double>, moments array<double>"
-_FIT = "weights array<double>, n_examples bigint, cost double, moments array<double>, retracted array<double>"
-
-# Subtracting sums leaves rounding errors in proportion to what was subtracted. They stay near the last digit until
-# that is this many times what remains; then the sums are taken afresh.
-_MAX_RETRACTED_RATIO = 16
+# A day's step with its moments. ``entry`` is the number of log entries that were written before it.
+_DAY = f"arrived_day date, {SAVED_STEP_SCHEMA}, factor binary, entry bigint"
+_FIT = "weights array<double>, n_examples bigint, cost double"
 
 
 def learn_daily(feed: DataFrame, width: int, rule: UpdateRule, folder: str, every: str | None = None) -> StreamingQuery:
-    """Train from zero weights with each UTC day of ``arrived_at`` as one mini-batch, and publish ``history``.
+    """Train from zero weights with each UTC day of ``arrived_at`` as one mini-batch. See :func:`read_daily_history`.
 
-    The table has a row for each day with usable messages: ``batch_rows``, the ``cost`` before the update and the
-    ``weights`` after it. The newest day's row changes until the day is complete. Every row keeps its day's
-    ``moments``, and the steps are replayed from these, so neither the cut into micro-batches nor their order matters.
+    A micro-batch builds on the two newest days alone, however old the stream is. A message of an earlier day makes it
+    repeat the steps from that day on, from their saved moments, so neither the cut into batches nor their order
+    matters.
     """
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, f"{folder}/history")
-        parts = sum_moments(batch, width + 1, ["arrived_day"])
-        if batch_id:
-            parts = parts.union(table.read(batch_id - 1).select("arrived_day", "moments"))
-        days = {}
-        for day, packed in collect_model(parts, packed_size(width + 1)):
-            days[day] = days.get(day, 0) + np.array(packed)
-
-        state, rows = State.at(np.zeros(width + 1)), []
-        for day in sorted(days):
-            measured = checked(Moments.unpack(days[day]).measure(state.weights))
-            state = rule(state, measured)
-            rows.append((day, measured.n_rows, measured.cost, state.weights, days[day]))
-        table.write_rows(rows, _HISTORY, batch_id)
-
     live = usable_examples(feed.where(~F.col("withdrawn")), width)
     dated = live.select("message_id", utc_day("arrived_at").alias("arrived_day"), "target", "features")
-    return for_each_batch(add_intercept(unique_messages(dated)), update, folder, every)
+    learner = _DailyLearner(feed.sparkSession, width + 1, rule, folder)
+    return for_each_batch(add_intercept(unique_messages(dated)), learner.update, folder, every)
+
+
+def read_daily_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For each ``arrived_day`` with usable messages: ``batch_rows``, the ``cost`` before and the ``weights`` after.
+
+    The newest day's row changes until the day is complete.
+    """
+    return _all_days(spark, folder, None, ["batch_rows", "cost", "weights"])
 
 
 def keep_best_fit(
@@ -59,74 +56,111 @@ def keep_best_fit(
 ) -> StreamingQuery:
     """Keep the table ``fit`` at the least-squares fit to the current version of every example.
 
-    The stored ``examples`` are the first versions and must not change while the job is in use. The table has one row,
-    with ``weights``, ``n_examples`` and ``cost``; the first and the last are null while no example is usable. Order
-    and repeats of messages do not matter.
+    The stored ``examples`` are the first versions, and are read on the first run only. The table has one row, with
+    ``weights``, ``n_examples`` and ``cost``; the first and the last are null while no example is usable. Order and
+    repeats of messages do not matter.
     """
-    fit = _MaintainedFit(as_first_versions(examples), width, folder)
-    fit.start()
-    return for_each_batch(feed.select(*fit.columns), fit.update, folder, every)
+    stored = as_first_versions(examples)
+    fit = _MaintainedFit(examples.sparkSession, width, folder)
+    fit.start(stored)
+    return for_each_batch(feed.select(*stored.columns), fit.update, folder, every)
+
+
+class _DailyLearner:
+    """Closed days go to the log ``days``, and the two newest, of which the last is still open, to ``newest_days``."""
+
+    def __init__(self, spark: SparkSession, width: int, rule: UpdateRule, folder: str):
+        self._width, self._rule, self._folder = width, rule, folder
+        self._log = VersionedTable(spark, f"{folder}/days")
+        self._newest = Snapshots(spark, f"{folder}/newest_days")
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        newest = self._newest.read_rows(batch_id - 1) if batch_id else []
+        sums = sum_moments(batch, self._width, "arrived_day").withColumnRenamed("n_rows", "batch_rows")
+        arrived = self._by_day(materialize(sums))
+        if first := next(arrived, None):
+            if newest and first.arrived_day < newest[-1].arrived_day:
+                known = materialize(_all_days(self._log.spark, self._folder, batch_id - 1))
+                is_earlier = F.col("arrived_day") < first.arrived_day
+                before = known.where(is_earlier).orderBy(F.desc("arrived_day")).take(1)
+                reopened = self._by_day(known.where(~is_earlier))
+            else:
+                before, reopened = newest[:-1], newest[-1:]
+            state = State.after(before[0]) if before else State.at(np.zeros(self._width))
+            parts = heapq.merge(reopened, [first], arrived, key=attrgetter("arrived_day"))
+            newest = self._close_days(before, self._steps(state, parts), newest[-1].entry if newest else 0)
+        self._newest.write_rows(newest, _DAY, batch_id)
+
+    def _by_day(self, days: DataFrame) -> Iterator[Row]:
+        return chain.from_iterable(in_pages(days, "arrived_day", packed_size(self._width)))
+
+    def _steps(self, state: State, parts: Iterable[Row]) -> Iterator[tuple]:
+        for day, rows in groupby(parts, attrgetter("arrived_day")):
+            moments = combined([Moments.unpack(row.batch_rows, row.factor, self._width) for row in rows])
+            measured = checked(moments.measure(state.weights))
+            state = self._rule(state, measured)
+            yield day, *Step(measured, state).saved_row(), moments.pack()[1]
+
+    def _close_days(self, before: list[Row], days: Iterator[tuple], entry: int) -> list[tuple]:
+        """Log all days but the last, a page at a time from ``entry`` on, and return the two newest."""
+        newest, page = [*(row[:-1] for row in before), next(days)], []
+        for day in chain(days, [None]):
+            if day:
+                page.append((*newest[-1], entry))
+                newest = [newest[-1], day]
+            if page and (not day or len(page) == rows_per_page(packed_size(self._width))):
+                self._log.write_rows(page, _DAY, entry)
+                page, entry = [], entry + 1
+        return [(*day, entry) for day in newest]
+
+
+def _all_days(spark: SparkSession, folder: str, batch_id: int | None, columns: list[str] | None = None) -> DataFrame:
+    """Every day as it stood after a micro-batch, by default the last. A day that was repeated counts as logged last."""
+    snapshots = VersionedTable(spark, f"{folder}/newest_days")
+    batch_id = max(snapshots.versions(), default=0) if batch_id is None else batch_id
+    days, n_entries = snapshots.read(batch_id), max((row.entry for row in snapshots.read_rows(batch_id)), default=0)
+    if n_entries:
+        days = days.union(VersionedTable(spark, f"{folder}/days").read_log(stop=n_entries))
+    latest = F.max_by(F.struct(*(columns or days.columns[1:])), "entry").alias("latest")
+    return days.groupBy("arrived_day").agg(latest).select("arrived_day", "latest.*")
 
 
 class _MaintainedFit:
-    """The moments of the current versions, adjusted for each micro-batch by the versions that it adds and retracts.
+    """The current version of every example in buckets, and the moments of each bucket.
 
-    Version ``n`` of ``fit`` holds them after ``n`` micro-batches, and entry ``n`` of ``messages`` the latest message
-    of each example in micro-batch ``n``. The stored examples are only searched, never rewritten.
+    A micro-batch rewrites the buckets that it touches and takes their moments afresh. Nothing is ever subtracted, so a
+    withdrawn example leaves no trace, however large it was. Version ``n`` of each table follows ``n`` micro-batches.
     """
 
-    def __init__(self, stored: DataFrame, width: int, folder: str):
-        self.columns = stored.columns
-        self._stored = stored
+    def __init__(self, spark: SparkSession, width: int, folder: str):
         self._width = width
-        self._fits = VersionedTable(stored.sparkSession, f"{folder}/fit")
-        self._messages = VersionedTable(stored.sparkSession, f"{folder}/messages")
-        self._nothing = np.zeros(packed_size(width + 1))
+        self._current = KeyedTable(spark, f"{folder}/current", "example_id")
+        self._moments = Snapshots(spark, f"{folder}/moments")
+        self._fits = Snapshots(spark, f"{folder}/fit")
 
-    def start(self) -> None:
+    def start(self, stored: DataFrame) -> None:
         if not self._fits.versions():
-            self._publish(0, self._total(self._stored), self._nothing)
+            self._publish(0, self._by_bucket(self._current.create(stored, stored.count(), number=0)))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._messages.write(latest_versions(batch), version=batch_id)
-        arrived = self._messages.read(batch_id)
-        earlier = self._stored.unionByName(self._messages.read_log(stop=batch_id)) if batch_id else self._stored
-
-        changes = self._live_moments(self._changed_versions(earlier, arrived), ["is_added"])
-        sums = {is_added: np.array(packed) for is_added, packed in changes.collect()}
-        added, removed = sums.get(True, self._nothing), sums.get(False, self._nothing)
-        before = self._fits.read(batch_id).first()
-        with np.errstate(invalid="ignore"):
-            packed, retracted = np.array(before.moments) + added - removed, np.array(before.retracted) + removed
-
-        remaining, gone = (Moments.unpack(sums).products.diagonal() for sums in (packed, retracted))
-        if not np.all(gone <= _MAX_RETRACTED_RATIO * remaining):
-            messages = self._messages.read_log(stop=batch_id + 1)
-            untouched = self._stored.join(broadcast_if_small(messages.select("example_id")), "example_id", "anti")
-            packed, retracted = self._total(untouched.unionByName(latest_versions(messages))), self._nothing
-        self._publish(batch_id + 1, packed, retracted)
-
-    def _changed_versions(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-        """For each example with a newer message, that message (``is_added``) and the version that it replaces."""
-        rivals = earlier.join(broadcast_if_small(arrived.select("example_id")), "example_id", "semi")
-        both = rivals.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
-        content = F.struct("message_id", "withdrawn", "target", "features")
-        compared = both.groupBy("example_id").agg(
-            F.max_by(content, F.when(~F.col("is_new"), version())).alias("old"),
-            F.max_by(content, version()).alias("new"),
-        )
-        changed = compared.where("NOT (new.message_id <=> old.message_id)")
-        signed = changed.selectExpr("stack(2, true, new, false, old) AS (is_added, content)")
-        return signed.select("is_added", "content.*")
-
-    def _live_moments(self, versions: DataFrame, by: list[str]) -> DataFrame:
-        return sum_moments(assemble_examples(versions.where(~F.col("withdrawn")), self._width), self._width + 1, by)
-
-    def _total(self, versions: DataFrame) -> np.ndarray:
-        return np.array(self._live_moments(versions, []).first().moments)
-
-    def _publish(self, number: int, packed: np.ndarray, retracted: np.ndarray) -> None:
-        moments = Moments.unpack(packed)
-        weights = best_weights(moments) if moments.n_rows and np.isfinite(packed).all() else None
+        before = self._current.at(batch_id)
+        touched = before.touched_by(batch)
+        after = self._current.replace(before, touched, latest_versions(before.read(touched).unionByName(batch)))
+        if len(after) == len(before):
+            # These numbers were collected within the size bound.
+            outdated = F.broadcast(small_table(self._moments.spark, zip(touched), "bucket int"))
+            moments = self._moments.read(batch_id).join(outdated, "bucket", "anti")
+            self._publish(after.number, moments.union(self._by_bucket(after, touched)))
+        else:
+            self._publish(after.number, self._by_bucket(after))
+
+    def _by_bucket(self, version: KeyedVersion, buckets: list[int] | None = None) -> DataFrame:
+        live = version.read(buckets).where(~F.col("withdrawn")).withColumn("bucket", version.bucket())
+        return sum_moments(assemble_examples(live, self._width), self._width + 1, "bucket")
+
+    def _publish(self, number: int, by_bucket: DataFrame) -> None:
+        self._moments.write(by_bucket, number)
+        moments = total_of_parts(self._moments.read(number), self._width + 1)
+        weights = best_weights(moments) if moments.n_rows and np.isfinite(moments.factor).all() else None
         cost = None if weights is None else moments.measure(weights).cost
-        self._fits.write_rows([(weights, moments.n_rows, cost, packed, retracted)], _FIT, number)
+        self._fits.write_rows([(weights, moments.n_rows, cost)], _FIT, number)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fitloom.sources.versioned import VersionedTable
+from fitloom.sources.versioned import Snapshots
 
 # A message counts once however late its repeat is, so state cannot expire and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -48,9 +48,10 @@ def append_to_table(
 
 def keep_current(figures: DataFrame, folder: str, name: str, every: str | None) -> StreamingQuery:
     """Publish the whole result of a streaming aggregation as the table ``name`` after every micro-batch."""
+    table = Snapshots(figures.sparkSession, f"{folder}/{name}")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(batch.sparkSession, f"{folder}/{name}").write(batch, version=batch_id)
+        table.write(batch, version=batch_id)
 
     return _start(figures, figures.writeStream.outputMode("complete").foreachBatch(publish), folder, every)
 

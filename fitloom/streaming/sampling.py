@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fitloom.functions.tickets import ticket
 from fitloom.operators.ordering import take_first
 from fitloom.operators.sampling import DEFAULT_SEED
-from fitloom.sources.versioned import VersionedTable
+from fitloom.sources.versioned import Snapshots
 from fitloom.streaming.runtime import for_each_batch
 
 
@@ -23,9 +23,9 @@ def keep_sample(
     """
     if n < 1:
         raise ValueError(f"a sample needs at least one row, not {n}")
+    table = Snapshots(rows.sparkSession, f"{folder}/sample")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, f"{folder}/sample")
         if batch_id:
             held = table.read(batch_id - 1)
             n_held, highest = held.agg(F.count("*"), F.max(ticket(key, seed))).first()

@@ -49,7 +49,22 @@ def half_mean_square(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float
 
 
 def best_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return np.linalg.lstsq(x, y, rcond=None)[0]
+    """The shortest best fit. A second solve for what is left restores the digits that columns of mixed units cost."""
+    first = np.linalg.lstsq(x, y, rcond=None)[0]
+    return first + np.linalg.lstsq(x, y - x @ first, rcond=None)[0]
+
+
+def influential(x: np.ndarray, y: np.ndarray) -> dict[int, tuple[float, float, float]]:
+    """By refitting without each row: the residual, left-out residual and Cook's distance of those above 4 / n."""
+    weights, found = best_fit(x, y), {}
+    scale = x.shape[1] * np.sum((x @ weights - y) ** 2) / (len(y) - x.shape[1])
+    for row in range(len(y)):
+        others = np.delete(x, row, axis=0)
+        sizes = np.abs(others).max(axis=0).clip(1e-300)
+        refit, _, rank, _ = np.linalg.lstsq(others / sizes, np.delete(y, row), rcond=None)
+        if rank == x.shape[1] and (influence := np.sum((x @ (refit / sizes - weights)) ** 2) / scale) > 4 / len(y):
+            found[row] = float(x[row] @ weights - y[row]), float(x[row] @ (refit / sizes) - y[row]), float(influence)
+    return found
 
 
 def full_batch_sgd(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:

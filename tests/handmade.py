@@ -45,6 +45,29 @@ BAD_LINES = [
     "1,2\N{LINE SEPARATOR}",
 ]
 
+# From the features and targets of a harmless problem with five columns to those of an awkward one.
+AWKWARD_PROBLEMS = {
+    "one row": lambda x, y: (x[:1], y[:1]),
+    "fewer rows than features": lambda x, y: (x[:3], y[:3]),
+    "zero column": lambda x, y: (x * [1, 1, 0, 1, 1], y),
+    "constant column": lambda x, y: (np.column_stack([x[:, :4], np.full(len(x), 0.3)]), y),
+    "dependent column": lambda x, y: (np.column_stack([x[:, :4], x[:, 1] - 0.7 * x[:, 2]]), y),
+    "mixed units": lambda x, y: (x * [1, 1e-6, 1e5, 1, 1], y),
+    "large offset": lambda x, y: (x + [0, 1e5, 0, 0, 0], y),
+    "large targets": lambda x, y: (x, y + 1e7),
+    "steep slope": lambda x, y: (x, y + 1e7 * x[:, 2]),
+}
+
+
+def random_problem(n_rows: int, width: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(seed)
+    x = np.column_stack([np.ones(n_rows), random.normal(0, width**-0.5, (n_rows, width - 1))])
+    return x, x @ random.normal(size=width) + random.normal(0, 0.1, n_rows)
+
+
+def awkward_problem(name: str) -> tuple[np.ndarray, np.ndarray]:
+    return AWKWARD_PROBLEMS[name](*random_problem(40, 5))
+
 
 def write(folder: Path, rows: dict[str, list[tuple]]) -> str:
     """Every table as a Parquet file; those without an entry in ``rows`` are empty."""

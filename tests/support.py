@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import tempfile
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.plans.tables import SCHEMAS
-
 NAN, INF = math.nan, math.inf
 
 
@@ -33,17 +37,17 @@ def local_session() -> SparkSession:
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
@@ -77,6 +81,31 @@ def failing_once(df: DataFrame) -> DataFrame:
     return df.mapInArrow(deliver, df.schema)
 
 
+@contextmanager
+def measured_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, what its tasks read, wrote and shuffled, according to an event log of its own."""
+    jvm, context, work = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", jvm.scala.Option.empty(), place, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "work").read_text().splitlines())
+    for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        shuffle = task["Shuffle Write Metrics"]
+        work.update(read=task["Input Metrics"]["Records Read"], written=task["Output Metrics"]["Records Written"])
+        work.update(shuffled=shuffle["Shuffle Records Written"], shuffled_bytes=shuffle["Shuffle Bytes Written"])
+    assert work["read"]
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

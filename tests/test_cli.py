@@ -4,7 +4,8 @@ import pytest
 
 from fitloom.cli import main
 from fitloom.jobs.outputs import read_output
-from fitloom.streaming.clustering import read_lines
+from fitloom.streaming.clustering import read_daily_centers, read_lines
+from fitloom.streaming.regression import read_daily_history
 from fitloom.streaming.scoring import read_predictions
 from tests.support import column
 
@@ -27,14 +28,16 @@ def run(spark, odd_tables, tmp_path, output):
     [
         ("validate {examples} {output}", "quarantine", 14),
         ("train {examples} {output} --optimizer adagrad --rate 1 --steps 4 --block-size 2 --momentum 0", "history", 5),
+        ("train {examples} {output} --optimizer adagrad_seeded --loss huber --steps 2", "history", 3),
+        ("train-scaled {examples} {output} --rate 0.1 --steps 9", "model", 1),
+        ("train-sparse {examples} {output} --levels 4", "path", 4),
+        ("cluster-tree {points} {output} --depth 1 --rounds 2", "tree", 3),
         ("kmeans {points} {output} --clusters 3 --rounds 2 --seed 1", "centers", 3),
         ("kmeans-files {files} {output} --clusters 3 --rounds 2 --strict", "trace", 9),
         ("export-clusters {points} {start_centers} {output} --rounds 1", "points", 55),
         ("query aggregate_rows {tables} {output}", "aggregate_rows", 8),
         ("stream-drift {points} {start_centers} {output}", "drift", 7),
-        ("stream-kmeans {points} {start_centers} {output}", "days", 20),
         ("stream-cost {example_feed} {trial_weights} {output}", "daily_cost", 10),
-        ("stream-learn {example_feed} {output} --features 8", "history", 6),
         ("stream-best-fit {example_feed} {examples} {output}", "fit", 1),
         ("stream-sample {example_feed} {output} --rows 7", "sample", 7),
     ],
@@ -45,6 +48,23 @@ def test_command_publishes_its_table(spark, run, output, line, table, n_rows):
     assert read_output(spark, output, table).count() == n_rows
 
 
+def test_daily_streams(spark, run, output):
+    run("stream-kmeans {points} {start_centers} {output}/centers")
+    run("stream-learn {example_feed} {output}/model --features 8")
+    assert read_daily_centers(spark, f"{output}/centers").count() == 20
+    assert read_daily_history(spark, f"{output}/model").count() == 6
+
+
+def test_training_takes_a_loss_a_rule_and_an_initializer_from_any_module(spark, run, output):
+    own = "--loss fitloom.operators.block_losses:ranking_loss --optimizer fitloom.operators.descent:StandardAdagrad"
+    own += " --batch-fraction 1"
+    run("train {examples} {output} --steps 1 --rate 0.5 --initializer fitloom.operators.descent:zero_start " + own)
+    model = read_output(spark, output, "model").first()
+    assert model.n_examples == 6 and [abs(weight) for weight in model.weights[1:]] == pytest.approx([0.5] * 8, abs=1e-5)
+    with pytest.raises(SystemExit, match="neither"):
+        run("train {examples} {output} --loss unknown")
+
+
 def test_noisy_line_recovers_the_given_line(spark, run, output):
     run("noisy-line 2000 {output} --intercept -2 --slope 4 --steps 300 --batch-fraction 0.2 --seed 5 --train-seed 6")
     coefficients = read_output(spark, output, "coefficients")

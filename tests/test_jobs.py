@@ -1,23 +1,39 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.errors import DivergedError, InvalidInputError
-from fitloom.jobs.clustering import cluster_and_export, cluster_table, kmeans_file_job, resumable_kmeans
+from fitloom.jobs.clustering import (
+    cluster_and_export,
+    cluster_table,
+    cluster_tree_job,
+    kmeans_file_job,
+    resumable_kmeans,
+)
 from fitloom.jobs.outputs import read_output
 from fitloom.jobs.predictions import PredictionTable
-from fitloom.jobs.training import Schedule, compare_optimizers, resumable_training, training_job
+from fitloom.jobs.training import (
+    Schedule,
+    compare_optimizers,
+    resumable_training,
+    scaled_training_job,
+    sparse_model_job,
+    training_job,
+)
 from fitloom.jobs.validation import validate_examples
 from fitloom.operators.descent import Adagrad, Sgd, zero_start
 from fitloom.operators.minibatch import MiniBatches
 from fitloom.operators.rows import by_position
 from fitloom.operators.training import train_model
 from fitloom.plans import clustering_sql, evaluation_sql
-from fitloom.plans.tables import load, start_centers, training_examples, trial_models, usable_points
+from fitloom.plans.tables import SCHEMAS, load, start_centers, training_examples, trial_models, usable_points
+from fitloom.sources import keyed
+from fitloom.sources.small_tables import small_table
 from tests import brute_force as plain
-from tests.support import assert_matches_sql, assert_same_rows, column
+from tests.support import assert_matches_sql, assert_same_rows, column, measured_work
 
 
 def spoil_version(table: str, version: int) -> None:
@@ -57,6 +73,29 @@ def test_training_job_publishes_its_report_history_and_model(spark, odd_tables,
     assert_same_rows(read_output(spark, output, "model").collect(), expected)
 
 
+def test_seeded_adagrad_starts_from_the_initializer_for_the_next_seed(spark, odd_tables, output):
+    examples, schedule = load(spark, odd_tables, "examples"), Schedule(steps=1, batch_fraction=1.0, seed=2)
+    history = training_job(
+        examples, 8, output, "adagrad_seeded", 1.0, schedule, initializer=lambda width, seed: seed + np.arange(width)
+    )
+    _, x, y = plain.design(plain.read(odd_tables, "examples"))
+    start = 2 + np.arange(9)
+    assert column(history, "delta")[1] == pytest.approx(-(x @ start - y) @ x / len(y) / (2**0.5 * (start + 1)))
+
+
+def test_the_scaled_model_is_saved_in_the_original_units(spark, odd_tables, output):
+    scaled_training_job(load(spark, odd_tables, "examples"), 8, Sgd(0.1, 0.9), 30, output)
+    model = read_output(spark, output, "model").first()
+    _, x, y = plain.design(plain.read(odd_tables, "examples"))
+    assert model.cost == pytest.approx(plain.half_mean_square(x, y, np.array(model.weights)))
+
+
+def test_the_sparse_model_is_saved_with_its_penalty(spark, odd_tables, output):
+    path = sparse_model_job(load(spark, odd_tables, "examples"), 8, "example_id", output, n_levels=3).collect()
+    best = min(path, key=lambda row: row.holdout_cost)
+    assert read_output(spark, output, "model").collect() == [(best.weights, best.penalty, best.holdout_cost)]
+
+
 def test_a_diverging_job_publishes_no_model(spark, odd_tables, output):
     with pytest.raises(DivergedError):
         training_job(load(spark, odd_tables, "examples"), 8, output, rate=1e9)
@@ -81,6 +120,9 @@ def test_training_resumes_after_a_half_saved_step(spark, odd_tables, output):
 
     resumable_training(batches, 9, rule, 5, output)
     spoil_version(f"{output}/steps", 5)
+    with measured_work(spark) as work:
+        resumable_training(batches, 9, rule, 6, output, initializer=no_start)
+    assert work["read"] < 2 * 77
     assert_same_rows(resumable_training(batches, 9, rule, 9, output, initializer=no_start).collect(), unbroken)
     assert_same_rows(resumable_training(batches, 9, rule, 3, output, initializer=no_start).collect(), unbroken[:4])
 
@@ -115,6 +157,16 @@ def test_an_export_has_a_folder_for_each_cluster_and_replaces_the_last(spark, od
     assert set(column(exported, "cluster_id")) == clusters
     folders = {path.name for path in Path(output).glob("points/v00000001-*/cluster_id=*")}
     assert folders == {f"cluster_id={cluster}" for cluster in clusters}
+    current = Path(output, "points", Path(output, "points", "_CURRENT").read_text())
+    assert sorted(pq.read_table(current)["point_id"].to_pylist()) == sorted(column(points, "point_id"))
+
+
+def test_every_usable_point_is_written_with_its_leaf(spark, odd_tables, output):
+    tree = cluster_tree_job(load(spark, odd_tables, "points"), "point_id", 16, output, depth=2, n_rounds=2)
+    assert_same_rows(read_output(spark, output, "tree").collect(), tree.collect())
+    by_leaf = read_output(spark, output, "points").groupBy("node_id").agg(F.expr("avg(features[0])"), F.count("*"))
+    assert_same_rows(by_leaf.collect(), tree.where("is_leaf").selectExpr("node_id", "center[0]", "n_points").collect())
+    assert read_output(spark, output, "input_report").collect() == [(65, 55, 10)]
 
 
 def test_clustering_a_table_reports_what_it_set_aside(spark, odd_tables, output):
@@ -163,3 +215,15 @@ def test_predictions_do_not_depend_on_the_order_of_merges(spark, odd_tables, out
     files = set(Path(output).rglob("*"))
     assert not table.merge(feed)
     assert set(Path(output).rglob("*")) == files
+
+
+def test_a_small_merge_reads_and_writes_one_bucket_however_many_came_before(spark, odd_tables, output, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 200)
+    table = PredictionTable(output, trial_models(spark, odd_tables), 8)
+    table.load(spark.range(3000).selectExpr("id AS example_id", "array_repeat(0D, 8) AS features"))
+    for number in range(20):
+        message = (number, 7 * number, None, None, None, False, None, [1.0] * 8)
+        with measured_work(spark) as work:
+            assert table.merge(small_table(spark, [message], SCHEMAS["example_feed"]))
+        assert 100 < work["written"] < 300 and work["read"] < 4 * work["written"]
+    assert table.read().agg(F.count("*"), F.count("message_id")).collect() == [(6000, 40)]

@@ -43,13 +43,13 @@ def test_trace_worked_by_hand(spark):
 
 
 def test_a_cluster_without_points_is_gone_and_the_others_keep_their_ids(spark, any_size):
-    fitted = kmeans_fit(as_points(spark, SIX_POINTS), "id", as_centers(spark, [[0, 0], [100, 100], [10, 10]]), 2, 2)
+    fitted = kmeans_fit(as_points(spark, SIX_POINTS), as_centers(spark, [[0, 0], [100, 100], [10, 10]]), 2, 2)
     assert_same_rows(fitted.collect(), [(0, [2 / 3, 2 / 3], 3), (2, [32 / 3, 32 / 3], 3)])
 
 
 def test_ties_go_to_the_lowest_id_and_unusable_points_to_none(spark, any_size):
     points = as_points(spark, [None, [1, 0], [5, 4], [1], [NAN, 0], [0, 0]])
-    assigned = assign_clusters(points, "id", as_centers(spark, [[2, 0], [0, 0], [2, 0]]), 2).drop("features")
+    assigned = assign_clusters(points, as_centers(spark, [[2, 0], [0, 0], [2, 0]]), 2).drop("features")
     expected = [(0, None, None), (1, 0, 1.0), (2, 0, 5.0), (3, None, None), (4, None, None), (5, 1, 0.0)]
     assert_same_rows(assigned.collect(), expected)
 

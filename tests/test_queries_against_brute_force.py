@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from fitloom.errors import InvalidInputError
+from fitloom.operators import side_tables
 from fitloom.plans import clustering, datasets, evaluation, preparation, regression, samples
 from tests import brute_force as plain
 from tests.support import assert_same_rows, column, data_dir
@@ -285,3 +286,129 @@ def test_kmeans_minibatch(spark, any_tables):
     ]
     assert_same_rows(clustering.kmeans_minibatch(spark, any_tables).collect(), expected)
     assert squares.sum() <= 1.25 * plain.nearest(points, start | plain.lloyd(points, start, 1)[0][0])[1].sum()
+
+
+@pytest.mark.parametrize("query", [clustering.kmeans_minibatch, samples.cluster_sample])
+def test_draws_with_centers_beyond_the_size_bound(spark, odd_tables, monkeypatch, query):
+    expected = query(spark, odd_tables).collect()
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", 40)
+    assert_same_rows(query(spark, odd_tables).collect(), expected)
+
+
+def huber(x, y, weights):
+    """The mean loss and the summed gradient."""
+    residuals = x @ weights - y
+    losses = np.where(abs(residuals) <= 1, residuals**2 / 2, abs(residuals) - 0.5)
+    return float(losses.mean()), residuals.clip(-1, 1) @ x
+
+
+def test_custom_training_job(spark, any_tables):
+    _, x, y = examples(any_tables)
+    weights, change, expected = np.random.RandomState(123).standard_normal(9), 0, []
+    for step in range(200):
+        batch = batch_rows(len(y), 123, step) if step else np.arange(len(y))
+        cost, gradient = huber(x[batch], y[batch], weights)
+        change = step and 0.9 * change - gradient / math.sqrt(len(batch) * step * len(y) / 10)
+        weights = weights + change
+        expected += [(step, pos, len(batch), cost, float(gradient[pos]), float(weights[pos])) for pos in range(9)]
+    assert_same_rows(regression.custom_training_job(spark, any_tables).collect(), expected)
+
+    best = plain.best_fit(x, y)
+    for _ in range(100):
+        best -= np.linalg.solve(x.T @ x, huber(x, y, best)[1])
+    assert huber(x, y, weights)[0] <= (1.0005 + 300 / len(y)) * huber(x, y, best)[0]
+
+
+def test_scaled_training_job(spark, any_tables):
+    points = [row for row in plain.read(any_tables, "points") if plain.is_vector(row["features"], 16)]
+    inputs = np.array([[*row["features"][:15], row["arrived_at"].timestamp()] for row in points])
+    y, means, stds = np.array([row["features"][15] for row in points]), inputs.mean(axis=0), inputs.std(axis=0)
+    x, weights, change = (inputs - means) / stds, np.zeros(16), 0
+    for step in range(1, 200):
+        change = 0.9 * change - 0.1 * (x @ weights - y + y.mean()) @ x / len(y) / math.sqrt(step)
+        weights = weights + change
+    shared = len(y), float(y.mean() - weights / stds @ means), plain.half_mean_square(x, y - y.mean(), weights)
+    expected = [(pos, *own, *shared) for pos, own in enumerate(zip(means, stds, weights, weights / stds))]
+    assert_same_rows(regression.scaled_training_job(spark, any_tables).collect(), expected)
+
+
+@pytest.mark.parametrize("scale", [None, "sf0.001", "sf0.1"])
+def test_sparse_model_job_meets_the_conditions_of_an_optimum(spark, odd_tables, scale):
+    folder = data_dir(scale) if scale else odd_tables
+    rows = [[1, *(row["features"] or []), row["target"]] for row in plain.read(folder, "wide_examples")]
+    values = np.array([row for row in rows if plain.is_vector(row, 258)])
+    held_out, (x, y) = values[::5], np.hsplit(np.delete(values, np.s_[::5], axis=0), [257])
+    largest = np.abs((x - x.mean(axis=0)).T @ (y - y.mean()) / len(y)).max()
+    levels = regression.sparse_model_job(spark, folder).toPandas().sort_values("pos").groupby("level")
+    for level, own in levels:
+        weights, penalty = own.weight.to_numpy(), largest / 2**level
+        gradient = (x @ weights - y[:, 0]) @ x / len(y)
+        wanted = np.where(weights != 0, -penalty * np.sign(weights), gradient.clip(-penalty, penalty))
+        assert np.abs(gradient - [0, *wanted[1:]]).max() <= penalty / 100 and (weights == 0).any()
+        cost = plain.half_mean_square(held_out[:, :-1], held_out[:, -1], weights)
+        assert (own.penalty.iloc[0], own.holdout_cost.iloc[0]) == pytest.approx((penalty, cost))
+    assert levels.is_best.all().to_dict() == {n: n == levels.holdout_cost.min().idxmin() for n in range(1, 7)}
+
+
+def test_train_block_loss(spark, any_tables):
+    def shares(scores):
+        return np.exp(scores - scores.max()) / np.exp(scores - scores.max()).sum()
+
+    blocks = []
+    for block in plain.read(any_tables, "example_blocks"):
+        if block["targets"] and len(block["targets"]) == len(block["features"] or []):
+            entries = zip(block["targets"], block["features"])
+            _, x, y = plain.design([{"example_id": 0, "target": y, "features": x} for y, x in entries])
+            blocks += [(x[:, 1:], shares(y))] if len(y) >= 2 else []
+    weights, change = np.zeros(8), 0
+    for step in range(1, 51):
+        change = 0.9 * change - np.mean([(shares(x @ weights) - p) @ x for x, p in blocks], axis=0) / math.sqrt(step)
+        weights = weights + change
+    cost = float(np.mean([-p @ np.log(shares(x @ weights)) for x, p in blocks]))
+    expected = [(pos, weight, len(blocks), cost) for pos, weight in enumerate(weights)]
+    assert_same_rows(regression.train_block_loss(spark, any_tables).collect(), expected)
+
+
+def test_reduce_any_type_equals_updating_one_by_one(spark, any_tables):
+    _, x, y = examples(any_tables)
+    path = [np.zeros(9)]
+    for step, (features, target) in enumerate(zip(x, y), 1):
+        path.append(path[-1] - 0.1 * (features @ path[-1] - target) * features / math.sqrt(step))
+    expected = [(pos, path[-1][pos], np.mean(path[1:], axis=0)[pos], len(y)) for pos in range(9)]
+    assert_same_rows(regression.reduce_any_type(spark, any_tables).collect(), expected)
+
+
+def test_gradient_check(spark, any_tables):
+    (_, x, y), expected = examples(any_tables), []
+    for model_id, weights in plain.vectors(any_tables, "trial_weights", "weights", 9).items():
+        slopes = [(huber(x, y, weights + h)[0] - huber(x, y, weights - h)[0]) / 0.002 for h in np.eye(9) / 1000]
+        for name, sums in {"clipped": huber(x, y, weights)[1], "plain": (x @ weights - y) @ x}.items():
+            for pos, (gradient, slope) in enumerate(zip((sums / len(y)).tolist(), slopes)):
+                agrees = abs(gradient - slope) <= 0.0001 * max(1, abs(slope))
+                expected.append((model_id, name, pos, gradient, slope, agrees))
+    assert {row[1] for row in expected if not row[-1]} == {"plain"}
+    assert_same_rows(evaluation.gradient_check(spark, any_tables).collect(), expected)
+
+
+@pytest.mark.parametrize("scale", [None, "sf0.001"])
+def test_influential_examples(spark, odd_tables, scale):
+    folder = data_dir(scale) if scale else odd_tables
+    ids, x, y = examples(folder)
+    sources = {row["example_id"]: row["source_id"] for row in plain.read(folder, "examples")}
+    expected = [(int(ids[row]), sources[ids[row]], *figures) for row, figures in plain.influential(x, y).items()]
+    assert expected
+    assert_same_rows(evaluation.influential_examples(spark, folder).collect(), expected)
+
+
+def test_cluster_tree_job(spark, any_tables):
+    def nodes(node, points):
+        others = points[(points != points[0]).any(axis=1)]
+        is_leaf, mean = node >= 16 or not len(others), points.mean(axis=0)
+        yield from ((node, pos, mean[pos], len(points), np.sum((points - mean) ** 2), is_leaf) for pos in range(16))
+        if not is_leaf:
+            centers, _ = plain.lloyd(points, {2 * node: points[0], 2 * node + 1: others[0]}, 4)[-1]
+            for child in centers:
+                yield from nodes(child, points[plain.nearest(points, centers)[0] == child])
+
+    _, points, _ = points_and_centers(any_tables)
+    assert_same_rows(clustering.cluster_tree_job(spark, any_tables).collect(), nodes(1, points))

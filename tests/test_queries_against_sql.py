@@ -2,6 +2,7 @@
 
 import pytest
 
+from fitloom.operators import side_tables
 from fitloom.plans import (
     clustering,
     clustering_sql,
@@ -79,3 +80,12 @@ def test_query_matches_its_sql(spark, any_tables, query, sql):
     plan = physical_plan(result)
     assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+WITH_CENTERS = [(query, sql) for query, sql in STATED if query.__module__ == clustering.__name__]
+
+
+@pytest.mark.parametrize(("query", "sql"), WITH_CENTERS, ids=[query.__name__ for query, _ in WITH_CENTERS])
+def test_centers_beyond_the_size_bound_give_the_same_rows(spark, odd_tables, monkeypatch, query, sql):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", 40)
+    assert_matches_sql(query(spark, odd_tables), odd_tables, sql)

@@ -12,6 +12,11 @@ FAILING = [
     samples.sample_n,
     regression.sgd_training_job,
     regression.adagrad_training_job,
+    regression.custom_training_job,
+    regression.scaled_training_job,
+    regression.sparse_model_job,
+    regression.train_block_loss,
+    regression.reduce_any_type,
     regression.noisy_line_job,
     regression.compare_optimizers,
     regression.training_history,
@@ -26,6 +31,7 @@ FAILING = [
     regression.fit_and_score,
     evaluation.linreg_cost,
     evaluation.approx_cost,
+    evaluation.gradient_check,
     evaluation.cross_validation,
     evaluation.holdout_evaluation,
 ]
@@ -51,9 +57,11 @@ WITHOUT_ROWS = [
     regression.least_squares_fit,
     evaluation.approx_residual_quantiles,
     evaluation.bootstrap_weights,
+    evaluation.influential_examples,
     evaluation.settings_sweep,
     evaluation.upsert_predictions,
     clustering.cluster_embeddings,
+    clustering.cluster_tree_job,
     clustering.kmeans_init,
     clustering.kmeans_per_source,
     clustering.cluster_label_agreement,

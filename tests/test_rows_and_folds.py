@@ -1,4 +1,6 @@
+import operator
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from fitloom.operators.folds import (
     group_chunks,
     group_collect,
     reduce_rows,
+    reduce_values,
     row_by_row,
     vector_mean,
     vector_sum,
@@ -54,7 +57,32 @@ def test_reduce_rows_keeps_the_order_through_every_level(spark, monkeypatch, n_r
     assert column(joined, "value") == ["".join(map(str, reversed(range(n_rows))))]
 
 
+def test_reduce_rows_takes_decimals_and_maps_through_every_level(spark, monkeypatch):
+    monkeypatch.setattr(folds, "_RUN_LENGTH", 7)
+    rows, large = spark.range(400).repartition(4), F.expr("cast(99999000 + id + 0.25 AS decimal(10, 2))")
+    assert column(reduce_rows(rows, large, operator.add, "id"), "value") == [Decimal("39999679900.00")]
+    assert reduce_rows(rows, large, operator.add, "id", result_type="decimal(14,2)").dtypes[0][1] == "decimal(14,2)"
+    merged = reduce_rows(rows, F.create_map(-F.col("id"), "id"), F.map_concat, "id")
+    assert column(merged.select(F.map_values("value").alias("value")), "value") == [list(range(400))]
+
+
+@pytest.mark.parametrize(("n_rows", "fan_in"), [(1, 2), (25_000, 2), (25_000, 256)])
+def test_reduce_values_keeps_the_order_despite_lost_tasks(spark, monkeypatch, n_rows, fan_in):
+    def as_tuples(batch):
+        return (((row["row_idx"], row["id"]),) for row in batch.to_pylist())
+
+    def finish(pairs):
+        return pa.record_batch({"pairs": [pairs]})
+
+    monkeypatch.setattr(folds, "_MERGE_FAN_IN", fan_in)
+    rows, schema = failing_once(spark.range(n_rows).repartition(4)), "pairs array<array<bigint>>"
+    joined = reduce_values(rows, as_tuples, operator.add, finish, schema, -F.col("id"))
+    assert column(joined, "pairs") == [[[place, n_rows - 1 - place] for place in range(n_rows)]]
+
+
 def test_reduce_rows_fails_on_no_rows(spark):
+    with pytest.raises(EmptyInputError):
+        reduce_values(spark.range(0), pa.RecordBatch.to_pylist, operator.or_, pa.record_batch, "id bigint", "id")
     with pytest.raises(EmptyInputError):
         reduce_rows(spark.range(0), F.col("id"), F.greatest, "id")
 
@@ -116,6 +144,14 @@ def test_group_chunks(lopsided):
     assert_same_rows(group_chunks(rows, keys, "id", {"ids": "id"}, chunk_rows=100).collect(), expected)
 
 
+def test_groups_carry_a_column_that_cannot_be_sorted(spark):
+    rows, keys = spark.range(6).selectExpr("id", "map('k', -id) AS tags").repartition(3), {"key": F.col("id") % 2}
+    tags = [[{"k": -n} for n in range(key, 6, 2)] for key in range(2)]
+    assert sorted(group_collect(rows, keys, "id", {"all": "tags"}).collect()) == [(0, 3, tags[0]), (1, 3, tags[1])]
+    chunks = group_chunks(rows, keys, "id", {"all": "tags"}, chunk_rows=2).where("key = 1")
+    assert sorted(chunks.collect()) == [(1, 0, 2, tags[1][:2]), (1, 1, 1, tags[1][2:])]
+
+
 @pytest.mark.parametrize("width", [2, UNROLLED_WIDTH + 1])
 def test_vector_sums(spark, width):
     matrix = np.random.default_rng(0).normal(size=(9, width))

@@ -8,18 +8,20 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fitloom.jobs.outputs import read_output
 from fitloom.operators import side_tables
-from fitloom.operators.centers import Centers
-from fitloom.operators.descent import Sgd
+from fitloom.operators.centers import Centers, StoredCenters
+from fitloom.operators.descent import Adagrad, Sgd
 from fitloom.plans.tables import SCHEMAS, load, start_centers, trial_models
+from fitloom.sources import keyed
 from fitloom.sources.point_files import stream_points_csv
 from fitloom.sources.small_tables import arrow_table, small_table
 from fitloom.streaming import clustering, regression, sampling, scoring
 from tests import brute_force as plain
-from tests.handmade import at
-from tests.support import assert_same_rows, column
+from tests.handmade import AWKWARD_PROBLEMS, at, awkward_problem, random_problem
+from tests.support import assert_same_rows, column, measured_work
 
 
 @pytest.fixture
@@ -117,7 +119,32 @@ def test_learn_daily(spark, feed, replay, output):
         change = 0.9 * change - (x @ weights - y) @ x / len(y) / math.sqrt(step)
         expected.append((day, len(y), plain.half_mean_square(x, y, weights), (weights + change).tolist()))
         weights = weights + change
-    assert_same_rows(read_output(spark, output, "history").drop("moments").collect(), expected)
+    assert_same_rows(regression.read_daily_history(spark, output).collect(), expected)
+
+
+def messages(x, y, days):
+    """One message for each example, arriving on its day."""
+    return [
+        dict(enumerate((n, n, None, None, at(day), False, target, features)))
+        for n, (features, target, day) in enumerate(zip(x[:, 1:], y, days))
+    ]
+
+
+def test_a_long_stream_of_wide_examples_with_a_late_day(spark, replay, output):
+    (x, y), days = random_problem(264, 257), [*range(260), 100, 259, 260, 261]
+    feed, rule = messages(x, y, days), Adagrad(0.1, 0.5)
+    waves = [feed[:200], feed[200:260], feed[260:262], feed[262:]]
+    replay("example_feed", waves, lambda rows: regression.learn_daily(rows, 256, rule, output))
+    weights, change, squares, expected = np.zeros(257), 0, 2, []
+    for day in range(262):
+        own = np.equal(days, day)
+        scaled = 0.1 * (x[own] @ weights - y[own]) @ x[own] / own.sum() / np.sqrt(squares)
+        cost = plain.half_mean_square(x[own], y[own], weights)
+        change, squares = change / 2 - scaled, squares + scaled**2
+        weights = weights + change
+        expected.append((at(day).date(), int(own.sum()), cost, weights.tolist()))
+    assert_same_rows(regression.read_daily_history(spark, output).collect(), expected)
+    assert read_output(spark, output, "newest_days").count() == read_output(spark, output, "days").count() == 2
 
 
 def best_fit_rows(stored, messages):
@@ -154,7 +181,43 @@ def test_a_withdrawn_gross_error_leaves_no_trace(spark, odd_tables, feed, replay
     assert_same_rows(published_fit(spark, output), best_fit_rows(stored, []))
 
 
-def test_drift(spark, odd_tables, points, replay, output):
+@pytest.mark.parametrize("name", AWKWARD_PROBLEMS)
+def test_the_best_fit_of_awkward_columns_after_withdrawals(spark, replay, output, name):
+    x, y = awkward_problem(name)
+    stored = [(-n, None, None, target + 50, features[1:]) for n, (features, target) in enumerate(zip(x, y), 1)]
+    examples = small_table(spark, stored, SCHEMAS["examples"])
+    withdrawals = [dict(enumerate((key, key, None, None, at(0), True, None, None))) for key, *_ in stored]
+    waves = [messages(x, y, [0] * len(y)) + withdrawals]
+    replay("example_feed", waves, lambda stream: regression.keep_best_fit(examples, stream, 4, output))
+    (fit,) = published_fit(spark, output)
+    assert fit.weights == pytest.approx(plain.best_fit(x, y), rel=1e-6, abs=1e-9)
+    assert fit.cost == pytest.approx(plain.half_mean_square(x, y, plain.best_fit(x, y)))
+
+
+def test_a_small_batch_costs_one_bucket_and_a_long_run_bounded_room(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 100)
+    (x, y), landing, schema = random_problem(3000, 3), tmp_path / "landing", SCHEMAS["example_feed"]
+    stored = [(n, None, None, y[n] + 9 * (n < 20), x[n, 1:]) for n in range(3000)]
+    examples = small_table(spark, stored, SCHEMAS["examples"])
+    landing.mkdir()
+    stream = spark.readStream.schema(schema).parquet(str(landing))
+    query = regression.keep_best_fit(examples, stream, 2, output, every="20 milliseconds")
+    try:
+        for number, message in enumerate(messages(x, y, range(20))):
+            pq.write_table(arrow_table([message.values()], schema), tmp_path / "next.parquet")
+            with measured_work(spark) as work:
+                (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
+                query.processAllAvailable()
+            assert 50 < work["written"] < 200 and work["read"] < 4 * work["written"]
+    finally:
+        query.stop()
+    assert published_fit(spark, output)[0].weights == pytest.approx(plain.best_fit(x, y))
+    assert [len(list(Path(output, name).glob("v*"))) for name in ("fit", "moments", "current/manifest")] == [10] * 3
+
+
+@pytest.mark.parametrize("max_model_values", [40, 1000])
+def test_drift(spark, odd_tables, points, replay, output, monkeypatch, max_model_values):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", max_model_values)
     held, centers = start_centers(spark, odd_tables), plain.vectors(odd_tables, "start_centers", "center", 16)
     replay("points", scattered(points), lambda stream: clustering.monitor_drift(stream, held, output))
     distances = defaultdict(list)
@@ -166,8 +229,11 @@ def test_drift(spark, odd_tables, points, replay, output):
     assert_same_rows(read_output(spark, output, "drift").collect(), expected)
 
 
-@pytest.mark.parametrize("cuts", [[], [0, 5, 9, 9, 50]])
-def test_daily_centers_do_not_depend_on_the_cut(spark, odd_tables, points, replay, output, cuts):
+@pytest.mark.parametrize(("cuts", "max_model_values"), [([], 1000), ([0, 5, 9, 9, 50], 1000), ([5, 30], 40)])
+def test_daily_centers_do_not_depend_on_the_cut(
+    spark, odd_tables, points, replay, output, monkeypatch, cuts, max_model_values
+):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", max_model_values)
     start, centers = start_centers(spark, odd_tables), plain.vectors(odd_tables, "start_centers", "center", 16)
     waves = [points[first:end] for first, end in zip([0, *cuts], [*cuts, None])]
     replay("points", waves, lambda stream: clustering.update_centers_daily(stream, start, output))
@@ -184,14 +250,37 @@ def test_daily_centers_do_not_depend_on_the_cut(spark, odd_tables, points, repla
     assert_same_rows(clustering.read_daily_centers(spark, output).collect(), expected)
 
 
-def test_points_of_a_closed_day_are_an_error_and_not_dropped(spark, odd_tables, points, replay, output):
-    start = start_centers(spark, odd_tables)
+def test_many_days_of_many_wide_centers_in_one_batch(spark, replay, output):
+    start = Centers.of(enumerate(np.random.default_rng(0).normal(size=(1000, 256))), 256)
+    points = [dict(enumerate((day, None, None, at(day), start.coordinates[day] + 0.01))) for day in range(20)]
+    replay("points", [points], lambda stream: clustering.update_centers_daily(stream, start, output))
+    days = clustering.read_daily_centers(spark, output).groupBy("arrived_day").agg(F.count("*"), F.sum("n_points"))
+    assert sorted(days.collect()) == [(at(day).date(), 1000, day + 1) for day in range(20)]
+
+
+def test_points_of_a_closed_day_are_set_aside_and_the_stream_goes_on(spark, odd_tables, points, replay, output):
+    start, usable = start_centers(spark, odd_tables), [row for row in points if plain.is_vector(row["features"], 16)]
+    waves = [usable[3:40], usable[:3] + usable[40:50], usable[50:]]
+    replay("points", waves, lambda rows: clustering.update_centers_daily(rows, start, output))
+    assert sorted(column(clustering.read_late_points(spark, output), "point_id")) == sorted(
+        row["point_id"] for row in usable[:3]
+    )
+    last_day = clustering.read_daily_centers(spark, output).where(F.col("arrived_day") == at(5).date())
+    assert sum(column(last_day, "n_points")) == len(usable) - 3
+
+
+def test_points_of_a_closed_day_are_an_error_if_the_job_is_strict(spark, odd_tables, points, replay, output):
+    def job(rows):
+        return clustering.update_centers_daily(rows, start_centers(spark, odd_tables), output, strict=True)
+
     with pytest.raises(StreamingQueryException, match="arrived after"):
-        replay("points", [points[30:], points[:30]], lambda rows: clustering.update_centers_daily(rows, start, output))
+        replay("points", [points[30:], points[:30]], job)
 
 
-def test_label_point_files(spark, tmp_path, output):
+@pytest.mark.parametrize("stored", [False, True])
+def test_label_point_files(spark, tmp_path, output, stored):
     landing, centers = tmp_path / "landing", Centers.of([(4, [0, 0]), (6, [10, 0])], 2)
+    centers = StoredCenters.of(centers.table(spark, [0, 0]), 2) if stored else centers
     landing.mkdir()
     for number, text in enumerate(["x,y\n3,4\n5,0\n", "10,1,\n10,1\n", "\n1,2,3\n"]):
         (landing / f"points-{number}.csv").write_text(text)

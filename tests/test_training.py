@@ -5,19 +5,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.errors import DivergedError, InvalidInputError
-from fitloom.operators import side_tables, training
+from fitloom.operators import moments, side_tables, training
+from fitloom.operators.block_losses import BlockLoss, check_gradients, huber_block_loss, ranking_loss
 from fitloom.operators.bootstrap import CELL_ROWS, bootstrap_weights, times_drawn
 from fitloom.operators.descent import Adagrad, Sgd, StandardAdagrad, zero_start
 from fitloom.operators.evaluation import cross_validate, holdout
-from fitloom.operators.least_squares import least_squares_fit
+from fitloom.operators.lasso import lasso_path
+from fitloom.operators.least_squares import influential_examples, least_squares_fit
 from fitloom.operators.losses import huber_loss, logistic_loss, squared_loss
 from fitloom.operators.minibatch import MiniBatches
-from fitloom.operators.moments import total_moments
+from fitloom.operators.moments import sum_moments, total_moments
+from fitloom.operators.scaling import train_standardized
 from fitloom.operators.scoring import linreg_cost, linreg_gradient, predict, residuals_by_group
 from fitloom.operators.training import compare_rules, train_model, train_per_group
 from fitloom.sources.small_tables import small_table
+from fitloom.workspace import materialize
 from tests import brute_force as plain
-from tests.support import assert_same_rows, failing_once, physical_plan
+from tests.handmade import AWKWARD_PROBLEMS, awkward_problem, random_problem
+from tests.support import assert_same_rows, column, failing_once, measured_work, physical_plan
 
 
 def as_examples(spark, x, y):
@@ -25,12 +30,6 @@ def as_examples(spark, x, y):
     return small_table(spark, rows, "id bigint, target double, features array<double>").repartition(3)
 
 
-def random_problem(n_rows, width, seed=0):
-    random = np.random.default_rng(seed)
-    x = np.column_stack([np.ones(n_rows), random.normal(0, width**-0.5, (n_rows, width - 1))])
-    return x, x @ random.normal(size=width) + random.normal(0, 0.1, n_rows)
-
-
 @pytest.fixture(scope="module")
 def four_rows(spark):
     """Four points on the line 1 + 2 x."""
@@ -190,22 +189,9 @@ def test_cross_validation_needs_a_row_for_every_fold(four_rows):
         cross_validate(four_rows, 2, "id", 5, Sgd(), 3)
 
 
-AWKWARD_DESIGNS = {
-    "one row": lambda x: x[:1],
-    "fewer rows than features": lambda x: x[:3],
-    "zero column": lambda x: x * [1, 1, 0, 1, 1],
-    "constant column": lambda x: np.column_stack([x[:, :4], np.full(len(x), 0.3)]),
-    "dependent column": lambda x: np.column_stack([x[:, :4], x[:, 1] - 0.7 * x[:, 2]]),
-    "mixed units": lambda x: x * [1, 1e-6, 1e5, 1, 1],
-    "large offset": lambda x: x + [0, 1e5, 0, 0, 0],
-}
-
-
-@pytest.mark.parametrize("change", AWKWARD_DESIGNS.values(), ids=AWKWARD_DESIGNS)
-def test_least_squares_gives_the_shortest_best_fit(spark, change):
-    x, y = random_problem(40, 5)
-    x = change(x)
-    y = y[: len(x)]
+@pytest.mark.parametrize("name", AWKWARD_PROBLEMS)
+def test_least_squares_gives_the_shortest_best_fit(spark, name):
+    x, y = awkward_problem(name)
     fit = least_squares_fit(as_examples(spark, x, y), 5).first()
     assert fit.weights == pytest.approx(plain.best_fit(x, y), rel=1e-6, abs=1e-9)
     assert fit.cost == pytest.approx(plain.half_mean_square(x, y, plain.best_fit(x, y)))
@@ -236,3 +222,122 @@ def test_bootstrap_refits_the_resamples(spark):
     expected = [plain.best_fit(x, y), np.mean(fits, axis=0), np.std(fits, axis=0, ddof=1)]
     bootstrapped = bootstrap_weights(as_examples(spark, x, y), 3, "id", 6, seed=3)
     assert_same_rows(bootstrapped.collect(), [np.array(expected).tolist()])
+
+
+@pytest.mark.parametrize("name", AWKWARD_PROBLEMS)
+def test_awkward_columns_do_not_mislead_the_bootstrap(spark, monkeypatch, name):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", 150)
+    x, y = awkward_problem(name)
+    fits = [plain.best_fit(x.repeat(n, axis=0), y.repeat(n)) for n in resamples(len(y), 5, seed=42)]
+    found = bootstrap_weights(as_examples(spark, x, y), 5, "id", 5).first()
+    assert found.weights == pytest.approx(plain.best_fit(x, y), rel=1e-6, abs=1e-9)
+    assert found.boot_std == pytest.approx(np.std(fits, axis=0, ddof=1), rel=1e-4, abs=1e-9)
+
+
+@pytest.mark.parametrize("max_moments_width", [0, 2048])
+@pytest.mark.parametrize("name", AWKWARD_PROBLEMS)
+def test_both_ways_of_training_find_the_cost_of_the_best_fit(spark, monkeypatch, name, max_moments_width):
+    monkeypatch.setattr(training, "_MAX_MOMENTS_WIDTH", max_moments_width)
+    x, y = awkward_problem(name)
+    run = train_model(as_examples(spark, x, y), 5, Sgd(), 0, initializer=lambda *_: plain.best_fit(x, y))
+    assert run.final.cost == pytest.approx(plain.half_mean_square(x, y, plain.best_fit(x, y)))
+
+
+def test_moments_of_many_groups_in_little_memory_and_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(moments, "_HELD_VALUES", 100)
+    monkeypatch.setattr(moments, "_MERGE_FAN_IN", 2)
+    x, y = random_problem(70_000, 2)
+    keys = np.where(np.arange(len(y)) % 3, np.arange(len(y)) % 11_000, -1)
+    examples = as_examples(spark, x, y).withColumn("key", F.expr("struct(if(id % 3 > 0, id % 11000, NULL) AS inner)"))
+    found = sum_moments(examples, 2, "key").collect()
+    assert len(found) == len(set(keys))
+    for row in [*found[::500], max(found, key=lambda row: row.n_rows)]:
+        own = np.column_stack([x, y])[keys == (-1 if row.key.inner is None else row.key.inner)]
+        factor = np.frombuffer(row.factor).reshape(-1, 3)
+        assert row.n_rows == len(own) and factor.T @ factor == pytest.approx(own.T @ own)
+
+
+@pytest.mark.parametrize("width", [10, 11, 200])
+def test_a_task_shuffles_one_row_for_each_group_and_no_more_than_its_examples(spark, width):
+    examples = materialize(as_examples(spark, *random_problem(1500, width)).withColumn("source", F.col("id") % 100))
+    with measured_work(spark) as work:
+        assert train_per_group(examples, width, "source", Sgd(), 3).count() == 100
+    assert work["shuffled"] <= 3 * 100 + 8 and work["shuffled_bytes"] < 1.2 * 1500 * 8 * (width + 1)
+
+
+@pytest.mark.parametrize("width", [12, 257])
+def test_wide_mini_batches_shuffle_little(spark, width):
+    examples = materialize(as_examples(spark, *random_problem(500, width)))
+    with measured_work(spark) as work:
+        train_model(MiniBatches.of(examples, "id", 10, 0.1), width, Sgd(), 20)
+    assert work["shuffled"] < 4000 and work["shuffled_bytes"] < 6 * 500 * 8 * (width + 1)
+
+
+@pytest.mark.parametrize("block_size", [5, 60])
+def test_a_loss_gives_the_same_run_on_rows_and_on_blocks(spark, block_size):
+    batches = MiniBatches.of(as_examples(spark, *random_problem(203, 3)), "id", block_size, 0.25)
+    by_rows, by_blocks = (train_model(batches, 3, Sgd(), 4, loss=loss) for loss in (huber_loss(), huber_block_loss()))
+    assert_same_rows(by_blocks.history_table(spark).collect(), by_rows.history_table(spark).collect())
+
+
+@pytest.mark.parametrize(("block_size", "n_blocks", "n_drawn"), [(5, 10, 5), (100, 2, 25)])
+def test_a_loss_of_whole_blocks_is_handed_each_by_itself(spark, block_size, n_blocks, n_drawn):
+    sizes = BlockLoss(lambda targets, *_: len(targets), lambda _, features, weights: features.shape, per_block=True)
+    batches = MiniBatches.of(as_examples(spark, *random_problem(200, 2)), "id", block_size, 0.25)
+    n_rows, cost, gradient = train_model(batches, 2, Sgd(), 1, loss=sizes).history[1].measured
+    assert (n_rows, cost, gradient.tolist()) == (n_blocks, n_drawn, [n_blocks * n_drawn, n_blocks * 2])
+
+
+def test_the_ranking_loss_worked_by_hand_despite_lost_tasks(spark):
+    # The targets give the shares 1/4 and 3/4, whatever is added to both, and the weights 1/2 each.
+    rows = [([shift, shift + math.log(3)], [[1.0], [5.0]]) for shift in (0, 5000)]
+    blocks = failing_once(small_table(spark, [*rows, ([], [])], "targets array<double>, features array<array<double>>"))
+    n_blocks, cost, gradient = ranking_loss()(blocks, np.zeros(1))
+    assert (n_blocks, cost, *gradient) == pytest.approx((2, math.log(2), -2))
+
+
+def test_a_wrong_gradient_is_caught_for_any_number_of_models(spark, four_rows, monkeypatch):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", 7)
+    models = small_table(spark, [(2, [1.0, 2.0]), (1, [0.0, 0.0])], "model_id bigint, weights array<double>")
+    squared = huber_block_loss(threshold=100)
+    candidates = {"right": squared.gradient, "swapped": lambda *arguments: squared.gradient(*arguments)[[0, 0]]}
+    expected = [(1, "right", 0, -4.0, -4.0, True), (1, "right", 1, -8.5, -8.5, True)]
+    expected += [(1, "swapped", 0, -4.0, -4.0, True), (1, "swapped", 1, -4.0, -8.5, False)]
+    expected += [(2, name, pos, 0.0, 0.0, True) for name in candidates for pos in range(2)]
+    assert_same_rows(check_gradients(four_rows, models, 2, squared.cost, candidates).collect(), expected)
+
+
+def test_shifting_and_stretching_features_changes_no_prediction(spark):
+    x, y = random_problem(60, 4)
+    predictions = []
+    for features in (x, x * [7, 1e-3, 1e6, -2] + [0.1, 0, 1.7e9, 5]):
+        fitted = train_standardized(as_examples(spark, features, y), 4, Sgd(0.1, 0.9), 199).first()
+        assert (fitted.input_stds[0], fitted.slopes[0]) == (0, 0)
+        predictions.append(fitted.intercept + features @ fitted.slopes)
+    assert predictions[0] == pytest.approx(predictions[1], abs=1e-9)
+    assert predictions[0] == pytest.approx(x @ plain.best_fit(x, y), abs=1e-3)
+
+
+def test_a_single_example_gives_a_constant_model(spark):
+    examples = as_examples(spark, [[1, 4], [1, 2]], [3, 5])
+    assert train_standardized(examples.where("id = 1"), 2, Sgd(), 3).first()[3:] == ([0, 0], 1, 5, 0)
+    assert lasso_path(examples, 2, "id", 2, 5).collect() == [(1, 0, [5, 0], 2, True), (2, 0, [5, 0], 2, False)]
+    with pytest.raises(InvalidInputError, match="left to train"):
+        lasso_path(examples.where("id = 1"), 2, "id", 2, 5)
+
+
+@pytest.mark.parametrize("gross", [50, 1e9])
+def test_the_influence_of_an_example_that_holds_the_fit_in_its_grip(spark, gross):
+    x, y = random_problem(30, 4)
+    x[3, 1], x[:, 3] = gross, np.arange(30) == 7
+    found = influential_examples(as_examples(spark, x, y), 4, "id").drop("target", "features")
+    expected = plain.influential(x, y)
+    assert 3 in expected and 7 not in expected and sorted(column(found, "id")) == sorted(expected)
+    assert all(row[1:] == pytest.approx(expected[row.id], rel=1e-6, abs=1e-9) for row in found.collect())
+
+
+@pytest.mark.parametrize("name", ["one row", "dependent column", "perfect"])
+def test_no_example_is_influential_without_one_imperfect_best_fit(spark, name):
+    x, y = awkward_problem("large offset" if name == "perfect" else name)
+    examples = as_examples(spark, x, x @ np.arange(5) if name == "perfect" else y)
+    assert influential_examples(examples, 5, "id").collect() == []
