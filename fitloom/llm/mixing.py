@@ -30,6 +30,7 @@ _TOLERANCE = 1e-7
 # A lottery of its own, so that the sample does not depend on other draws with the same seed.
 _DRAW = 1
 
+# For each axis, the logarithms of its factors, which stay finite while contradicting axes pull against each other.
 Factors = list[np.ndarray]
 
 
@@ -116,19 +117,18 @@ class _Mixture:
         cells = materialize(described.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")))
         labels, expected_tokens = _margins(cells, names)
 
-        factors = [np.ones(len(values)) for values in labels]
+        factors = [np.zeros(len(values)) for values in labels]
         available = [expected_tokens(factors, place) for place in range(len(axes))]
         budget = keep_fraction * available[0].sum()
         quotas = [capped_quotas(axis.shares(*own), own[1], budget) for axis, *own in zip(axes, labels, available)]
-        factors[0] *= keep_fraction
+        factors[0] += np.log(keep_fraction)
         for _ in range(_MAX_SWEEPS):
             gap = 0.0
             for place, quota in enumerate(quotas):
                 expected = expected_tokens(factors, place)
                 gap = max(gap, np.abs(expected - quota).sum())
-                factors[place] *= np.divide(quota, expected, out=np.ones(len(quota)), where=expected > 0)
-                # A factor that cannot reach its quota would otherwise grow until it overflows.
-                np.minimum(factors[place], 1 / _TOLERANCE**2, out=factors[place])
+                with np.errstate(divide="ignore"):
+                    factors[place] += np.log(np.divide(quota, expected, out=np.ones(len(quota)), where=expected > 0))
             if gap <= _TOLERANCE * budget:
                 break
         else:
@@ -137,13 +137,13 @@ class _Mixture:
 
     def apply(self, labelled: DataFrame) -> DataFrame:
         """Add ``probability``. The tables of factors are safe to broadcast, as their labels passed a size check."""
-        product = F.lit(1.0)
+        logarithm = F.lit(0.0)
         for place, (labels, factors) in enumerate(zip(self.labels, self.factors)):
             schema = f"known_{place} string, factor_{place} double"
             table = F.broadcast(small_table(labelled.sparkSession, zip(labels, factors), schema))
             labelled = labelled.join(table, F.col(_label(place)).eqNullSafe(F.col(f"known_{place}")), "left")
-            product *= F.col(f"factor_{place}")
-        return labelled.withColumn("probability", F.least(product, F.lit(1.0)))
+            logarithm += F.col(f"factor_{place}")
+        return labelled.withColumn("probability", F.exp(F.least(logarithm, F.lit(0.0))))
 
 
 def _margins(cells: DataFrame, names: list[str]) -> tuple[list[list], Callable[[Factors, int], np.ndarray]]:
@@ -167,7 +167,7 @@ def _margins(cells: DataFrame, names: list[str]) -> tuple[list[list], Callable[[
     tokens = np.array([row.n_tokens for row in local], float)
 
     def summed(factors: Factors, place: int) -> np.ndarray:
-        chances = np.minimum(1, np.prod([own[code] for own, code in zip(factors, codes)], axis=0))
+        chances = np.exp(np.minimum(0, sum(own[code] for own, code in zip(factors, codes))))
         return np.bincount(codes[place], tokens * chances, len(labels[place]))
 
     return labels, summed
