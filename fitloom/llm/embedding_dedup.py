@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.matrices import row_slices, to_matrix
+from fitloom.functions.runs import list_column, run_numbers
 from fitloom.llm.components import LINKS, connected_components, smallest_reachable
 from fitloom.llm.joins import spread_join
 from fitloom.llm.lattice import LatticeHash
-from fitloom.llm.texts import list_column, run_numbers
 from fitloom.workspace import materialize, shuffle_width
 
 

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.runs import raw_bytes, run_places, sum_runs
 from fitloom.llm.log_bilinear import LogBilinear
-from fitloom.llm.texts import raw_bytes, run_places, sum_runs
 from fitloom.llm.word_blocks import END, Block, WordBlocks
 from fitloom.operators.folds import aggregate_rows
 from fitloom.workspace import materialize

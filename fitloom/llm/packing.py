@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.errors import InvalidInputError
-from fitloom.llm.texts import binary_column, identified_texts, offsets_of, run_numbers, run_places, text_runs
+from fitloom.functions.runs import binary_column, offsets_of, run_numbers, run_places
+from fitloom.llm.texts import identified_texts, text_runs
 from fitloom.llm.tokenization import ENCODE_BYTES, SharedTokenizer
 from fitloom.operators.key_ranges import KeyRanges
 from fitloom.workspace import materialize, shuffle_width

@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.texts import list_column, sum_runs, text_runs
+from fitloom.functions.runs import list_column, sum_runs
+from fitloom.llm.texts import text_runs
 from fitloom.llm.tokenization import SharedTokenizer
 
 SIDES = ("chosen", "rejected")

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.matrices import row_slices, to_matrix, to_vectors
+from fitloom.functions.runs import raw_bytes, run_numbers, run_places, sum_runs
 from fitloom.functions.tickets import ticket
 from fitloom.llm.bloom import without_ids
 from fitloom.llm.site_priors import with_site_priors
-from fitloom.llm.texts import identified_texts, raw_bytes, run_numbers, run_places, split_words, sum_runs, text_runs
+from fitloom.llm.texts import identified_texts, split_words, text_runs
 from fitloom.workspace import materialize
 
 _MAX_WORD_BYTES = 16
@@ -33,10 +34,11 @@ _MAX_NEWTON_STEPS = 50
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """The weights of :func:`text_features`, and the intercept less the log odds of the examples that it learnt from."""
+    """A logistic regression on :func:`text_features`, and the share of good examples that it learnt from."""
 
     weights: np.ndarray
-    offset: float
+    intercept: float
+    base_rate: float
 
     @classmethod
     def fit(
@@ -60,13 +62,12 @@ class QualityClassifier:
         examples = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
         outcomes = examples["label"].to_numpy()
         if not 0 < outcomes.sum() < len(outcomes):
-            return cls(np.zeros(N_FEATURES), 0.0)
+            return cls(np.zeros(N_FEATURES), 0.0, 0.5)
         features = to_matrix(examples["features"].combine_chunks(), N_FEATURES)
-        weights, intercept = _logistic_fit(features, outcomes, ridge)
-        return cls(weights, intercept - math.log(outcomes.mean() / (1 - outcomes.mean())))
+        return cls(*_logistic_fit(features, outcomes, ridge), float(outcomes.mean()))
 
     def evidence(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.offset
+        return features @ self.weights + self.intercept - math.log(self.base_rate / (1 - self.base_rate))
 
 
 def score_quality(
@@ -97,10 +98,8 @@ def score_quality(
 
     sites = identified_texts(docs, _site_key(host).alias("host"), _site_key(host, path).alias("path"))
     judged = sites.mapInArrow(judge, "doc_id bigint, host bigint, path bigint, blank boolean, evidence double")
-    known = _usable(labels)
-    n_labels, n_good = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    belief = _posterior(F.lit((n_good + 0.5) / (n_labels + 1)))
-    outcomes = judged.join(known, "doc_id", "left").withColumn("outcome", F.coalesce("label", belief))
+    belief = _posterior(F.lit(classifier.base_rate))
+    outcomes = judged.join(_usable(labels), "doc_id", "left").withColumn("outcome", F.coalesce("label", belief))
 
     quality = F.when(F.col("blank"), 0.0).otherwise(_posterior(F.col("path_prior")))
     kept = ~F.col("blank") & (quality >= min_quality)

@@ -19,20 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.constants import constant
+from fitloom.functions.runs import bounded_runs, list_column, offsets_of, run_numbers, run_places
 from fitloom.llm.bloom import without_ids
 from fitloom.llm.components import LINKS, connected_components, star_links
 from fitloom.llm.golay import INDEX_BITS, TOLERATED_ERRORS, WORD_BITS, GolayCode, bit_flips
 from fitloom.llm.joins import spread_join
-from fitloom.llm.texts import (
-    bounded_runs,
-    identified_texts,
-    list_column,
-    offsets_of,
-    run_numbers,
-    run_places,
-    split_words,
-    text_runs,
-)
+from fitloom.llm.texts import identified_texts, split_words, text_runs
 from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.workspace import materialize
 

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.runs import bounded_runs, sum_runs
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -22,16 +24,6 @@ def identified_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text, *others)
 
 
-def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to ``limit`` at most. A larger row is a run of its own."""
-    bounds = offsets_of(sizes)
-    start = 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
-
-
 def text_runs(batches: Iterable[pa.RecordBatch], max_bytes: int = _RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of ``text``, which bounds what a task derives from one."""
     for batch in batches:
@@ -45,48 +37,3 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     words = lists.flatten()
     filled = pc.binary_length(words).to_numpy() > 0
     return words.filter(filled), sum_runs(filled, lists.value_lengths().to_numpy())
-
-
-def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary column without nulls, uncopied, and the offsets that delimit its values."""
-    _, offsets, data = values.buffers()
-    is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
-    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds.astype(np.int64) - bounds[0]
-
-
-def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes of ``values`` as a binary column, cut at ``offsets``, which count elements."""
-    bounds = pa.array(offsets * values.itemsize, pa.int32())
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], pa.py_buffer(values)])
-
-
-def list_column(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
-    """Consecutive runs of ``values`` as an array column."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), values)
-
-
-def offsets_of(counts: np.ndarray) -> np.ndarray:
-    """Where each of consecutive runs starts, followed by their total length."""
-    return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-
-
-def run_numbers(counts: np.ndarray) -> np.ndarray:
-    """For each element of consecutive runs, the number of its run."""
-    return np.repeat(np.arange(len(counts)), counts)
-
-
-def run_places(counts: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
-    """For each element of consecutive runs, its place in its run, counted from that run's entry in ``starts``."""
-    bounds = offsets_of(counts)
-    places = np.repeat(starts - bounds[:-1], counts)
-    places += np.arange(bounds[-1])
-    return places
-
-
-def sum_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The sum of each of consecutive runs, in 64 bits; zero for an empty run."""
-    sums = np.zeros(len(counts), np.float64 if values.dtype.kind == "f" else np.int64)
-    filled = counts > 0
-    sums[filled] = np.add.reduceat(values, offsets_of(counts)[:-1][filled], dtype=sums.dtype)
-    return sums

@@ -23,19 +23,19 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.errors import InvalidInputError
+from fitloom.functions.runs import binary_column, bounded_runs, offsets_of, raw_bytes
 from fitloom.jobs.outputs import publish, read_output
 from fitloom.llm import elias_fano
-from fitloom.llm.texts import binary_column, bounded_runs, identified_texts, offsets_of, raw_bytes, text_runs
+from fitloom.llm.texts import identified_texts, text_runs
 from fitloom.llm.tokenization import ENCODE_BYTES, SharedTokenizer
 from fitloom.operators.key_ranges import RANGE, KeyRanges
 from fitloom.operators.side_tables import collect_model
 from fitloom.sources.small_tables import small_table
-from fitloom.sources.storage import Storage
+from fitloom.sources.storage import Storage, arrow_location
 from fitloom.workspace import shuffle_width
 
 _FOOTER = "<qQQB7s"
@@ -58,7 +58,7 @@ def write_token_files(
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_path)
     id_type = np.dtype("<u2" if max(tokenizer.n_ids - 1, end_id) < 1 << 16 else "<u4")
-    root, folder = Storage(spark).arrow_uri(output), f"files-{uuid.uuid4().hex[:12]}"
+    root, folder = Storage(spark).uri(output), f"files-{uuid.uuid4().hex[:12]}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, ENCODE_BYTES):
@@ -88,12 +88,12 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
 
     ``ids`` is binary, little-endian unsigned 32-bit.
     """
-    root = Storage(spark).arrow_uri(output)
+    root = Storage(spark).uri(output)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for entry in batch.to_pylist():
-                file_system, path = FileSystem.from_uri(f"{root}/{entry['file']}")
+                file_system, path = arrow_location(f"{root}/{entry['file']}")
                 with file_system.open_input_file(path) as source:
                     yield from TokenFile(source).batches(entry["start"])
 
@@ -155,7 +155,7 @@ def _runs_by_file(batches: Iterable[pa.RecordBatch], file_bytes: int) -> Iterato
 
 
 def _write_file(uri: str, runs: Iterable[pa.RecordBatch], id_bytes: int) -> dict[str, int]:
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = arrow_location(uri)
     file_system.create_dir(path.rpartition("/")[0])
     doc_ids, lengths = [], []
     with file_system.open_output_stream(path) as file:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fitloom.llm.texts import binary_column, bounded_runs, offsets_of, raw_bytes, run_places, sum_runs
+from fitloom.functions.runs import binary_column, bounded_runs, offsets_of, raw_bytes, run_places, sum_runs
 
 # The amount of text to hand to an encoder at once: more shares more look-ups, and takes more memory.
 ENCODE_BYTES = 6 << 20

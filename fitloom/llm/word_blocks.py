@@ -19,15 +19,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.texts import (
-    binary_column,
-    identified_texts,
-    list_column,
-    offsets_of,
-    raw_bytes,
-    split_words,
-    text_runs,
-)
+from fitloom.functions.runs import binary_column, list_column, offsets_of, raw_bytes
+from fitloom.llm.texts import identified_texts, split_words, text_runs
 from fitloom.workspace import materialize, shuffle_width
 
 # The token that ends every document. Being white space, it is no word.
