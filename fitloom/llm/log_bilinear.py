@@ -117,6 +117,9 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add to rows that may repeat. ``np.add.at`` is only fast on flat arrays."""
-    width = matrix.shape[1]
-    np.add.at(matrix.ravel(), (rows.reshape(-1, 1).astype(np.intp) * width + np.arange(width)).ravel(), values.ravel())
+    """Add to rows that may repeat.
+
+    ``np.add.at`` is only fast on flat arrays with NumPy's own type object, not with the copy that unpickling makes.
+    """
+    places = rows.reshape(-1, 1).astype(np.intp) * matrix.shape[1] + np.arange(matrix.shape[1])
+    np.add.at(matrix.ravel().view(np.float32), places.ravel(), values.ravel().view(np.float32))
