@@ -25,6 +25,11 @@ def ticket(key: Column | str, seed: int, draw: Column | int = 0) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(draw).cast("bigint"), key)
 
 
+def ticket_sql(key: str, seed: int, draw: int = 0) -> str:
+    """The :func:`ticket` as SQL."""
+    return f"xxhash64({seed}L, {draw}L, {key})"
+
+
 def uniform(key: Column | str, seed: int, draw: Column | int = 0) -> Column:
     """A uniform double in [0, 1), made of the ticket's upper 53 bits."""
     return F.shiftrightunsigned(ticket(key, seed, draw), 11) * 2.0**-53

@@ -18,7 +18,7 @@ from fitloom.operators.descent import Measurement
 from fitloom.operators.folds import vector_sum
 from fitloom.operators.side_tables import in_pages
 from fitloom.operators.validation import required_examples
-from fitloom.sources.small_tables import small_table
+from fitloom.sources.small_tables import parsed_schema, small_table
 from fitloom.workspace import materialize
 
 # From targets, features and weights to the loss of those examples together, or to its gradient by the weights.
@@ -42,30 +42,23 @@ class BlockLoss:
 
     def __call__(self, blocks: DataFrame, weights: np.ndarray, few_tasks: bool = False) -> Measurement:
         """Measure validated blocks. The sums of ``few_tasks`` are added up right here, which saves a shuffle."""
+        cost, gradient, per_block = self.cost, self.gradient, self.per_block
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(2 + len(weights))
             with np.errstate(all="ignore"):
                 for batch in batches:
-                    for targets, features in self._handed_over(batch, len(weights)):
-                        sums[0] += 1 if self.per_block else len(targets)
-                        sums[1] += self.cost(targets, features, weights)
-                        sums[2:] += self.gradient(targets, features, weights)
+                    for targets, features in _handed_over(batch, len(weights), per_block):
+                        sums[0] += 1 if per_block else len(targets)
+                        sums[1] += cost(targets, features, weights)
+                        sums[2:] += gradient(targets, features, weights)
             yield pa.record_batch({"total": to_vectors(sums[None])})
 
-        parts = blocks.select("targets", "features").mapInArrow(add_up, "total array<double>")
+        parts = blocks.mapInArrow(add_up, parsed_schema("total array<double>"))
         parts = parts if few_tasks else vector_sum(parts, "total", 2 + len(weights))
         sums = sum((np.array(row.total) for row in parts.collect()), np.zeros(2 + len(weights)))
         return Measurement(int(sums[0]), sums[1] / max(1, sums[0]), sums[2:])
 
-    def _handed_over(self, blocks: pa.RecordBatch, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        sizes, targets = blocks["targets"].value_lengths(), blocks["targets"].flatten()
-        if sizes.null_count or targets.null_count or sizes != blocks["features"].value_lengths():
-            raise InvalidInputError("expected a target for each row of features; validate the rows")
-        targets, features = targets.to_numpy(), to_matrix(blocks["features"].flatten(), width)
-        bounds = offsets_of(sizes.to_numpy()).tolist() if self.per_block else [0, len(targets)]
-        return ((targets[start:stop], features[start:stop]) for start, stop in zip(bounds, bounds[1:]) if stop > start)
-
 
 def huber_block_loss(threshold: float = 1.0) -> BlockLoss:
     """Half the squared error up to ``threshold`` and linear beyond, so that gross errors cannot drag the fit."""
@@ -150,3 +143,12 @@ def check_gradients(
     return listed.select(
         "model_id", "candidate", "pos", gradient.alias("gradient"), slope.alias("cost_slope"), agrees.alias("agrees")
     )
+
+
+def _handed_over(blocks: pa.RecordBatch, width: int, per_block: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    sizes, targets = blocks["targets"].value_lengths(), blocks["targets"].flatten()
+    if sizes.null_count or targets.null_count or sizes != blocks["features"].value_lengths():
+        raise InvalidInputError("expected a target for each row of features; validate the rows")
+    targets, features = targets.to_numpy(), to_matrix(blocks["features"].flatten(), width)
+    bounds = offsets_of(sizes.to_numpy()).tolist() if per_block else [0, len(targets)]
+    return ((targets[start:stop], features[start:stop]) for start, stop in zip(bounds, bounds[1:]) if stop > start)

@@ -23,7 +23,7 @@ from fitloom.workspace import shuffle_width
 State = TypeVar("State")
 
 _RUN_LENGTH = 4096
-_MERGE_FAN_IN = 256
+_MERGE_FAN_IN = 32
 # A decimal gains a digit with every addition until it has 38.
 _MAX_WIDENINGS = 40
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import EmptyInputError
 from fitloom.functions.constants import constant
-from fitloom.functions.tickets import LAST_TICKET, ticket, tickets_of
+from fitloom.functions.tickets import LAST_TICKET, ticket, ticket_sql, tickets_of
 from fitloom.operators import side_tables
 from fitloom.operators.blocks import block_count, deal, is_whole_block
 from fitloom.operators.key_ranges import KeyRanges, SortKey
@@ -110,19 +110,24 @@ class MiniBatches:
         for step in steps:
             self._cutoffs[step] = [found[step, lottery] for lottery in range(self._n_lotteries)]
 
-    def select(self, steps: Sequence[int], rows: DataFrame | None = None) -> DataFrame:
-        """Every row once for each of the ``steps`` whose batch holds it, with that ``step``.
-
-        ``rows`` stands in for the dealt rows; when whole blocks are drawn, it may be any table with a ``block_no``.
-        """
+    def select(self, steps: Sequence[int]) -> DataFrame:
+        """Every row once for each of the ``steps`` whose batch holds it, with that ``step``."""
         self.settle(steps)
         draws = [{"step": step, "_cutoffs": self._cutoffs[step]} for step in steps]
-        entered = (self.rows if rows is None else rows).select(
-            "*", F.inline(constant(draws, "array<struct<step: int, _cutoffs: array<bigint>>>"))
-        )
+        entered = self.rows.select("*", F.inline(constant(draws, "array<struct<step: int, _cutoffs: array<bigint>>>")))
         is_drawn = ticket(self._unit, self._seed, F.col("step")) <= F.get("_cutoffs", self._lottery())
         return entered.where(is_drawn).drop("_cutoffs")
 
+    def condition(self, step: int) -> str:
+        """One step's batch as a filter on the dealt rows, or on their blocks if those are drawn whole.
+
+        It is SQL text because building Columns anew would take longer than a small step does.
+        """
+        self.settle([step])
+        cutoffs = [f"{cutoff}L" for cutoff in self._cutoffs[step]]
+        highest = f"array({', '.join(cutoffs)})[row_idx % {len(cutoffs)}]" if len(cutoffs) > 1 else cutoffs[0]
+        return f"{ticket_sql(self._unit, self._seed, step)} <= {highest}"
+
     def selector(self, steps: Sequence[int]) -> Selector:
         """The same batches as :meth:`select`, for a task that holds dealt rows and need not copy them for each step."""
         self.settle(steps)

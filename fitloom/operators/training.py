@@ -209,7 +209,7 @@ def _from_scans(
             return on_all_rows(tuple(weights))
         first = step - step % batches.steps_per_pass
         batches.settle(range(first, min(first + batches.steps_per_pass, steps + 1)))
-        return measure(batches.select([step], table), weights)
+        return measure(table.where(batches.condition(step)), weights)
 
     return objective
 
@@ -236,7 +236,7 @@ def _as_blocks(table: DataFrame, per_block: bool) -> DataFrame:
     if _holds_blocks(table):
         return table
     if not per_block:
-        return table.select(F.array("target").alias("targets"), F.array("features").alias("features"))
+        return table.selectExpr("array(target) AS targets", "array(features) AS features")
     if "block_no" not in table.columns:
         raise ValueError("a loss of whole blocks needs a table of blocks, or mini-batches")
     return gather_blocks(table)

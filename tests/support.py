@@ -28,6 +28,7 @@ def local_session() -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         # Far from UTC, so that a day taken in the session's time zone would show.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
