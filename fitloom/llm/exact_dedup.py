@@ -13,12 +13,12 @@ from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.bloom import MAX_FILTER_BYTES, BloomFilter, capacity, split_by_ids
 from fitloom.llm.joins import spread_join
-from fitloom.llm.texts import identified_texts
+from fitloom.llm.texts import identified_texts, map_texts
 from fitloom.workspace import materialize
 
 
@@ -31,7 +31,7 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
 
     A corpus that overfills a filter of ``max_filter_bytes`` is taken in several slices of the hash range.
     """
-    digests = identified_texts(docs).select("doc_id", _digest(F.col("text")).alias("digest"))
+    digests = map_texts(identified_texts(docs), _digests, "doc_id bigint, digest binary")
     # Stored in the order of their hashes, so that a slice reads only its own pages.
     stored = materialize(digests.withColumn("hash", F.xxhash64("digest")).sortWithinPartitions("hash"))
     n_slices = max(1, math.ceil(stored.count() / capacity(max_filter_bytes)))
@@ -71,11 +71,7 @@ def _flag_suspects(rows: DataFrame, max_filter_bytes: int) -> DataFrame:
     return flagged
 
 
-def _digest(text: Column) -> Column:
+def _digests(docs: pa.RecordBatch) -> pa.RecordBatch:
     """SHA-256 after lower-casing A-Z. Spark's ``lower`` folds other letters too, and ``translate`` is slow."""
-
-    @F.arrow_udf("binary")
-    def digest(texts: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(value.as_buffer()).digest() for value in pc.ascii_lower(texts)], pa.binary())
-
-    return digest(text)
+    digests = [hashlib.sha256(text.as_buffer()).digest() for text in pc.ascii_lower(docs["text"])]
+    return pa.record_batch({"doc_id": docs["doc_id"], "digest": digests})

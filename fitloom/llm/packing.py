@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fitloom.errors import InvalidInputError
 from fitloom.functions.runs import binary_column, offsets_of, run_numbers, run_places
-from fitloom.llm.texts import identified_texts, text_runs
+from fitloom.llm.texts import identified_texts, map_texts
 from fitloom.llm.tokenization import ENCODE_BYTES, SharedTokenizer
 from fitloom.operators.key_ranges import KeyRanges
 from fitloom.workspace import materialize, shuffle_width
@@ -34,24 +33,24 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end
         raise ValueError("a sequence needs room for at least one token")
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, ENCODE_BYTES):
-            ids, n_tokens = tokenizer.encoder().encode(run["text"], end_id)
-            n_pieces = -(-n_tokens // max_length)
-            doc, piece = run_numbers(n_pieces), run_places(n_pieces)
-            stop = n_tokens[doc] - (n_pieces[doc] - 1 - piece) * max_length
-            length = np.minimum(stop, max_length)
-            yield pa.record_batch(
-                {
-                    "doc_id": run["doc_id"].take(doc),
-                    "piece": piece.astype(np.int32),
-                    "start": stop - length,
-                    "length": length,
-                    "ids": binary_column(ids, offsets_of(length)),
-                }
-            )
-
-    return identified_texts(docs).mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    def cut(run: pa.RecordBatch) -> pa.RecordBatch:
+        ids, n_tokens = tokenizer.encoder().encode(run["text"], end_id)
+        n_pieces = -(-n_tokens // max_length)
+        doc, piece = run_numbers(n_pieces), run_places(n_pieces)
+        stop = n_tokens[doc] - (n_pieces[doc] - 1 - piece) * max_length
+        length = np.minimum(stop, max_length)
+        return pa.record_batch(
+            {
+                "doc_id": run["doc_id"].take(doc),
+                "piece": piece.astype(np.int32),
+                "start": stop - length,
+                "length": length,
+                "ids": binary_column(ids, offsets_of(length)),
+            }
+        )
+
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_texts(identified_texts(docs), cut, schema, ENCODE_BYTES)
 
 
 def pack_pieces(pieces: DataFrame, max_length: int = 2048, pool_size: int = 1 << 14) -> DataFrame:

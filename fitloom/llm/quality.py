@@ -8,7 +8,6 @@ the site. Bayes' rule adds the two, so the site decides doubtful cases and clear
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +21,14 @@ from fitloom.functions.runs import raw_bytes, run_numbers, run_places, sum_runs
 from fitloom.functions.tickets import ticket
 from fitloom.llm.bloom import without_ids
 from fitloom.llm.site_priors import with_site_priors
-from fitloom.llm.texts import identified_texts, split_words, text_runs
+from fitloom.llm.texts import identified_texts, map_texts, split_words
 from fitloom.workspace import materialize
 
 _MAX_WORD_BYTES = 16
 _N_REPETITION_FEATURES = 6
 N_FEATURES = 256 + _MAX_WORD_BYTES + _N_REPETITION_FEATURES
 
+_EXAMPLES = "doc_id bigint, label double, features array<float>"
 _MAX_NEWTON_STEPS = 50
 
 
@@ -53,12 +53,11 @@ class QualityClassifier:
         present = _usable(labels).join(texts, "doc_id", "left_semi")
         chosen = F.broadcast(present.orderBy(ticket("doc_id", seed)).limit(max_examples))
 
-        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run, features in _measured(batches):
-                yield run.drop_columns("text").append_column("features", to_vectors(features.astype(np.float32)))
+        def measure(run: pa.RecordBatch) -> pa.RecordBatch:
+            features = to_vectors(text_features(run["text"]).astype(np.float32))
+            return run.drop_columns("text").append_column("features", features)
 
-        labelled = texts.join(chosen, "doc_id")
-        measured = labelled.mapInArrow(measure, "doc_id bigint, label double, features array<float>")
+        measured = map_texts(texts.join(chosen, "doc_id"), measure, _EXAMPLES)
         examples = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
         outcomes = examples["label"].to_numpy()
         if not 0 < outcomes.sum() < len(outcomes):
@@ -90,14 +89,13 @@ def score_quality(
     """
     classifier = classifier or QualityClassifier.fit(docs, labels)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, features in _measured(batches):
-            blank = pc.equal(pc.binary_length(pc.ascii_trim_whitespace(run["text"])), 0)
-            evidence = pa.array(classifier.evidence(features))
-            yield run.drop_columns("text").append_column("blank", blank).append_column("evidence", evidence)
+    def judge(run: pa.RecordBatch) -> pa.RecordBatch:
+        blank = pc.equal(pc.binary_length(pc.ascii_trim_whitespace(run["text"])), 0)
+        evidence = pa.array(classifier.evidence(text_features(run["text"])))
+        return run.drop_columns("text").append_column("blank", blank).append_column("evidence", evidence)
 
     sites = identified_texts(docs, _site_key(host).alias("host"), _site_key(host, path).alias("path"))
-    judged = sites.mapInArrow(judge, "doc_id bigint, host bigint, path bigint, blank boolean, evidence double")
+    judged = map_texts(sites, judge, "doc_id bigint, host bigint, path bigint, blank boolean, evidence double")
     belief = _posterior(F.lit(classifier.base_rate))
     outcomes = judged.join(_usable(labels), "doc_id", "left").withColumn("outcome", F.coalesce("label", belief))
 
@@ -140,12 +138,6 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*map(np.sqrt, shares), np.log1p(n_words) / 10, *repetition])
 
 
-def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for run in text_runs(batches):
-        for rows in row_slices(len(run), N_FEATURES):
-            yield run[rows], text_features(run["text"][rows])
-
-
 def _shares(values: np.ndarray, counts: np.ndarray, n_values: int) -> np.ndarray:
     tallies = np.bincount(run_numbers(counts) * n_values + values, minlength=len(counts) * n_values)
     return tallies.reshape(-1, n_values) / np.maximum(counts, 1)[:, None]

@@ -24,7 +24,7 @@ from fitloom.llm.bloom import without_ids
 from fitloom.llm.components import LINKS, connected_components, star_links
 from fitloom.llm.golay import INDEX_BITS, TOLERATED_ERRORS, WORD_BITS, GolayCode, bit_flips
 from fitloom.llm.joins import spread_join
-from fitloom.llm.texts import identified_texts, split_words, text_runs
+from fitloom.llm.texts import identified_texts, map_texts, split_words
 from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.workspace import materialize
 
@@ -78,12 +78,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
 
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches):
-            hashes, n_shingles = _shingle_hashes(run["text"], shingle_words)
-            yield pa.record_batch({"doc_id": run["doc_id"], "fingerprint": _majority_bits(hashes, n_shingles)})
+    def fingerprint(run: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, n_shingles = _shingle_hashes(run["text"], shingle_words)
+        return pa.record_batch({"doc_id": run["doc_id"], "fingerprint": _majority_bits(hashes, n_shingles)})
 
-    return identified_texts(docs).mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint")
+    return map_texts(identified_texts(docs), fingerprint, "doc_id bigint, fingerprint bigint")
 
 
 def fuzzy_keys(prints: np.ndarray, max_distance: int, code: GolayCode) -> np.ndarray:

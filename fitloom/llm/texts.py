@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,8 @@ from fitloom.functions.runs import bounded_runs, sum_runs
 WORD = r"[^\x20\x09-\x0D]+"
 
 _RUN_BYTES = 2 << 20
+_MIN_TEXT_BYTES = 256
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def identified_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -24,11 +26,40 @@ def identified_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text, *others)
 
 
+def map_texts(
+    texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, run_bytes: int = _RUN_BYTES
+) -> DataFrame:
+    """Apply ``function`` to :func:`text_runs` of a table, in workers whose memory stays small.
+
+    Spark's batches are sized for numbers, and with texts they would hold on to hundreds of megabytes outside the heap.
+    So unless the session has its own ``spark.sql.execution.arrow.maxBytesPerBatch``, this sets it to 4 MB.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(function, text_runs(batches, run_bytes))
+        # The worker outlives the task, and its allocators keep what was freed unless they are asked for it.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return texts.mapInArrow(apply, schema)
+
+
 def text_runs(batches: Iterable[pa.RecordBatch], max_bytes: int = _RUN_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of ``text``, which bounds what a task derives from one."""
+    """The same rows in runs with nearly ``max_bytes`` of ``text``, which bounds what a task derives from one.
+
+    A longer text is a run of its own, and a very short one counts as a little longer, which bounds the rows too.
+    """
+    rest = []
     for batch in batches:
-        for rows in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), max_bytes):
-            yield batch[rows]
+        rows = pa.concat_batches([*rest, batch]) if rest else batch
+        sizes = np.maximum(pc.binary_length(rows["text"]).to_numpy(), _MIN_TEXT_BYTES)
+        runs = [rows[run] for run in bounded_runs(sizes, max_bytes)]
+        yield from runs[:-1]
+        rest = runs[-1:]
+    yield from rest
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -30,7 +30,7 @@ from fitloom.errors import InvalidInputError
 from fitloom.functions.runs import binary_column, bounded_runs, offsets_of, raw_bytes
 from fitloom.jobs.outputs import publish, read_output
 from fitloom.llm import elias_fano
-from fitloom.llm.texts import identified_texts, text_runs
+from fitloom.llm.texts import identified_texts, map_texts
 from fitloom.llm.tokenization import ENCODE_BYTES, SharedTokenizer
 from fitloom.operators.key_ranges import RANGE, KeyRanges
 from fitloom.operators.side_tables import collect_model
@@ -60,11 +60,9 @@ def write_token_files(
     id_type = np.dtype("<u2" if max(tokenizer.n_ids - 1, end_id) < 1 << 16 else "<u4")
     root, folder = Storage(spark).uri(output), f"files-{uuid.uuid4().hex[:12]}"
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in text_runs(batches, ENCODE_BYTES):
-            ids, n_tokens = tokenizer.encoder().encode(run["text"], end_id)
-            packed = binary_column(ids.astype(id_type), offsets_of(n_tokens))
-            yield run.drop_columns("text").append_column("ids", packed)
+    def encode(run: pa.RecordBatch) -> pa.RecordBatch:
+        ids, n_tokens = tokenizer.encoder().encode(run["text"], end_id)
+        return run.drop_columns("text").append_column("ids", binary_column(ids.astype(id_type), offsets_of(n_tokens)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -75,7 +73,7 @@ def write_token_files(
 
     ranges = KeyRanges(identified_texts(docs), "doc_id")
     # Ids are smaller than their texts, so they are what is shuffled.
-    encoded = ranges.tagged().mapInArrow(encode, f"doc_id bigint, {RANGE} int, ids binary")
+    encoded = map_texts(ranges.tagged(), encode, f"doc_id bigint, {RANGE} int, ids binary", ENCODE_BYTES)
     in_order = encoded.repartitionById(len(ranges), RANGE).sortWithinPartitions("doc_id", "ids")
     files = sorted(collect_model(in_order.mapInArrow(write, _FILES).repartition(1), values_per_row=8))
     starts = accumulate((file.n_tokens for file in files), initial=0)

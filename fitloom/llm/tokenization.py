@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 from fitloom.functions.runs import binary_column, bounded_runs, offsets_of, raw_bytes, run_places, sum_runs
 
 # The amount of text to hand to an encoder at once: more shares more look-ups, and takes more memory.
-ENCODE_BYTES = 6 << 20
+ENCODE_BYTES = 3 << 20
 
-_MAX_MEMO_BYTES = 64 << 20
+_MAX_MEMO_BYTES = 40 << 20
 _BYTES_PER_CALL = 2048
 # Text that meets every kind of cut, to find out whether a tokenizer minds them.
 _TRIAL_TEXT = "It's  a trial, isn't it?!\nYes:\tthe\n\nend. \n 12 3,4; École ΟΔΟΣ 漢字 \u00a0x \u0301o.com...\r\n  "
@@ -67,6 +67,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
+        n_ids = _id_count(self._tokenizer)
+        self._id_type = np.min_scalar_type(n_ids)
         self._forget()
 
         trial = pa.array([_TRIAL_TEXT])
@@ -75,12 +77,13 @@ class Encoder:
 
         # A vocabulary marks either the token that ends a word or the one that starts it.
         self._suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(_id_count(self._tokenizer)))
+        tokens = (self._tokenizer.id_to_token(number) or "" for number in range(n_ids))
         self._marked = np.array([t.endswith(self._suffix) if self._suffix else t.startswith(_SPACES) for t in tokens])
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, each text's followed by ``end_id`` if given, and how many each has."""
         ids, counts = self._encode_fragments(texts) if self._cuts_texts else self._encode_each(texts)
+        ids = ids.astype("<u4")
         if end_id is None:
             return ids, counts
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
@@ -112,15 +115,16 @@ class Encoder:
         return entries
 
     def _forget(self) -> None:
-        self._known, self._ids, self._counts = pa.array([], pa.binary()), np.empty(0, "<u4"), np.empty(0, np.int32)
+        self._known = pa.array([], pa.binary())
+        self._ids, self._counts = np.empty(0, self._id_type), np.empty(0, np.int32)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`_encode_each` for letters after a space, in half the time: as one text, parted at the marks."""
         data, bounds = raw_bytes(words)
-        ids, counts = [np.empty(0, "<u4")], np.zeros(len(words), np.int32)
+        ids, counts = [np.empty(0, self._id_type)], np.zeros(len(words), np.int32)
         for rows in bounded_runs(np.diff(bounds), _BYTES_PER_CALL):
             text = data[bounds[rows.start] : bounds[rows.stop]].tobytes().decode()
-            joined = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            joined = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
             marks = np.flatnonzero(self._marked[joined])
             lengths = np.diff(marks + 1, prepend=0) if self._suffix else np.diff(marks, append=len(joined))
             if len(marks) != rows.stop - rows.start or lengths.sum() != len(joined):
@@ -131,12 +135,12 @@ class Encoder:
 
     def _encode_each(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Every value through the tokenizer, as a text of its own."""
-        ids, counts = [np.empty(0, "<u4")], np.zeros(len(values), np.int32)
+        ids, counts = [np.empty(0, self._id_type)], np.zeros(len(values), np.int32)
         values = values.cast(pa.binary())
         for rows in bounded_runs(pc.binary_length(values).to_numpy(), _BYTES_PER_CALL):
             texts = [value.decode(errors="replace") for value in values[rows].to_numpy(zero_copy_only=False)]
             encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
+            ids.append(np.array(encoded.ids, self._id_type))
             counts[rows] = np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(texts))
         return np.concatenate(ids), counts
 

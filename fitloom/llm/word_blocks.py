@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.runs import binary_column, list_column, offsets_of, raw_bytes
-from fitloom.llm.texts import identified_texts, split_words, text_runs
+from fitloom.llm.texts import identified_texts, map_texts, split_words
 from fitloom.workspace import materialize, shuffle_width
 
 # The token that ends every document. Being white space, it is no word.
@@ -51,12 +51,9 @@ class WordBlocks:
         and a row for which ``training`` is null is not learnt from.
         """
         n_shards = max(_MIN_SHARDS, 4 * shuffle_width(docs.sparkSession))
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_encode_block(run, n_shards) for run in text_runs(batches, block_bytes))
-
         learnt = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
-        blocks = identified_texts(docs, learnt.alias("training")).mapInArrow(encode, _BLOCKS)
+        texts = identified_texts(docs, learnt.alias("training"))
+        blocks = map_texts(texts, lambda run: _encode_block(run, n_shards), _BLOCKS, block_bytes)
         numbered = blocks.withColumn("block_id", F.monotonically_increasing_id())
         return cls(materialize(numbered, large_rows=True), n_shards)
 
