@@ -6,36 +6,40 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.workspace import materialize
 
-MAX_FILTER_BYTES = 64 << 20
+SIZE_SETTING = "spark.fitloom.maxFilterBytes"
 
 # Together these let about one stranger in 250 through.
 _BITS_PER_ITEM = 12
 _N_PROBES = 6
 _SEGMENT_BYTES = 1 << 16
+_MARKS = np.dtype([("cell", "<u2"), ("once", "u1"), ("twice", "u1")])
 
 
-def capacity(filter_bytes: int) -> int:
-    """How many items a filter of this size takes before it lets more strangers through than it is meant to."""
-    return max(1, 8 * filter_bytes // _BITS_PER_ITEM)
+def max_filter_bytes(spark: SparkSession) -> int:
+    """The bound on a filter, which every Python worker holds: ``spark.fitloom.maxFilterBytes``, by default 64 MB."""
+    return int(spark.conf.get(SIZE_SETTING, str(64 << 20)))
+
+
+def capacity(spark: SparkSession) -> int:
+    """How many items a filter takes before it lets more strangers through than it is meant to."""
+    return max(1, 8 * max_filter_bytes(spark) // _BITS_PER_ITEM)
 
 
 class BloomFilter:
     """The 64-bit hashes in a column, or with ``repeated_only`` those that occur more than once, as a broadcast.
 
-    Every task marks the bits that its rows hit once and those that they hit twice. The marks are merged on the
-    executors, segment by segment, so only the finished filter travels further. It never takes more than ``max_bytes``;
+    Every task marks the bits that its rows hit once and those that they hit twice, and sends only the bytes that
+    it marked. These are merged on the executors, segment by segment. The size of the filter is bounded;
     beyond its :func:`capacity` it errs more often, but still only by saying yes.
     """
 
-    def __init__(
-        self, rows: DataFrame, hashes: Column, repeated_only: bool = False, max_bytes: int = MAX_FILTER_BYTES
-    ):
-        n_bytes = min(max_bytes, 8 + rows.count() * _BITS_PER_ITEM // 8)
+    def __init__(self, rows: DataFrame, hashes: Column, repeated_only: bool = False):
+        n_bytes = min(max_filter_bytes(rows.sparkSession), 8 + rows.count() * _BITS_PER_ITEM // 8)
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             once, twice = np.zeros((2, n_bytes), np.uint8)
@@ -46,21 +50,21 @@ class BloomFilter:
                 np.bitwise_or.at(twice, cells[again], masks[again])
                 np.bitwise_or.at(once, cells, masks)
             for start in range(0, n_bytes, _SEGMENT_BYTES):
-                part = slice(start, start + _SEGMENT_BYTES)
-                if once[part].any():
-                    marks = {"start": [start], "once": [once[part].tobytes()], "twice": [twice[part].tobytes()]}
-                    yield pa.record_batch(marks)
+                cells = np.flatnonzero(once[start : start + _SEGMENT_BYTES])
+                if len(cells):
+                    marks = np.rec.fromarrays([cells, once[start + cells], twice[start + cells]], _MARKS)
+                    yield pa.record_batch({"start": [start], "marks": [marks.tobytes()]})
 
         def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            once = twice = np.uint8(0)
+            start = key[0].as_py()
+            once, twice = np.zeros((2, min(_SEGMENT_BYTES, n_bytes - start)), np.uint8)
             for batch in batches:
-                for marks in zip(batch["once"], batch["twice"]):
-                    more_once, more_twice = (np.frombuffer(value.as_buffer(), np.uint8) for value in marks)
-                    twice = twice | more_twice | (once & more_once)
-                    once = once | more_once
-            yield pa.record_batch({"start": [key[0].as_py()], "bits": [(twice if repeated_only else once).tobytes()]})
+                for marks in (np.frombuffer(value.as_buffer(), _MARKS) for value in batch["marks"]):
+                    twice[marks["cell"]] |= marks["twice"] | (once[marks["cell"]] & marks["once"])
+                    once[marks["cell"]] |= marks["once"]
+            yield pa.record_batch({"start": [start], "bits": [(twice if repeated_only else once).tobytes()]})
 
-        marked = rows.select(hashes.alias("hash")).mapInArrow(mark, "start bigint, once binary, twice binary")
+        marked = rows.select(hashes.alias("hash")).mapInArrow(mark, "start bigint, marks binary")
         bits = np.zeros(n_bytes, np.uint8)
         for start, segment in marked.groupBy("start").applyInArrow(merge, "start bigint, bits binary").collect():
             bits[start : start + len(segment)] = np.frombuffer(segment, np.uint8)
