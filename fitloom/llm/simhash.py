@@ -53,7 +53,8 @@ def simhash_groups(
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(_links(distinct, max_distance, max_bucket))
+    # Unless the links are stored, one task runs two Python steps at once, which doubles the executors' workers.
+    components = connected_components(materialize(_links(distinct, max_distance, max_bucket)))
     groups = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")
     )

@@ -39,10 +39,12 @@ def map_texts(
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(function, text_runs(batches, run_bytes))
-        # The worker outlives the task, and its allocators keep what was freed unless they are asked for it.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        for run in text_runs(batches, run_bytes):
+            result = function(run)
+            # Arrow's allocator and the C library's both keep what was freed unless they are asked for it.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+            yield result
 
     return texts.mapInArrow(apply, schema)
 
