@@ -64,7 +64,7 @@ def _starred(links: DataFrame, links_at_once: int) -> DataFrame:
         table = pa.Table.from_batches(batches)
         return star_links(table["node"].to_numpy(), table["parent"].to_numpy())
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
         for batch in batches:
             held.append(batch)
@@ -75,4 +75,4 @@ def _starred(links: DataFrame, links_at_once: int) -> DataFrame:
         if held:
             yield stars(held)
 
-    return links.mapInArrow(contract, LINKS)
+    return links.mapInArrow(shrink, LINKS)

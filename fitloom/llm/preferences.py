@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.runs import list_column, sum_runs
-from fitloom.llm.texts import text_runs
+from fitloom.llm.texts import text_runs, use_small_batches
 from fitloom.llm.tokenization import SharedTokenizer
 
 SIDES = ("chosen", "rejected")
@@ -77,6 +77,7 @@ def format_preferences(pairs: DataFrame, tokenizer_path: str, template: ChatTemp
     text is empty, and a null role is ``unknown``. No pairs give no rows.
     """
     tokenizer = SharedTokenizer(pairs.sparkSession, tokenizer_path)
+    use_small_batches(pairs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,5 +131,5 @@ def _encode_segments(rows: pa.ListArray, tokenizer: SharedTokenizer) -> tuple[pa
     ids, n_ids = (np.concatenate([np.empty(0, np.int32), *(run[part] for run in encoded)]) for part in range(2))
     mask = np.repeat(segments["trained"].to_numpy(zero_copy_only=False), n_ids)
     lengths = sum_runs(n_ids, n_segments)
-    text = pc.binary_join(list_column(segments["text"], n_segments), "")
+    text = pc.binary_join(list_column(segments["text"].cast(pa.string()), n_segments), "")
     return text, list_column(ids.astype(np.int32), lengths), list_column(mask, lengths)

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fitloom.functions.runs import offsets_of
 from fitloom.functions.tickets import ticket
@@ -56,6 +57,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
         sizes[bucket] = size
     rows_before = spark.sparkContext.broadcast(offsets_of(sizes))
     shard_starts = np.array([shard * n_rows // n_shards for shard in range(n_shards)])
+    placed = scattered.selectExpr("doc", "0 AS shard", "0L AS slot").schema
+    arrow_types = to_arrow_schema(placed)
 
     def shuffle(rows: pa.Table) -> pa.Table:
         bucket = rows["bucket"][0].as_py()
@@ -63,12 +66,11 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
         order = np.argsort(rows["identity"].to_numpy())
         np.random.default_rng([seed % 2**64, bucket]).shuffle(order)
         positions = rows_before.value[bucket] + np.arange(len(rows))
-        shards = np.searchsorted(shard_starts, positions, "right").astype(np.int32) - 1
-        return pa.table({"doc": rows["doc"].take(order), "shard": shards, "slot": positions - shard_starts[shards]})
+        shards = np.searchsorted(shard_starts, positions, "right") - 1
+        return pa.table([rows["doc"].take(order), shards, positions - shard_starts[shards]], schema=arrow_types)
 
     # A task takes consecutive buckets, so that each file it writes is one unbroken stretch of a shard.
     tasks = scattered.withColumn("task", F.expr(f"int(bucket * {n_tasks} div {n_buckets})"))
-    placed = scattered.select("doc", F.lit(0).alias("shard"), F.lit(0).cast("bigint").alias("slot")).schema
     shuffled = tasks.repartitionById(n_tasks, "task").groupBy("task", "bucket").applyInArrow(shuffle, placed)
     return shuffled.select("doc.*", "shard", "slot")
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.runs import bounded_runs, sum_runs
@@ -26,17 +26,20 @@ def identified_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text, *others)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Set ``spark.sql.execution.arrow.maxBytesPerBatch`` to 4 MB, unless the session has a value of its own.
+
+    Spark's batches are sized for numbers, and with texts they hold on to hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def map_texts(
     texts: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, run_bytes: int = _RUN_BYTES
 ) -> DataFrame:
-    """Apply ``function`` to :func:`text_runs` of a table, in workers whose memory stays small.
-
-    Spark's batches are sized for numbers, and with texts they would hold on to hundreds of megabytes outside the heap.
-    So unless the session has its own ``spark.sql.execution.arrow.maxBytesPerBatch``, this sets it to 4 MB.
-    """
-    settings = texts.sparkSession.conf
-    if settings.get(_BATCH_SETTING, None) is None:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    """Apply ``function`` to :func:`text_runs` of a table, in workers whose memory stays small."""
+    use_small_batches(texts.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, run_bytes):

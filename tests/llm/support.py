@@ -64,7 +64,7 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     clashing = dict.fromkeys(CLASHING_NAMES, F.lit("mine"))
-    return df.withColumns({**clashing, "a map": F.create_map(F.lit("k"), F.lit(1))})
+    return df.withColumns({**clashing, "a map": F.expr("map('k', 1.5)"), "seen.at": F.timestamp_micros(F.lit(1))})
 
 
 def identified(rows: Iterable[Sequence]) -> list[tuple[int, str]]:
