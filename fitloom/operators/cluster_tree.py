@@ -23,7 +23,7 @@ from fitloom.sources.small_tables import arrow_table, small_table
 
 NODES = "node_id bigint, center array<double>, n_points bigint, inertia double"
 
-_SURVEY = f"{NODES}, starts array<array<double>>"
+_LEAVES = f"{NODES}, starts array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class ClusterTree:
         splits, nodes = _Splits(np.zeros(n_places, bool), np.zeros((n_places, width))), []
         with cached_points(points.select(F.col(key).alias("key"), "features"), width) as held:
             for level in range(depth + 1):
-                found = [node for node in _survey(held, splits) if node.node_id >= 2**level]
+                found = [node for node in _describe_leaves(held, splits) if node.node_id >= 2**level]
                 nodes += [node[:-1] for node in found]
                 divisible = [node for node in found if level < depth and len(node.starts) == 2]
                 if not divisible:
@@ -73,7 +73,7 @@ class ClusterTree:
                 for node in divisible:
                     splits.is_split[node.node_id] = True
                     splits.centers[2 * node.node_id :][:2] = node.starts
-                # The last round only gives out the points, which the next survey does.
+                # The last round only gives out the points, which describing the next level does.
                 for _ in range(n_rounds - 1):
                     _move_centers(held, splits, first_node=2 ** (level + 1))
         return cls(nodes, splits)
@@ -127,9 +127,9 @@ def _first_two(keys: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[chosen], points[chosen]
 
 
-def _survey(points: PointSet, splits: _Splits) -> list[Row]:
-    """A row of ``_SURVEY`` for each leaf that has points."""
-    width, fields = points.width, arrow_table([], _SURVEY).schema
+def _describe_leaves(points: PointSet, splits: _Splits) -> list[Row]:
+    """A row of ``_LEAVES`` for each leaf that has points."""
+    width, fields = points.width, arrow_table([], _LEAVES).schema
 
     def merge(clouds: dict[int, _Cloud], others: dict[int, _Cloud]) -> dict[int, _Cloud]:
         return clouds | {node: clouds[node].merge(cloud) if node in clouds else cloud for node, cloud in others.items()}
@@ -145,7 +145,7 @@ def _survey(points: PointSet, splits: _Splits) -> list[Row]:
         rows = ((node, *cloud[:3], cloud.starts.tolist()) for node, cloud in sorted(clouds.items()))
         return pa.RecordBatch.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
-    return aggregate_rows(points.frame, {}, fold, merge, finish, _SURVEY).collect()
+    return aggregate_rows(points.frame, {}, fold, merge, finish, _LEAVES).collect()
 
 
 def _move_centers(points: PointSet, splits: _Splits, first_node: int) -> None:

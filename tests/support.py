@@ -79,7 +79,9 @@ def failing_once(df: DataFrame) -> DataFrame:
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("this attempt is lost")
 
-    return df.mapInArrow(deliver, df.schema)
+    # mapInArrow cannot take a column whose name has a dot.
+    numbered = df.toDF(*map(str, range(len(df.columns))))
+    return numbered.mapInArrow(deliver, numbered.schema).toDF(*df.columns)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.constants import constant
 from fitloom.functions.dates import utc_day
 from fitloom.functions.matrices import nearest_rows, squared_distances, sum_by_label
-from fitloom.functions.tickets import ticket
+from fitloom.functions.tickets import ticket, ticket_sql, tickets_of
 from fitloom.functions.vectors import UNROLLED_WIDTH, dot, is_finite, is_vector, norm, squared_distance
 from fitloom.sources.small_tables import small_table
 from tests import brute_force as plain
@@ -69,6 +69,8 @@ def test_constants_keep_every_digit(spark):
 def test_tickets_follow_from_seed_draw_and_key(spark):
     keys = [0, 1, -5, 2**63 - 1]
     assert evaluate(spark, keys, "bigint", ticket("v", -7, F.lit(3))) == [plain.ticket(key, -7, 3) for key in keys]
+    assert evaluate(spark, keys, "bigint", F.expr(ticket_sql("v", -7, 3))) == [plain.ticket(key, -7, 3) for key in keys]
+    assert tickets_of(np.array(keys), -7, 3).tolist() == [plain.ticket(key, -7, 3) for key in keys]
 
 
 GRID = st.integers(-3, 3).map(float)
