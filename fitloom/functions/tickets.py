@@ -25,9 +25,9 @@ def ticket(key: Column | str, seed: int, draw: Column | int = 0) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), F.lit(draw).cast("bigint"), key)
 
 
-def ticket_sql(key: str, seed: int, draw: int = 0) -> str:
+def ticket_sql(key: str, seed: int, draw: str | int = 0) -> str:
     """The :func:`ticket` as SQL."""
-    return f"xxhash64({seed}L, {draw}L, {key})"
+    return f"xxhash64({seed}L, bigint({draw}), {key})"
 
 
 def uniform(key: Column | str, seed: int, draw: Column | int = 0) -> Column:

@@ -121,12 +121,13 @@ class MiniBatches:
     def condition(self, step: int) -> str:
         """One step's batch as a filter on the dealt rows, or on their blocks if those are drawn whole.
 
-        It is SQL text because building Columns anew would take longer than a small step does.
+        Building Columns and compiling code would take longer than a small step does. So this is SQL text, and the
+        step's numbers stand in arrays, which Spark keeps out of the generated code.
         """
         self.settle([step])
-        cutoffs = [f"{cutoff}L" for cutoff in self._cutoffs[step]]
-        highest = f"array({', '.join(cutoffs)})[row_idx % {len(cutoffs)}]" if len(cutoffs) > 1 else cutoffs[0]
-        return f"{ticket_sql(self._unit, self._seed, step)} <= {highest}"
+        lottery, cutoffs = f"{self._unit} % {self._n_lotteries}", ", ".join(f"{n}L" for n in self._cutoffs[step])
+        draw = f"array_repeat({step}L, {self._n_lotteries})[{lottery}]"
+        return f"{ticket_sql(self._unit, self._seed, draw)} <= array({cutoffs})[{lottery}]"
 
     def selector(self, steps: Sequence[int]) -> Selector:
         """The same batches as :meth:`select`, for a task that holds dealt rows and need not copy them for each step."""

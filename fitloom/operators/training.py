@@ -47,7 +47,7 @@ from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.side_tables import rows_per_page
 from fitloom.operators.validation import required_examples
 from fitloom.sources.small_tables import small_table
-from fitloom.workspace import cached, few_tasks_for
+from fitloom.workspace import cached, few_tasks_for, materialize
 
 MODEL_SCHEMA = "weights array<double>, n_examples bigint, cost double"
 
@@ -221,7 +221,9 @@ def _layout(data: DataFrame | MiniBatches, width: int) -> DataFrame:
             return data.select("targets", "features")
         return required_examples(data.select("target", "features"), width)
     rows = required_examples(data.rows, width)
-    return gather_blocks(rows) if data.whole_blocks and data.n_rows <= _MAX_SMALL_BLOCK_ROWS * data.n_blocks else rows
+    has_small_blocks = data.whole_blocks and data.n_rows <= _MAX_SMALL_BLOCK_ROWS * data.n_blocks
+    # Stored, so that neither the planning of each step nor the loss of a cached part goes back to the shuffles.
+    return materialize(gather_blocks(rows) if has_small_blocks else rows)
 
 
 def _holds_blocks(table: DataFrame) -> bool:
