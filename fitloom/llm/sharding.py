@@ -18,12 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from fitloom.functions.runs import offsets_of
 from fitloom.functions.tickets import ticket
 from fitloom.jobs.outputs import publish, read_output
+from fitloom.operators.key_ranges import KeyRanges
 from fitloom.operators.side_tables import collect_model
-from fitloom.workspace import shuffle_width
+from fitloom.sources.small_tables import small_table
+from fitloom.workspace import materialize, shuffle_width
 
 # What a row takes in a bucket besides its text, so that short texts do not make buckets of countless rows.
 _ROW_OVERHEAD_BYTES = 128
 _MAX_BUCKETS_PER_TASK = 32
+# Chance does not give a bucket this many rows beyond twice its share; only a repeated id does.
+_CROWD_ROWS = 64
 
 
 def text_size() -> Column:
@@ -36,8 +40,9 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
 
     The order follows from the rows and the arguments alone, so a retried task or another cluster gives the same one.
     Equal texts scatter like any others, since only the id is hashed. Every row is placed: null and very long texts,
-    repeated rows and rows without an id too, though rows that share an id share a bucket. Columns named ``shard`` or
-    ``slot`` are replaced and all others carried along. No documents give no rows.
+    repeated rows and rows without an id too. If so many share an id that their bucket is crowded, its rows are
+    scattered anew, one by one. Columns named ``shard`` or ``slot`` are replaced and all others carried along. No
+    documents give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -52,9 +57,11 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
         F.pmod(ticket("doc_id", seed), F.lit(n_buckets)).alias("bucket"),
         F.xxhash64("doc_id", "text").alias("identity"),
     )
-    sizes = np.zeros(n_buckets, np.int64)
-    for bucket, size in collect_model(scattered.groupBy("bucket").count(), values_per_row=2):
-        sizes[bucket] = size
+    sizes = _bucket_sizes(scattered, n_buckets)
+    crowded = np.flatnonzero(sizes > 2 * n_rows / n_buckets + _CROWD_ROWS).tolist()
+    if crowded:
+        scattered = _disperse(scattered, crowded, n_buckets, seed)
+        sizes = _bucket_sizes(scattered, n_buckets)
     rows_before = spark.sparkContext.broadcast(offsets_of(sizes))
     shard_starts = np.array([shard * n_rows // n_shards for shard in range(n_shards)])
     placed = scattered.selectExpr("doc", "0 AS shard", "0L AS slot").schema
@@ -87,3 +94,23 @@ def write_shards(docs: DataFrame, output: str, n_shards: int, seed: int = 42, bu
 def read_shards(spark: SparkSession, output: str) -> DataFrame:
     """The documents that :func:`write_shards` last wrote to ``output``."""
     return read_output(spark, output, "shards")
+
+
+def _bucket_sizes(scattered: DataFrame, n_buckets: int) -> np.ndarray:
+    sizes = np.zeros(n_buckets, np.int64)
+    for bucket, size in collect_model(scattered.groupBy("bucket").count(), values_per_row=2):
+        sizes[bucket] = size
+    return sizes
+
+
+def _disperse(scattered: DataFrame, crowded: list[int], n_buckets: int, seed: int) -> DataFrame:
+    """Number the rows of the ``crowded`` buckets, which tells equal ones apart, and scatter them by that number."""
+    buckets = F.broadcast(small_table(scattered.sparkSession, zip(crowded), "bucket bigint"))
+    crowd = scattered.join(buckets, "bucket", "left_semi").withColumn("row", F.monotonically_increasing_id())
+    numbered = KeyRanges(materialize(crowd), "identity", "row").numbered("number")
+    dispersed = numbered.select(
+        "doc",
+        F.pmod(ticket("number", seed, draw=1), F.lit(n_buckets)).alias("bucket"),
+        F.xxhash64("identity", "number").alias("identity"),
+    )
+    return scattered.join(buckets, "bucket", "left_anti").unionByName(dispersed)

@@ -45,6 +45,21 @@ def test_the_order_is_random_and_follows_from_the_seed_alone(spark):
     assert np.mean(np.diff(ids) > 0) == pytest.approx(0.5, abs=0.02)
 
 
+@pytest.mark.parametrize("hot_id", ["NULL", "-1"])
+def test_a_third_of_the_rows_under_one_id_spread_over_all_shards(spark, hot_id):
+    def placed(docs):
+        return shuffle_into_shards(docs, 4, bucket_bytes=20_000).orderBy("shard", "slot").collect()
+
+    texts = documents(spark, [f"text {n % 2}" for n in range(3000)])
+    docs = texts.selectExpr(f"if(doc_id % 3 = 0, {hot_id}, doc_id) AS doc_id", "text")
+    rows = placed(docs)
+    assert_even_and_gapless(rows, 4)
+    assert_same_rows([row[:2] for row in rows], docs.collect())
+    hot = Counter(row.shard for row in rows if row.doc_id in (None, -1))
+    assert all(200 < hot[shard] < 300 for shard in range(4))
+    assert rows == placed(failing_once(docs.repartition(5)))
+
+
 def test_the_files_of_a_shard_hold_it_in_order(spark, output):
     write_shards(documents(spark, map(str, range(1000))), output, 3, bucket_bytes=5000)
     folder = Path(output, "shards", Path(output, "shards", "_CURRENT").read_text(), "shard=1")
