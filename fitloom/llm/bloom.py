@@ -1,4 +1,8 @@
-"""Bloom filters of bounded size, which tell the few rows that need a shuffle from the many that do not."""
+"""Bloom filters, which tell the few rows that need a shuffle from the many that do not.
+
+A filter within the size bound is broadcast. Beyond it, every stretch of the stored rows is told only what concerns it
+(see :mod:`fitloom.llm.stretches`), so neither the application nor any task holds something that grows with the corpus.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.llm.stretches import is_listed, stretch_of
 from fitloom.workspace import materialize
 
 SIZE_SETTING = "spark.fitloom.maxFilterBytes"
@@ -16,6 +21,8 @@ SIZE_SETTING = "spark.fitloom.maxFilterBytes"
 # Together these let about one stranger in 250 through.
 _BITS_PER_ITEM = 12
 _N_PROBES = 6
+# So does this with one probe, for a filter of which only the set bits exist.
+_SPARSE_BITS_PER_ITEM = 250
 _SEGMENT_BYTES = 1 << 16
 _MARKS = np.dtype([("cell", "<u2"), ("once", "u1"), ("twice", "u1")])
 
@@ -86,9 +93,38 @@ class BloomFilter:
         self._bits.unpersist()
 
 
+def flag_repeats(stored: DataFrame, hashes: Column) -> DataFrame:
+    """A stored table with ``suspect``, which is true for every row whose hash occurs twice, and for few others.
+
+    Beyond the :func:`capacity` of a broadcast, the filter is a distributed single-shot one (Sanders et al., 2013):
+    each stretch reports the bits that it sets, once each, and learns which of them were set twice anywhere.
+    """
+    n_rows = stored.count()
+    if n_rows <= capacity(stored.sparkSession):
+        repeated = BloomFilter(stored, hashes, repeated_only=True)
+        flagged = materialize(stored.withColumn("suspect", repeated.may_hold(hashes)))
+        repeated.release()
+        return flagged
+    stretch, bit = stretch_of(stored), F.pmod(hashes, F.lit(n_rows * _SPARSE_BITS_PER_ITEM))
+    marks = stored.select(stretch.alias("stretch"), bit.alias("key")).groupBy("stretch", "key").count()
+    twice = marks.withColumn("hits", F.sum("count").over(Window.partitionBy("key"))).where(F.col("hits") > 1)
+    return materialize(stored.withColumn("suspect", is_listed(stretch, bit, twice, n_rows)))
+
+
 def split_by_ids(docs: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, the rows whose ``doc_id`` is certainly not in a stored table, and those whose id may be."""
-    listed = BloomFilter(stored_ids, _id_hash()).may_hold(_id_hash()) & F.col("doc_id").isNotNull()
+    """Without shuffling them, the rows whose ``doc_id`` is certainly not in a stored table, and those whose id may be.
+
+    More ids than a filter serves are dealt out to the files of ``docs``, for which only ids are read and shuffled.
+    If ``docs`` is not read from Parquet, the filter is overfilled instead, and ever more rows are of the second kind.
+    """
+    n_ids, key = stored_ids.count(), _id_hash().alias("key")
+    stretch = stretch_of(docs) if n_ids > capacity(docs.sparkSession) else None
+    if stretch is None:
+        listed = BloomFilter(stored_ids, _id_hash()).may_hold(_id_hash())
+    else:
+        present = docs.select(stretch.alias("stretch"), key).distinct()
+        listed = is_listed(stretch, _id_hash(), present.join(stored_ids.select(key).distinct(), "key"), n_ids)
+    listed &= F.col("doc_id").isNotNull()
     return docs.where(~listed), docs.where(listed)
 
 

@@ -8,15 +8,13 @@ whole SHA-256, so a wrong guess of the filter costs a shuffled row but never a w
 from __future__ import annotations
 
 import hashlib
-import math
-from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.bloom import BloomFilter, capacity, split_by_ids
+from fitloom.llm.bloom import flag_repeats, split_by_ids
 from fitloom.llm.joins import spread_join
 from fitloom.llm.texts import identified_texts, map_texts
 from fitloom.workspace import materialize
@@ -28,16 +26,9 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     Texts are equal when they are identical after lower-casing A-Z, and of equal texts the largest ``doc_id`` stays.
     A null text is empty, a text of any length is hashed whole, and a row without an id is left out. Repeated rows are
     all reported and counted, with the same verdict. No documents give no rows.
-
-    A corpus that would overfill the largest allowed filter is taken in several slices of the hash range.
     """
     digests = map_texts(identified_texts(docs), _digests, "doc_id bigint, digest binary")
-    # Stored in the order of their hashes, so that a slice reads only its own pages.
-    stored = materialize(digests.withColumn("hash", F.xxhash64("digest")).sortWithinPartitions("hash"))
-    n_slices = max(1, math.ceil(stored.count() / capacity(docs.sparkSession)))
-    edges = [2**64 * place // n_slices - 2**63 for place in range(n_slices + 1)]
-    slices = [stored.where(F.col("hash").between(low, high - 1)) for low, high in zip(edges, edges[1:])]
-    flagged = reduce(DataFrame.union, map(_flag_suspects, slices))
+    flagged = flag_repeats(materialize(digests), F.xxhash64("digest"))
 
     unique = flagged.where(~F.col("suspect")).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     suspects = flagged.where("suspect")
@@ -64,13 +55,6 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return clear.unionByName(staying.dropDuplicates(["doc_id", "text"]))
 
 
-def _flag_suspects(rows: DataFrame) -> DataFrame:
-    repeated = BloomFilter(rows, F.col("hash"), repeated_only=True)
-    flagged = materialize(rows.select("doc_id", "digest", repeated.may_hold(F.col("hash")).alias("suspect")))
-    repeated.release()
-    return flagged
-
-
 def _digests(docs: pa.RecordBatch) -> pa.RecordBatch:
     """SHA-256 after lower-casing A-Z. Spark's ``lower`` folds other letters too, and ``translate`` is slow."""
     digests = [hashlib.sha256(text.as_buffer()).digest() for text in pc.ascii_lower(docs["text"])]
