@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.stretches import is_listed, stretch_of
+from fitloom.llm.stretches import is_listed, stretch_of, traceable
 from fitloom.workspace import materialize
 
 SIZE_SETTING = "spark.fitloom.maxFilterBytes"
@@ -99,12 +99,12 @@ def flag_repeats(stored: DataFrame, hashes: Column) -> DataFrame:
     Beyond the :func:`capacity` of a broadcast, the filter is a distributed single-shot one (Sanders et al., 2013):
     each stretch reports the bits that it sets, once each, and learns which of them were set twice anywhere.
     """
-    n_rows = stored.count()
-    if n_rows <= capacity(stored.sparkSession):
+    if _fit_one_filter(stored):
         repeated = BloomFilter(stored, hashes, repeated_only=True)
         flagged = materialize(stored.withColumn("suspect", repeated.may_hold(hashes)))
         repeated.release()
         return flagged
+    n_rows = stored.count()
     stretch, bit = stretch_of(stored), F.pmod(hashes, F.lit(n_rows * _SPARSE_BITS_PER_ITEM))
     marks = stored.select(stretch.alias("stretch"), bit.alias("key")).groupBy("stretch", "key").count()
     twice = marks.withColumn("hits", F.sum("count").over(Window.partitionBy("key"))).where(F.col("hits") > 1)
@@ -115,15 +115,15 @@ def split_by_ids(docs: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, Dat
     """Without shuffling them, the rows whose ``doc_id`` is certainly not in a stored table, and those whose id may be.
 
     More ids than a filter serves are dealt out to the files of ``docs``, for which only ids are read and shuffled.
-    If ``docs`` is not read from Parquet, the filter is overfilled instead, and ever more rows are of the second kind.
+    That split is exact.
     """
-    n_ids, key = stored_ids.count(), _id_hash().alias("key")
-    stretch = stretch_of(docs) if n_ids > capacity(docs.sparkSession) else None
-    if stretch is None:
+    if _fit_one_filter(stored_ids):
         listed = BloomFilter(stored_ids, _id_hash()).may_hold(_id_hash())
     else:
-        present = docs.select(stretch.alias("stretch"), key).distinct()
-        listed = is_listed(stretch, _id_hash(), present.join(stored_ids.select(key).distinct(), "key"), n_ids)
+        docs, key = traceable(docs), _id_hash().alias("key")
+        present = docs.select(stretch_of(docs).alias("stretch"), key).distinct()
+        entries = present.join(stored_ids.select(key).distinct(), "key")
+        listed = is_listed(stretch_of(docs), _id_hash(), entries, stored_ids.count())
     listed &= F.col("doc_id").isNotNull()
     return docs.where(~listed), docs.where(listed)
 
@@ -132,7 +132,11 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``docs`` less the rows whose ``doc_id`` is in ``unwanted``. Hardly any other row is shuffled."""
     unwanted = materialize(unwanted.select("doc_id"))
     clear, held = split_by_ids(docs, unwanted)
-    return clear.unionByName(held.join(unwanted, "doc_id", "left_anti"))
+    return clear.unionByName(held.join(unwanted, "doc_id", "left_anti")) if _fit_one_filter(unwanted) else clear
+
+
+def _fit_one_filter(stored: DataFrame) -> bool:
+    return stored.count() <= capacity(stored.sparkSession)
 
 
 def _id_hash() -> Column:

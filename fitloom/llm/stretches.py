@@ -18,21 +18,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.sources.storage import Storage, arrow_location
-from fitloom.workspace import scratch_folder
+from fitloom.workspace import materialize, scratch_folder
 
 _STRETCH_BITS = 20
 _ENTRIES_PER_PART = 1 << 20
 
 
-def stretch_of(rows: DataFrame) -> Column | None:
-    """The number of each row's stretch, or ``None`` if the rows cannot be traced to their places in Parquet files."""
+def traceable(rows: DataFrame) -> DataFrame:
+    """The rows as they are if they can be traced to their places in Parquet files, and otherwise stored first."""
     try:
-        origin = rows.metadataColumn("_metadata")
-        stretch = F.xxhash64(origin["file_path"], F.shiftright(origin["row_index"], _STRETCH_BITS))
-        rows.select(stretch)
+        rows.select(stretch_of(rows))
     except AnalysisException:
-        return None
-    return stretch
+        return materialize(rows)
+    return rows
+
+
+def stretch_of(rows: DataFrame) -> Column:
+    """The number of the stretch of each of some :func:`traceable` rows."""
+    origin = rows.metadataColumn("_metadata")
+    return F.xxhash64(origin["file_path"], F.shiftright(origin["row_index"], _STRETCH_BITS))
 
 
 def is_listed(stretch: Column, key: Column, entries: DataFrame, n_entries: int) -> Column:
