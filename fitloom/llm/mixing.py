@@ -1,63 +1,25 @@
 """Sampling a corpus so that its tokens meet target shares of source, language and topic all at once.
 
-Iterative proportional fitting (Deming and Stephan, 1940) gives every label of every axis a factor, and a document's
-chance is the product of its labels' factors, up to 1. The axes take turns at scaling their factors by target over
-expected tokens, until all shares hold. Documents are never repeated, and never shuffled.
+:mod:`fitloom.llm.raking` calibrates a chance for every combination of labels, and each document is drawn with the
+chance of its own. Documents are never repeated, and never shuffled.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.tickets import uniform
+from fitloom.llm.raking import Axis, rake
+from fitloom.llm.stretches import is_listed, stretch_of, traceable
 from fitloom.llm.texts import WORD
-from fitloom.operators.side_tables import collect_if_small, collect_model
-from fitloom.sources.small_tables import small_table
 from fitloom.workspace import materialize
 
-logger = logging.getLogger(__name__)
-
-# Combinations of labels that the application rakes by itself. With more, every turn is an aggregation.
-_MAX_LOCAL_CELLS = 200_000
-_MAX_SWEEPS = 200
-_TOLERANCE = 1e-7
 # A lottery of its own, so that the sample does not depend on other draws with the same seed.
 _DRAW = 1
 
-# For each axis, the logarithms of its factors, which stay finite while contradicting axes pull against each other.
-Factors = list[np.ndarray]
-
-
-@dataclass(frozen=True)
-class Axis:
-    """A way to label documents, and the share of the tokens that each label is to have.
-
-    By default, a label's share follows its tokens raised to ``power``: 1 keeps the shares, and 0 makes them equal.
-    The labels in ``weights`` then split what they have together in those proportions; others are unaffected.
-    Labels are compared as strings, and null is a label of its own.
-    """
-
-    name: str
-    label: Column
-    weights: Mapping[str | None, float] | None = None
-    power: float = 1.0
-
-    def shares(self, labels: Sequence[str | None], tokens: np.ndarray) -> np.ndarray:
-        weights = self.weights or {}
-        if not all(0 <= weight < np.inf for weight in weights.values()):
-            raise ValueError(f"the weights of {self.name} must be finite and not negative")
-        shares = np.power(tokens, self.power, out=np.zeros(len(tokens)), where=tokens > 0)
-        named = [place for place, label in enumerate(labels) if label in weights and tokens[place] > 0]
-        wanted = np.array([weights[labels[place]] for place in named], float)
-        shares[named] = shares[named].sum() * wanted / (wanted.sum() or 1)
-        return shares / (shares.sum() or 1)
-
 
 def word_count() -> Column:
     """A document's words plus one for its end: a measure of tokens that needs no tokenizer."""
@@ -76,114 +38,36 @@ def weigh_documents(
     Null or negative ``tokens`` count as none. A draw follows from the seed and ``doc_id`` alone, so repeated rows,
     and all rows without an id, draw the same number. No documents give no rows.
     """
-    described = materialize(_labelled(docs, axes, F.col("doc_id"), _counted(tokens)))
-    weighed = _Mixture.rake(described, axes, keep_fraction).apply(described)
-    labels = (F.col(_label(place)).alias(axis.name) for place, axis in enumerate(axes))
-    return weighed.select("doc_id", *labels, "n_tokens", "probability", _is_drawn("doc_id", seed).alias("kept"))
+    described = materialize(docs.select("doc_id", _counted(tokens), _cell(axes)))
+    weighed = rake(described, axes, keep_fraction).added_to(described)
+    labels = (F.get("cell", place).alias(axis.name) for place, axis in enumerate(axes))
+    return weighed.select("doc_id", *labels, "n_tokens", "probability", _is_drawn(seed).alias("kept"))
 
 
 def mix_documents(
     docs: DataFrame, axes: Sequence[Axis], tokens: Column, keep_fraction: float, seed: int = 42
 ) -> DataFrame:
-    """The rows that :func:`weigh_documents` keeps, with all their columns."""
-    mixture = _Mixture.rake(_labelled(docs, axes, _counted(tokens)), axes, keep_fraction)
-    weighed = mixture.apply(_labelled(docs, axes, F.struct("*").alias("doc")))
-    return weighed.where(_is_drawn("doc.doc_id", seed)).select("doc.*")
-
-
-def capped_quotas(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Split ``budget`` by ``shares``, passing on to the others whatever a label has too few tokens for."""
-    full = np.zeros(len(shares), bool)
-    while True:
-        rest = (budget - available[full].sum()) / (shares[~full].sum() or 1)
-        quotas = np.where(full, available, shares * rest)
-        if not (quotas > available).any():
-            return quotas
-        full |= quotas > available
-
-
-@dataclass(frozen=True)
-class _Mixture:
-    """For each axis, its labels and their factors."""
-
-    labels: list[list[str | None]]
-    factors: Factors
-
-    @classmethod
-    def rake(cls, described: DataFrame, axes: Sequence[Axis], keep_fraction: float) -> _Mixture:
-        if not axes or not 0 < keep_fraction <= 1:
-            raise ValueError("mixing needs at least one axis, and a fraction above 0 and at most 1")
-        names = [_label(place) for place in range(len(axes))]
-        cells = materialize(described.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")))
-        labels, expected_tokens = _margins(cells, names)
-
-        factors = [np.zeros(len(values)) for values in labels]
-        available = [expected_tokens(factors, place) for place in range(len(axes))]
-        budget = keep_fraction * available[0].sum()
-        quotas = [capped_quotas(axis.shares(*own), own[1], budget) for axis, *own in zip(axes, labels, available)]
-        factors[0] += np.log(keep_fraction)
-        for _ in range(_MAX_SWEEPS):
-            gap = 0.0
-            for place, quota in enumerate(quotas):
-                expected = expected_tokens(factors, place)
-                gap = max(gap, np.abs(expected - quota).sum())
-                with np.errstate(divide="ignore"):
-                    factors[place] += np.log(np.divide(quota, expected, out=np.ones(len(quota)), where=expected > 0))
-            if gap <= _TOLERANCE * budget:
-                break
-        else:
-            logger.warning("the target shares cannot all hold: %.2g of the tokens are misplaced", gap / budget)
-        return cls(labels, factors)
-
-    def apply(self, labelled: DataFrame) -> DataFrame:
-        """Add ``probability``. The tables of factors are safe to broadcast, as their labels passed a size check."""
-        logarithm = F.lit(0.0)
-        for place, (labels, factors) in enumerate(zip(self.labels, self.factors)):
-            schema = f"known_{place} string, factor_{place} double"
-            table = F.broadcast(small_table(labelled.sparkSession, zip(labels, factors), schema))
-            labelled = labelled.join(table, F.col(_label(place)).eqNullSafe(F.col(f"known_{place}")), "left")
-            logarithm += F.col(f"factor_{place}")
-        return labelled.withColumn("probability", F.exp(F.least(logarithm, F.lit(0.0))))
-
-
-def _margins(cells: DataFrame, names: list[str]) -> tuple[list[list], Callable[[Factors, int], np.ndarray]]:
-    """The labels of each axis, and a function for the tokens that an axis's labels can expect under given factors."""
-    local = collect_if_small(cells, _MAX_LOCAL_CELLS)
-    holders = [collect_model(cells.select(name).distinct(), 8) if local is None else local for name in names]
-    labels = [sorted({row[name] for row in rows}, key=repr) for name, rows in zip(names, holders)]
-    numbers = [{label: number for number, label in enumerate(values)} for values in labels]
-
-    if local is None:
-
-        def aggregated(factors: Factors, place: int) -> np.ndarray:
-            weighed = _Mixture(labels, factors).apply(cells).groupBy(names[place])
-            sums = dict(weighed.agg(F.sum(F.col("n_tokens") * F.col("probability"))).collect())
-            return np.array([sums[label] for label in labels[place]])
-
-        return labels, aggregated
-
-    local.sort(key=repr)
-    codes = [np.array([own[row[name]] for row in local], np.intp) for name, own in zip(names, numbers)]
-    tokens = np.array([row.n_tokens for row in local], float)
-
-    def summed(factors: Factors, place: int) -> np.ndarray:
-        chances = np.exp(np.minimum(0, sum(own[code] for own, code in zip(factors, codes))))
-        return np.bincount(codes[place], tokens * chances, len(labels[place]))
-
-    return labels, summed
-
-
-def _labelled(docs: DataFrame, axes: Sequence[Axis], *others: Column) -> DataFrame:
-    return docs.select(*others, *(axis.label.cast("string").alias(_label(place)) for place, axis in enumerate(axes)))
-
-
-def _label(place: int) -> str:
-    return f"label_{place}"
+    """The rows that :func:`weigh_documents` keeps, with all their columns.
+
+    With too many chances to broadcast, only ids and labels travel to them, and the files are told which were drawn.
+    """
+    chances = rake(docs.select(_counted(tokens), _cell(axes)), axes, keep_fraction)
+    if chances.is_small:
+        whole = docs.select(F.struct("*").alias("doc"), "doc_id", _cell(axes))
+        return chances.added_to(whole).where(_is_drawn(seed)).select("doc.*")
+    docs = traceable(docs)
+    stretch, key = stretch_of(docs), F.xxhash64("doc_id", F.to_json(_cell(axes)))
+    described = materialize(docs.select(stretch.alias("stretch"), key.alias("key"), "doc_id", _cell(axes)))
+    return docs.where(is_listed(stretch, key, chances.added_to(described).where(_is_drawn(seed)), described.count()))
+
+
+def _cell(axes: Sequence[Axis]) -> Column:
+    return F.array(*(axis.label.cast("string") for axis in axes)).cast("array<string>").alias("cell")
 
 
 def _counted(tokens: Column) -> Column:
     return F.greatest(tokens.cast("bigint"), F.lit(0)).alias("n_tokens")
 
 
-def _is_drawn(doc_id: str, seed: int) -> Column:
-    return uniform(doc_id, seed, _DRAW) < F.col("probability")
+def _is_drawn(seed: int) -> Column:
+    return uniform("doc_id", seed, _DRAW) < F.col("probability")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm.mixing import Axis
+from fitloom.llm.raking import Axis
 from fitloom.llm.topics import keyword_topic
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0

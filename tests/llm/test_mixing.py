@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm import mixing, queries, recipe
-from fitloom.llm.mixing import Axis, capped_quotas, mix_documents, weigh_documents, word_count
+from fitloom.llm import queries, raking, recipe
+from fitloom.llm.mixing import mix_documents, weigh_documents, word_count
+from fitloom.llm.raking import Axis, capped_quotas
 from fitloom.llm.topics import keyword_topic
 from fitloom.sources.small_tables import small_table
 from tests.llm.support import documents, odd_rows, words_of
@@ -29,7 +30,7 @@ def even_axes(spark):
 @pytest.mark.parametrize("max_local_cells", [0, 100])
 def test_a_table_of_two_by_two_worked_by_hand(spark, even_axes, monkeypatch, max_local_cells):
     # Raking keeps the odds ratio of 4, so with even margins the cells get 20, 10, 10 and 20 of the 60 tokens.
-    monkeypatch.setattr(mixing, "_MAX_LOCAL_CELLS", max_local_cells)
+    monkeypatch.setattr(raking, "_MAX_LOCAL_CELLS", max_local_cells)
     docs = small_table(spark, [(0, "a", "x", 400), (1, "a", None, 100), (2, "b", "x", 50), (3, "b", None, 50)], CELLS)
     assert chances(docs, even_axes, 0.1) == pytest.approx([0.05, 0.1, 0.2, 0.4])
 
@@ -52,6 +53,24 @@ def test_shares_and_quotas(spark):
     assert capped_quotas(np.array([0.2, 0.6, 0, 0.2]), tokens, 60) == pytest.approx([30, 10, 0, 20])
 
 
+@pytest.mark.parametrize("max_local_cells", [0, 100])
+def test_named_used_up_and_empty_labels_worked_by_hand(spark, monkeypatch, max_local_cells):
+    monkeypatch.setattr(raking, "_MAX_LOCAL_CELLS", max_local_cells)
+    sizes = {"x": 50, "y": 10, "z": 20, None: 20, "empty": 0}
+    docs = small_table(spark, [(doc_id, "a", *size) for doc_id, size in enumerate(sizes.items())], CELLS)
+    axis = Axis("lang", F.col("lang"), {"x": 1, "y": 3, "gone": 5, "z": 0, "empty": 2})
+    assert chances(docs, [axis], 0.6) == pytest.approx([30 / 50, 1, 0, 1, 0.6])
+
+
+def test_odd_rows_give_the_same_unshuffled_sample_when_the_chances_stay_a_table(odd_docs, monkeypatch):
+    axes = [Axis("lang", F.col("lang"), {"de": 0, "es": 1})]
+    expected = mix_documents(odd_docs, axes, F.lit(1), 0.5).collect()
+    monkeypatch.setattr(raking, "_MAX_LOCAL_CELLS", 0)
+    mixed = mix_documents(odd_docs, axes, F.lit(1), 0.5)
+    assert_same_rows(mixed.collect(), expected)
+    assert 0 < len(expected) < len(odd_rows()) and "Exchange" not in physical_plan(mixed)
+
+
 def test_the_query_is_calibrated_on_all_three_axes(spark, tables, corpus):
     rows = queries.mixing_weights(spark, tables).toPandas().sort_values("doc_id").assign(all=1)
     assert rows.n_tokens.tolist() == [len(words_of(text)) + 1 for _, text in corpus]
