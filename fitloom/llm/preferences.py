@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.runs import list_column, sum_runs
+from fitloom.llm.joins import spread_join
 from fitloom.llm.texts import text_runs, use_small_batches
 from fitloom.llm.tokenization import SharedTokenizer
 
@@ -53,17 +54,6 @@ class ChatTemplate:
         return F.flatten(F.transform(turns, of_turn))
 
 
-def collect_conversations(turns: DataFrame) -> DataFrame:
-    """One row for each ``conv_id``, with its ``turns`` as ``(role, text)`` in order.
-
-    Repeated rows count once. Turns without a number come last, and ties go by role and text. Turns without a
-    ``conv_id`` belong to no conversation and are left out.
-    """
-    numbered = F.struct(F.col("turn").isNull().alias("last"), "turn", F.struct("role", "text").alias("said"))
-    by_conversation = turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id")
-    return by_conversation.agg(F.sort_array(F.collect_set(numbered))["said"].alias("turns"))
-
-
 def format_preferences(pairs: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format a table of ``pair_id`` and two arrays of turns, ``chosen`` and ``rejected``, without a shuffle.
 
@@ -76,54 +66,101 @@ def format_preferences(pairs: DataFrame, tokenizer_path: str, template: ChatTemp
     not differ, ``one_sided`` if a completion has nothing to train on, and otherwise ``ok``. A null conversation or
     text is empty, and a null role is ``unknown``. No pairs give no rows.
     """
-    tokenizer = SharedTokenizer(pairs.sparkSession, tokenizer_path)
-    use_small_batches(pairs.sparkSession)
+    return _formatted(_compared(pairs, template, "pair_id"), tokenizer_path, template, "pair_id")
+
+
+def format_preference_parts(
+    parts: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """:func:`format_preferences` for pairs that may be too long for a row, and come as ``n_parts`` rows each.
+
+    Both sides are cut at the same turns, and ``part`` numbers the rows in order. There is a row for each ``pair_id``
+    and ``part``, with the ``status`` of the whole pair. Joined in that order, the texts, ids and masks are those of
+    the whole pair, and ``n_shared_turns`` adds up to its number. Only pairs of several parts are shuffled; those
+    need an id, and are left out without one.
+    """
+    compared = _compared(parts, template, "pair_id", "part", "n_parts")
+    has_several = F.coalesce(F.col("n_parts") > 1, F.lit(False))
+    settled = compared.where(~has_several).unionByName(_across_parts(compared.where(has_several), template))
+    return _formatted(settled, tokenizer_path, template, "pair_id", "part")
+
+
+def _formatted(compared: DataFrame, tokenizer_path: str, template: ChatTemplate, *keys: str) -> DataFrame:
+    tokenizer = SharedTokenizer(compared.sparkSession, tokenizer_path)
+    use_small_batches(compared.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            encoded = batch.select(["pair_id", "status", "n_shared_turns"])
+            encoded = batch.select([*keys, "status", "n_shared_turns"])
             for part in ("prompt", *SIDES):
                 for suffix, column in zip(("", "_ids", "_mask"), _encode_segments(batch[part], tokenizer)):
                     encoded = encoded.append_column(part + suffix, column)
             yield encoded
 
-    segmented = _split_at_divergence(pairs, template)
+    segmented = _segmented(compared, template, *keys)
+    key_fields = (f"{name} {kind}" for name, kind in segmented.dtypes[: len(keys)])
     parts = (f"{part} string, {part}_ids array<int>, {part}_mask array<boolean>" for part in ("prompt", *SIDES))
-    schema = f"pair_id {dict(segmented.dtypes)['pair_id']}, status string, n_shared_turns int, {', '.join(parts)}"
+    schema = ", ".join([*key_fields, "status string, n_shared_turns int", *parts])
     return segmented.mapInArrow(encode, schema).drop("prompt_mask")
 
 
-def _split_at_divergence(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The pairs with ``prompt``, ``chosen`` and ``rejected`` as arrays of segments."""
+def _compared(pairs: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+    """Each row with where its sides diverge, whether they do, and whether each then has something to train on."""
 
     def filled(turn: Column) -> Column:
         role, text = F.coalesce(turn["role"], F.lit("unknown")), F.coalesce(turn["text"], F.lit(""))
         return F.struct(role.alias("role"), text.alias("text"))
 
-    def rest(values: Column, n_skipped: Column) -> Column:
-        return F.slice(values, n_skipped + 1, F.size(values))
-
     sides = (F.coalesce(F.transform(side, filled), F.array().cast(_TURNS)).alias(side) for side in SIDES)
     agreements = F.array_append(F.zip_with(*SIDES, lambda left, right: left.eqNullSafe(right)), False)
-    n_shared = F.col("n_shared_turns")
-    compared = pairs.select("pair_id", *sides).withColumn(
-        "n_shared_turns", (F.array_position(agreements, False) - 1).cast("int")
+    n_shared = (F.array_position(agreements, False) - 1).cast("int")
+    later_roles = [_rest(F.col(side)["role"], F.col("n_shared_turns")) for side in SIDES]
+    findings = {
+        "same_speaker": F.coalesce(F.get(later_roles[0], 0) == F.get(later_roles[1], 0), F.lit(False)),
+        "differs": F.col("chosen") != F.col("rejected"),
+        **{f"{side}_trains": F.array_contains(roles, template.trained_role) for side, roles in zip(SIDES, later_roles)},
+    }
+    return pairs.select(*keys, *sides).withColumn("n_shared_turns", n_shared).withColumns(findings)
+
+
+def _across_parts(compared: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Turn findings on single parts into those on whole pairs. The ``fork`` is the first part whose sides differ."""
+    part, differing_part = F.col("part"), F.when(F.col("differs"), F.col("part"))
+
+    def trains(side: str) -> Column:
+        last_trained = F.max(F.when(F.array_contains(F.col(side)["role"], template.trained_role), part))
+        in_fork = F.min_by(f"{side}_trains", differing_part)
+        return (in_fork | (last_trained > F.min(differing_part))).alias(f"{side}_trains")
+
+    of_pairs = compared.groupBy("pair_id").agg(
+        F.min(differing_part).alias("fork"), F.max("differs").alias("differs"), *map(trains, SIDES)
     )
-
-    later_roles = [rest(F.col(side)["role"], n_shared) for side in SIDES]
-    trains = [F.array_contains(roles, template.trained_role) for roles in later_roles]
-    status = F.when(F.col("chosen") == F.col("rejected"), "identical").when(trains[0] & trains[1], "ok")
-    same_speaker = F.coalesce(F.get(later_roles[0], 0) == F.get(later_roles[1], 0), F.lit(False))
-    n_prompt_segments = 3 * n_shared + same_speaker.cast("int")
+    parts = spread_join(compared.drop(*of_pairs.columns[2:]), of_pairs, "pair_id", "part")
+    is_past_fork = F.coalesce(part > F.col("fork"), F.lit(False))
+    findings = {
+        "n_shared_turns": F.when(is_past_fork, 0).otherwise(F.col("n_shared_turns")),
+        "same_speaker": F.col("same_speaker") & ~is_past_fork,
+    }
+    return parts.withColumns(findings).drop("fork")
+
+
+def _segmented(compared: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+    """The rows with their ``status``, and ``prompt``, ``chosen`` and ``rejected`` as arrays of segments."""
+    status = F.when(~F.col("differs"), "identical").when(F.col("chosen_trains") & F.col("rejected_trains"), "ok")
+    n_shared, n_headers = F.col("n_shared_turns"), F.col("same_speaker").cast("int")
     return compared.select(
-        "pair_id",
+        *keys,
         status.otherwise("one_sided").alias("status"),
         n_shared,
-        F.slice(template.segments(F.slice("chosen", 1, n_shared + 1)), 1, n_prompt_segments).alias("prompt"),
-        *(rest(template.segments(rest(F.col(side), n_shared)), same_speaker.cast("int")).alias(side) for side in SIDES),
+        F.slice(template.segments(F.slice("chosen", 1, n_shared + 1)), 1, 3 * n_shared + n_headers).alias("prompt"),
+        *(_rest(template.segments(_rest(F.col(side), n_shared)), n_headers).alias(side) for side in SIDES),
     )
 
 
+def _rest(values: Column, n_skipped: Column) -> Column:
+    return F.slice(values, n_skipped + 1, F.size(values))
+
+
 def _encode_segments(rows: pa.ListArray, tokenizer: SharedTokenizer) -> tuple[pa.Array, pa.Array, pa.Array]:
     """The text, the ids and the mask of each row's segments."""
     segments, n_segments = pa.RecordBatch.from_struct_array(rows.flatten()), rows.value_lengths().to_numpy()
