@@ -18,7 +18,7 @@ from fitloom.errors import EmptyInputError
 from fitloom.functions.vectors import UNROLLED_WIDTH, quoted, required
 from fitloom.operators.key_ranges import RANGE, KeyRanges, SortKey
 from fitloom.operators.ordering import number_in_groups
-from fitloom.workspace import shuffle_width
+from fitloom.workspace import partition_count
 
 State = TypeVar("State")
 
@@ -111,9 +111,9 @@ def aggregate_rows(
 ) -> DataFrame:
     """Fold all rows into a state of any Python type, and return the rows that ``finish`` makes of it.
 
-    Each task folds its Arrow batches into its own copy of ``zero``; the states are then merged in a tree, on the
-    executors. ``merge`` must be associative and commutative, with ``zero`` as its identity. For a fold that is
-    written for single rows, see :func:`row_by_row`.
+    Each task folds its Arrow batches into its own copy of ``zero``. The states are then merged on the executors, in a
+    tree with as many levels as it takes for no task to get more than 32 of them. ``merge`` must be associative and
+    commutative, with ``zero`` as its identity. For a fold that is written for single rows, see :func:`row_by_row`.
     """
 
     def packed(state: State) -> Iterator[pa.RecordBatch]:
@@ -125,9 +125,11 @@ def aggregate_rows(
 
     spark = df.sparkSession
     states = df.mapInArrow(lambda batches: packed(reduce(fold, batches, copy.deepcopy(zero))), "state binary")
-    mergers = shuffle_width(spark)
-    while (mergers := mergers // _MERGE_FAN_IN) > 1:
-        states = states.repartition(mergers).mapInArrow(lambda batches: packed(merged(batches)), "state binary")
+    n_states = partition_count(df)
+    while n_states > _MERGE_FAN_IN:
+        n_states = -(-n_states // _MERGE_FAN_IN)
+        dealt = states.withColumn("merger", F.spark_partition_id() % n_states).repartitionById(n_states, "merger")
+        states = dealt.mapInArrow(lambda batches: packed(merged(batches)), "state binary")
     # A table without partitions has no states; the blank one makes sure that the last merge runs all the same.
     states = states.union(spark.sql("SELECT binary(NULL)"))
     return states.repartition(1).mapInArrow(lambda batches: iter([finish(merged(batches))]), schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,15 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from fitloom.functions.constants import constant, evaluated_once
-from fitloom.workspace import cached, shuffle_width
+from fitloom.functions.sizes import row_bytes
+from fitloom.workspace import MAX_TASKS, cached, shuffle_width, tasks_for_bytes
 
 RANGE = "_range"
 
 _MIN_RANGES = 8
 _MIN_ROWS_PER_RANGE = 50_000
-_MAX_ROWS_PER_RANGE = 50_000_000
 _CANDIDATES_PER_RANGE = 12
-_MAX_CANDIDATES = 200_000
+_MAX_CANDIDATES = MAX_TASKS
 _MAX_LITERAL_CUTS = 256
 
 # Cut points of any type travel as JSON, whose default formats would drop the microseconds.
@@ -50,11 +51,13 @@ def sort_order(key: SortKey) -> Column:
 
 
 class KeyRanges:
-    """A table cut into even, consecutive key ranges, with the exact number of rows before each.
+    """A table cut into consecutive key ranges of about equal bytes, with the exact number of rows before each.
 
-    The keys are read once: a sample of them gives candidate cut points, and counting the rows between those gives
-    the offsets. The cut points then become constants of the plan. ``repartitionByRange`` would sample anew for every
-    action; here a retried task or a second action sees the same ranges, so the rows never have to be stored.
+    There are enough ranges to keep each at the session's advisory partition size, whatever the shuffle width and
+    wherever the large rows lie. The keys and the rows' sizes are read once: a sample gives candidate cut points, and
+    adding up the rows between those gives the ranges and their offsets. The cut points then become constants of the
+    plan. ``repartitionByRange`` would sample anew for every action; here a retried task or a second action sees the
+    same ranges, so the rows never have to be stored.
 
     The keys together must be unique, which lets a value of the first key that holds most rows span many ranges.
     The table must give the same rows whenever it is read. With ``weight``, a row takes up that many positions.
@@ -68,20 +71,22 @@ class KeyRanges:
         self._rows = df.withColumns(dict(zip(self._keys, map(key_value, keys))))
         self._weight = weight
 
-        with cached(self._rows.select(*self._keys, *([weight] if weight else []))) as only_keys:
-            self.n_rows = only_keys.count()
-            n_ranges = _range_count(df.sparkSession, self.n_rows)
-            candidates = self._sample_cuts(only_keys, min(_CANDIDATES_PER_RANGE * n_ranges, _MAX_CANDIDATES))
-            sizes = np.zeros(len(candidates) + 1, dtype=np.int64)
-            between = _route(only_keys, self._keys, candidates).groupBy(RANGE)
-            for place, size in (between.sum(weight) if weight else between.count()).collect():
-                sizes[place] = size
-
-        before = np.cumsum(sizes[:-1])
-        chosen = np.unique(np.searchsorted(before, np.arange(1, n_ranges) * (sizes.sum() / n_ranges)))
+        positions = F.sum(weight) if weight else F.count("*")
+        measured = self._rows.select(*self._keys, *([weight] if weight else []), row_bytes(df).alias("_bytes"))
+        with cached(measured):
+            ((self.n_rows, n_bytes),) = measured.selectExpr("count(*)", "coalesce(sum(_bytes), 0)").collect()
+            n_ranges = _range_count(df.sparkSession, self.n_rows, n_bytes)
+            candidates = self._sample_cuts(measured, _CANDIDATES_PER_RANGE * n_ranges, n_bytes)
+            sizes = np.zeros((2, len(candidates) + 1), dtype=np.int64)
+            between = _route(measured, self._keys, candidates).groupBy(RANGE)
+            for place, *size in between.agg(positions, F.sum("_bytes")).collect():
+                sizes[:, place] = size
+
+        positions_before, bytes_before = np.cumsum(sizes[:, :-1], axis=1)
+        chosen = np.unique(np.searchsorted(bytes_before, np.arange(1, n_ranges) * (n_bytes / n_ranges)))
         chosen = chosen[chosen < len(candidates)]
         self._cuts = [candidates[place] for place in chosen]
-        self._offsets = [0, *before[chosen].tolist()]
+        self._offsets = [0, *positions_before[chosen].tolist()]
 
     def __len__(self) -> int:
         return len(self._offsets)
@@ -106,25 +111,36 @@ class KeyRanges:
 
         Only ``other`` is sent to the ranges; the numbered rows are already there and are not shuffled again.
         """
-        starts = [json.dumps({position: offset}) for offset in self._offsets[1:]]
         wanted = other.where(F.col(position) < self.n_rows)
-        moved = _route(wanted, {position: False}, starts).repartitionById(len(self), RANGE)
+        moved = with_range(wanted, position, self._offsets[1:]).repartitionById(len(self), RANGE)
         return moved.join(self.numbered(position, keep_range=True), [position, RANGE]).drop(RANGE)
 
-    def _sample_cuts(self, keys: DataFrame, n_cuts: int) -> list[str]:
-        """About ``n_cuts`` keys drawn uniformly, in order, as JSON."""
-        sample = keys.sample(fraction=min(1.0, n_cuts / max(1, self.n_rows)), seed=0)
+    def _sample_cuts(self, keys: DataFrame, n_cuts: int, n_bytes: int) -> list[str]:
+        """About ``n_cuts`` keys in order, as JSON, each drawn in proportion to its row's ``_bytes``.
+
+        A sample beyond the size bound is thinned out evenly on the executors, which spaces it better than chance.
+        """
+        sample = keys.where(F.rand(0) * (n_bytes / n_cuts) < F.col("_bytes"))
+        stride = math.ceil(n_cuts / _MAX_CANDIDATES)
+        if stride > 1:
+            sample = sample.orderBy(*self._order).withColumn("_place", F.monotonically_increasing_id())
+            sample = sample.where(F.col("_place") % stride == 0)
         cuts = sample.select(F.to_json(F.struct(*self._keys), _CUT_FORMAT).alias("cut"))
         # Sorting the cuts as they will be read back keeps positions right even for a value that JSON alters.
         read_back = cuts.withColumn("keys", F.from_json("cut", _key_type(keys, self._keys), _CUT_FORMAT))
         in_order = read_back.select("cut", "keys.*").orderBy(*self._order)
-        return [cut for (cut,) in in_order.select("cut").take(2 * n_cuts)]
+        return [cut for (cut,) in in_order.select("cut").take(2 * n_cuts // stride)]
+
+
+def with_range(rows: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
+    """Add ``RANGE``, the number of the ascending ``cuts`` that an integer ``key`` has reached."""
+    return _route(rows, {key: False}, [json.dumps({key: cut}) for cut in cuts])
 
 
-def _range_count(spark: SparkSession, n_rows: int) -> int:
+def _range_count(spark: SparkSession, n_rows: int, n_bytes: int) -> int:
     """As many ranges as the table and the cluster can fill, and enough to keep every range's sort bounded."""
     filled = min(_MIN_RANGES + n_rows // _MIN_ROWS_PER_RANGE, shuffle_width(spark))
-    return max(filled, n_rows // _MAX_ROWS_PER_RANGE)
+    return max(filled, min(n_rows, tasks_for_bytes(spark, n_bytes)))
 
 
 def _route(rows: DataFrame, keys: dict[str, bool], cuts: Sequence[str]) -> DataFrame:

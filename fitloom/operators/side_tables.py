@@ -11,14 +11,16 @@ from pyspark.sql.types import ArrayType
 
 from fitloom.errors import ModelTooLargeError
 from fitloom.functions.constants import constant
+from fitloom.functions.sizes import row_bytes
 from fitloom.workspace import shuffle_width
 
 # Numbers that the application may hold for one model: 64 MB of doubles.
 MAX_MODEL_VALUES = 1 << 23
 # Numbers that may be written into a query plan: 1 MB.
 MAX_CONSTANT_VALUES = 1 << 17
-# Rows of a few keys and counts that may be broadcast for a join.
+# The rows and the bytes that may be broadcast for a join.
 MAX_BROADCAST_ROWS = 1 << 21
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def collect_if_small(df: DataFrame, max_rows: int) -> list[Row] | None:
@@ -52,9 +54,15 @@ def in_pages(df: DataFrame, key: str, values_per_row: int) -> Iterator[list[Row]
         yield sorted(page, key=lambda row: row[key])
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table is within both bounds for a broadcast."""
+    ((n_rows, n_bytes),) = stored.agg(F.count("*"), F.sum(row_bytes(stored))).collect()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a narrow stored table for broadcast if its row count allows; otherwise the join shuffles."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    """Mark a stored table for broadcast if its size allows; otherwise the join shuffles."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
 def pair_with_each(rows: DataFrame, side: DataFrame, values_per_row: int) -> DataFrame:

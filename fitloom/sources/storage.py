@@ -60,6 +60,7 @@ class Storage:
         """Remove a folder. This is only for one that the caller has made itself, under a random name, in this run."""
         file_system, location = self._locate(folder)
         file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
 
     def make_scratch_folder(self, parent: str) -> str:
         """Make a new, empty folder in ``parent``. It alone is removed when the application ends."""

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import math
+import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.sources.storage import Storage
 
+# No shuffle gets more tasks than this. Beyond it, tasks grow instead, and Spark spills what they sort.
+MAX_TASKS = 200_000
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _MIN_VALUES_PER_TASK = 1 << 20
 _FEW_TASKS = 200
 _SMALL_ROW_GROUPS = {
@@ -19,6 +27,9 @@ _SMALL_ROW_GROUPS = {
     "parquet.page.size.row.check.max": 1,
 }
 
+# For each thread that is inside a ``scratch_scope``, the folders that it has made there.
+_scoped_folders: dict[int, list[str]] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -38,8 +49,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Storage(spark).make_scratch_folder(shared_folder(spark))
+    """A new, empty folder in the shared folder that lasts as long as the application, or the :func:`scratch_scope`."""
+    folder = Storage(spark).make_scratch_folder(shared_folder(spark))
+    _scoped_folders.get(threading.get_ident(), []).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Scratch folders and tables that this thread makes inside the block end with it; nothing may read them later."""
+    thread = threading.get_ident()
+    outer, _scoped_folders[thread] = _scoped_folders.get(thread), []
+    try:
+        yield
+    finally:
+        made = _scoped_folders.pop(thread)
+        if outer is not None:
+            _scoped_folders[thread] = outer
+        for folder in made:
+            Storage(spark).remove(folder)
 
 
 def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
@@ -48,9 +76,22 @@ def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
     Unlike a checkpoint, the table keeps column pruning and size statistics. Rows of a megabyte or more need
     ``large_rows``, since Parquet otherwise buffers a hundred rows before it looks at their size.
     """
-    folder = scratch_folder(df.sparkSession)
-    df.write.mode("append").options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _stored_in(scratch_folder(df.sparkSession), df, large_rows)
+
+
+class RollingTable:
+    """A scratch table that a loop stores anew in every turn, and of which only the newest copy takes room."""
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. ``df`` may read the copy before it, which is gone afterwards."""
+        outdated, self._folder = self._folder, scratch_folder(df.sparkSession)
+        stored = _stored_in(self._folder, df)
+        if outdated:
+            Storage(df.sparkSession).remove(outdated)
+        return stored
 
 
 @contextmanager
@@ -80,3 +121,33 @@ def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a large shuffle should have."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks it takes for none to get more than ``spark.sql.adaptive.advisoryPartitionSizeInBytes``."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    task_bytes = int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    return min(max(1, math.ceil(n_bytes / task_bytes)), MAX_TASKS)
+
+
+def partition_count(df: DataFrame) -> int:
+    """How many tasks will produce ``df``, unless Spark merges small ones. Its shuffles are planned but not run."""
+    settings = df.sparkSession.conf
+    chosen = settings.get(_ADAPTIVE, None)
+    if chosen == "false":
+        return df.select(F.lit(0)).rdd.getNumPartitions()
+    # An adaptive plan would run its shuffles to answer, and again when the table is used.
+    settings.set(_ADAPTIVE, "false")
+    try:
+        return partition_count(df)
+    finally:
+        if chosen is None:
+            settings.unset(_ADAPTIVE)
+        else:
+            settings.set(_ADAPTIVE, chosen)
+
+
+def _stored_in(folder: str, df: DataFrame, large_rows: bool = False) -> DataFrame:
+    df.write.mode("append").options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,11 +1,12 @@
+import hypothesis
 import pytest
-from hypothesis import settings
 
+from fitloom import workspace
 from tests import handmade
 from tests.support import data_dir, local_session
 
-settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
-settings.load_profile("repeatable")
+hypothesis.settings.register_profile("repeatable", derandomize=True, deadline=None, database=None)
+hypothesis.settings.load_profile("repeatable")
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,24 @@ def larger_tables(request, tables, tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that gives a Spark setting a value until the test ends."""
+    names = set()
+
+    def put(name, value):
+        names.add(name)
+        spark.conf.set(name, value)
+
+    yield put
+    for name in names:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def scratch_folders(tmp_path, monkeypatch):
+    """A function that lists the scratch folders that this test has made."""
+    monkeypatch.setattr(workspace, "shared_folder", lambda spark: str(tmp_path))
+    return lambda: set(tmp_path.glob("scratch-*"))

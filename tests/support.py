@@ -12,11 +12,15 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.sources.small_tables import small_table
+
 NAN, INF = math.nan, math.inf
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def local_session() -> SparkSession:
@@ -67,6 +71,12 @@ def assert_same_rows(actual, expected) -> None:
         assert _same(got, wanted), f"{got} != {wanted}"
 
 
+def as_examples(spark: SparkSession, x, y) -> DataFrame:
+    """Features and targets as a table with ids from 0, in three partitions."""
+    rows = zip(range(len(y)), np.asarray(y, dtype=float), np.asarray(x, dtype=float))
+    return small_table(spark, rows, "id bigint, target double, features array<double>").repartition(3)
+
+
 def column(df: DataFrame, name: str) -> list:
     return [row[name] for row in df.collect()]
 
@@ -106,6 +116,7 @@ def measured_work(spark: SparkSession) -> Iterator[Counter]:
         shuffle = task["Shuffle Write Metrics"]
         work.update(read=task["Input Metrics"]["Records Read"], written=task["Output Metrics"]["Records Written"])
         work.update(shuffled=shuffle["Shuffle Records Written"], shuffled_bytes=shuffle["Shuffle Bytes Written"])
+        work["most_fetched"] = max(work["most_fetched"], task["Shuffle Read Metrics"]["Total Records Read"])
     assert work["read"]
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.sizes import row_bytes
 from fitloom.operators import key_ranges, ordering, side_tables
 from fitloom.operators.key_ranges import RANGE, Descending, KeyRanges
 from fitloom.operators.ordering import (
@@ -13,7 +14,7 @@ from fitloom.operators.ordering import (
     take_first,
     zip_by_position,
 )
-from tests.support import assert_same_rows, column, failing_once, physical_plan
+from tests.support import TASK_BYTES, assert_same_rows, column, failing_once, physical_plan
 
 N = 20_000
 
@@ -42,6 +43,39 @@ def test_row_index_is_gap_free_and_even(shuffled):
     assert max(partition_sizes(indexed.where("row_idx >= 0"))) < N / 4
 
 
+def bytes_by_task(indexed):
+    return column(indexed.where("row_idx >= 0").groupBy(F.spark_partition_id()).agg(F.expr("sum(len(text)) AS n")), "n")
+
+
+def test_ten_times_the_data_leaves_the_largest_task_as_large(spark, settings):
+    def largest_task(n_rows):
+        rows = spark.range(n_rows).selectExpr("xxhash64(id) AS key", "repeat('x', int(id % 2000)) AS text")
+        return max(bytes_by_task(row_index(rows, "key")))
+
+    settings(TASK_BYTES, "200k")
+    assert max(largest_task(2000), largest_task(20_000)) < 1.5 * 200_000
+
+
+def test_large_rows_that_lie_together_are_spread_over_many_ranges(spark, settings):
+    settings(TASK_BYTES, "1MB")
+    rows = spark.range(N).selectExpr("id", "repeat('x', if(id BETWEEN 500 AND 899, 50000, 5)) AS text")
+    indexed = row_index(rows, "id")
+    assert max(bytes_by_task(indexed)) < 1.5 * 2**20 and indexed.where("id != row_idx").isEmpty()
+
+
+def test_ranges_stay_even_when_their_sample_is_beyond_the_size_bound(shuffled, settings, monkeypatch):
+    monkeypatch.setattr(key_ranges, "_MAX_CANDIDATES", 200)
+    settings(TASK_BYTES, 100 * 24)
+    sizes = column(KeyRanges(shuffled, "sparse_id").tagged().groupBy(RANGE).count(), "count")
+    assert sum(sizes) == N and max(sizes) < 300
+
+
+def test_row_bytes_of_nested_and_null_values(spark):
+    values = "1 AS n", "'é' AS `a.b`", "array(1D, 2D)", "array(array('abc'), NULL)", "map('k', struct(binary('xy')))"
+    rows = spark.sql(f"SELECT {', '.join(values)} UNION ALL SELECT NULL, NULL, NULL, NULL, NULL")
+    assert column(rows.select(row_bytes(rows).alias("size")), "size") == [8 + 8 + 10 + 24 + 35 + 43, 8 * 7]
+
+
 def test_row_index_shuffles_once(spark):
     plan = physical_plan(row_index(spark.range(N).selectExpr("-id AS key"), "key"))
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
@@ -95,8 +129,8 @@ def test_looking_up_positions_does_not_shuffle_the_numbered_rows_again(spark):
     assert sorted(found.collect()) == sorted((at, -at) for at in column(wanted, "at") if at < N)
 
 
-def test_plans_stay_small_with_as_many_ranges_as_a_large_cluster_has(spark, monkeypatch):
-    monkeypatch.setattr(key_ranges, "_MAX_ROWS_PER_RANGE", 20)
+def test_plans_stay_small_with_as_many_ranges_as_a_large_cluster_has(spark, settings):
+    settings(TASK_BYTES, 20 * 24)
     ranges = KeyRanges(spark.range(200_000).selectExpr("id % 3 AS tie", "id"), Descending("tie"), "id")
     assert len(physical_plan(ranges.look_up(spark.range(10**9).toDF("at"), "at"))) < 1_000_000
 

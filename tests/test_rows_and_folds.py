@@ -1,4 +1,5 @@
 import operator
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -23,7 +24,7 @@ from fitloom.operators.folds import (
 from fitloom.operators.rows import by_position, flat_map_records, flat_map_rows, map_records, map_rows
 from fitloom.operators.summaries import feature_summary, series_summary
 from fitloom.sources.small_tables import small_table
-from tests.support import assert_same_rows, column, failing_once
+from tests.support import assert_same_rows, column, failing_once, measured_work, physical_plan
 
 
 def test_column_functions(spark):
@@ -115,6 +116,21 @@ def test_aggregate_rows_with_a_mutable_state_and_lost_tasks(spark, monkeypatch,
     assert result.collect() == [(300, 2890) if n_rows else (0, 0)]
 
 
+def test_the_merge_tree_follows_the_input_partitions_and_not_the_shuffle_width(spark, monkeypatch):
+    def total(rows):
+        def finish(count):
+            return pa.record_batch({"n": [count]})
+
+        return aggregate_rows(rows, 0, lambda count, batch: count + len(batch), int.__add__, finish, "n bigint")
+
+    plan = physical_plan(total(spark.range(0, 10**6, 1, 40_000)))
+    assert re.findall(r"Exchange shufflepartitionidpassthrough\(.*, (\d+)\)", plan) == ["2", "40", "1250"]
+    monkeypatch.setattr(folds, "_MERGE_FAN_IN", 4)
+    with measured_work(spark) as work:
+        assert total(spark.range(0, 1000, 1, 70)).collect() == [(1000,)]
+    assert work["most_fetched"] == 4
+
+
 def test_feature_summary_keeps_the_variance_around_a_large_mean(spark):
     rows = spark.range(30_000).select(F.array(1e9 + F.col("id") % 3, F.lit(float("nan"))).alias("features"))
     expected = [(0, 30_000, 0, 1e9 + 1, 2 / 3, 1e9, 1e9 + 2), (1, 0, 30_000, None, None, None, None)]

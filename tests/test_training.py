@@ -22,12 +22,7 @@ from fitloom.sources.small_tables import small_table
 from fitloom.workspace import materialize
 from tests import brute_force as plain
 from tests.handmade import AWKWARD_PROBLEMS, awkward_problem, random_problem
-from tests.support import assert_same_rows, column, failing_once, measured_work, physical_plan
-
-
-def as_examples(spark, x, y):
-    rows = zip(range(len(y)), np.asarray(y, dtype=float), np.asarray(x, dtype=float))
-    return small_table(spark, rows, "id bigint, target double, features array<double>").repartition(3)
+from tests.support import as_examples, assert_same_rows, column, failing_once, measured_work, physical_plan
 
 
 @pytest.fixture(scope="module")
