@@ -1,13 +1,15 @@
-"""Text files of points: no header, one point to a line, any number of comma-separated decimal numbers."""
+"""Text files of points: no header, one point to a line, any number of comma-separated decimal numbers.
+
+Lines are read and parsed in the JVM. Spark's reader takes a byte order mark off a first line, which would let that one
+parse where any other would not, so tasks also look at the first three bytes of every file.
+"""
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator
+import io
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,17 +20,21 @@ from fitloom.functions.vectors import all_finite
 from fitloom.operators.key_ranges import KeyRanges
 from fitloom.operators.ordering import head_row
 from fitloom.operators.side_tables import broadcast_if_small
-from fitloom.sources.storage import arrow_location
-from fitloom.workspace import cached, materialize
+from fitloom.sources.storage import arrow_location, literal_path
+from fitloom.workspace import cached, materialize, shuffle_width
 
 # A file's number is that of its folder ``file_id=17/``, which may hold it in parts, or else the last one in its
 # name, as in ``points-17.csv``.
 _NUMBER_IN_FOLDER = r"/file_id=(-?\d+)/[^/]*$"
 _NUMBER_IN_NAME = r"^[^.]*?(\d+)[^.\d]*(\.|$)"
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_MIN_FILES_PER_TASK = 32
 
 
-def read_points_csv(spark: SparkSession, path: str, strict: bool = False, keep_text: bool = False) -> DataFrame:
-    """One row for each line of a file, or of all files under a folder.
+def read_points_csv(
+    spark: SparkSession, path: str | list[str], strict: bool = False, keep_text: bool = False
+) -> DataFrame:
+    """One row for each line of one or more files, or of all files under a folder.
 
     The columns are ``row_idx``, the gap-free 0-based position among all lines; ``file_id`` and ``file_path``, which
     in this order give the order of the files; ``line_no`` in that path, from 1; and ``features``, which is null unless
@@ -38,33 +44,44 @@ def read_points_csv(spark: SparkSession, path: str, strict: bool = False, keep_t
     Large files are read in parallel splits. Lines are numbered within their split and only the splits' line counts
     are added up, so the lines themselves are not sorted.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
     serial = F.monotonically_increasing_id()
     kept_text = F.when(F.isnull("features") | F.lit(keep_text), F.col("line_text"))
     # How files are split can differ between two actions, so the numbered lines are stored once.
-    lines = materialize(_parse_lines(text).withColumns({"line_text": kept_text, "_serial": serial}))
+    lines = materialize(_parsed_lines(spark, path).withColumns({"line_text": kept_text, "_serial": serial}))
     starts = _split_starts(lines)
 
     row_idx = F.col("_start") + (F.col("_serial") - F.col("_first"))
+    is_marked = F.isnotnull("_marked_line") & (F.col("_serial") == F.col("_first"))
     numbered = lines.join(broadcast_if_small(starts), ["file_path", "_split"]).select(
         row_idx.alias("row_idx"),
         "file_id",
         "file_path",
         (row_idx - F.col("_file_start") + 1).alias("line_no"),
-        "line_text",
-        "features",
+        F.when(is_marked, F.col("_marked_line")).otherwise(F.col("line_text")).alias("line_text"),
+        F.when(~is_marked, F.col("features")).alias("features"),
     )
     if strict:
         fail_on_lines(numbered.where(F.isnull("features")))
     return numbered
 
 
-def stream_points_csv(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they land under a folder: ``file_id``, ``file_path``, ``line_text`` and ``features``."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _parse_lines(reader.text(folder)).select(_file_id().alias("file_id"), "*").drop("_split")
+def stream_point_files(spark: SparkSession, folder: str, max_files_per_batch: int = 10_000) -> DataFrame:
+    """A row for each file as it lands under a folder, without reading it. See :func:`lines_of`."""
+    reader = spark.readStream.format("binaryFile").schema(_FILES)
+    files = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
+    return files.select("path", "_metadata.file_path")
+
+
+def lines_of(files: DataFrame) -> DataFrame:
+    """The lines of a micro-batch of :func:`stream_point_files`: ``file_id, file_path, line_text, features``."""
+    spark, paths = files.sparkSession, {False: [], True: []}
+    # The stream bounds the files of a micro-batch.
+    for path, is_marked in files.select("path", _marked_line(F.col("file_path")).isNotNull()).collect():
+        paths[is_marked].append(literal_path(path))
+    lines = _parsed_lines(spark, paths[False]).select(_file_id().alias("file_id"), "file_path", "line_text", "features")
+    if paths[True]:
+        lines = lines.union(read_points_csv(spark, paths[True], keep_text=True).select(*lines.columns))
+    return lines
 
 
 def fail_on_lines(bad_lines: DataFrame) -> None:
@@ -75,43 +92,46 @@ def fail_on_lines(bad_lines: DataFrame) -> None:
 
 
 def _split_starts(lines: DataFrame) -> DataFrame:
-    """For each split: its ``_first`` serial number, the position where it starts, and that where its file starts."""
+    """For each split: its ``_first`` serial number, the positions where it and its file start, and ``_marked_line``."""
     sizes = lines.groupBy("file_path", "_split").agg(F.min("_serial").alias("_first"), F.count("*").alias("_lines"))
     with cached(sizes.withColumn("file_id", _file_id())) as splits:
-        numbered = KeyRanges(splits, "file_id", "file_path", "_split", weight="_lines").numbered("_start")
-        return materialize(numbered.withColumn("_file_start", F.min("_start").over(Window.partitionBy("file_path"))))
-
-
-def _parse_lines(text: DataFrame) -> DataFrame:
+        ranges = KeyRanges(splits, "file_id", "file_path", "_split", weight="_lines")
+        # The rows are few but each opens a file, so the number of tasks must not be left to follow their bytes.
+        n_tasks = min(1 + ranges.n_rows // _MIN_FILES_PER_TASK, shuffle_width(lines.sparkSession))
+        of_files = {
+            "_file_start": F.min("_start").over(Window.partitionBy("file_path")),
+            "_marked_line": _marked_line(F.when(F.col("_split") == 0, F.col("file_path"))),
+        }
+        return materialize(ranges.numbered("_start").repartition(n_tasks, "file_path").withColumns(of_files))
+
+
+def _parsed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    text = spark.read.text(path, recursiveFileLookup=True)
     lines = text.selectExpr("_metadata.file_path", "_metadata.file_block_start AS _split", "value AS line_text")
-    exact = lines.mapInArrow(_restore_marks, "file_path string, _split bigint, line_text string")
-    parsed = exact.withColumn("features", evaluated_once(split_numbers("line_text")))
+    parsed = lines.withColumn("features", evaluated_once(split_numbers("line_text")))
     return parsed.withColumn("features", F.when(all_finite("features"), F.col("features")))
 
 
-def _restore_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put back the byte order mark that Spark's reader takes off a first line, so that it parses like any other."""
-    seen = set()
-    for batch in batches:
-        marked = np.zeros(len(batch), bool)
-        opening = pc.if_else(pc.equal(batch["_split"], 0), batch["file_path"], None)
-        for path in set(opening.unique().drop_null().to_pylist()) - seen:
-            seen.add(path)
-            marked[opening.index(path).as_py()] = _starts_with_mark(path)
-        if marked.any():
-            texts = pc.binary_join_element_wise(pc.if_else(marked, "\ufeff", ""), batch["line_text"], "")
-            batch = batch.drop_columns("line_text").append_column("line_text", texts)
-        yield batch
+def _marked_line(uri: Column) -> Column:
+    """The first line of a file as it is stored, if that starts with a byte order mark; otherwise null."""
+
+    @F.arrow_udf("string")
+    def read(uris: pa.Array) -> pa.Array:
+        return pa.array([uri and _read_marked_line(uri) for uri in uris.to_pylist()], pa.string())
+
+    return read(uri)
 
 
-def _starts_with_mark(uri: str) -> bool:
-    """False also on a file system that only Spark can open."""
+def _read_marked_line(uri: str) -> str | None:
+    """``None`` also on a file system that only Spark can open."""
     try:
         file_system, path = arrow_location(uri)
     except (OSError, pa.ArrowException):
-        return False
+        return None
     with file_system.open_input_stream(path) as file:
-        return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+        if file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+            return None
+        return "\ufeff" + io.TextIOWrapper(file, "utf-8", errors="replace").readline().rstrip("\n")
 
 
 def _file_id() -> Column:

@@ -18,8 +18,10 @@ from fitloom.operators.kmeans import RunningMeans
 from fitloom.operators.point_sets import PointSet, cached_points
 from fitloom.operators.side_tables import in_pages
 from fitloom.operators.validation import usable_vectors
+from fitloom.sources.point_files import lines_of
+from fitloom.sources.small_tables import small_table
 from fitloom.sources.versioned import Snapshots, VersionedTable
-from fitloom.streaming.runtime import append_to_table, for_each_batch, keep_current
+from fitloom.streaming.runtime import for_each_batch, keep_current
 
 logger = logging.getLogger(__name__)
 
@@ -30,25 +32,28 @@ _LINES = (
 _DAYS = f"arrived_day date, previous_day date, {CENTERS_SCHEMA}"
 
 
-def label_point_files(lines: DataFrame, centers: AnyCenters, folder: str, every: str | None = None) -> StreamingQuery:
-    """Label the lines of ``stream_points_csv`` with their nearest center, and quarantine those that are no points.
+def label_point_files(files: DataFrame, centers: AnyCenters, folder: str, every: str | None = None) -> StreamingQuery:
+    """Label the lines of ``stream_point_files`` with their nearest center, and quarantine those that are no points.
 
-    Both kinds are appended in one commit, as the partitions ``status=labelled`` and ``status=quarantined`` of the
-    table that :func:`read_lines` returns. Only quarantined lines keep their text.
+    Both kinds are appended as one entry of the log ``lines``, with the ``status`` ``labelled`` or ``quarantined``; see
+    :func:`read_lines`. Only quarantined lines keep their text.
     """
-    is_quarantined = F.isnull("cluster_id")
-    labelled = with_nearest(lines, centers).withColumns(
-        {
-            "line_text": F.when(is_quarantined, F.col("line_text")),
-            "status": F.when(is_quarantined, "quarantined").otherwise("labelled"),
-        }
-    )
-    return append_to_table(labelled, folder, "lines", every, partition_by=["status"])
+    log, is_quarantined = VersionedTable(files.sparkSession, f"{folder}/lines"), F.isnull("cluster_id")
+    verdict = {
+        "line_text": F.when(is_quarantined, F.col("line_text")),
+        "status": F.when(is_quarantined, "quarantined").otherwise("labelled"),
+    }
+
+    def label(batch: DataFrame, batch_id: int) -> None:
+        log.write(with_nearest(lines_of(batch), centers).withColumns(verdict), batch_id)
+
+    return for_each_batch(files, label, folder, every)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """What :func:`label_point_files` has appended so far."""
-    return spark.read.schema(_LINES).parquet(f"{folder}/lines")
+    """What :func:`label_point_files` has logged so far."""
+    log = VersionedTable(spark, f"{folder}/lines")
+    return log.read_log() if log.versions() else small_table(spark, [], _LINES)
 
 
 def lines_by_file(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitloom.sources.versioned import Snapshots
+from fitloom.workspace import scratch_scope
 
 # A message counts once however late its repeat is, so state cannot expire and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -62,9 +63,14 @@ def for_each_batch(
     """Call ``update`` with every micro-batch and its number.
 
     After a crash the last batch comes again, so ``update`` must build on what the batch before it wrote, never on
-    its own earlier attempt.
+    its own earlier attempt. The scratch tables that it makes end with the micro-batch.
     """
-    return _start(rows, rows.writeStream.foreachBatch(update), folder, every)
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            update(batch, batch_id)
+
+    return _start(rows, rows.writeStream.foreachBatch(scoped), folder, every)
 
 
 def _start(rows: DataFrame, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
