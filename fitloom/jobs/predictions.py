@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.feed import latest_versions, version
+from fitloom.operators.feed import replacements
 from fitloom.operators.scoring import predict
-from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.operators.validation import add_intercept, usable_vectors
 from fitloom.sources.keyed import KeyedTable
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize, scratch_scope
 
 _VERSION_COLUMNS = ["example_id", "recorded_at", "message_id"]
 
@@ -18,10 +17,10 @@ _VERSION_COLUMNS = ["example_id", "recorded_at", "message_id"]
 class PredictionTable:
     """Each model's prediction for the current version of every example, for raw examples with ``width`` features.
 
-    The rows lie in buckets by ``example_id``. A merge reads the buckets that its messages touch and rewrites those
-    that change, so its cost follows the batch, not the table or the merges before it; reading is a plain scan. An
-    example that a message has touched also has one row without a model, which records its version. That is all a
-    deleted one keeps, so an older message cannot bring it back.
+    A merge reads the versions in the ranges of ``example_id`` that its messages touch, and appends the predictions
+    that change, so what it writes follows the batch, not the table. An example that a message has touched also has one
+    row without a model, which records its version. That is all a deleted one keeps, so an older message cannot bring
+    it back.
     """
 
     def __init__(self, folder: str, models: DataFrame, width: int):
@@ -38,19 +37,15 @@ class PredictionTable:
     def merge(self, feed: DataFrame) -> bool:
         """Insert, replace and delete as the feed's newer messages say; false, and no write, if there are none."""
         before = self._table.at()
-        markers = before.read(before.touched_by(feed)).where(F.isnull("model_id"))
-        known = markers.select(F.col("example_id").alias("_id"), version().alias("_version"))
-        is_outdated = (F.col("example_id") == F.col("_id")) & (version() <= F.col("_version"))
-        latest = latest_versions(feed.select(*_VERSION_COLUMNS, "withdrawn", "features"))
-        newer = materialize(latest.join(known, is_outdated, "anti"))
-
-        changed = before.touched_by(newer)
-        if changed:
-            rows = before.read(changed).join(broadcast_if_small(newer.select("example_id")), "example_id", "anti")
-            rows = rows.unionByName(self._predict(newer.where(~F.col("withdrawn"))))
-            rows = rows.unionByName(newer.select(*_VERSION_COLUMNS), allowMissingColumns=True)
-            self._table.replace(before, changed, rows)
-        return bool(changed)
+        known = before.look_up(feed).where(F.isnull("model_id")).select(*_VERSION_COLUMNS)
+        with scratch_scope(feed.sparkSession):
+            messages = feed.select(*_VERSION_COLUMNS, "withdrawn", "features")
+            newer = materialize(replacements(known, messages).select("new.*"))
+            if newer.isEmpty():
+                return False
+            rows = self._predict(newer.where(~F.col("withdrawn")))
+            self._table.update(before, rows.unionByName(newer.select(*_VERSION_COLUMNS), allowMissingColumns=True))
+        return True
 
     def read(self) -> DataFrame:
         """``model_id``, ``example_id``, ``message_id`` (null for a stored example) and ``prediction``."""

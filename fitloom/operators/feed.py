@@ -14,11 +14,17 @@ def version() -> Column:
     return F.struct("recorded_at", "message_id")
 
 
-def latest_versions(messages: DataFrame) -> DataFrame:
-    """The latest message of every example. Each task reduces an example's messages to one before the shuffle."""
-    others = [column for column in messages.columns if column != "example_id"]
-    latest = messages.groupBy("example_id").agg(F.max_by(F.struct(*others), version()).alias("latest"))
-    return latest.select("example_id", "latest.*")
+def replacements(current: DataFrame, messages: DataFrame) -> DataFrame:
+    """A row for each example that ``messages`` change: its ``old`` version, null if it had none, and its ``new`` one.
+
+    ``current`` has one row at most for an example, and may lack columns that do not order versions. Repeated and
+    outdated messages change nothing. Each task reduces an example's messages to one before the shuffle.
+    """
+    row = F.struct(*messages.columns)
+    both = current.withColumn("_current", F.lit(True)).unionByName(messages, allowMissingColumns=True)
+    old, new = F.any_value(F.when(F.col("_current"), row), ignoreNulls=True), F.max_by(row, version())
+    pairs = both.groupBy("example_id").agg(old.alias("old"), new.alias("new"))
+    return pairs.where("old IS NULL OR NOT new.message_id <=> old.message_id").select("old", "new")
 
 
 def as_first_versions(examples: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ the examples that they stand for. In a DataFrame they are ``n_rows`` and ``facto
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -29,7 +28,7 @@ from fitloom.functions.runs import binary_column, offsets_of, raw_bytes, run_num
 from fitloom.operators.descent import Measurement, State, UpdateRule
 from fitloom.operators.side_tables import collect_model
 from fitloom.operators.validation import required_examples
-from fitloom.workspace import shuffle_width
+from fitloom.workspace import partition_count, shuffle_width
 
 # From a batch of examples to numbered sets of its rows, each given by the rows' places, which may repeat.
 Selector = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
@@ -116,7 +115,7 @@ def sum_moments(examples: DataFrame, width: int, by: str) -> DataFrame:
         return _Sets(batch.select([by, "_group"]), ones, ones, _rows(batch, width))
 
     rows = required_examples(examples, width).select(*dict.fromkeys([by, "features", "target"]), _group(examples, by))
-    return add_moments(rows.mapInArrow(condense, _schema(examples, by)), width, by)
+    return add_moments(rows.mapInArrow(condense, _schema(examples, by)), width, by, partition_count(examples))
 
 
 def selected_moments(examples: DataFrame, width: int, name: str, select: Selector) -> DataFrame:
@@ -133,11 +132,11 @@ def selected_moments(examples: DataFrame, width: int, name: str, select: Selecto
             yield pa.record_batch({name: list(held), "n_rows": n_rows, "factor": factors})
 
     parts = required_examples(examples, width).mapInArrow(condense, f"{name} bigint, n_rows bigint, factor binary")
-    return add_moments(parts, width, name)
+    return add_moments(parts, width, name, partition_count(examples))
 
 
-def add_moments(parts: DataFrame, width: int, by: str) -> DataFrame:
-    """Merge the moments of disjoint sets for each value of ``by``; on a large cluster, in two levels."""
+def add_moments(parts: DataFrame, width: int, by: str, n_parts: int) -> DataFrame:
+    """Merge the moments of up to about ``n_parts`` disjoint sets for each value of ``by``, many of them in a tree."""
 
     def condense(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _condensed(map(as_sets, batches))
@@ -145,14 +144,17 @@ def add_moments(parts: DataFrame, width: int, by: str) -> DataFrame:
     def as_sets(batch: pa.RecordBatch) -> _Sets:
         return _Sets(batch.select([by, "_group"]), batch["n_rows"].to_numpy(), *_unpacked(batch["factor"], width + 1))
 
-    def merged(rows: DataFrame, *salt: Column) -> DataFrame:
-        moved = rows.select(by, "n_rows", "factor", _group(rows, by)).repartition("_group", *salt)
-        return moved.sortWithinPartitions("_group").mapInArrow(condense, _schema(rows, by))
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.select(by, "n_rows", "factor", _group(rows, by))
 
-    n_tasks = shuffle_width(parts.sparkSession)
-    if n_tasks > _MERGE_FAN_IN:
-        parts = merged(parts, F.pmod(F.xxhash64("factor", F.spark_partition_id()), F.lit(4 * math.isqrt(n_tasks))))
-    return merged(parts)
+    def merged(moved: DataFrame) -> DataFrame:
+        return moved.sortWithinPartitions("_group").mapInArrow(condense, _schema(moved, by))
+
+    while n_parts > _MERGE_FAN_IN:
+        n_parts = -(-n_parts // _MERGE_FAN_IN)
+        salt = F.pmod(F.xxhash64("factor", F.spark_partition_id()), F.lit(n_parts))
+        parts = merged(keyed(parts).repartition(max(n_parts, shuffle_width(parts.sparkSession)), "_group", salt))
+    return merged(keyed(parts).repartition("_group"))
 
 
 def collect_moments(moments: DataFrame, width: int, key: str) -> dict:
@@ -163,16 +165,8 @@ def collect_moments(moments: DataFrame, width: int, key: str) -> dict:
 
 def total_moments(examples: DataFrame, width: int) -> Moments:
     """The moments of a whole table of validated examples."""
-    return _only(sum_moments(examples.withColumn("_all", F.lit(0)), width, "_all"), width)
-
-
-def total_of_parts(parts: DataFrame, width: int) -> Moments:
-    """The union of all sets in a table of moments."""
-    return _only(add_moments(parts.withColumn("_all", F.lit(0)), width, "_all"), width)
-
-
-def _only(moments: DataFrame, width: int) -> Moments:
-    return next((Moments.unpack(row.n_rows, row.factor, width) for row in moments.collect()), no_moments(width))
+    rows = sum_moments(examples.withColumn("_all", F.lit(0)), width, "_all").collect()
+    return next((Moments.unpack(row.n_rows, row.factor, width) for row in rows), no_moments(width))
 
 
 class _Sets(NamedTuple):

@@ -1,32 +1,72 @@
-"""A Parquet table in which changing a few keys reads and writes only their buckets, not the whole table."""
+"""A Parquet table in which an update writes about as many rows as it brings, however its keys are scattered.
+
+The rows lie in *buckets*, which are consecutive ranges of an integer key. An update only appends its rows as *changes*,
+and readers take the newest rows of each key. A bucket is rewritten once its changes amount to half of it, so that work
+is in proportion to the changes as well. New ids all fall into the last bucket, and leave the others unread.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.side_tables import collect_model
+from fitloom.functions.constants import constant
+from fitloom.operators import side_tables
+from fitloom.operators.key_ranges import RANGE, with_range
+from fitloom.sources.small_tables import small_table
 from fitloom.sources.storage import Storage, literal_path
 from fitloom.sources.versioned import Snapshots, VersionedTable
-from fitloom.workspace import shuffle_width
 
-ROWS_PER_BUCKET = 1 << 18
+ROWS_PER_BUCKET = 1 << 17
 
-_MIN_BUCKETS = 4
-# Once the buckets are this many times as full as they should be, the table is dealt out anew.
-_MAX_OVERFILL = 4
+_LOWEST_KEY = -(2**63)
+# A table that would have more buckets than this gets larger ones, which keeps their list small enough to hold.
+_MAX_BUCKETS = 1 << 16
+_SAMPLES_PER_BUCKET = 32
+# Once this many folders of changes are of the same order of size, they become one.
+_FOLDERS_PER_MERGE = 8
+_MANIFEST = (
+    "buckets array<struct<first_key: bigint, folder: string, n_rows: bigint, n_changes: bigint, changed_from: bigint>>,"
+    "changes array<struct<folder: string, n_rows: bigint, newest: bigint>>"
+)
 
 
 class _Bucket(NamedTuple):
-    """The data folder that holds a bucket's current rows, and their number."""
+    """Where a range's rows lie, and how many changes to it the versions since ``changed_from`` have appended."""
+
+    first_key: int
+    folder: str | None
+    n_rows: int
+    n_changes: int = 0
+    changed_from: int | None = None
+
+    def changed(self, n_changes: int, number: int) -> _Bucket:
+        if not n_changes:
+            return self
+        return self._replace(n_changes=self.n_changes + n_changes, changed_from=self.changed_from or number)
+
+    @property
+    def is_due(self) -> bool:
+        return self.n_changes >= max(self.n_rows / 2, ROWS_PER_BUCKET / 8)
+
+
+class _Changes(NamedTuple):
+    """A folder of changes, of which the latest was made by version ``newest``."""
 
     folder: str
     n_rows: int
+    newest: int
+
+    @property
+    def magnitude(self) -> int:
+        return self.n_rows.bit_length() // (_FOLDERS_PER_MERGE.bit_length() - 1)
 
 
 @dataclass(frozen=True)
@@ -37,31 +77,67 @@ class KeyedVersion:
     _key: str
     _data: VersionedTable
     _buckets: list[_Bucket]
+    _changes: list[_Changes]
 
     def __len__(self) -> int:
         return len(self._buckets)
 
-    def bucket(self) -> Column:
-        """The bucket of a row's key."""
-        return _bucket_of(self._key, len(self))
-
-    def touched_by(self, rows: DataFrame) -> list[int]:
-        """The buckets that hold the keys of ``rows``, or would."""
-        return sorted(bucket for (bucket,) in collect_model(rows.select(self.bucket()).distinct(), 1))
-
-    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some buckets, by default of all."""
-        wanted = range(len(self)) if buckets is None else buckets
-        paths = [f"{self._data.path}/{self._buckets[n].folder}/bucket={n}" for n in wanted if self._buckets[n].n_rows]
+    def read(self) -> DataFrame:
+        """All current rows. Buckets without changes are a plain scan."""
+        return self._current(self._buckets)
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``wanted``. Only their buckets are read, and only those rows are merged."""
+        keys, key = wanted.select(self._key), F.col(self._key)
+        extents = self._routed(keys).groupBy("bucket").agg(F.count("*"), F.min(key), F.max(key)).collect()
+        if not extents:
+            return self._settled([])
+        touched, counts, lows, highs = zip(*extents)
+        buckets = list(map({bucket.first_key: bucket for bucket in self._buckets}.get, touched))
+        rows = self._settled(buckets).withColumn("_version", F.lit(-1))
+        if changed := [bucket for bucket in buckets if bucket.n_changes]:
+            rows = rows.unionByName(self._pending(changed, self._changes).drop("bucket"))
+        found = rows.where(key.between(min(lows), max(highs))).join(_sent(keys, sum(counts)), self._key, "left_semi")
+        return self._newest(found)
+
+    def _current(self, buckets: Sequence[_Bucket]) -> DataFrame:
+        rows = self._settled([bucket for bucket in buckets if not bucket.n_changes])
+        if changed := [bucket for bucket in buckets if bucket.n_changes]:
+            changes = self._pending(changed, self._changes).drop("bucket")
+            keys = _sent(changes.select(self._key), sum(bucket.n_changes for bucket in changed))
+            rows = rows.unionByName(self._settled(changed).join(keys, self._key, "left_anti"))
+            rows = rows.unionByName(self._newest(changes))
+        return rows
+
+    def _settled(self, buckets: Sequence[_Bucket]) -> DataFrame:
+        """The rows of some buckets as they were last written."""
+        paths = [f"{self._data.path}/{bucket.folder}/bucket={bucket.first_key}" for bucket in buckets if bucket.n_rows]
         schema = self._data.schema_in(self._buckets[0].folder)[:-1]
         return self._data.spark.read.schema(schema).parquet(*map(literal_path, paths))
 
+    def _pending(self, changed: Sequence[_Bucket], folders: Sequence[_Changes]) -> DataFrame:
+        """What some folders hold for some buckets, from the versions since each was last written."""
+        firsts, since = [bucket.first_key for bucket in changed], [bucket.changed_from for bucket in changed]
+        oldest = min(since)
+        changes = self._data.read_folders([entry.folder for entry in folders if entry.newest >= oldest])
+        # This is a part of the list of buckets, whose length is bounded.
+        wanted = F.broadcast(small_table(self._data.spark, zip(firsts, since), "_bucket bigint, _since bigint"))
+        is_pending = F.expr("bucket = _bucket AND _version >= _since")
+        return changes.where(F.col("bucket").between(min(firsts), max(firsts))).join(wanted, is_pending, "left_semi")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("_newest", F.max("_version").over(Window.partitionBy(self._key)))
+        return ranked.where("_version = _newest").drop("_version", "_newest")
+
+    def _routed(self, rows: DataFrame) -> DataFrame:
+        return _with_bucket(rows, self._key, [bucket.first_key for bucket in self._buckets]).drop(RANGE)
+
 
 class KeyedTable:
-    """Rows in buckets by the hash of an integer ``key``, sorted by it. Each version lists where its buckets lie.
+    """Rows by an integer ``key`` that is never null and has a few rows at most. Each version lists its files.
 
-    A new version refers to the files of the old one for all buckets that it does not change. As with
-    :class:`Snapshots`, the table retires the files that it wrote itself once no version that it keeps needs them.
+    A new version refers to all files of the old one that still count. As with :class:`Snapshots`, the table retires
+    the files that it wrote itself once no version that it keeps needs them.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
@@ -74,43 +150,89 @@ class KeyedTable:
     def at(self, number: int | None = None) -> KeyedVersion:
         """A version, by default the newest."""
         number = max(self._manifests.versions(), default=0) if number is None else number
-        return KeyedVersion(number, self._key, self._data, [_Bucket(*row) for row in self._manifests.read_rows(number)])
+        ((buckets, changes),) = self._manifests.read_rows(number)
+        listed = [_Bucket(**entry) for entry in buckets], [_Changes(**entry) for entry in changes]
+        return KeyedVersion(number, self._key, self._data, *listed)
 
     def create(self, rows: DataFrame, n_rows: int, number: int | None = None) -> KeyedVersion:
         """Store about ``n_rows`` rows as a whole version, by default the next one."""
         number = max(self._manifests.versions(), default=-1) + 1 if number is None else number
-        n_buckets = max(_MIN_BUCKETS, math.ceil(n_rows / ROWS_PER_BUCKET))
-        return self._commit(number, list(self._write(rows, number, n_buckets, range(n_buckets)).values()))
+        buckets = self._write_buckets(rows, number, [_Bucket(_LOWEST_KEY, None, n_rows)], n_rows)
+        return self._commit(KeyedVersion(number, self._key, self._data, buckets, []))
 
-    def replace(self, before: KeyedVersion, buckets: Sequence[int], rows: DataFrame) -> KeyedVersion:
-        """The version after ``before``, in which ``rows`` are all that some buckets hold.
+    def update(self, before: KeyedVersion, rows: DataFrame) -> KeyedVersion:
+        """The version after ``before``, in which ``rows`` replace all earlier rows of their keys."""
+        return self._commit(self._with_few_folders(self._compacted(self._appended(before, rows))))
 
-        A table that has outgrown its buckets gets more of them, which takes a full rewrite each time it quadruples.
-        """
+    def _appended(self, before: KeyedVersion, rows: DataFrame) -> KeyedVersion:
         number = before.number + 1
-        written = self._write(rows, number, len(before), buckets) if buckets else {}
-        entries = [written.get(bucket, entry) for bucket, entry in enumerate(before._buckets)]
-        n_rows = sum(entry.n_rows for entry in entries)
-        if n_rows > _MAX_OVERFILL * ROWS_PER_BUCKET * len(entries):
-            return self.create(KeyedVersion(number, self._key, self._data, entries).read(), n_rows, number)
-        return self._commit(number, entries)
-
-    def _write(self, rows: DataFrame, number: int, n_buckets: int, buckets: Sequence[int]) -> dict[int, _Bucket]:
-        dealt = rows.withColumn("bucket", _bucket_of(self._key, n_buckets))
-        moved = dealt.repartitionById(min(len(buckets), shuffle_width(rows.sparkSession)), "bucket")
-        folder = self._data.write(moved.sortWithinPartitions("bucket", self._key), number, partition_by=["bucket"])
+        changes = before._routed(rows.withColumn("_version", F.lit(number).cast("bigint")))
+        folder, sizes = self._write(changes, number)
+        buckets = [bucket.changed(sizes.get(bucket.first_key, 0), number) for bucket in before._buckets]
+        added = [_Changes(folder, sum(sizes.values()), number)] if sizes else []
+        return replace(before, number=number, _buckets=buckets, _changes=before._changes + added)
+
+    def _compacted(self, version: KeyedVersion) -> KeyedVersion:
+        """Rewrite the buckets that are due, and forget the changes that no bucket waits for any more."""
+        due = [bucket for bucket in version._buckets if bucket.is_due]
+        if not due:
+            return version
+        n_rows = sum(bucket.n_rows + bucket.n_changes for bucket in version._buckets)
+        buckets = self._write_buckets(version._current(due), version.number, due, n_rows)
+        buckets += [bucket for bucket in version._buckets if not bucket.is_due]
+        oldest = min((bucket.changed_from for bucket in buckets if bucket.n_changes), default=version.number + 1)
+        changes = [entry for entry in version._changes if entry.newest >= oldest]
+        return replace(version, _buckets=sorted(buckets), _changes=changes)
+
+    def _with_few_folders(self, version: KeyedVersion) -> KeyedVersion:
+        """Merge folders of changes by size, so that their number, and a row's rewrites, grow only logarithmically."""
+        changed, changes, magnitude = [old for old in version._buckets if old.n_changes], [], attrgetter("magnitude")
+        for _, group in groupby(sorted(version._changes, key=magnitude), magnitude):
+            alike = list(group)
+            if len(alike) >= _FOLDERS_PER_MERGE:
+                folder, sizes = self._write(version._pending(changed, alike), version.number)
+                alike = [_Changes(folder, sum(sizes.values()), max(entry.newest for entry in alike))]
+            changes += alike
+        return replace(version, _changes=changes)
+
+    def _write_buckets(self, rows: DataFrame, number: int, ranges: Sequence[_Bucket], n_in_table: int) -> list[_Bucket]:
+        """Store all rows of some ranges, split at sampled keys where they are too many for one bucket."""
+        size, firsts = max(ROWS_PER_BUCKET, n_in_table // _MAX_BUCKETS), [bucket.first_key for bucket in ranges]
+        if any(bucket.n_rows + bucket.n_changes > 1.5 * size for bucket in ranges):
+            sample = rows.select(self._key).sample(fraction=min(1.0, _SAMPLES_PER_BUCKET / size), seed=0)
+            firsts = _split(firsts, np.sort(sample.toArrow()[0].to_numpy()), min(size, _SAMPLES_PER_BUCKET))
+        moved = _with_bucket(rows, self._key, firsts).repartitionById(len(firsts), RANGE).drop(RANGE)
+        folder, sizes = self._write(moved, number, "bucket")
+        return [_Bucket(first, folder, sizes.get(first, 0)) for first in firsts]
+
+    def _write(self, rows: DataFrame, number: int, *partition_by: str) -> tuple[str, dict[int, int]]:
+        """Store rows in a new folder, and return it with their number in each bucket."""
+        folder = self._data.write(rows.sortWithinPartitions("bucket", self._key), number, partition_by)
         self._needed_until[folder] = number
-        sizes = dict(self._data.read_folders([folder]).groupBy("bucket").count().collect())
-        return {bucket: _Bucket(folder, sizes.get(bucket, 0)) for bucket in buckets}
+        return folder, dict(self._data.read_folders([folder]).groupBy("bucket").count().collect())
 
-    def _commit(self, number: int, entries: list[_Bucket]) -> KeyedVersion:
-        self._manifests.write_rows(entries, "folder string, n_rows bigint", number)
-        self._needed_until |= {entry.folder: number for entry in entries if entry.folder in self._needed_until}
+    def _commit(self, version: KeyedVersion) -> KeyedVersion:
+        number, listed = version.number, {entry.folder for entry in [*version._buckets, *version._changes]}
+        self._manifests.write_rows([(version._buckets, version._changes)], _MANIFEST, number)
+        self._needed_until |= dict.fromkeys(listed & self._needed_until.keys(), number)
         for folder in [name for name, last in self._needed_until.items() if last <= number - self._manifests.n_kept]:
             Storage(self._data.spark).remove(f"{self._data.path}/{folder}")
             del self._needed_until[folder]
-        return KeyedVersion(number, self._key, self._data, entries)
+        return version
+
+
+def _with_bucket(rows: DataFrame, key: str, firsts: list[int]) -> DataFrame:
+    """Add each row's ``bucket``, which is named by its first key, and that key's place among ``firsts``."""
+    return with_range(rows, key, firsts[1:]).withColumn("bucket", F.get(constant(firsts, "array<bigint>"), RANGE))
+
+
+def _split(firsts: list[int], sample: np.ndarray, samples_per_bucket: int) -> list[int]:
+    """The first keys of some ranges, and of the even parts into which a sorted sample of their keys divides them."""
+    ranges = np.split(sample, np.searchsorted(sample, firsts[1:]))
+    parts = (np.array_split(keys, max(1, round(len(keys) / samples_per_bucket))) for keys in ranges)
+    return sorted({*firsts, *(int(part[0]) for of_range in parts for part in of_range[1:])})
 
 
-def _bucket_of(key: str, n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(n_buckets)).cast("int").alias("bucket")
+def _sent(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Integer keys for a join: broadcast if they are few enough, and otherwise without repeats that could skew it."""
+    return F.broadcast(keys) if n_keys <= side_tables.MAX_BROADCAST_ROWS else keys.distinct()

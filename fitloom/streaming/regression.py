@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.functions.dates import utc_day
 from fitloom.operators.descent import SAVED_STEP_SCHEMA, State, Step, UpdateRule, checked
-from fitloom.operators.feed import as_first_versions, latest_versions
+from fitloom.operators.exact_sums import SUMS_SCHEMA, ExactSums, exact_sums
+from fitloom.operators.feed import as_first_versions, replacements
 from fitloom.operators.least_squares import best_weights
-from fitloom.operators.moments import Moments, combined, packed_size, sum_moments, total_of_parts
+from fitloom.operators.moments import Moments, combined, packed_size, sum_moments
 from fitloom.operators.side_tables import in_pages, rows_per_page
 from fitloom.operators.validation import add_intercept, assemble_examples, usable_examples
-from fitloom.sources.keyed import KeyedTable, KeyedVersion
-from fitloom.sources.small_tables import small_table
+from fitloom.sources.keyed import KeyedTable
 from fitloom.sources.versioned import Snapshots, VersionedTable
 from fitloom.streaming.runtime import for_each_batch, unique_messages
 from fitloom.workspace import materialize
@@ -126,41 +126,39 @@ def _all_days(spark: SparkSession, folder: str, batch_id: int | None, columns: l
 
 
 class _MaintainedFit:
-    """The current version of every example in buckets, and the moments of each bucket.
+    """The current version of every example, and the exact sums of the usable ones.
 
-    A micro-batch rewrites the buckets that it touches and takes their moments afresh. Nothing is ever subtracted, so a
-    withdrawn example leaves no trace, however large it was. Version ``n`` of each table follows ``n`` micro-batches.
+    A micro-batch looks up the versions that it replaces, takes them out of the sums and puts its own in. So what it
+    computes and writes follows its own size, and a withdrawn example leaves no trace, however large it was. Version
+    ``n`` of each table follows ``n`` micro-batches.
     """
 
     def __init__(self, spark: SparkSession, width: int, folder: str):
         self._width = width
         self._current = KeyedTable(spark, f"{folder}/current", "example_id")
-        self._moments = Snapshots(spark, f"{folder}/moments")
+        self._sums = Snapshots(spark, f"{folder}/moments")
         self._fits = Snapshots(spark, f"{folder}/fit")
 
     def start(self, stored: DataFrame) -> None:
         if not self._fits.versions():
-            self._publish(0, self._by_bucket(self._current.create(stored, stored.count(), number=0)))
+            self._current.create(stored, stored.count(), number=0)
+            self._publish(0, exact_sums(self._usable(stored), self._width + 1))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         before = self._current.at(batch_id)
-        touched = before.touched_by(batch)
-        after = self._current.replace(before, touched, latest_versions(before.read(touched).unionByName(batch)))
-        if len(after) == len(before):
-            # These numbers were collected within the size bound.
-            outdated = F.broadcast(small_table(self._moments.spark, zip(touched), "bucket int"))
-            moments = self._moments.read(batch_id).join(outdated, "bucket", "anti")
-            self._publish(after.number, moments.union(self._by_bucket(after, touched)))
-        else:
-            self._publish(after.number, self._by_bucket(after))
-
-    def _by_bucket(self, version: KeyedVersion, buckets: list[int] | None = None) -> DataFrame:
-        live = version.read(buckets).where(~F.col("withdrawn")).withColumn("bucket", version.bucket())
-        return sum_moments(assemble_examples(live, self._width), self._width + 1, "bucket")
-
-    def _publish(self, number: int, by_bucket: DataFrame) -> None:
-        self._moments.write(by_bucket, number)
-        moments = total_of_parts(self._moments.read(number), self._width + 1)
+        changes = materialize(replacements(before.look_up(batch), batch))
+        after = self._current.update(before, changes.select("new.*"))
+        both = changes.select(F.posexplode(F.array("old", "new"))).select("pos", "col.*")
+        difference = exact_sums(self._usable(both), self._width + 1, is_removed=F.col("pos") == 0)
+        (saved,) = self._sums.read_rows(batch_id)
+        self._publish(after.number, ExactSums.unpack(*saved) + difference)
+
+    def _usable(self, versions: DataFrame) -> DataFrame:
+        return assemble_examples(versions.where(~F.col("withdrawn")), self._width)
+
+    def _publish(self, number: int, sums: ExactSums) -> None:
+        self._sums.write_rows([sums.pack()], SUMS_SCHEMA, number)
+        moments = sums.moments()
         weights = best_weights(moments) if moments.n_rows and np.isfinite(moments.factor).all() else None
         cost = None if weights is None else moments.measure(weights).cost
         self._fits.write_rows([(weights, moments.n_rows, cost)], _FIT, number)

@@ -217,13 +217,30 @@ def test_predictions_do_not_depend_on_the_order_of_merges(spark, odd_tables, out
     assert set(Path(output).rglob("*")) == files
 
 
-def test_a_small_merge_reads_and_writes_one_bucket_however_many_came_before(spark, odd_tables, output, monkeypatch):
+@pytest.fixture
+def predictions_in_30_buckets(spark, odd_tables, output, monkeypatch):
     monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 200)
     table = PredictionTable(output, trial_models(spark, odd_tables), 8)
     table.load(spark.range(3000).selectExpr("id AS example_id", "array_repeat(0D, 8) AS features"))
-    for number in range(20):
-        message = (number, 7 * number, None, None, None, False, None, [1.0] * 8)
+    return table
+
+
+def corrections(spark, number, keys):
+    messages = [(3000 * number + key, key, None, None, None, False, None, [1.0] * 8) for key in keys]
+    return small_table(spark, messages, SCHEMAS["example_feed"])
+
+
+def test_a_small_merge_reads_one_bucket_and_writes_only_its_own_rows(spark, predictions_in_30_buckets):
+    for number in range(3):
         with measured_work(spark) as work:
-            assert table.merge(small_table(spark, [message], SCHEMAS["example_feed"]))
-        assert 100 < work["written"] < 300 and work["read"] < 4 * work["written"]
-    assert table.read().agg(F.count("*"), F.count("message_id")).collect() == [(6000, 40)]
+            assert predictions_in_30_buckets.merge(corrections(spark, number, [7 * number]))
+        assert work["written"] == 4 and work["read"] < 400
+
+
+def test_merges_with_more_keys_than_buckets_write_a_small_multiple_of_their_rows(spark, predictions_in_30_buckets):
+    with measured_work(spark) as work:
+        for number in range(20):
+            assert predictions_in_30_buckets.merge(corrections(spark, number, range(number, 3000, 50)))
+    # A message brings a prediction for each of two models, and a row for its version.
+    assert work["written"] < 5 * 3 * 1200
+    assert predictions_in_30_buckets.read().agg(F.count("*"), F.count("message_id")).collect() == [(6000, 2400)]

@@ -16,7 +16,7 @@ from fitloom.operators.centers import Centers, StoredCenters
 from fitloom.operators.descent import Adagrad, Sgd
 from fitloom.plans.tables import SCHEMAS, load, start_centers, trial_models
 from fitloom.sources import keyed
-from fitloom.sources.point_files import stream_points_csv
+from fitloom.sources.point_files import stream_point_files
 from fitloom.sources.small_tables import arrow_table, small_table
 from fitloom.streaming import clustering, regression, sampling, scoring
 from tests import brute_force as plain
@@ -41,6 +41,26 @@ def replay(spark, tmp_path, output):
     return run
 
 
+@pytest.fixture
+def running(spark, tmp_path):
+    """Start a job that keeps running, and get a function that hands it messages as one micro-batch."""
+    landing, schema, queries = tmp_path / "landing", SCHEMAS["example_feed"], []
+
+    def deliver(rows):
+        pq.write_table(arrow_table([row.values() for row in rows], schema), tmp_path / "next.parquet")
+        (tmp_path / "next.parquet").rename(landing / f"{len(list(landing.iterdir()))}.parquet")
+        queries[-1].processAllAvailable()
+
+    def start(job):
+        landing.mkdir()
+        queries.append(job(spark.readStream.schema(schema).parquet(str(landing)), "20 milliseconds"))
+        return deliver
+
+    yield start
+    for query in queries:
+        query.stop()
+
+
 @pytest.fixture(scope="module")
 def feed(odd_tables):
     return plain.read(odd_tables, "example_feed")
@@ -194,27 +214,31 @@ def test_the_best_fit_of_awkward_columns_after_withdrawals(spark, replay, output
     assert fit.cost == pytest.approx(plain.half_mean_square(x, y, plain.best_fit(x, y)))
 
 
-def test_a_small_batch_costs_one_bucket_and_a_long_run_bounded_room(spark, tmp_path, output, monkeypatch):
+def test_scattered_batches_write_a_small_multiple_of_their_rows_in_bounded_room(spark, running, output, monkeypatch):
     monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 100)
-    (x, y), landing, schema = random_problem(3000, 3), tmp_path / "landing", SCHEMAS["example_feed"]
-    stored = [(n, None, None, y[n] + 9 * (n < 20), x[n, 1:]) for n in range(3000)]
-    examples = small_table(spark, stored, SCHEMAS["examples"])
-    landing.mkdir()
-    stream = spark.readStream.schema(schema).parquet(str(landing))
-    query = regression.keep_best_fit(examples, stream, 2, output, every="20 milliseconds")
-    try:
-        for number, message in enumerate(messages(x, y, range(20))):
-            pq.write_table(arrow_table([message.values()], schema), tmp_path / "next.parquet")
-            with measured_work(spark) as work:
-                (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
-                query.processAllAvailable()
-            assert 50 < work["written"] < 200 and work["read"] < 4 * work["written"]
-    finally:
-        query.stop()
+    x, y = random_problem(3000, 3)
+    stored = [(n, None, None, y[n] + 9 * (n % 50 < 20), x[n, 1:]) for n in range(3000)]
+    examples, feed = small_table(spark, stored, SCHEMAS["examples"]), messages(x, y, [0] * 3000)
+    deliver = running(lambda stream, every: regression.keep_best_fit(examples, stream, 2, output, every))
+    with measured_work(spark) as work:
+        deliver(feed[:1])
+    assert work["written"] == 2 and work["read"] < 200
+    with measured_work(spark) as work:
+        for number in range(20):
+            deliver(feed[number::50])
+    assert work["written"] < 4 * 1200
     assert published_fit(spark, output)[0].weights == pytest.approx(plain.best_fit(x, y))
     assert [len(list(Path(output, name).glob("v*"))) for name in ("fit", "moments", "current/manifest")] == [10] * 3
 
 
+def test_scratch_tables_do_not_outlast_their_micro_batch(spark, running, output, scratch_folders):
+    deliver = running(lambda stream, every: regression.learn_daily(stream, 2, Sgd(), output, every))
+    for message in messages(*random_problem(5, 3), [0, 1, 2, 0, 3]):
+        deliver([message])
+        assert not scratch_folders()
+    assert regression.read_daily_history(spark, output).count() == 4
+
+
 @pytest.mark.parametrize("max_model_values", [40, 1000])
 def test_drift(spark, odd_tables, points, replay, output, monkeypatch, max_model_values):
     monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", max_model_values)
@@ -284,7 +308,7 @@ def test_label_point_files(spark, tmp_path, output, stored):
     landing.mkdir()
     for number, text in enumerate(["x,y\n3,4\n5,0\n", "10,1,\n10,1\n", "\n1,2,3\n"]):
         (landing / f"points-{number}.csv").write_text(text)
-        clustering.label_point_files(stream_points_csv(spark, str(landing)), centers, output).awaitTermination()
+        clustering.label_point_files(stream_point_files(spark, str(landing)), centers, output).awaitTermination()
         if number == 1:
             lose_commit(output, 1)
     expected = [(0, None, 1, None), (0, 4, 2, 5.0), (1, 6, 2, 1.0), (2, None, 2, None)]
@@ -293,10 +317,22 @@ def test_label_point_files(spark, tmp_path, output, stored):
     assert sorted(column(quarantined, "line_text")) == ["", "1,2,3", "x,y"]
 
 
+def test_a_streamed_file_with_a_byte_order_mark_loses_only_its_first_line(spark, tmp_path, output):
+    landing, centers = tmp_path / "landing", Centers.of([(0, [0])], 1)
+    landing.mkdir()
+    assert clustering.read_lines(spark, output).collect() == []
+    for names in (["é [a] 1.csv"], ["2.csv", "* 3.csv"]):
+        for name, text in zip(names, ["\ufeff7\r\n7\r\n", "7\n7\n"]):
+            (landing / name).write_bytes(text.encode())
+        clustering.label_point_files(stream_point_files(spark, str(landing)), centers, output).awaitTermination()
+    expected = [(1, "\ufeff7"), (1, None), (2, "\ufeff7"), (2, None), (3, None), (3, None)]
+    assert_same_rows(clustering.read_lines(spark, output).select("file_id", "line_text").collect(), expected)
+
+
 def test_a_running_query_picks_up_files_as_they_land(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
-    lines = stream_points_csv(spark, str(landing), max_files_per_batch=1)
+    lines = stream_point_files(spark, str(landing), max_files_per_batch=1)
     query = clustering.label_point_files(lines, Centers.of([(0, [0])], 1), output, every="50 milliseconds")
     try:
         for number in (1, 2):
