@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.dates import utc_day
 from fitloom.functions.vectors import is_finite, norm
 from fitloom.operators import folds, ordering, rows, summaries
+from fitloom.operators.custom_order import natural_order, sort_with
 from fitloom.operators.key_ranges import Descending
 from fitloom.plans.tables import EXAMPLE_WIDTH, POINT_WIDTH, load, usable_points
 from fitloom.sources.sinks import FolderWriter, foreach_partition
@@ -79,6 +80,11 @@ def sort_by(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.sort_by(keyed, "sort_key", input_order="example_id", descending=True)
 
 
+def sort_with_ordering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines of the point files in natural order, where 9 comes before 10; lines that rank alike keep theirs."""
+    return sort_with(load(spark, data_dir, "point_lines"), "line_text", natural_order, "file_id", "line_no")
+
+
 def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred examples with the largest finite targets."""
     labelled = load(spark, data_dir, "examples").where(is_finite("target"))

@@ -87,3 +87,15 @@ SELECT *
 FROM (SELECT row_number() OVER (ORDER BY feature_seq) - 1 AS row_idx, * FROM feature_series)
 JOIN (SELECT row_number() OVER (ORDER BY target_seq) - 1 AS row_idx, * FROM target_series) USING (row_idx)
 """
+
+LINES_IN_NATURAL_ORDER = """
+SELECT file_id, line_no, line_text, row_number() OVER (ORDER BY pieces, file_id, line_no) - 1 AS sort_pos
+FROM (
+    SELECT *, list_transform(
+        regexp_extract_all(line_text, '(?s)[0-9]+|.'),
+        lambda piece: CASE WHEN regexp_matches(piece, '[0-9]')
+            THEN printf('0%010d%s', length(ltrim(piece, '0')), ltrim(piece, '0')) ELSE '1' || piece END
+    ) AS pieces
+    FROM point_lines
+)
+"""

@@ -22,6 +22,7 @@ STATED = [
     (datasets.flat_map_rows, datasets_sql.NONZERO_FEATURES),
     (datasets.count_rows, datasets_sql.FEED_ROW_COUNT),
     (datasets.reduce_rows, datasets_sql.TARGET_SERIES_SUMMARY),
+    (datasets.sort_with_ordering, datasets_sql.LINES_IN_NATURAL_ORDER),
     (datasets.aggregate_rows, datasets_sql.FEATURE_SUMMARY),
     (datasets.group_collect, datasets_sql.EXAMPLES_BY_SOURCE_AND_DAY),
     (datasets.group_chunks, datasets_sql.EXAMPLE_CHUNKS_BY_SOURCE_AND_DAY),
