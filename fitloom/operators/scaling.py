@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import EmptyInputError
 from fitloom.functions.constants import constant
 from fitloom.operators.descent import UpdateRule, checked
-from fitloom.operators.moments import Moments, total_moments
+from fitloom.operators.moments import Moments, no_moments, total_moments
 from fitloom.operators.validation import add_intercept
 from fitloom.sources.small_tables import small_table
 
@@ -19,6 +19,17 @@ _SCHEMA = (
 )
 
 
+def centered_moments(examples: DataFrame, width: int) -> tuple[np.ndarray, Moments]:
+    """The means of the features and the target of validated examples without a constant, and the moments about them."""
+    first = examples.select("features").first()
+    if first is None:
+        return np.zeros(width + 1), no_moments(width)
+    # Measured from one of the rows, a column is exactly zero if it is constant, and keeps its digits if it is not.
+    relative = F.zip_with("features", constant(first.features, "array<double>"), lambda value, origin: value - origin)
+    means, centered = total_moments(add_intercept(examples.withColumn("features", relative)), width + 1).centered()
+    return means + np.append(first.features, 0), centered
+
+
 def train_standardized(examples: DataFrame, width: int, rule: UpdateRule, steps: int) -> DataFrame:
     """Train from zero on validated examples without a constant, after centering them and scaling each feature.
 
@@ -27,13 +38,10 @@ def train_standardized(examples: DataFrame, width: int, rule: UpdateRule, steps:
     The moments are standardized instead of the rows, so one pass is enough. Empty input and a cost that is not finite
     are errors.
     """
-    first = examples.select("features").first()
-    if first is None:
+    means, centered = centered_moments(examples, width)
+    if not centered.n_rows:
         raise EmptyInputError("there is no usable example")
-    # Measured from one of the rows, a column is exactly zero if it is constant, and keeps its digits if it is not.
-    relative = F.zip_with("features", constant(first.features, "array<double>"), lambda value, origin: value - origin)
-    means, centered = total_moments(add_intercept(examples.withColumn("features", relative)), width + 1).centered()
-    input_means, target_mean = means[:-1] + first.features, means[-1]
+    input_means, target_mean = means[:-1], means[-1]
 
     stds = np.linalg.norm(centered.factor[:, :-1], axis=0) / np.sqrt(centered.n_rows)
     scales = np.divide(1, stds, out=np.zeros(width), where=stds > 0)

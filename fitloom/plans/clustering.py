@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.jobs import clustering as jobs
+from fitloom.jobs import projection
 from fitloom.jobs.outputs import publish
 from fitloom.operators import centers, cluster_reports, kmeans
 from fitloom.operators.grouped_kmeans import kmeans_per_group
@@ -122,6 +123,12 @@ def cluster_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coordinates(jobs.cluster_tree_job(points, "point_id", POINT_WIDTH, output, depth=4, n_rounds=N_ROUNDS))
 
 
+def principal_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable point along the fewest axes that hold 90% of the variance, and how far off that leaves it."""
+    points, output = load(spark, data_dir, "points"), new_folder(spark, "principal-components")
+    return projection.principal_components_job(points.select("point_id", "features"), POINT_WIDTH, output)
+
+
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the points of each given center are separated from the other clusters."""
     return cluster_reports.silhouette(usable_points(spark, data_dir), start_centers(spark, data_dir))
