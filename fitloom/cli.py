@@ -7,6 +7,7 @@ import logging
 import pkgutil
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,24 +15,33 @@ from pyspark.sql.streaming import StreamingQuery
 from fitloom.errors import DivergedError, InvalidInputError
 from fitloom.jobs.clustering import cluster_and_export, cluster_table, cluster_tree_job, kmeans_file_job
 from fitloom.jobs.outputs import publish, read_output
+from fitloom.jobs.projection import principal_components_job
 from fitloom.jobs.training import (
     DEFAULT_RATES,
+    FIRST_SEARCHED_RATE,
+    SEARCH_SCHEDULE,
     Schedule,
+    block_training_job,
+    line_search_job,
     noisy_line_job,
+    pooled_training_job,
     scaled_training_job,
     sparse_model_job,
     training_job,
 )
 from fitloom.jobs.validation import validate_examples
-from fitloom.operators.block_losses import huber_block_loss
+from fitloom.operators.block_losses import huber_block_loss, ranking_loss
+from fitloom.operators.blocks import unpack_blocks
 from fitloom.operators.centers import AnyCenters, centers_of
+from fitloom.operators.custom_order import natural_order, sort_with
 from fitloom.operators.descent import RULES, UpdateRule, gaussian_start, zero_start
+from fitloom.operators.line_search import Backtracking
 from fitloom.operators.losses import logistic_loss
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.validation import common_width, usable_vectors
 from fitloom.plans import clustering, datasets, evaluation, preparation, regression, samples
 from fitloom.plans.tables import SCHEMAS
-from fitloom.sources.point_files import stream_points_csv
+from fitloom.sources.point_files import stream_point_files
 from fitloom.streaming.clustering import label_point_files, monitor_drift, update_centers_daily
 from fitloom.streaming.regression import keep_best_fit, learn_daily
 from fitloom.streaming.sampling import keep_sample
@@ -44,7 +54,7 @@ _QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-_LOSSES = {"squared": lambda: None, "huber": huber_block_loss, "logistic": logistic_loss}
+_LOSSES = {"squared": lambda: None, "huber": huber_block_loss, "logistic": logistic_loss, "ranking": ranking_loss}
 _INITIALIZERS = {"gaussian": gaussian_start, "zero": zero_start}
 
 _ARGUMENTS = {
@@ -55,6 +65,8 @@ _ARGUMENTS = {
     "centers": {"help": "a table of cluster_id and center"},
     "models": {"help": "a table of model_id and weights, the intercept first"},
     "examples": {"help": "the stored examples that the feed corrects"},
+    "column": {"help": "the column to sort or to group by"},
+    "order": {"nargs": "+", "help": "the columns that together identify a row and give the input order"},
     "--width": {"type": int, "help": "features in a usable row; if not given, the most frequent number"},
     "--features": {"type": int, "required": True, "help": "features in a usable message"},
     "--key": {"help": "the column that identifies a row; if not given, the first"},
@@ -62,6 +74,13 @@ _ARGUMENTS = {
     "--optimizer": {"default": "sgd", "help": f"{', '.join(DEFAULT_RATES)}, or module:function(rate, momentum)"},
     "--loss": {"default": "squared", "help": f"{', '.join(_LOSSES)}, or module:function() that returns a loss"},
     "--initializer": {"default": "gaussian", "help": f"{', '.join(_INITIALIZERS)}, or module:function(width, seed)"},
+    "--min-rows": {"type": int, "default": 1, "help": "the least number of usable examples in a block"},
+    "--no-intercept": {"action": "store_true", "help": "put no constant in front of the features"},
+    "--search": {"default": "backtracking", "help": "backtracking, or module:function(situation)"},
+    "--first-rate": {"type": float, "default": FIRST_SEARCHED_RATE, "help": "the largest rate to try"},
+    "--penalty": {"type": float, "default": 10.0, "help": "what a group's squared adjustments cost"},
+    "--share": {"type": float, "default": 0.9, "help": "the share of the variance to keep"},
+    "--compare": {"default": "natural", "help": "natural, or module:function(left, right) that returns a sign"},
     "--levels": {"type": int, "default": 6, "help": "how many penalties to try, each half the one before"},
     "--depth": {"type": int, "default": 4, "help": "how many times to split"},
     "--rate": {"type": float, "help": f"the rate on the mean gradient; if not given, by optimizer: {DEFAULT_RATES}"},
@@ -82,6 +101,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running at an interval such as '1 minute'; if not given, catch up and stop"},
 }
 _SCHEDULE = "--steps --block-size --batch-fraction --momentum --train-seed"
+_TRAINING = f"input output --width --key --loss --initializer {_SCHEDULE}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -102,10 +122,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> ArgumentParser:
     commands: dict[str, tuple[Callable, str]] = {
         "validate": (_validate, "input output --width --strict"),
-        "train": (_train, f"input output --width --key --loss --optimizer --initializer --rate {_SCHEDULE}"),
+        "sort": (_sort, "input output column order --compare"),
+        "train": (_train, f"{_TRAINING} --optimizer --rate"),
+        "train-blocks": (_train_blocks, f"{_TRAINING} --optimizer --rate --min-rows --no-intercept"),
+        "train-search": (_train_search, f"{_TRAINING} --search --first-rate"),
+        "train-pooled": (_train_pooled, "input output column --width --penalty"),
         "train-scaled": (_train_scaled, "input output --width --rule --rate --momentum --steps"),
         "train-sparse": (_train_sparse, "input output --width --key --levels"),
         "noisy-line": (_noisy_line, f"size output --intercept --slope --seed --sgd-rate --adagrad-rate {_SCHEDULE}"),
+        "shorten": (_shorten, "input output --width --share"),
         "kmeans": (_kmeans, "input output --width --key --clusters --rounds --seed"),
         "kmeans-files": (_kmeans_files, "input output --clusters --rounds --seed --strict"),
         "cluster-tree": (_cluster_tree, "input output --width --key --depth --rounds"),
@@ -129,6 +154,7 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument])
+    subparsers.choices["train-search"].set_defaults(**asdict(SEARCH_SCHEDULE))
     return parser
 
 
@@ -138,16 +164,46 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     return validate_examples(examples, args.width or common_width(examples), args.output, args.strict)
 
 
+def _sort(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Sort a table stably by one column, under a comparison of two values."""
+    compare = _chosen(args.compare, {"natural": natural_order})
+    publish(sort_with(spark.read.parquet(args.input), args.column, compare, *args.order), args.output, "sorted")
+    return read_output(spark, args.output, "sorted").orderBy("sort_pos")
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a linear model on a table of examples by mini-batches."""
     examples = spark.read.parquet(args.input)
     width, key = args.width or common_width(examples), args.key or examples.columns[0]
-    optimizer = _chosen(args.optimizer, {name: name for name in DEFAULT_RATES})
-    own = {"loss": _chosen(args.loss, _LOSSES)(), "initializer": _chosen(args.initializer, _INITIALIZERS)}
+    optimizer, own = _optimizer(args), _own(args)
     history = training_job(examples, width, args.output, optimizer, args.rate, _schedule(args), key, **own)
     return history.select("step", "batch_rows", "cost").orderBy("step", ascending=False)
 
 
+def _train_blocks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a linear model by mini-batches of blocks as they were delivered."""
+    blocks = spark.read.parquet(args.input)
+    width, key = args.width or common_width(unpack_blocks(blocks)), args.key or blocks.columns[0]
+    own = {**_own(args), "intercept": not args.no_intercept, "min_rows": args.min_rows}
+    history = block_training_job(blocks, width, args.output, _optimizer(args), args.rate, _schedule(args), key, **own)
+    return history.select("step", "batch_blocks", "batch_rows", "cost").orderBy("step", ascending=False)
+
+
+def _train_search(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train a linear model without tuning a rate, by a rule that tries out the cost."""
+    examples, rule = spark.read.parquet(args.input), _chosen(args.search, {"backtracking": Backtracking()})
+    width, key = args.width or common_width(examples), args.key or examples.columns[0]
+    history = line_search_job(examples, width, args.output, rule, args.first_rate, _schedule(args), key, **_own(args))
+    return history.select("step", "rate", "cost").orderBy("step", ascending=False)
+
+
+def _train_pooled(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit shared weights and an adjustment for every group, so that small groups borrow from the others."""
+    examples = spark.read.parquet(args.input)
+    width = args.width or common_width(examples)
+    return pooled_training_job(examples, width, args.column, args.penalty, args.output).groups
+
+
 def _train_scaled(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train on standardized features, and save the model in their original units."""
     examples = spark.read.parquet(args.input)
@@ -177,6 +233,12 @@ def _noisy_line(spark: SparkSession, args: Namespace) -> DataFrame:
     return curves.orderBy("step", ascending=False)
 
 
+def _shorten(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Shorten points to their principal components, and save the projection."""
+    points = spark.read.parquet(args.input)
+    return principal_components_job(points, args.width or common_width(points), args.output, args.share)
+
+
 def _kmeans(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cluster a table of points from a random start."""
     points = spark.read.parquet(args.input)
@@ -211,7 +273,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _label_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Label the points of comma-separated files as they land in a folder."""
-    return label_point_files(stream_points_csv(spark, args.input), _centers(spark, args), args.output, args.every)
+    return label_point_files(stream_point_files(spark, args.input), _centers(spark, args), args.output, args.every)
 
 
 def _drift(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -259,6 +321,14 @@ def _chosen(name: str, built_in: Mapping[str, object]) -> object:
     return built_in[name] if name in built_in else pkgutil.resolve_name(name)
 
 
+def _optimizer(args: Namespace) -> object:
+    return _chosen(args.optimizer, {name: name for name in DEFAULT_RATES})
+
+
+def _own(args: Namespace) -> dict[str, object]:
+    return {"loss": _chosen(args.loss, _LOSSES)(), "initializer": _chosen(args.initializer, _INITIALIZERS)}
+
+
 def _rule(args: Namespace) -> UpdateRule:
     return RULES[args.rule](DEFAULT_RATES[args.rule] if args.rate is None else args.rate, args.momentum)
 

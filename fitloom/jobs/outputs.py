@@ -24,9 +24,10 @@ def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/{name}").read()
 
 
-def report_input(spark: SparkSession, output: str, n_rows: int, n_used: int) -> None:
-    """Log how many input rows validation set aside, and publish the counts as the table ``input_report``."""
+def report_input(spark: SparkSession, output: str, n_rows: int, n_used: int, kind: str = "input") -> None:
+    """Log how many rows of a kind validation set aside, and publish the counts as the table ``<kind>_report``."""
     n_set_aside = n_rows - n_used
-    logger.log(logging.WARNING if n_set_aside else logging.INFO, "set aside %d of %d input rows", n_set_aside, n_rows)
+    level = logging.WARNING if n_set_aside else logging.INFO
+    logger.log(level, "set aside %d of %d %s rows", n_set_aside, n_rows, kind)
     report = small_table(spark, [(n_rows, n_used, n_set_aside)], "n_rows bigint, n_used bigint, n_set_aside bigint")
-    publish(report, output, "input_report")
+    publish(report, output, f"{kind}_report")

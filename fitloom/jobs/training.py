@@ -5,20 +5,24 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.vectors import with_intercept
 from fitloom.jobs.outputs import publish, read_output, report_input
+from fitloom.operators.block_losses import BlockLoss
 from fitloom.operators.blocks import block_count
 from fitloom.operators.descent import (
+    HISTORY_SCHEMA,
     RULES,
     SAVED_STEP_SCHEMA,
     Adagrad,
     Initializer,
     State,
+    Step,
     UpdateRule,
     descend,
     gaussian_start,
@@ -27,14 +31,16 @@ from fitloom.operators.descent import (
 )
 from fitloom.operators.evaluation import holdout
 from fitloom.operators.lasso import lasso_path
+from fitloom.operators.line_search import SEARCH_HISTORY_SCHEMA, Backtracking, SearchRule, Visit, train_by_search
 from fitloom.operators.losses import Loss
-from fitloom.operators.minibatch import MiniBatches
+from fitloom.operators.minibatch import Batches, BlockBatches, MiniBatches
 from fitloom.operators.ordering import zip_by_position
+from fitloom.operators.pooling import PooledFit, fit_pooled
 from fitloom.operators.sampling import DEFAULT_SEED
 from fitloom.operators.scaling import train_standardized
 from fitloom.operators.scoring import score_all
-from fitloom.operators.training import Training, compare_rules, objective_of, train_model
-from fitloom.operators.validation import add_intercept, assemble_examples, usable_examples
+from fitloom.operators.training import MODEL_SCHEMA, Training, compare_rules, objective_of, train_model
+from fitloom.operators.validation import add_intercept, assemble_examples, usable_blocks, usable_examples
 from fitloom.sources.small_tables import small_table
 from fitloom.sources.synthetic import generate_linear_data
 from fitloom.sources.versioned import VersionedTable
@@ -81,6 +87,10 @@ class Schedule:
         return RULES[optimizer](rate / scale, self.momentum, averaged=False)
 
 
+# A line search looks at all rows, and starts from a rate that is too large for most features between 0 and 1.
+SEARCH_SCHEDULE, FIRST_SEARCHED_RATE = Schedule(steps=50, batch_fraction=1.0, momentum=0.0), 16.0
+
+
 def training_job(
     examples: DataFrame,
     width: int,
@@ -113,6 +123,89 @@ def training_job(
     return history
 
 
+def block_training_job(
+    blocks: DataFrame,
+    width: int,
+    output: str,
+    optimizer: str | RuleMaker = "sgd",
+    rate: float | None = None,
+    schedule: Schedule = Schedule(),
+    key: str = "block_id",
+    *,
+    loss: Loss | None = None,
+    initializer: Initializer = gaussian_start,
+    intercept: bool = True,
+    min_rows: int = 1,
+) -> DataFrame:
+    """Like :func:`training_job` for raw blocks, which a loss sees as they were delivered, less their unusable examples.
+
+    A block needs two equally long lists and ``min_rows`` usable examples. The schedule's block size plays no part.
+    Without ``intercept``, no constant is put in front of the features.
+
+    Publishes ``block_report``, ``example_report``, ``history``, which also has ``batch_blocks``, and ``model``.
+    """
+    spark, usable = blocks.sparkSession, usable_blocks(blocks, width, min_rows)
+    if intercept:
+        usable, width = usable.withColumn("features", F.transform("features", with_intercept)), width + 1
+    batches = BlockBatches(usable, key, schedule.batch_fraction, schedule.seed)
+    n_delivered = F.sum(F.greatest(F.array_size("targets"), F.array_size("features")))
+    ((n_blocks, n_examples),) = blocks.agg(F.count("*"), n_delivered).collect()
+    report_input(spark, output, n_blocks, batches.n_blocks, "block")
+    report_input(spark, output, n_examples, batches.n_rows, "example")
+
+    n_terms = batches.n_blocks if isinstance(loss, BlockLoss) and loss.per_block else batches.n_rows
+    rule = schedule.rule(optimizer, rate, n_terms, initializer(width, schedule.seed + 1))
+    run = train_model(batches, width, rule, schedule.steps, loss=loss, initializer=initializer, seed=schedule.seed)
+    steps = zip(map(Step.row, run.history), batches.batch_sizes(range(len(run.history))))
+    rows = [(step, batch_rows, *rest, batch_blocks) for (step, _, *rest), (batch_blocks, batch_rows) in steps]
+    history = small_table(spark, rows, f"{HISTORY_SCHEMA}, batch_blocks bigint")
+    publish(history, output, "history")
+    publish(small_table(spark, [(run.weights, batches.n_rows, run.final.cost)], MODEL_SCHEMA), output, "model")
+    return history
+
+
+def line_search_job(
+    examples: DataFrame,
+    width: int,
+    output: str,
+    rule: SearchRule = Backtracking(),
+    rate: float = FIRST_SEARCHED_RATE,
+    schedule: Schedule = SEARCH_SCHEDULE,
+    key: str = "example_id",
+    *,
+    loss: Loss | None = None,
+    initializer: Initializer = zero_start,
+) -> DataFrame:
+    """Validate raw examples and train by a ``rule`` that measures the loss itself; see ``train_by_search``.
+
+    By default, every step takes the largest of ``rate`` and its halves that lowers the cost on all rows enough.
+    Publishes ``input_report``, ``history`` and ``model``, and returns the history.
+    """
+    spark, usable = examples.sparkSession, assemble_examples(examples, width)
+    settings = {"rate": rate, **asdict(schedule)}
+    visits = train_by_search(usable, width + 1, key, rule, loss=loss, initializer=initializer, **settings)
+    n_used, cost, _ = visits[-1].measured
+    report_input(spark, output, examples.count(), n_used)
+    history = small_table(spark, map(Visit.row, visits), SEARCH_HISTORY_SCHEMA)
+    publish(history, output, "history")
+    publish(small_table(spark, [(visits[-1].weights, n_used, cost)], MODEL_SCHEMA), output, "model")
+    return history
+
+
+def pooled_training_job(examples: DataFrame, width: int, group: str, penalty: float, output: str) -> PooledFit:
+    """Validate raw examples, and fit shared weights with a penalized adjustment for every value of ``group``.
+
+    Publishes ``input_report``, the shared weights as ``model``, which also serves groups that were never seen, and
+    ``groups``, from which the returned fit reads.
+    """
+    spark = examples.sparkSession
+    fit = fit_pooled(assemble_examples(examples, width), width + 1, group, penalty)
+    report_input(spark, output, examples.count(), fit.n_examples)
+    publish(fit.groups, output, "groups")
+    publish(small_table(spark, [fit[:2]], "weights array<double>, n_examples bigint"), output, "model")
+    return fit._replace(groups=read_output(spark, output, "groups"))
+
+
 def scaled_training_job(examples: DataFrame, width: int, rule: UpdateRule, steps: int, output: str) -> DataFrame:
     """Train on the usable raw examples with standardized features, and return the row of ``train_standardized``.
 
@@ -177,7 +270,7 @@ def compare_optimizers(
 
 
 def resumable_training(
-    data: DataFrame | MiniBatches,
+    data: DataFrame | Batches,
     width: int,
     rule: UpdateRule,
     steps: int,
@@ -193,7 +286,7 @@ def resumable_training(
     the same step number, momentum and rule memory; only that step is read. The other arguments are those of
     ``train_model``.
     """
-    spark = (data.rows if isinstance(data, MiniBatches) else data).sparkSession
+    spark = (data.rows if isinstance(data, Batches) else data).sparkSession
     log = VersionedTable(spark, f"{output}/steps")
     n_saved = log.unbroken_until()
     if n_saved <= steps:

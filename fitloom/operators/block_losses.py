@@ -41,23 +41,31 @@ class BlockLoss:
     per_block: bool = False
 
     def __call__(self, blocks: DataFrame, weights: np.ndarray, few_tasks: bool = False) -> Measurement:
-        """Measure validated blocks. The sums of ``few_tasks`` are added up right here, which saves a shuffle."""
+        """Measure weights, or a stack of them, in one pass over validated blocks.
+
+        The sums of ``few_tasks`` are added up right here, which saves a shuffle.
+        """
         cost, gradient, per_block = self.cost, self.gradient, self.per_block
+        stack = np.atleast_2d(weights)
+        n_sums = 1 + len(stack) + stack.size
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(2 + len(weights))
+            count, sums = 0, np.zeros((len(stack), 1 + stack.shape[1]))
+            models = list(zip(stack, sums))
             with np.errstate(all="ignore"):
                 for batch in batches:
-                    for targets, features in _handed_over(batch, len(weights), per_block):
-                        sums[0] += 1 if per_block else len(targets)
-                        sums[1] += cost(targets, features, weights)
-                        sums[2:] += gradient(targets, features, weights)
-            yield pa.record_batch({"total": to_vectors(sums[None])})
+                    for targets, features in _handed_over(batch, stack.shape[1], per_block):
+                        count += 1 if per_block else len(targets)
+                        for model, own in models:
+                            own[0] += cost(targets, features, model)
+                            own[1:] += gradient(targets, features, model)
+            yield pa.record_batch({"total": to_vectors(np.append(count, sums)[None])})
 
         parts = blocks.mapInArrow(add_up, parsed_schema("total array<double>"))
-        parts = parts if few_tasks else vector_sum(parts, "total", 2 + len(weights))
-        sums = sum((np.array(row.total) for row in parts.collect()), np.zeros(2 + len(weights)))
-        return Measurement(int(sums[0]), sums[1] / max(1, sums[0]), sums[2:])
+        parts = parts if few_tasks else vector_sum(parts, "total", n_sums)
+        total = sum((np.array(row.total) for row in parts.collect()), np.zeros(n_sums))
+        sums = total[1:].reshape(*np.shape(weights)[:-1], -1)
+        return Measurement(int(total[0]), sums[..., 0] / max(1, total[0]), sums[..., 1:])
 
 
 def huber_block_loss(threshold: float = 1.0) -> BlockLoss:

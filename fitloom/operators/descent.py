@@ -89,7 +89,8 @@ UpdateRule = Callable[[State, Measurement], State]
 # From a width and a seed to the first weights.
 Initializer = Callable[[int, int], np.ndarray]
 
-# From weights and a step number to the measurement on that step's batch; step 0 stands for all rows.
+# From weights and a step number to the measurement on that step's batch; step 0 stands for all rows. For a stack of
+# weights, the cost and the gradient are stacks too.
 Objective = Callable[[np.ndarray, int], Measurement]
 
 

@@ -6,6 +6,7 @@ nothing, so the batch takes an exact share of the rows of every block instead.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.errors import EmptyInputError
+from fitloom.errors import EmptyInputError, InvalidInputError
 from fitloom.functions.constants import constant
 from fitloom.functions.tickets import LAST_TICKET, ticket, ticket_sql, tickets_of
 from fitloom.operators import side_tables
-from fitloom.operators.blocks import block_count, deal, is_whole_block
+from fitloom.operators.blocks import block_count, deal, is_whole_block, unpack_blocks
 from fitloom.operators.key_ranges import KeyRanges, SortKey
 from fitloom.operators.moments import Selector
 from fitloom.operators.sampling import (
@@ -29,6 +30,7 @@ from fitloom.operators.sampling import (
     share_of,
     with_tickets,
 )
+from fitloom.workspace import materialize
 
 
 def draws_whole_blocks(n_blocks: int, fraction: float) -> bool:
@@ -57,38 +59,26 @@ def minibatch(blocks: DataFrame, key: str, fraction: float, seed: int = DEFAULT_
     return blocks.where(is_whole_block()).withColumn("_places", places).select(key, drawn("targets"), drawn("features"))
 
 
-class MiniBatches:
-    """Numbered rows dealt into blocks, with a fresh mini-batch for every step from 1. Step 0 is the whole table.
+class Batches(ABC):
+    """Examples in blocks, with a fresh mini-batch for every step from 1. Step 0 is the whole table.
 
-    Which blocks or rows a step draws follows from their numbers alone, so the draws of many steps are settled
-    together without reading the data. Selecting a batch is then a filter.
+    ``rows`` are the examples with their ``block_no``. Where rows are drawn instead of whole blocks, they also have a
+    unique ``row_idx``, whose remainder by the number of blocks tells the block. What a step draws follows from these
+    numbers alone, so the draws of many steps are settled together. Selecting a batch is then a filter.
     """
 
-    def __init__(self, numbered: DataFrame, n_rows: int, n_blocks: int, fraction: float, seed: int = DEFAULT_SEED):
-        self.rows = deal(numbered, n_blocks)
+    rows: DataFrame
+
+    def __init__(self, n_rows: int, n_blocks: int, fraction: float, seed: int):
         self.n_rows = n_rows
-        self.n_blocks = min(n_blocks, n_rows)
-        self.whole_blocks = draws_whole_blocks(self.n_blocks, fraction)
+        self.n_blocks = n_blocks
+        self.whole_blocks = draws_whole_blocks(n_blocks, fraction)
         self._fraction = fraction
         self._seed = seed
         # Either one lottery among all blocks, or a lottery among the rows of each block.
-        if self.whole_blocks:
-            self._unit, self._n_units, self._n_lotteries = "block_no", self.n_blocks, 1
-        else:
-            self._unit, self._n_units, self._n_lotteries = "row_idx", n_rows, self.n_blocks
+        self._unit, self._n_lotteries = ("block_no", 1) if self.whole_blocks else ("row_idx", n_blocks)
         self._cutoffs = {0: [LAST_TICKET] * self._n_lotteries}
 
-    @classmethod
-    def of(
-        cls, examples: DataFrame, order: SortKey, block_size: int, fraction: float, seed: int = DEFAULT_SEED
-    ) -> MiniBatches:
-        """Number the examples by a unique key and deal them into blocks of at least ``block_size``."""
-        ranges = KeyRanges(examples, order)
-        if not ranges.n_rows:
-            raise EmptyInputError("there is no usable example")
-        numbered = ranges.numbered().select("row_idx", "target", "features")
-        return cls(numbered, ranges.n_rows, block_count(ranges.n_rows, block_size), fraction, seed)
-
     @property
     def steps_per_pass(self) -> int:
         """How many steps' draws fit into one plan."""
@@ -99,24 +89,18 @@ class MiniBatches:
         steps = sorted(set(steps) - self._cutoffs.keys())
         if not steps:
             return
-        n_lotteries = max(1, self._n_lotteries)
-        units = self.rows.sparkSession.range(self._n_units).toDF(self._unit).withColumn("_lottery", self._lottery())
-        smaller, n_larger = divmod(self._n_units, n_lotteries)
-        is_larger = F.col("_lottery") < n_larger
-        size = F.when(is_larger, smaller + 1).otherwise(smaller)
-        quota = F.when(is_larger, self._quota(smaller + 1)).otherwise(self._quota(smaller))
-        tickets = with_tickets(units, self._unit, self._seed, steps)
+        sizes = [self.n_blocks] if self.whole_blocks else self._block_sizes()
+        size, quota = (F.get(constant(each, "array<bigint>"), "_lottery") for each in (sizes, self._quotas(sizes)))
+        tickets = with_tickets(self._units().withColumn("_lottery", self._lottery()), self._unit, self._seed, steps)
         found = find_cutoffs(tickets, ["_draw", "_lottery"], size, quota)
+        if len(found) < len(steps) * self._n_lotteries:
+            raise InvalidInputError("cannot draw exact mini-batches, since the blocks have no unique key")
         for step in steps:
             self._cutoffs[step] = [found[step, lottery] for lottery in range(self._n_lotteries)]
 
     def select(self, steps: Sequence[int]) -> DataFrame:
         """Every row once for each of the ``steps`` whose batch holds it, with that ``step``."""
-        self.settle(steps)
-        draws = [{"step": step, "_cutoffs": self._cutoffs[step]} for step in steps]
-        entered = self.rows.select("*", F.inline(constant(draws, "array<struct<step: int, _cutoffs: array<bigint>>>")))
-        is_drawn = ticket(self._unit, self._seed, F.col("step")) <= F.get("_cutoffs", self._lottery())
-        return entered.where(is_drawn).drop("_cutoffs")
+        return self._drawn(self.rows, steps)
 
     def condition(self, step: int) -> str:
         """One step's batch as a filter on the dealt rows, or on their blocks if those are drawn whole.
@@ -136,14 +120,91 @@ class MiniBatches:
         unit, seed, n_lotteries = self._unit, self._seed, self._n_lotteries
 
         def select(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            units, lotteries = batch[unit].to_numpy(), batch["row_idx"].to_numpy() % n_lotteries
+            units = batch[unit].to_numpy()
+            lotteries = units % n_lotteries
             for step, highest in cutoffs.items():
                 yield step, np.flatnonzero(tickets_of(units, seed, step) <= highest[lotteries])
 
         return select
 
+    @abstractmethod
+    def _units(self) -> DataFrame:
+        """The numbers of all blocks, or of all rows, whichever are drawn."""
+
+    @abstractmethod
+    def _block_sizes(self) -> list[int]:
+        """The rows in each block, which is only asked if the blocks are too few to be drawn whole."""
+
+    def _drawn(self, units: DataFrame, steps: Sequence[int]) -> DataFrame:
+        self.settle(steps)
+        draws = [{"step": step, "_cutoffs": self._cutoffs[step]} for step in steps]
+        entered = units.select("*", F.inline(constant(draws, "array<struct<step: int, _cutoffs: array<bigint>>>")))
+        is_drawn = ticket(self._unit, self._seed, F.col("step")) <= F.get("_cutoffs", self._lottery())
+        return entered.where(is_drawn).drop("_cutoffs")
+
     def _lottery(self) -> Column:
         return F.lit(0) if self._n_lotteries <= 1 else F.pmod("row_idx", F.lit(self._n_lotteries)).cast("int")
 
-    def _quota(self, size: int) -> int:
-        return max(1, share_of(size, self._fraction))
+    def _quotas(self, sizes: Sequence[int]) -> list[int]:
+        return [max(1, share_of(size, self._fraction)) for size in sizes]
+
+
+class MiniBatches(Batches):
+    """Numbered rows, dealt round-robin into blocks. Their draws are settled without reading them."""
+
+    def __init__(self, numbered: DataFrame, n_rows: int, n_blocks: int, fraction: float, seed: int = DEFAULT_SEED):
+        super().__init__(n_rows, min(n_blocks, n_rows), fraction, seed)
+        self.rows = deal(numbered, n_blocks)
+
+    @classmethod
+    def of(
+        cls, examples: DataFrame, order: SortKey, block_size: int, fraction: float, seed: int = DEFAULT_SEED
+    ) -> MiniBatches:
+        """Number the examples by a unique key and deal them into blocks of at least ``block_size``."""
+        ranges = KeyRanges(examples, order)
+        if not ranges.n_rows:
+            raise EmptyInputError("there is no usable example")
+        numbered = ranges.numbered().select("row_idx", "target", "features")
+        return cls(numbered, ranges.n_rows, block_count(ranges.n_rows, block_size), fraction, seed)
+
+    def _units(self) -> DataFrame:
+        return self.rows.sparkSession.range(self.n_blocks if self.whole_blocks else self.n_rows).toDF(self._unit)
+
+    def _block_sizes(self) -> list[int]:
+        return [len(range(block_no, self.n_rows, self.n_blocks)) for block_no in range(self.n_blocks)]
+
+
+class BlockBatches(Batches):
+    """Validated blocks with a unique integer ``key``, as they were delivered: they are never dealt anew or shuffled."""
+
+    def __init__(self, blocks: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED):
+        sized = blocks.withColumns({"block_no": F.col(key).cast("bigint"), "n_rows": F.array_size("targets")})
+        # Stored, so that neither the draws nor the loss of a cached part go back to the validation.
+        self.blocks = materialize(sized.where("n_rows > 0").select("block_no", "n_rows", "targets", "features"))
+        ((n_blocks, n_rows),) = self.blocks.selectExpr("count(*)", "sum(n_rows)").collect()
+        if not n_blocks:
+            raise EmptyInputError("there is no usable block")
+        super().__init__(n_rows, n_blocks, fraction, seed)
+        self.rows = unpack_blocks(self.blocks.drop("n_rows"))
+        if not self.whole_blocks:
+            # There are fewer than 1 / fraction of these.
+            self._sizes = dict(sorted(self.blocks.select("block_no", "n_rows").collect()))
+            rank = F.array_position(constant(list(self._sizes), "array<bigint>"), F.col("block_no")) - 1
+            self.rows = self.rows.withColumn("row_idx", F.col("row_no").cast("bigint") * n_blocks + rank)
+
+    def batch_sizes(self, steps: Sequence[int]) -> list[tuple[int, int]]:
+        """For each of the ``steps``, how many blocks and how many examples its batch holds."""
+        if not self.whole_blocks:
+            n_drawn = sum(self._quotas(self._block_sizes()))
+            return [(self.n_blocks, n_drawn if step else self.n_rows) for step in steps]
+        sizes = {}
+        for first in range(0, len(steps), self.steps_per_pass):
+            drawn = self._drawn(self.blocks, steps[first : first + self.steps_per_pass])
+            sizes |= {row.step: row[1:] for row in drawn.groupBy("step").agg(F.count("*"), F.sum("n_rows")).collect()}
+        return [sizes[step] for step in steps]
+
+    def _units(self) -> DataFrame:
+        return (self.blocks if self.whole_blocks else self.rows).select(self._unit)
+
+    def _block_sizes(self) -> list[int]:
+        return list(self._sizes.values())

@@ -33,7 +33,7 @@ from fitloom.operators.descent import (
     gaussian_start,
 )
 from fitloom.operators.losses import Loss
-from fitloom.operators.minibatch import MiniBatches
+from fitloom.operators.minibatch import Batches, BlockBatches
 from fitloom.operators.moments import (
     Moments,
     collect_moments,
@@ -82,7 +82,7 @@ class Training:
 
 
 def train_model(
-    data: DataFrame | MiniBatches,
+    data: DataFrame | Batches,
     width: int,
     rule: UpdateRule,
     steps: int,
@@ -95,9 +95,10 @@ def train_model(
     """Make ``steps`` weight updates with a caller's own loss, update rule and initializer.
 
     ``data`` holds validated examples with ``width`` features, a constant included: as a DataFrame if every step is to
-    use all rows, or as ``MiniBatches`` of any fraction. The DataFrame may hold blocks instead. The default loss is
-    half the squared error. With a ``tolerance``, training stops as soon as the gradient on all rows is at most that
-    many times as long as at the start. Empty input and a cost that is not finite are errors.
+    use all rows, or as ``MiniBatches`` of any fraction. Examples that come in blocks are likewise a DataFrame of those,
+    or ``BlockBatches``. The default loss is half the squared error. With a ``tolerance``, training stops as soon as the
+    gradient on all rows is at most that many times as long as at the start. Empty input and a cost that is not finite
+    are errors.
     """
     with objective_of(data, width, steps, loss) as objective:
         history, converged = [], False
@@ -112,7 +113,7 @@ def train_model(
 
 
 def compare_rules(
-    data: DataFrame | MiniBatches,
+    data: DataFrame | Batches,
     width: int,
     rules: Mapping[str, UpdateRule],
     steps: int,
@@ -153,10 +154,10 @@ def train_per_group(examples: DataFrame, width: int, group: str, rule: UpdateRul
 
 @contextmanager
 def objective_of(
-    data: DataFrame | MiniBatches, width: int, steps: int, loss: Loss | None = None
+    data: DataFrame | Batches, width: int, steps: int, loss: Loss | None = None
 ) -> Iterator[Objective]:
     """The function that measures weights on the batches of steps 0 to ``steps``; it holds a cache while open."""
-    batches = data if isinstance(data, MiniBatches) else None
+    batches = data if isinstance(data, Batches) else None
     if loss is None and width <= _MAX_MOMENTS_WIDTH and not (batches and width > _MAX_BATCH_MOMENTS_WIDTH):
         yield _from_batch_moments(batches, width, steps) if batches else _from_moments(_as_examples(data), width)
         return
@@ -170,7 +171,10 @@ def objective_of(
         def measure(batch: DataFrame, weights: np.ndarray) -> Measurement:
             if isinstance(loss, BlockLoss):
                 return loss(_as_blocks(batch, loss.per_block), weights, few_tasks=n_tasks is not None)
-            return loss(_as_examples(batch), weights)
+            if weights.ndim == 1:
+                return loss(_as_examples(batch), weights)
+            n_rows, costs, gradients = zip(*(measure(batch, own) for own in weights))
+            return Measurement(n_rows[0], np.array(costs), np.array(gradients))
 
         yield _from_scans(table.coalesce(n_tasks) if n_tasks else table, batches, steps, measure)
 
@@ -180,7 +184,7 @@ def _from_moments(examples: DataFrame, width: int) -> Objective:
     return lambda weights, step: moments.measure(weights)
 
 
-def _from_batch_moments(batches: MiniBatches, width: int, steps: int) -> Objective:
+def _from_batch_moments(batches: Batches, width: int, steps: int) -> Objective:
     # Batches do not depend on the weights, so one pass finds the moments of as many steps as the size bound allows.
     per_pass = min(batches.steps_per_pass, rows_per_page(packed_size(width)))
     held = {} if batches.n_rows else {0: no_moments(width)}
@@ -188,7 +192,7 @@ def _from_batch_moments(batches: MiniBatches, width: int, steps: int) -> Objecti
     def objective(weights: np.ndarray, step: int) -> Measurement:
         nonlocal held
         if step not in held:
-            select = batches.selector(range(step, min(step + per_pass, steps + 1)))
+            select = batches.selector(range(step, min(step + per_pass, max(step, steps) + 1)))
             upcoming = collect_moments(selected_moments(batches.rows, width, "step", select), width, "step")
             held = {0: held[0], **upcoming} if 0 in held else upcoming
         return held[step].measure(weights)
@@ -197,16 +201,16 @@ def _from_batch_moments(batches: MiniBatches, width: int, steps: int) -> Objecti
 
 
 def _from_scans(
-    table: DataFrame, batches: MiniBatches | None, steps: int, measure: Callable[[DataFrame, np.ndarray], Measurement]
+    table: DataFrame, batches: Batches | None, steps: int, measure: Callable[[DataFrame, np.ndarray], Measurement]
 ) -> Objective:
     # Without mini-batches, the same weights are often measured twice in a row: as step 0 and as step 1, for one.
     @lru_cache(maxsize=1)
-    def on_all_rows(weights: tuple[float, ...]) -> Measurement:
-        return measure(table, np.array(weights))
+    def on_all_rows(weights: tuple[float, ...], shape: tuple[int, ...]) -> Measurement:
+        return measure(table, np.reshape(weights, shape))
 
     def objective(weights: np.ndarray, step: int) -> Measurement:
         if batches is None or step == 0:
-            return on_all_rows(tuple(weights))
+            return on_all_rows(tuple(weights.flat), weights.shape)
         first = step - step % batches.steps_per_pass
         batches.settle(range(first, min(first + batches.steps_per_pass, steps + 1)))
         return measure(table.where(batches.condition(step)), weights)
@@ -214,12 +218,14 @@ def _from_scans(
     return objective
 
 
-def _layout(data: DataFrame | MiniBatches, width: int) -> DataFrame:
+def _layout(data: DataFrame | Batches, width: int) -> DataFrame:
     """What to cache for repeated passes: blocks if small ones are drawn whole, and otherwise the rows as they are."""
-    if not isinstance(data, MiniBatches):
+    if not isinstance(data, Batches):
         if _holds_blocks(data):
             return data.select("targets", "features")
         return required_examples(data.select("target", "features"), width)
+    if isinstance(data, BlockBatches) and data.whole_blocks:
+        return data.blocks
     rows = required_examples(data.rows, width)
     has_small_blocks = data.whole_blocks and data.n_rows <= _MAX_SMALL_BLOCK_ROWS * data.n_blocks
     # Stored, so that neither the planning of each step nor the loss of a cached part goes back to the shuffles.

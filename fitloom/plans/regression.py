@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.constants import constant
 from fitloom.jobs import training as jobs
 from fitloom.operators import least_squares, training
 from fitloom.operators.block_losses import huber_block_loss, ranking_loss
@@ -51,6 +52,32 @@ def custom_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mini_batch_history(spark, data_dir, "sgd", huber_block_loss(threshold=1.0))
 
 
+def block_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of 199 steps that learn to rank the examples within a block, each on a tenth of the blocks."""
+    blocks, output = load(spark, data_dir, "example_blocks"), new_folder(spark, "block-training")
+    ranking = {"loss": ranking_loss(), "intercept": False, "min_rows": 2}
+    history = jobs.block_training_job(blocks, EXAMPLE_WIDTH, output, Sgd, **ranking)
+    rows = by_position(history, gradient="gradient", weight="weights")
+    mean_gradient = (F.col("gradient") / F.col("batch_blocks")).alias("gradient")
+    return rows.select("step", "pos", "batch_blocks", "batch_rows", "cost", mean_gradient, "weight")
+
+
+def line_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of a regression that resists gross errors, with the length of every step found by trying it out."""
+    examples, output = load(spark, data_dir, "examples"), new_folder(spark, "line-search")
+    history = jobs.line_search_job(examples, EXAMPLE_WIDTH, output, loss=huber_block_loss(threshold=1.0))
+    return _weight_rows(history).select("step", "pos", "rate", "cost", "weight")
+
+
+def pooled_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared weights and each source's own, which stay near the shared ones unless the source has many examples."""
+    examples, output = load(spark, data_dir, "examples"), new_folder(spark, "pooled-sources")
+    fit = jobs.pooled_training_job(examples, EXAMPLE_WIDTH, "source_id", penalty=10.0, output=output)
+    sources = fit.groups.withColumn("shared", constant(fit.shared.tolist(), "array<double>"))
+    rows = by_position(sources, shared_weight="shared", weight="weights")
+    return rows.select("source_id", "pos", "shared_weight", "weight", "n_examples", "cost")
+
+
 def scaled_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of the points' last feature from the others and from the time of arrival, which dwarfs them."""
     inputs = F.array_append(F.slice("features", 1, POINT_WIDTH - 1), F.col("arrived_at").cast("double"))

@@ -4,6 +4,7 @@ import pytest
 
 from fitloom.cli import main
 from fitloom.jobs.outputs import read_output
+from fitloom.plans.tables import SCHEMAS
 from fitloom.streaming.clustering import read_daily_centers, read_lines
 from fitloom.streaming.regression import read_daily_history
 from fitloom.streaming.scoring import read_predictions
@@ -14,7 +15,7 @@ from tests.support import column
 def run(spark, odd_tables, tmp_path, output):
     """Run a command line in which ``{name}`` stands for a table, or for a landing folder that holds one."""
     places = {"tables": odd_tables, "output": output, "files": tmp_path / "files"}
-    for name in ("examples", "start_centers", "trial_weights", "points", "example_feed"):
+    for name in SCHEMAS:
         places[name] = tmp_path / name
         places[name].mkdir()
         shutil.copy(f"{odd_tables}/{name}.parquet", places[name])
@@ -29,6 +30,11 @@ def run(spark, odd_tables, tmp_path, output):
         ("validate {examples} {output}", "quarantine", 14),
         ("train {examples} {output} --optimizer adagrad --rate 1 --steps 4 --block-size 2 --momentum 0", "history", 5),
         ("train {examples} {output} --optimizer adagrad_seeded --loss huber --steps 2", "history", 3),
+        ("train-blocks {example_blocks} {output} --loss ranking --no-intercept --min-rows 2 --steps 2", "history", 3),
+        ("train-search {examples} {output} --first-rate 4", "history", 51),
+        ("train-pooled {examples} {output} source_id --penalty 2", "groups", 5),
+        ("shorten {points} {output} --share 0.99", "points", 55),
+        ("sort {point_lines} {output} line_text file_id line_no", "sorted", 77),
         ("train-scaled {examples} {output} --rate 0.1 --steps 9", "model", 1),
         ("train-sparse {examples} {output} --levels 4", "path", 4),
         ("cluster-tree {points} {output} --depth 1 --rounds 2", "tree", 3),

@@ -13,6 +13,9 @@ FAILING = [
     regression.sgd_training_job,
     regression.adagrad_training_job,
     regression.custom_training_job,
+    regression.block_training_job,
+    regression.line_search_job,
+    regression.pooled_sources_job,
     regression.scaled_training_job,
     regression.sparse_model_job,
     regression.train_block_loss,
@@ -41,6 +44,7 @@ WITHOUT_ROWS = [
     datasets.group_chunks,
     datasets.vector_sum,
     datasets.sort_by,
+    datasets.sort_with_ordering,
     datasets.take_first,
     datasets.head_row,
     datasets.zip_by_position,
@@ -62,6 +66,7 @@ WITHOUT_ROWS = [
     evaluation.upsert_predictions,
     clustering.cluster_embeddings,
     clustering.cluster_tree_job,
+    clustering.principal_components_job,
     clustering.kmeans_init,
     clustering.kmeans_per_source,
     clustering.cluster_label_agreement,
