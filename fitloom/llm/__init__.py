@@ -6,6 +6,8 @@ Columns are found by name, and a table may carry any others, also ones named lik
 * labels: ``doc_id bigint, quality int``
 * embeddings: ``vec_id bigint, embedding array<float>`` or ``array<double>``
 * turns: ``conv_id bigint, turn bigint, role string, text string``
+* preferences: ``pair_id``, and ``chosen`` and ``rejected`` as ``array<struct<role: string, text: string>>``
 
-Nothing else in the library depends on this package. It needs ``tokenizers`` and ``xxhash``, on the executors too.
+Nothing else in the library depends on this package. It needs ``regex``, ``tokenizers`` and ``xxhash``, on the
+executors too.
 """

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.side_tables import fits_broadcast
 from fitloom.workspace import shuffle_width
 
 
@@ -17,3 +18,10 @@ def spread_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, ho
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * shuffle_width(rows.sparkSession))))
     copies = salted.select(key, "_salt").distinct().join(groups, key)
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """The same join to a stored table, which is broadcast instead if it passes the size check."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, how)
+    return spread_join(rows, stored, key, spread_by, how)

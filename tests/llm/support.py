@@ -25,7 +25,8 @@ BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 CLASHING_NAMES = (
     "kept keep_id digest hash suspect fingerprint component_id node key quality label host path evidence probability "
     "n_tokens label_0 factor_0 doc bucket task identity shard slot piece start length ids offset sequence_id training "
-    "block_id words count score cell stretch row number fork differs same_speaker _salt _row _range _key0"
+    "block_id words count score cell stretch row number fork differs same_speaker _salt _row _range _key0 "
+    "variant spans settled n n_words n_removed term group item value rank cuts form n_units topic profile features"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
