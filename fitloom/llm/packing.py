@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fitloom.errors import InvalidInputError
 from fitloom.functions.runs import binary_column, offsets_of, run_numbers, run_places
 from fitloom.llm.texts import identified_texts, map_texts
-from fitloom.llm.tokenization import ENCODE_BYTES, SharedTokenizer
+from fitloom.llm.tokenization import ENCODE_BYTES, shared_tokenizer
 from fitloom.operators.key_ranges import KeyRanges
 from fitloom.workspace import materialize, shuffle_width
 
@@ -31,7 +31,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, max_length: int = 2048, end
     """
     if max_length < 1:
         raise ValueError("a sequence needs room for at least one token")
-    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
+    tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(run: pa.RecordBatch) -> pa.RecordBatch:
         ids, n_tokens = tokenizer.encoder().encode(run["text"], end_id)

@@ -2,6 +2,7 @@
 
 The turns with which a chosen and a rejected conversation both begin are rendered once, as the prompt. What follows in
 each is its completion, with a mask that is set only on what the assistant says and on the marker that ends its turn.
+Markers are encoded apart from roles and texts, and only they get control tokens, so nothing said can forge a turn.
 """
 
 from __future__ import annotations
@@ -15,21 +16,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.runs import list_column, sum_runs
+from fitloom.functions.runs import list_column, offsets_of, run_places, sum_runs
 from fitloom.llm.joins import spread_join
 from fitloom.llm.texts import text_runs, use_small_batches
-from fitloom.llm.tokenization import SharedTokenizer
+from fitloom.llm.tokenization import Encoder, shared_tokenizer
 
 SIDES = ("chosen", "rejected")
 
 _TURNS = "array<struct<role: string, text: string>>"
+# The segments of a turn, and how many of them come before what is said.
+_PER_TURN, _PER_HEADER = 6, 3
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
     """A turn is ``before_role``, its role, ``before_text``, its text, ``end_of_turn`` and ``between_turns``.
 
-    The defaults are ChatML.
+    The defaults are ChatML. In these four markers, the tokenizer's special tokens and the ``control_tokens`` are each a
+    single id. A control token that the tokenizer lacks gets the next free id, as if it had been added to it.
     """
 
     before_role: str = "<|im_start|>"
@@ -37,19 +41,22 @@ class ChatTemplate:
     end_of_turn: str = "<|im_end|>"
     between_turns: str = "\n"
     trained_role: str = "assistant"
+    control_tokens: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
+
+    @property
+    def markers(self) -> tuple[str, ...]:
+        return self.before_role, self.before_text, self.end_of_turn, self.between_turns
 
     def segments(self, turns: Column) -> Column:
-        """Three of ``(text, trained)`` for each turn: its header, what is said, and the gap before the next."""
+        """The pieces of all turns in order: their ``text``, which ``marker`` each is or -1, and if it is ``trained``."""
 
-        def segment(text: Column, trained: Column) -> Column:
-            return F.struct(text.alias("text"), trained.alias("trained"))
+        def segment(content: Column | int, trained: Column | bool = False) -> Column:
+            text, marker = (F.lit(self.markers[content]), content) if isinstance(content, int) else (content, -1)
+            return F.struct(text.alias("text"), F.lit(marker).alias("marker"), F.lit(trained).alias("trained"))
 
         def of_turn(turn: Column) -> Column:
-            return F.array(
-                segment(F.concat(F.lit(self.before_role), turn["role"], F.lit(self.before_text)), F.lit(False)),
-                segment(F.concat(turn["text"], F.lit(self.end_of_turn)), turn["role"] == self.trained_role),
-                segment(F.lit(self.between_turns), F.lit(False)),
-            )
+            header, trained = (segment(0), segment(turn["role"]), segment(1)), turn["role"] == self.trained_role
+            return F.array(*header, segment(turn["text"], trained), segment(2, trained), segment(3))
 
         return F.flatten(F.transform(turns, of_turn))
 
@@ -86,14 +93,15 @@ def format_preference_parts(
 
 
 def _formatted(compared: DataFrame, tokenizer_path: str, template: ChatTemplate, *keys: str) -> DataFrame:
-    tokenizer = SharedTokenizer(compared.sparkSession, tokenizer_path)
+    tokenizer = shared_tokenizer(compared.sparkSession, tokenizer_path, template.control_tokens)
     use_small_batches(compared.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tokenizer.encoder()
         for batch in batches:
             encoded = batch.select([*keys, "status", "n_shared_turns"])
             for part in ("prompt", *SIDES):
-                for suffix, column in zip(("", "_ids", "_mask"), _encode_segments(batch[part], tokenizer)):
+                for suffix, column in zip(("", "_ids", "_mask"), _encode_segments(batch[part], encoder, template)):
                     encoded = encoded.append_column(part + suffix, column)
             yield encoded
 
@@ -147,12 +155,13 @@ def _across_parts(compared: DataFrame, template: ChatTemplate) -> DataFrame:
 def _segmented(compared: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
     """The rows with their ``status``, and ``prompt``, ``chosen`` and ``rejected`` as arrays of segments."""
     status = F.when(~F.col("differs"), "identical").when(F.col("chosen_trains") & F.col("rejected_trains"), "ok")
-    n_shared, n_headers = F.col("n_shared_turns"), F.col("same_speaker").cast("int")
+    n_shared, n_headers = F.col("n_shared_turns"), _PER_HEADER * F.col("same_speaker").cast("int")
+    opening = template.segments(F.slice("chosen", 1, n_shared + 1))
     return compared.select(
         *keys,
         status.otherwise("one_sided").alias("status"),
         n_shared,
-        F.slice(template.segments(F.slice("chosen", 1, n_shared + 1)), 1, 3 * n_shared + n_headers).alias("prompt"),
+        F.slice(opening, 1, _PER_TURN * n_shared + n_headers).alias("prompt"),
         *(_rest(template.segments(_rest(F.col(side), n_shared)), n_headers).alias(side) for side in SIDES),
     )
 
@@ -161,11 +170,14 @@ def _rest(values: Column, n_skipped: Column) -> Column:
     return F.slice(values, n_skipped + 1, F.size(values))
 
 
-def _encode_segments(rows: pa.ListArray, tokenizer: SharedTokenizer) -> tuple[pa.Array, pa.Array, pa.Array]:
+def _encode_segments(rows: pa.ListArray, encoder: Encoder, template: ChatTemplate) -> tuple[pa.Array, ...]:
     """The text, the ids and the mask of each row's segments."""
     segments, n_segments = pa.RecordBatch.from_struct_array(rows.flatten()), rows.value_lengths().to_numpy()
-    encoded = [tokenizer.encoder().encode(run["text"]) for run in text_runs([segments])]
-    ids, n_ids = (np.concatenate([np.empty(0, np.int32), *(run[part] for run in encoded)]) for part in range(2))
+    markers = segments["marker"].to_numpy()
+    said = (encoder.encode(run["text"]) for run in text_runs([segments.filter(markers < 0)]))
+    all_ids, counts = map(np.concatenate, zip(encoder.encode_markers(template.markers), *said))
+    entries = np.where(markers < 0, len(template.markers) + np.cumsum(markers < 0) - 1, markers)
+    ids, n_ids = all_ids[run_places(counts[entries], offsets_of(counts)[entries])], counts[entries]
     mask = np.repeat(segments["trained"].to_numpy(zero_copy_only=False), n_ids)
     lengths = sum_runs(n_ids, n_segments)
     text = pc.binary_join(list_column(segments["text"].cast(pa.string()), n_segments), "")

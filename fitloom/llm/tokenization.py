@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -35,13 +39,28 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def shared_tokenizer(spark: SparkSession, path: str, control_tokens: Sequence[str] = ()) -> SharedTokenizer:
+    """The tokenizer in a file that only the application has to be able to read.
+
+    Those ``control_tokens`` that it lacks get the next free ids. Operators that ask for the same tokenizer get the
+    same object, so that a worker holds it only once.
+    """
+    return _shared(spark.sparkContext, Path(path).read_bytes(), tuple(control_tokens))
+
+
+@lru_cache(maxsize=4)
+def _shared(context: SparkContext, content: bytes, control_tokens: tuple[str, ...]) -> SharedTokenizer:
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.add_special_tokens(list(control_tokens))
+    return SharedTokenizer(_id_count(tokenizer), context.broadcast({"definition": tokenizer.to_str()}))
+
+
+@dataclass(frozen=True)
 class SharedTokenizer:
-    """A tokenizer file that only the application has to be able to read. Tasks get it as a broadcast."""
+    """A tokenizer with ``n_ids`` ids, which tasks get as a broadcast."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        definition = Path(path).read_text(encoding="utf-8")
-        self.n_ids = _id_count(Tokenizer.from_str(definition))
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+    n_ids: int
+    _shared: Broadcast
 
     def encoder(self) -> Encoder:
         """This worker's encoder. It is kept with the broadcast, so that its memo serves the worker's later tasks."""
@@ -88,6 +107,14 @@ class Encoder:
             return ids, counts
         return np.insert(ids, np.cumsum(counts), end_id), counts + 1
 
+    def encode_markers(self, markers: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode` for the caller's own strings, in which special tokens do get their ids."""
+        self._tokenizer.encode_special_tokens = False
+        try:
+            return self._encode_each(pa.array(markers, pa.string()))
+        finally:
+            self._tokenizer.encode_special_tokens = True
+
     def _encode_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         fragments, n_fragments = _fragments(texts)
         coded = fragments.dictionary_encode()
