@@ -15,19 +15,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fitloom.functions.constants import constant
 from fitloom.functions.runs import offsets_of
+from fitloom.functions.sizes import row_bytes
 from fitloom.functions.tickets import ticket
+from fitloom.functions.vectors import quoted
 from fitloom.jobs.outputs import publish, read_output
 from fitloom.operators.key_ranges import KeyRanges
-from fitloom.operators.side_tables import collect_model
-from fitloom.sources.small_tables import small_table
-from fitloom.workspace import materialize, shuffle_width
+from fitloom.operators.side_tables import broadcast_if_small
+from fitloom.workspace import materialize, shuffle_width, tasks_for_bytes
 
-# What a row takes in a bucket besides its text, so that short texts do not make buckets of countless rows.
-_ROW_OVERHEAD_BYTES = 128
-_MAX_BUCKETS_PER_TASK = 32
+# What a row takes in a bucket besides its values, so that short texts do not make buckets of countless rows.
+_ROW_OVERHEAD_BYTES = 96
 # Chance does not give a bucket this many rows beyond twice its share; only a repeated id does.
 _CROWD_ROWS = 64
+# The lower bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 1 << 33
+_EXACT_TIMES = {"timeZone": "UTC", **dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyyMMddHHmmss.SSSSSS")}
 
 
 def text_size() -> Column:
@@ -40,46 +44,42 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, bucket_b
 
     The order follows from the rows and the arguments alone, so a retried task or another cluster gives the same one.
     Equal texts scatter like any others, since only the id is hashed. Every row is placed: null and very long texts,
-    repeated rows and rows without an id too. If so many share an id that their bucket is crowded, its rows are
-    scattered anew, one by one. Columns named ``shard`` or ``slot`` are replaced and all others carried along. No
-    documents give no rows.
+    repeated rows and rows without an id too. Rows that share an id are told apart by all their columns, and if they are
+    so many that their bucket is crowded, its rows are scattered anew, one by one. Columns named ``shard`` or ``slot``
+    are replaced and all others carried along. No documents give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     spark = docs.sparkSession
     docs = docs.drop("shard", "slot")
-    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(text_size() + _ROW_OVERHEAD_BYTES)).first()
-    n_buckets = max(n_shards, math.ceil((n_bytes or 0) / bucket_bytes))
-    n_tasks = max(min(n_buckets, shuffle_width(spark)), n_buckets // _MAX_BUCKETS_PER_TASK)
-
-    scattered = docs.select(
-        F.struct("*").alias("doc"),
-        F.pmod(ticket("doc_id", seed), F.lit(n_buckets)).alias("bucket"),
-        F.xxhash64("doc_id", "text").alias("identity"),
-    )
-    sizes = _bucket_sizes(scattered, n_buckets)
-    crowded = np.flatnonzero(sizes > 2 * n_rows / n_buckets + _CROWD_ROWS).tolist()
-    if crowded:
-        scattered = _disperse(scattered, crowded, n_buckets, seed)
-        sizes = _bucket_sizes(scattered, n_buckets)
-    rows_before = spark.sparkContext.broadcast(offsets_of(sizes))
-    shard_starts = np.array([shard * n_rows // n_shards for shard in range(n_shards)])
-    placed = scattered.selectExpr("doc", "0 AS shard", "0L AS slot").schema
-    arrow_types = to_arrow_schema(placed)
+    n_rows, n_bytes = docs.agg(F.count("*"), F.coalesce(F.sum(row_bytes(docs) + _ROW_OVERHEAD_BYTES), F.lit(0))).first()
+    n_buckets = max(n_shards, math.ceil(n_bytes / bucket_bytes))
+    n_tasks = min(n_buckets, max(shuffle_width(spark), tasks_for_bytes(spark, n_bytes)))
+    # A task takes consecutive buckets, so that each file it writes is one unbroken stretch of a shard.
+    task = F.expr(f"int(bucket * {n_tasks} div {n_buckets})").alias("task")
+
+    bucket = F.pmod(ticket("doc_id", seed), F.lit(n_buckets))
+    scattered = docs.select(F.struct("*").alias("doc"), bucket.alias("bucket"), _identity(docs).alias("identity"))
+    max_rows = 2 * n_rows / n_buckets + _CROWD_ROWS
+    task_sizes, fullest = _sizes(scattered, task, n_tasks)
+    if fullest.max() > max_rows:
+        scattered = _disperse(scattered, max_rows, n_buckets, seed)
+        task_sizes, _ = _sizes(scattered, task, n_tasks)
+    schema = scattered.select("doc", task).schema
+    arrow_types = to_arrow_schema(schema)
 
     def shuffle(rows: pa.Table) -> pa.Table:
-        bucket = rows["bucket"][0].as_py()
         # Rows arrive in any order, so the shuffle, which is NumPy's Fisher-Yates, starts from a fixed one.
         order = np.argsort(rows["identity"].to_numpy())
-        np.random.default_rng([seed % 2**64, bucket]).shuffle(order)
-        positions = rows_before.value[bucket] + np.arange(len(rows))
-        shards = np.searchsorted(shard_starts, positions, "right") - 1
-        return pa.table([rows["doc"].take(order), shards, positions - shard_starts[shards]], schema=arrow_types)
+        np.random.default_rng([seed % 2**64, rows["bucket"][0].as_py()]).shuffle(order)
+        return pa.table([rows["doc"].take(order), rows["task"]], schema=arrow_types)
 
-    # A task takes consecutive buckets, so that each file it writes is one unbroken stretch of a shard.
-    tasks = scattered.withColumn("task", F.expr(f"int(bucket * {n_tasks} div {n_buckets})"))
-    shuffled = tasks.repartitionById(n_tasks, "task").groupBy("task", "bucket").applyInArrow(shuffle, placed)
-    return shuffled.select("doc.*", "shard", "slot")
+    buckets = scattered.select("*", task).repartitionById(n_tasks, "task").groupBy("task", "bucket")
+    rows_before = F.get(constant(offsets_of(task_sizes).tolist(), "array<bigint>"), "task")
+    position = rows_before + F.monotonically_increasing_id() % _ROWS_PER_TASK
+    shuffled = buckets.applyInArrow(shuffle, schema).withColumn("position", position)
+    placed = shuffled.withColumn("shard", F.expr(f"int(((position + 1) * {n_shards} - 1) div {max(1, n_rows)})"))
+    return placed.select("doc.*", "shard", F.expr(f"position - shard * {n_rows}L div {n_shards}").alias("slot"))
 
 
 def write_shards(docs: DataFrame, output: str, n_shards: int, seed: int = 42, bucket_bytes: int = 32 << 20) -> None:
@@ -96,16 +96,22 @@ def read_shards(spark: SparkSession, output: str) -> DataFrame:
     return read_output(spark, output, "shards")
 
 
-def _bucket_sizes(scattered: DataFrame, n_buckets: int) -> np.ndarray:
-    sizes = np.zeros(n_buckets, np.int64)
-    for bucket, size in collect_model(scattered.groupBy("bucket").count(), values_per_row=2):
-        sizes[bucket] = size
+def _identity(docs: DataFrame) -> Column:
+    """A hash of the whole row. The other columns go through JSON, which also takes maps and tells nulls apart."""
+    return F.xxhash64("text", F.to_json(F.struct(*map(quoted, docs.drop("text").columns)), _EXACT_TIMES))
+
+
+def _sizes(scattered: DataFrame, task: Column, n_tasks: int) -> np.ndarray:
+    """For each of a bounded number of tasks, its rows, and those of its fullest bucket."""
+    sizes, buckets = np.zeros((2, n_tasks), np.int64), scattered.groupBy("bucket").count()
+    for number, *size in buckets.groupBy(task).agg(F.sum("count"), F.max("count")).collect():
+        sizes[:, number] = size
     return sizes
 
 
-def _disperse(scattered: DataFrame, crowded: list[int], n_buckets: int, seed: int) -> DataFrame:
-    """Number the rows of the ``crowded`` buckets, which tells equal ones apart, and scatter them by that number."""
-    buckets = F.broadcast(small_table(scattered.sparkSession, zip(crowded), "bucket bigint"))
+def _disperse(scattered: DataFrame, max_rows: float, n_buckets: int, seed: int) -> DataFrame:
+    """Number the rows of buckets beyond ``max_rows``, which tells equal ones apart, and scatter them by that number."""
+    buckets = broadcast_if_small(materialize(scattered.groupBy("bucket").count().where(F.col("count") > max_rows)))
     crowd = scattered.join(buckets, "bucket", "left_semi").withColumn("row", F.monotonically_increasing_id())
     numbered = KeyRanges(materialize(crowd), "identity", "row").numbered("number")
     dispersed = numbered.select(

@@ -18,7 +18,7 @@ import bisect
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -31,12 +31,10 @@ from fitloom.functions.runs import binary_column, bounded_runs, offsets_of, raw_
 from fitloom.jobs.outputs import publish, read_output
 from fitloom.llm import elias_fano
 from fitloom.llm.texts import identified_texts, map_texts
-from fitloom.llm.tokenization import ENCODE_BYTES, SharedTokenizer
+from fitloom.llm.tokenization import ENCODE_BYTES, shared_tokenizer
 from fitloom.operators.key_ranges import RANGE, KeyRanges
-from fitloom.operators.side_tables import collect_model
-from fitloom.sources.small_tables import small_table
 from fitloom.sources.storage import Storage, arrow_location
-from fitloom.workspace import shuffle_width
+from fitloom.workspace import materialize, shuffle_width, tasks_for_bytes
 
 _FOOTER = "<qQQB7s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
@@ -51,12 +49,13 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids under ``output`` in ascending order of ``doc_id``.
 
-    Tasks write consecutive ranges of ids, and begin a new file at the first document beyond ``tokens_per_file``; a
-    document of any length stays whole. A null or empty text is just the end id. A row without an id is left out,
-    rows that share an id are all written, side by side, and no documents give a manifest without files.
+    Tasks write consecutive ranges of ids with about equally much text, and begin a new file at the first document
+    beyond ``tokens_per_file``; a document of any length stays whole. A null or empty text is just the end id. A row
+    without an id is left out, rows that share an id are all written, side by side, and no documents give a manifest
+    without files.
     """
     spark = docs.sparkSession
-    tokenizer = SharedTokenizer(spark, tokenizer_path)
+    tokenizer = shared_tokenizer(spark, tokenizer_path)
     id_type = np.dtype("<u2" if max(tokenizer.n_ids - 1, end_id) < 1 << 16 else "<u4")
     root, folder = Storage(spark).uri(output), f"files-{uuid.uuid4().hex[:12]}"
 
@@ -75,10 +74,8 @@ def write_token_files(
     # Ids are smaller than their texts, so they are what is shuffled.
     encoded = map_texts(ranges.tagged(), encode, f"doc_id bigint, {RANGE} int, ids binary", ENCODE_BYTES)
     in_order = encoded.repartitionById(len(ranges), RANGE).sortWithinPartitions("doc_id", "ids")
-    files = sorted(collect_model(in_order.mapInArrow(write, _FILES).repartition(1), values_per_row=8))
-    starts = accumulate((file.n_tokens for file in files), initial=0)
-    manifest = [(*file, start) for file, start in zip(files, starts)]
-    publish(small_table(spark, manifest, f"{_FILES}, start bigint"), output, "manifest")
+    files = materialize(in_order.mapInArrow(write, _FILES).hint("rebalance"))
+    publish(KeyRanges(files, "file", weight="n_tokens").numbered("start"), output, "manifest")
 
 
 def read_token_files(spark: SparkSession, output: str) -> DataFrame:
@@ -95,7 +92,10 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
                 with file_system.open_input_file(path) as source:
                     yield from TokenFile(source).batches(entry["start"])
 
-    files = read_output(spark, output, "manifest").select("file", "start").repartition(shuffle_width(spark))
+    manifest = read_output(spark, output, "manifest")
+    ((n_files, n_tokens),) = manifest.selectExpr("greatest(count(*), 1)", "coalesce(sum(n_tokens), 0)").collect()
+    n_tasks = min(n_files, max(shuffle_width(spark), tasks_for_bytes(spark, 4 * n_tokens)))
+    files = manifest.select("file", "start").repartition(n_tasks)
     return files.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 

@@ -6,10 +6,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fitloom.llm import queries
+from fitloom.llm import queries, sharding
 from fitloom.llm.sharding import read_shards, shuffle_into_shards, write_shards
+from fitloom.operators import side_tables
+from fitloom.sources.small_tables import small_table
+from tests import brute_force as plain
 from tests.llm.support import documents
-from tests.support import assert_same_rows, column, failing_once
+from tests.support import TASK_BYTES, assert_same_rows, column, failing_once
 
 
 def assert_even_and_gapless(rows, n_shards):
@@ -45,6 +48,31 @@ def test_the_order_is_random_and_follows_from_the_seed_alone(spark):
     assert np.mean(np.diff(ids) > 0) == pytest.approx(0.5, abs=0.02)
 
 
+@pytest.mark.parametrize("task_bytes", ["10k", "64m"])
+def test_the_order_is_that_of_a_plain_scatter_and_shuffle(spark, settings, monkeypatch, task_bytes):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", 4)
+    settings(TASK_BYTES, task_bytes)
+    # A row counts as 1,000 bytes, nearly all for its extra column, which makes 50 buckets.
+    docs = spark.range(500).selectExpr("id AS doc_id", "'' AS text", "repeat('x', 872) AS extra")
+    buckets, expected = [[] for _ in range(50)], []
+    for doc_id in column(docs.orderBy(sharding._identity(docs)), "doc_id"):
+        buckets[plain.ticket(doc_id, 7) % 50].append(doc_id)
+    for number, bucket in enumerate(buckets):
+        expected += np.random.default_rng([7, number]).permutation(bucket).tolist()
+    rows = shuffle_into_shards(docs, 3, seed=7, bucket_bytes=10_000).orderBy("shard", "slot").collect()
+    assert [row.doc_id for row in rows] == expected
+    assert_even_and_gapless(rows, 3)
+
+
+def test_rows_that_differ_only_in_other_columns_are_placed_whatever_their_arrival(spark):
+    def placed(rows):
+        docs = small_table(spark, rows, "doc_id bigint, text string, lang string, source string").coalesce(1)
+        return shuffle_into_shards(docs, 3).orderBy("shard", "slot").collect()
+
+    rows = [(1, "same", lang, source) for lang in ("a", "b", None) for source in ("a", "b", None)]
+    assert placed(rows) == placed(rows[::-1])
+
+
 @pytest.mark.parametrize("hot_id", ["NULL", "-1"])
 def test_a_third_of_the_rows_under_one_id_spread_over_all_shards(spark, hot_id):
     def placed(docs):

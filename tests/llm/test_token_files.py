@@ -16,8 +16,9 @@ from fitloom.llm import queries, token_files
 from fitloom.llm.elias_fano import EliasFano, encode
 from fitloom.llm.token_files import TokenFile, read_token_files, write_token_files
 from fitloom.llm.tokenization import tokenizer_file
+from fitloom.operators import side_tables
 from tests.llm.support import WORD_BPE, as_bytes, documents, identified, odd_rows, prose, token_ids
-from tests.support import assert_same_rows, column
+from tests.support import TASK_BYTES, assert_same_rows, column
 
 
 def written(rows, end_id=1):
@@ -91,3 +92,13 @@ def test_a_rerun_replaces_the_files_even_by_none(spark, no_docs, output):
 def test_a_cut_off_file_is_refused(size):
     with pytest.raises(InvalidInputError, match="complete"):
         TokenFile(pa.BufferReader(bytes(size)))
+
+
+def test_more_text_makes_more_files_and_their_list_has_no_bound(spark, output, settings, monkeypatch):
+    monkeypatch.setattr(side_tables, "MAX_MODEL_VALUES", 8)
+    settings(TASK_BYTES, "10k")
+    texts = [prose(100, n) for n in range(500)]
+    write_token_files(documents(spark, texts), output, tokenizer_file(WORD_BPE), end_id=1)
+    starts = np.cumsum([0, *(len(token_ids(WORD_BPE, text)) + 1 for text in texts[:-1])])
+    assert sorted(read_token_files(spark, output).select("doc_id", "start").collect()) == list(enumerate(starts))
+    assert max(row.n_docs for row in read_output(spark, output, "manifest").collect()) < 25
