@@ -7,6 +7,7 @@ the site. Bayes' rule adds the two, so the site decides doubtful cases and clear
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from fitloom.llm.site_priors import with_site_priors
 from fitloom.llm.texts import identified_texts, map_texts, split_words
 from fitloom.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _MAX_WORD_BYTES = 16
 _N_REPETITION_FEATURES = 6
 N_FEATURES = 256 + _MAX_WORD_BYTES + _N_REPETITION_FEATURES
@@ -39,6 +42,7 @@ class QualityClassifier:
     weights: np.ndarray
     intercept: float
     base_rate: float
+    is_taught: bool = True
 
     @classmethod
     def fit(
@@ -47,7 +51,7 @@ class QualityClassifier:
         """Learn from a uniform sample of at most ``max_examples`` labelled documents.
 
         Labels other than 0 and 1, and labels of other documents, are ignored; a document's several labels are
-        averaged. Without examples of both kinds, the classifier gives no evidence either way.
+        averaged. Without examples of both kinds, a warning is logged, and the classifier is not taught.
         """
         texts = identified_texts(docs)
         present = _usable(labels).join(texts, "doc_id", "left_semi")
@@ -61,7 +65,8 @@ class QualityClassifier:
         examples = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
         outcomes = examples["label"].to_numpy()
         if not 0 < outcomes.sum() < len(outcomes):
-            return cls(np.zeros(N_FEATURES), 0.0, 0.5)
+            logger.warning("the labels do not show both good and bad documents, so none is rejected without a label")
+            return cls(np.zeros(N_FEATURES), 0.0, 0.5, is_taught=False)
         features = to_matrix(examples["features"].combine_chunks(), N_FEATURES)
         return cls(*_logistic_fit(features, outcomes, ridge), float(outcomes.mean()))
 
@@ -83,9 +88,10 @@ def score_quality(
     ``url_section``. Every document counts towards its site's record: by its label if it has one, else by the
     classifier's belief. Without a ``classifier``, one is fitted to ``labels``.
 
-    A null, empty or blank text has the quality 0 and is never kept. If the labels teach nothing, all other documents
-    have the quality of their site. Null is a host or a path of its own. A row without an id is left out, repeated
-    rows are all reported, and no documents give no rows.
+    A null, empty or blank text has the quality 0 and is never kept. Labels that are all good or all bad, like none,
+    tell nothing about other documents or their sites: a document's quality is then its label, and 1 without one. Null
+    is a host or a path of its own. A row without an id is left out, repeated rows are all reported, and no documents
+    give no rows.
     """
     classifier = classifier or QualityClassifier.fit(docs, labels)
 
@@ -99,7 +105,8 @@ def score_quality(
     belief = _posterior(F.lit(classifier.base_rate))
     outcomes = judged.join(_usable(labels), "doc_id", "left").withColumn("outcome", F.coalesce("label", belief))
 
-    quality = F.when(F.col("blank"), 0.0).otherwise(_posterior(F.col("path_prior")))
+    verdict = _posterior(F.col("path_prior")) if classifier.is_taught else F.coalesce("label", F.lit(1.0))
+    quality = F.when(F.col("blank"), 0.0).otherwise(verdict)
     kept = ~F.col("blank") & (quality >= min_quality)
     scored = with_site_priors(materialize(outcomes))
     return scored.select("doc_id", "evidence", "host_prior", "path_prior", quality.alias("quality"), kept.alias("kept"))

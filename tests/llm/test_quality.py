@@ -62,6 +62,26 @@ def test_priors_worked_by_hand(spark):
     assert found.path_prior.tolist() == pytest.approx([7.5 / 8, *[6.5 / 8] * 7, 0.5 / 8, *[1.5 / 8] * 7])
 
 
+def test_priors_of_several_hosts_match_the_textbook_analysis_of_variance(spark):
+    random, (n_hosts, n_paths, n_docs) = np.random.default_rng(1), (6, 4, 5)
+    rates = random.uniform(0.1, 0.6, (n_hosts, 1, 1)) + random.uniform(0, 0.4, (n_hosts, n_paths, 1))
+    outcomes = rates / 2 + random.uniform(0, 0.5, (n_hosts, n_paths, n_docs))
+    of_docs = outcomes.var(axis=2, ddof=1).mean()
+    between_paths = outcomes.mean(axis=2).var(axis=1, ddof=1).mean()
+    of_paths = between_paths - of_docs / n_docs
+    of_hosts = outcomes.mean(axis=(1, 2)).var(ddof=1) - between_paths / n_paths
+    assert 0 < of_paths < of_docs and 0 < of_hosts < of_docs
+    corpus_rate, rows, expected = (outcomes.sum() + 0.5) / (outcomes.size + 1), [], []
+    for (host, path, doc), outcome in np.ndenumerate(outcomes):
+        prior = corpus_rate
+        levels = np.delete(outcomes[host], path, axis=0), np.delete(outcomes[host, path], doc)
+        for strength, others in zip(((of_docs + of_paths) / of_hosts, of_docs / of_paths), levels):
+            prior = (strength * prior + others.sum()) / (strength + others.size)
+        rows.append((host, 10 * host + path, outcome))
+        expected.append(prior)
+    assert priors(spark, rows).path_prior.tolist() == pytest.approx(expected)
+
+
 def test_shrinking_beats_both_the_raw_rates_and_the_corpus_rate(spark):
     random, rows, true_rates = np.random.default_rng(0), [], []
     for host, host_rate in enumerate(random.beta(3, 2, 150)):
@@ -97,6 +117,15 @@ def test_odd_rows_with_labels_that_teach_nothing(spark, odd_docs, labels):
     assert_same_rows(scored.select("doc_id", "kept").collect(), expected)
 
 
+@pytest.mark.parametrize(("label", "n_labels"), [(0, 1), (0, 400), (1, 400)])
+def test_labels_of_one_kind_reject_no_other_document(spark, tables, corpus, caplog, label, n_labels):
+    ids = [doc_id for doc_id, _ in corpus]
+    labels = small_table(spark, [(doc_id, label) for doc_id in ids[:n_labels]], LABELS)
+    staying = drop_low_quality(recipe.load(spark, tables, "documents"), labels, *recipe.site())
+    assert sorted(column(staying, "doc_id")) == (ids if label else ids[n_labels:])
+    assert "both good and bad" in caplog.text
+
+
 def test_odd_rows_that_are_rejected_go(spark, odd_docs):
     labels = small_table(spark, [(doc_id, int(doc_id != 2)) for doc_id, _ in identified(odd_rows())], LABELS)
     staying = drop_low_quality(odd_docs, labels, *recipe.site())
