@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.stretches import is_listed, stretch_of, traceable
+from fitloom.llm.stretches import has_listed_id, is_listed, stretch_of, traceable
 from fitloom.workspace import materialize
 
 SIZE_SETTING = "spark.fitloom.maxFilterBytes"
@@ -120,10 +120,8 @@ def split_by_ids(docs: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, Dat
     if _fit_one_filter(stored_ids):
         listed = BloomFilter(stored_ids, _id_hash()).may_hold(_id_hash())
     else:
-        docs, key = traceable(docs), _id_hash().alias("key")
-        present = docs.select(stretch_of(docs).alias("stretch"), key).distinct()
-        entries = present.join(stored_ids.select(key).distinct(), "key")
-        listed = is_listed(stretch_of(docs), _id_hash(), entries, stored_ids.count())
+        docs = traceable(docs)
+        listed = has_listed_id(docs, stored_ids)
     listed &= F.col("doc_id").isNotNull()
     return docs.where(~listed), docs.where(listed)
 

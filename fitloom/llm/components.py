@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.joins import spread_join
-from fitloom.workspace import materialize
+from fitloom.workspace import RollingTable, materialize
 
 LINKS = "node bigint, parent bigint"
 
@@ -23,16 +23,17 @@ def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> Dat
 
     In each round, tasks replace the links of their nodes by stars, and then every link skips to its parent's parent.
     This alternates the two star operations of Kiveris et al. (2014), so the rounds grow with the logarithm of a
-    component's size. Every round is stored. Links that have become few enough for one task are finished there.
+    component's size. The newest round is stored. Links that have become few enough for one task are finished there.
     """
     forest = materialize(_starred(links.select("node", "parent"), links_per_task))
+    newest_stars, newest_lowest, newest_skipping = RollingTable(), RollingTable(), RollingTable()
     while (n_links := forest.count()) > links_per_task:
         by_node = forest.repartition(math.ceil(2 * n_links / links_per_task), "node").sortWithinPartitions("node")
-        stars = materialize(_starred(by_node, links_per_task))
+        stars = newest_stars.store(_starred(by_node, links_per_task))
         torn = (F.min("parent") != F.max("parent")).alias("torn")
-        lowest = materialize(stars.groupBy("node").agg(F.min("parent").alias("component_id"), torn))
+        lowest = newest_lowest.store(stars.groupBy("node").agg(F.min("parent").alias("component_id"), torn))
         above = lowest.select(F.col("node").alias("parent"), F.col("component_id").alias("grandparent"))
-        skipping = materialize(spread_join(stars, above, "parent", "node", "left"))
+        skipping = newest_skipping.store(spread_join(stars, above, "parent", "node", "left"))
         if lowest.where("torn").isEmpty() and skipping.where(F.col("grandparent").isNotNull()).isEmpty():
             return lowest.drop("torn")
         forest = skipping.select("node", F.coalesce("grandparent", "parent").alias("parent"))

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.tickets import uniform
 from fitloom.llm.raking import Axis, rake
-from fitloom.llm.stretches import is_listed, stretch_of, traceable
-from fitloom.llm.texts import WORD
+from fitloom.llm.stretches import has_listed_id, is_listed, stretch_of, traceable
+from fitloom.llm.texts import WORD, map_texts
+from fitloom.llm.tokenization import ENCODE_BYTES, shared_tokenizer
+from fitloom.llm.topics import with_topics, word_profiles
 from fitloom.workspace import materialize
 
 # A lottery of its own, so that the sample does not depend on other draws with the same seed.
@@ -26,6 +29,25 @@ def word_count() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)) + 1
 
 
+def describe_documents(docs: DataFrame, tokenizer_path: str, n_topics: int, seed: int = 42) -> DataFrame:
+    """What there is to weigh of every row: ``doc_id``, ``lang``, ``source``, ``n_tokens`` and a learnt ``topic``.
+
+    Tokens are the tokenizer's ids of the whole text and one for its end, as packing counts them. The texts are read
+    once. A null, empty or blank text has no topic. Repeated rows and rows without an id are described like any other,
+    and no documents give no rows.
+    """
+    tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_path)
+
+    def measure(run: pa.RecordBatch) -> pa.RecordBatch:
+        n_tokens = pa.array(tokenizer.encoder().encode(run["text"])[1] + 1, pa.int64())
+        counted = run.drop_columns("text").append_column("n_tokens", n_tokens)
+        return counted.append_column("profile", word_profiles(run["text"]))
+
+    texts = docs.selectExpr("bigint(doc_id)", "string(lang)", "string(source)", "coalesce(text, '') AS text")
+    schema = "doc_id bigint, lang string, source string, n_tokens bigint, profile array<float>"
+    return with_topics(materialize(map_texts(texts, measure, schema, ENCODE_BYTES)), n_topics, seed=seed)
+
+
 def weigh_documents(
     docs: DataFrame, axes: Sequence[Axis], tokens: Column, keep_fraction: float, seed: int = 42
 ) -> DataFrame:
@@ -61,6 +83,15 @@ def mix_documents(
     return docs.where(is_listed(stretch, key, chances.added_to(described).where(_is_drawn(seed)), described.count()))
 
 
+def keep_drawn(docs: DataFrame, weighed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is ``kept`` in what :func:`weigh_documents` made of a table that describes them.
+
+    No text is shuffled. Rows that share an id stay if any of them was drawn, and so do the rows without an id.
+    """
+    docs = traceable(docs)
+    return docs.where(has_listed_id(docs, materialize(weighed.where("kept").select("doc_id"))))
+
+
 def _cell(axes: Sequence[Axis]) -> Column:
     return F.array(*(axis.label.cast("string") for axis in axes)).cast("array<string>").alias("cell")
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.joins import spread_join
 from fitloom.operators.side_tables import collect_if_small
 from fitloom.sources.small_tables import small_table
-from fitloom.workspace import materialize
+from fitloom.workspace import RollingTable, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -135,6 +135,7 @@ class _StoredCells:
     def __init__(self, cells: DataFrame, axes: Sequence[Axis], keep_fraction: float):
         self.budget = keep_fraction * cells.agg(F.sum("n_tokens")).first()[0]
         self._cells = cells.withColumn("logarithm", F.lit(math.log(keep_fraction)))
+        self._newest_cells, self._newest_margins = RollingTable(), RollingTable()
         self._quotas = [
             _stored_quotas(cells.groupBy(_label(place)).agg(F.sum("n_tokens").alias("available")), axis, self.budget)
             for place, axis in enumerate(axes)
@@ -144,11 +145,11 @@ class _StoredCells:
         """Scale every label of one axis to its quota, and return by how many tokens they were off."""
         labelled = self._cells.select("*", _label(place))
         sums = labelled.groupBy("label").agg(F.sum(F.col("n_tokens") * _probability()).alias("expected"))
-        margins = materialize(sums.join(self._quotas[place], "label"))
+        margins = self._newest_margins.store(sums.join(self._quotas[place], "label"))
         quota, expected = F.col("quota"), F.col("expected")
         step = F.when(expected > 0, F.coalesce(F.log(quota / expected), F.lit(-math.inf))).otherwise(0.0)
         scaled = spread_join(labelled, margins, "label", "cell").withColumn("logarithm", F.col("logarithm") + step)
-        self._cells = materialize(scaled.select(*self._cells.columns))
+        self._cells = self._newest_cells.store(scaled.select(*self._cells.columns))
         return margins.agg(F.sum(F.abs(expected - quota))).first()[0]
 
     def chances(self, spark: SparkSession) -> Chances:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.mixing import describe_documents, weigh_documents
 from fitloom.llm.raking import Axis
-from fitloom.llm.topics import keyword_topic
+from fitloom.llm.tokenization import tokenizer_file
 
 PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
 FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 1
@@ -14,7 +15,9 @@ SEQUENCE_LENGTH = 2048
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 MIN_COSINE = 0.95
 N_SHARDS = 8
+WINDOW_WORDS = 20
 KEEP_FRACTION = 0.6
+N_TOPICS = 8
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 
 
@@ -29,14 +32,20 @@ def site() -> tuple[Column, Column]:
 
 
 def mixing_axes() -> list[Axis]:
-    """Rare topics are lifted a little, languages get fixed shares, and large sources are damped."""
+    """Languages get fixed shares, and large topics and sources are damped."""
     return [
-        Axis("topic", keyword_topic(F.col("text")), power=0.95),
+        Axis("topic", F.col("topic"), power=0.7),
         Axis("lang", F.col("lang"), weights=LANGUAGE_WEIGHTS),
         Axis("source", F.col("source"), power=0.5),
     ]
 
 
+def weighed(docs: DataFrame) -> DataFrame:
+    """Each document's chance in a mix that has the shares of :func:`mixing_axes` in the tokens that get packed."""
+    described = describe_documents(docs, tokenizer_file(PACKING_TOKENIZER), N_TOPICS)
+    return weigh_documents(described, mixing_axes(), F.col("n_tokens"), KEEP_FRACTION)
+
+
 def is_held_out() -> Column:
     """A tenth of the documents, which the language model does not learn from."""
     return F.crc32(F.col("doc_id").cast("string")) % 10 == 0

@@ -68,6 +68,14 @@ def is_listed(stretch: Column, key: Column, entries: DataFrame, n_entries: int)
     return look_up(stretch, key)
 
 
+def has_listed_id(docs: DataFrame, stored_ids: DataFrame) -> Column:
+    """Whether the ``doc_id`` of a :func:`traceable` row is in a stored table. Only ids are read and shuffled."""
+    key = F.xxhash64(F.col("doc_id").cast("bigint"))
+    present = docs.select(stretch_of(docs).alias("stretch"), key.alias("key")).distinct()
+    entries = present.join(stored_ids.select(key.alias("key")).distinct(), "key")
+    return is_listed(stretch_of(docs), key, entries, stored_ids.count())
+
+
 def _read_keys(part: str, stretch: int) -> np.ndarray:
     file_system, path = arrow_location(part)
     wanted = [("stretch", "=", stretch)]

@@ -1,23 +1,56 @@
-"""Topics by keyword, for corpora that come without a topic column."""
+"""Topics that are learnt from a corpus which comes without any: k-means on the documents' hashed word counts.
 
-from __future__ import annotations
+Words tell a text's language far more loudly than its subject. So each language's mean is taken off first, and the
+clusters follow what is left.
+"""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
+from __future__ import annotations
 
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Strings that give a topic away in any of several languages. They are matched as they are, anywhere in a text.
-TOPIC_CUES = {
-    "legal": ("License", "licensed", "Licence", "Lizenz", "Copyright", "©"),
-    "technical": (" = ", "://", "();", "```"),
-    "contact": ("@", "Tel.", "Phone:"),
-}
+from fitloom.functions.runs import list_column
+from fitloom.llm.joins import look_up
+from fitloom.llm.words import Words, word_hashes
+from fitloom.operators.centers import centers_of, with_nearest
+from fitloom.operators.folds import vector_mean
+from fitloom.operators.kmeans import kmeans_init, kmeans_trace
+from fitloom.workspace import materialize
+
+PROFILE_WIDTH = 64
+
+
+def word_profiles(texts: pa.Array) -> pa.Array:
+    """For each text, a unit vector to which every distinct word adds by the log of its count; empty without words.
+
+    A word's hash picks its position and its sign (Weinberger et al., 2009), so no vocabulary is needed.
+    """
+    words = Words(pc.ascii_lower(texts))
+    codes, distinct = words.coded()
+    entries, counts = np.unique(words.owners << 32 | codes, return_counts=True)
+    hashes = word_hashes(distinct).view(np.int64)[entries & 0xFFFFFFFF]
+    cells, weights = (entries >> 32) * PROFILE_WIDTH + hashes % PROFILE_WIDTH, np.sign(hashes) * (1 + np.log(counts))
+    sums = np.bincount(cells, weights, len(texts) * PROFILE_WIDTH).reshape(-1, PROFILE_WIDTH)[words.counts > 0]
+    units = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
+    return list_column(units.astype(np.float32).ravel(), PROFILE_WIDTH * (words.counts > 0))
+
+
+def with_topics(stored: DataFrame, n_topics: int, n_rounds: int = 6, seed: int = 42) -> DataFrame:
+    """A stored table of ``doc_id``, ``lang`` and ``profile``, with a ``topic`` from 0 in place of the profile.
 
+    All documents take part in every round, and none is shuffled. A document without words has no topic, null is a
+    language of its own, and there are fewer topics if the documents do not fill them.
+    """
+    rows = stored.withColumn("language", F.array("lang"))
+    has_words = F.array_size("profile") > 0
+    means = materialize(vector_mean(rows.where(has_words), "profile", PROFILE_WIDTH, ["language"]).drop("n_rows"))
+    offsets = F.when(has_words, F.zip_with("profile", "mean", lambda own, mean: own - mean))
+    centered = look_up(rows, means, "language", "doc_id", "left").withColumn("features", offsets)
 
-def keyword_topic(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES, default: str = "general") -> Column:
-    """The first topic with a cue in the text; ``default`` if there is none or the text is null."""
-    matches = (F.when(reduce(or_, map(text.contains, words), F.lit(False)), topic) for topic, words in cues.items())
-    return F.coalesce(*matches, F.lit(default))
+    points = centered.where(has_words).select(F.xxhash64("doc_id", "lang", "profile").alias("key"), "features")
+    start = centers_of(kmeans_init(points, "key", n_topics, seed), PROFILE_WIDTH)
+    labelled = with_nearest(centered, kmeans_trace(points, start, n_rounds)[-1].centers)
+    return labelled.select(*stored.drop("profile").columns, F.col("cluster_id").alias("topic"))

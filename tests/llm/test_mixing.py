@@ -1,13 +1,16 @@
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import queries, raking, recipe
-from fitloom.llm.mixing import mix_documents, weigh_documents, word_count
+from fitloom.llm.mixing import describe_documents, keep_drawn, mix_documents, weigh_documents, word_count
 from fitloom.llm.raking import Axis, capped_quotas
-from fitloom.llm.topics import keyword_topic
+from fitloom.llm.tokenization import tokenizer_file
 from fitloom.sources.small_tables import small_table
-from tests.llm.support import documents, odd_rows, words_of
+from tests.llm.support import BYTE_BPE, DOCUMENTS, odd_rows, prose, token_ids, words_of
 from tests.support import assert_same_rows, column, physical_plan
 
 CELLS = "doc_id bigint, source string, lang string, tokens bigint"
@@ -35,6 +38,20 @@ def test_a_table_of_two_by_two_worked_by_hand(spark, even_axes, monkeypatch, max
     assert chances(docs, even_axes, 0.1) == pytest.approx([0.05, 0.1, 0.2, 0.4])
 
 
+def test_three_axes_match_a_plain_raking_of_the_whole_array(spark):
+    tokens = np.random.default_rng(0).integers(1, 1000, (4, 3, 5))
+    targets = [tokens.sum(axis=(1, 2)) ** 0.5, np.array([5.0, 3, 2]), np.ones(5)]
+    fitted = tokens.astype(float)
+    for _, (axis, target) in product(range(100), enumerate(targets)):
+        others = tuple({0, 1, 2} - {axis})
+        fitted *= np.expand_dims(0.1 * tokens.sum() * target / target.sum() / fitted.sum(axis=others), others)
+    rows = [(n, *map(str, cell), size) for n, (cell, size) in enumerate(np.ndenumerate(tokens))]
+    docs = small_table(spark, rows, "doc_id bigint, a string, b string, c string, tokens bigint")
+    weights = dict(zip("012", targets[1]))
+    axes = [Axis("a", F.col("a"), power=0.5), Axis("b", F.col("b"), weights), Axis("c", F.col("c"), power=0)]
+    assert chances(docs, axes, 0.1) == pytest.approx((fitted / tokens).ravel(), rel=1e-5)
+
+
 def test_a_cell_that_is_used_up_leaves_its_share_to_the_others(spark, even_axes):
     docs = small_table(spark, [(0, "a", "x", 700), (1, "a", "y", 145), (2, "b", "x", 145), (3, "b", "y", 10)], CELLS)
     assert chances(docs, even_axes, 0.2) == pytest.approx([10 / 700, 90 / 145, 90 / 145, 1], rel=1e-5)
@@ -73,10 +90,10 @@ def test_odd_rows_give_the_same_unshuffled_sample_when_the_chances_stay_a_table(
 
 def test_the_query_is_calibrated_on_all_three_axes(spark, tables, corpus):
     rows = queries.mixing_weights(spark, tables).toPandas().sort_values("doc_id").assign(all=1)
-    assert rows.n_tokens.tolist() == [len(words_of(text)) + 1 for _, text in corpus]
+    assert rows.n_tokens.tolist() == [len(token_ids(BYTE_BPE, text)) + 1 for _, text in corpus]
     assert np.average(rows.probability, weights=rows.n_tokens) == pytest.approx(recipe.KEEP_FRACTION)
     assert shares(rows, "lang", "probability") == pytest.approx(recipe.LANGUAGE_WEIGHTS, abs=1e-6)
-    for axis, power in (("source", 0.5), ("topic", 0.95)):
+    for axis, power in (("source", 0.5), ("topic", 0.7)):
         raised = {label: share**power for label, share in shares(rows, axis, "all").items()}
         wanted = {label: value / sum(raised.values()) for label, value in raised.items()}
         assert len(wanted) > 2 and shares(rows, axis, "probability") == pytest.approx(wanted, abs=1e-6)
@@ -93,11 +110,11 @@ def test_the_sample_has_the_target_shares_and_is_not_shuffled(spark, even_axes):
     assert "partitioning" not in physical_plan(mixed)
 
 
-def test_odd_rows(odd_docs):
-    weighed = weigh_documents(odd_docs, recipe.mixing_axes(), word_count(), 1.0)
+def test_odd_rows(odd_docs, even_axes):
+    weighed = weigh_documents(odd_docs, even_axes, word_count(), 1.0)
     expected = [(doc_id, len(words_of(text or "")) + 1, True) for doc_id, text, *_ in odd_rows()]
     assert_same_rows(weighed.select("doc_id", "n_tokens", "kept").collect(), expected)
-    assert_same_rows(mix_documents(odd_docs, recipe.mixing_axes(), word_count(), 1.0).collect(), odd_docs.collect())
+    assert_same_rows(mix_documents(odd_docs, even_axes, word_count(), 1.0).collect(), odd_docs.collect())
 
 
 def test_no_documents_and_no_tokens(spark, no_docs, even_axes):
@@ -105,8 +122,22 @@ def test_no_documents_and_no_tokens(spark, no_docs, even_axes):
     assert chances(small_table(spark, [(0, "a", "x", None), (1, "b", "x", -1)], CELLS), even_axes, 0.5) == [0.5, 0.5]
 
 
-def test_the_first_topic_with_a_cue_wins(spark):
-    # The address is made up for the test.
-    docs = documents(spark, ["x = 1, MIT License", "x = 1", "write to nobody@example.com", "plain", None])
-    topics = docs.orderBy("doc_id").select(keyword_topic(F.col("text")).alias("topic"))
-    assert column(topics, "topic") == ["legal", "technical", "contact", "general", "general"]
+def test_topics_follow_the_subject_across_languages(spark):
+    # Two made-up languages that share no word, except for those of three made-up subjects.
+    random, rows = np.random.default_rng(0), []
+    for n in range(600):
+        subject = " ".join(f"subject{n % 3}word{word}" for word in random.integers(30, size=30))
+        rows.append((n, f"{prose(80, n, ['ba do ki lu me', 'no ra su te vi'][n % 2])} {subject}", "xy"[n % 2], "s"))
+    described = describe_documents(small_table(spark, rows, DOCUMENTS), tokenizer_file(BYTE_BPE), n_topics=8).toPandas()
+    topics = [own.to_numpy() for _, own in described.groupby("topic").doc_id]
+    assert sum(max(Counter(ids % 3).values()) for ids in topics) > 0.95 * 600
+    assert sum(max(Counter(ids % 2).values()) for ids in topics) < 0.7 * 600
+
+
+def test_odd_rows_are_described_and_the_drawn_ones_kept_without_a_shuffle(odd_docs):
+    weighed, texts = recipe.weighed(odd_docs), [(doc_id, text or "") for doc_id, text, *_ in odd_rows()]
+    expected = [(doc_id, len(token_ids(BYTE_BPE, text)) + 1, not words_of(text)) for doc_id, text in texts]
+    assert_same_rows(weighed.select("doc_id", "n_tokens", F.isnull("topic")).collect(), expected)
+    drawn, kept = set(column(weighed.where("kept"), "doc_id")), keep_drawn(odd_docs, weighed)
+    assert "Exchange" not in physical_plan(kept) and drawn
+    assert_same_rows(kept.collect(), [row for row in odd_docs.collect() if row.doc_id in drawn])
