@@ -6,12 +6,18 @@ their ending. Within its class, a word's probability follows its count in the wh
     P(word | context) = P(unit | context) * (count + 0.1) / (the same, summed over the unit's words and one unknown)
 
 So probabilities are normalized over the entire vocabulary, which stays a table, while the network stays small.
+
+For training, the documents are dealt into *shards* by their hash. The first shard trains the network alone; every
+later round trains a copy on each of about four times as many new shards, and averages them. Shards and rounds follow
+from the documents, so the model does not depend on how the input is split, and a larger corpus trains it for longer.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +25,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.runs import raw_bytes, run_places, sum_runs
+from fitloom.functions.runs import binary_column, offsets_of, raw_bytes, run_places, sum_runs
 from fitloom.llm.log_bilinear import LogBilinear
 from fitloom.llm.word_blocks import END, Block, WordBlocks
 from fitloom.operators.folds import aggregate_rows
-from fitloom.workspace import materialize
+from fitloom.workspace import materialize, scratch_scope
 
 _SMOOTHING = 0.1
 _END_UNIT = 0
-# Tasks average their models after each of these shares of their tokens. Short early rounds let them agree on what
-# the coordinates of a vector mean before they train apart for long.
-_ROUND_ENDS = (1 / 32, 1 / 8, 1 / 2, 1)
+# A shard has this many times the square root of all tokens, so that both its length and the number of shards grow.
+_SHARD_SCALE = 32
+_MIN_SHARD_TOKENS = 1 << 20
+_ROUND_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -42,6 +49,10 @@ class Units:
     def __len__(self) -> int:
         return len(self.frequent) + self.n_classes
 
+    @property
+    def number_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self))
+
     def of(self, words: pa.Array) -> np.ndarray:
         data, bounds = raw_bytes(words)
         last = bounds[1:] - 1
@@ -75,9 +86,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Count the words of all training documents, and train on every one of their tokens ``epochs`` times.
 
-        Each task trains a copy of the network on its blocks, and the copies are averaged after every round. Retries
-        repeat the same steps, but a corpus that is split differently gives a slightly different network. Without
-        training documents, the model has learnt nothing but still scores.
+        The same documents and seed give the same network, in any splits and after any retries. Without training
+        documents, the model has learnt nothing but still scores.
         """
         if min(n_frequent, n_classes, n_context, width) < 1 or (n_frequent + n_classes) ** n_context >= 2**63:
             raise ValueError("sizes must be positive, and the number of possible contexts must fit in 63 bits")
@@ -88,9 +98,12 @@ class LanguageModel:
         unit_tokens, unit_words = _unit_totals(vocabulary, units)
 
         network = LogBilinear.untrained(_masses(units, unit_tokens, unit_words), n_context, width, seed)
-        for epoch in range(epochs):
-            for stretch in zip((0, *_ROUND_ENDS), _ROUND_ENDS):
-                network = _train_round(corpus, units, network, stretch, seed + epoch)
+        if n_tokens := int(unit_tokens.sum()):
+            n_shards = math.ceil(n_tokens / max(_MIN_SHARD_TOKENS, _SHARD_SCALE * math.isqrt(n_tokens)))
+            with scratch_scope(vocabulary.sparkSession):
+                texts = materialize(_dealt_texts(corpus, units, n_shards, seed))
+                for epoch, shards in product(range(epochs), _rounds(n_shards)):
+                    network = _train_round(texts, shards, units, network, seed + epoch)
         return cls(vocabulary, units, unit_tokens, unit_words, network)
 
     def score(self, corpus: WordBlocks) -> DataFrame:
@@ -154,23 +167,36 @@ def _contexts(targets: np.ndarray, n_tokens: np.ndarray, n_context: int) -> np.n
     return np.column_stack([np.where(places >= n, np.roll(targets, n), _END_UNIT) for n in range(1, n_context + 1)])
 
 
-def _train_round(
-    corpus: WordBlocks, units: Units, network: LogBilinear, stretch: tuple[float, float], seed: int
-) -> LogBilinear:
-    """Train on one stretch of every block's shuffled training tokens, and average by the tokens that each task saw."""
+def _dealt_texts(corpus: WordBlocks, units: Units, n_shards: int, seed: int) -> DataFrame:
+    """Each training document as the bytes of its ``units``, with its ``shard`` and its random ``lot``."""
+
+    def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in Block.each(batch)):
+            numbers = units.of(block.words()).astype(units.number_type)[block.codes()]
+            columns = [block.of_docs("doc_ids"), binary_column(numbers, offsets_of(block.of_docs("n_tokens")))]
+            yield pa.record_batch(columns, ["doc_id", "units"]).filter(block.of_docs("training"))
+
+    texts = corpus.blocks().mapInArrow(texts_of, "doc_id bigint, units binary")
+    dealt = texts.select("units", F.xxhash64(F.lit(seed), "doc_id", "units").alias("lot"))
+    return dealt.withColumn("shard", F.pmod("lot", F.lit(n_shards)).cast("int")).sortWithinPartitions("shard")
+
+
+def _rounds(n_shards: int) -> list[range]:
+    """The shards of each round. Small early rounds settle what the coordinates mean, before copies train apart."""
+    n_earlier = math.ceil(n_shards / _ROUND_GROWTH)
+    return [*_rounds(n_earlier), range(n_earlier, n_shards)] if n_shards > 1 else [range(1)]
+
+
+def _train_round(texts: DataFrame, shards: range, units: Units, network: LogBilinear, seed: int) -> LogBilinear:
+    """Train a copy on each of some shards, in the order of the lots, and average them by the tokens that they saw."""
     Trained = tuple[np.ndarray, int]
 
     def fold(trained: Trained, batch: pa.RecordBatch) -> Trained:
-        own, n_seen = replace(network, state=trained[0]), trained[1]
-        for block in Block.each(batch):
-            n_tokens = block.of_docs("n_tokens")
-            random = np.random.default_rng([seed, int(block.of_docs("doc_ids")[0]) % 2**64])
-            lots = random.random(n_tokens.sum(), np.float32)
-            chosen = np.repeat(block.of_docs("training"), n_tokens) & (lots >= stretch[0]) & (lots < stretch[1])
-            targets = units.of(block.words())[block.codes()]
-            own.train(_contexts(targets, n_tokens, own.n_context)[chosen], targets[chosen], random)
-            n_seen += int(chosen.sum())
-        return own.state, n_seen
+        (data, bounds), own = raw_bytes(batch["units"]), replace(network, state=trained[0])
+        targets, n_tokens = data.view(units.number_type).astype(np.int32), np.diff(bounds) // units.number_type.itemsize
+        random = np.random.default_rng([seed, batch["lot"][0].as_py() % 2**64])
+        own.train(_contexts(targets, n_tokens, own.n_context), targets, random)
+        return own.state, trained[1] + len(targets)
 
     def merge(left: Trained, right: Trained) -> Trained:
         share = right[1] / max(1, left[1] + right[1])
@@ -179,5 +205,7 @@ def _train_round(
     def finish(trained: Trained) -> pa.RecordBatch:
         return pa.record_batch({"state": [trained[0].astype(np.float32).tobytes()]})
 
-    (averaged,) = aggregate_rows(corpus.blocks(), (network.state, 0), fold, merge, finish, "state binary").collect()
+    moved = texts.where(F.col("shard").between(shards[0], shards[-1])).repartitionById(len(shards), "shard")
+    in_order = moved.sortWithinPartitions("lot")
+    (averaged,) = aggregate_rows(in_order, (network.state, 0), fold, merge, finish, "state binary").collect()
     return replace(network, state=np.frombuffer(averaged.state, np.float32).reshape(2, -1).copy())

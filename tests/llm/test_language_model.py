@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm import queries
+from fitloom.llm import language_model, log_bilinear, queries, recipe
 from fitloom.llm.language_model import LanguageModel
 from fitloom.llm.log_bilinear import LogBilinear
 from fitloom.llm.word_blocks import END, WordBlocks
@@ -55,7 +55,61 @@ def test_the_query_counts_exactly_and_beats_frequencies_on_unseen_texts(spark, t
     assert_same_rows(scores[COUNTED].itertuples(index=False), counted(corpus, is_training))
     assert scores.held_out.tolist() == [not is_training(doc_id) for doc_id in scores.doc_id]
     unseen = scores[scores.held_out]
-    assert (unseen.score - unseen.base_score).sum() / unseen.n_tokens.sum() > 0.25
+    assert (unseen.score - unseen.base_score).sum() / unseen.n_tokens.sum() > 0.33
+
+
+def test_a_training_step_follows_the_slope_of_the_contrastive_loss(monkeypatch):
+    def loss(weights):
+        inputs, positions, outputs = network._parts(weights)
+        scores = inputs[contexts].reshape(32, -1) @ positions @ outputs[:, :-1].T + outputs[:, -1]
+        odds = scores - np.log(8 * network.noise)
+        return np.logaddexp(0, -odds[np.arange(32), targets]).sum() + np.logaddexp(0, odds[:, decoys]).sum()
+
+    random, replay = np.random.default_rng(0), np.random.default_rng(1)
+    contexts, targets = random.integers(5, size=(32, 2)), random.integers(5, size=32)
+    network = LogBilinear.untrained(np.arange(1.0, 6), n_context=2, width=3, seed=0)
+    network.state[0] = random.normal(0, 0.5, network.state.shape[1])
+    # With these sums and this rate, Adagrad's step is the gradient itself.
+    network.state[1], start = 1e12, network.state[0].astype(float)
+    monkeypatch.setattr(log_bilinear, "_RATE", 1e6)
+    replay.permutation(32)
+    decoys = replay.choice(5, 8, p=network.noise)
+    network.train(contexts, targets, np.random.default_rng(1))
+    slopes = [(loss(start + nudge) - loss(start - nudge)) / 2e-5 for nudge in 1e-5 * np.eye(len(start))]
+    assert start - network.state[0] == pytest.approx(slopes, rel=1e-3, abs=1e-4)
+
+
+def test_the_model_is_the_same_however_the_input_is_split(spark, tables, monkeypatch):
+    def scores(n_splits):
+        corpus = WordBlocks.of(recipe.load(spark, tables, "documents").repartition(n_splits), ~recipe.is_held_out())
+        return LanguageModel.fit(corpus).score(corpus).where("NOT training").toPandas().sort_values("doc_id")
+
+    monkeypatch.setattr(language_model, "_MIN_SHARD_TOKENS", 75_000)
+    whole, *split = map(scores, (1, 16, 64))
+    assert all(other.score.tolist() == pytest.approx(whole.score.tolist(), rel=1e-5) for other in split)
+    assert (whole.score - whole.base_score).sum() / whole.n_tokens.sum() > 0.33
+
+
+def test_the_score_is_that_of_a_plain_softmax_token_by_token(spark, counting_model):
+    def unit_of(word):
+        return int(units.of(pa.array([word]))[0])
+
+    units, counts = counting_model.units, dict(counting_model.vocabulary.collect())
+    inputs, positions, outputs = counting_model.network._parts(counting_model.network.state[0].astype(float))
+    masses = Counter(dict.fromkeys(range(len(units.frequent), len(units)), 0.1))
+    for word, count in counts.items():
+        masses[unit_of(word)] += count + 0.1
+    texts, expected = ["", "n3 N4 n5 never-seen n7", f"n11 n0 {prose(30, 1)}"], []
+    for text in texts:
+        before, total = [unit_of(END)] * 2, 0.0
+        for word in [*words_of(text), END]:
+            chances = np.exp(outputs @ np.append(inputs[before].ravel() @ positions, 1))
+            within_unit = (counts.get(word, 0) + 0.1) / masses[unit_of(word)]
+            total += math.log10(chances[unit_of(word)] / chances.sum() * within_unit)
+            before = [unit_of(word), before[0]]
+        expected.append(total)
+    scored = counting_model.score(WordBlocks.of(documents(spark, texts)))
+    assert column(scored.orderBy("doc_id"), "score") == pytest.approx(expected, rel=1e-5)
 
 
 def test_word_order_matters(spark, counting_model):
