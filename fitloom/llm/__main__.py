@@ -1,4 +1,4 @@
-"""Write a corpus as token files or as shuffled shards, or publish a report on it as a table of that name."""
+"""Write a corpus as token files or as shuffled shards, or publish new texts or a report as a table of that name."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from fitloom.jobs.outputs import publish
 from fitloom.llm import queries, recipe
+from fitloom.llm.fill_in_middle import fill_in_middle
 from fitloom.llm.sharding import write_shards
+from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.token_files import write_token_files
 from fitloom.llm.tokenization import tokenizer_file
 
@@ -21,19 +23,25 @@ _REPORTS = (
     queries.mixing_weights,
     queries.language_model_scores,
     queries.packed_pieces,
+    queries.preference_examples,
+    queries.source_audit,
 )
+_REWRITES = (remove_repeated_passages, fill_in_middle)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     reports = {query.__name__: query for query in _REPORTS}
+    rewrites = {operator.__name__: operator for operator in _REWRITES}
     parser = ArgumentParser(prog="python -m fitloom.llm", description=__doc__)
-    parser.add_argument("command", choices=["tokens", "shards", *reports])
+    parser.add_argument("command", choices=["tokens", "shards", *rewrites, *reports])
     parser.add_argument("tables", help="the folder of the Parquet tables")
     parser.add_argument("output", help="the folder to write to")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fitloom {args.command}").getOrCreate()
     if args.command in reports:
         publish(reports[args.command](spark, args.tables), args.output, args.command)
+    elif args.command in rewrites:
+        publish(rewrites[args.command](recipe.load(spark, args.tables, "documents")), args.output, args.command)
     elif args.command == "shards":
         write_shards(recipe.load(spark, args.tables, "documents"), args.output, recipe.N_SHARDS)
     else:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import recipe
+from fitloom.llm.divergence import source_divergence
 from fitloom.llm.embedding_dedup import embedding_duplicates
 from fitloom.llm.exact_dedup import exact_duplicates
+from fitloom.llm.fill_in_middle import fill_in_middle, restored_text
 from fitloom.llm.language_model import LanguageModel
-from fitloom.llm.mixing import weigh_documents, word_count
 from fitloom.llm.packing import cut_pieces, pack_pieces
+from fitloom.llm.preferences import format_preferences
 from fitloom.llm.quality import score_quality
 from fitloom.llm.recipe import load
 from fitloom.llm.sharding import read_shards, text_size, write_shards
 from fitloom.llm.simhash import simhash_groups
+from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.token_files import read_token_files, write_token_files
 from fitloom.llm.tokenization import tokenizer_file
 from fitloom.llm.word_blocks import WordBlocks
@@ -23,8 +26,7 @@ from fitloom.workspace import new_folder
 
 def mixing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a mix with the target shares, and whether it was drawn."""
-    docs = load(spark, data_dir, "documents")
-    return weigh_documents(docs, recipe.mixing_axes(), word_count(), recipe.KEEP_FRACTION)
+    return recipe.weighed(load(spark, data_dir, "documents"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +86,33 @@ def shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     return exact_duplicates(load(spark, data_dir, "documents"))
+
+
+def preference_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of the table ``preferences`` as a prompt with a chosen and a rejected masked completion."""
+    return format_preferences(load(spark, data_dir, "preferences"), tokenizer_file(recipe.PACKING_TOKENIZER))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat an earlier passage, and a digest of the others, joined by spaces."""
+    cleaned = remove_repeated_passages(load(spark, data_dir, "documents"), recipe.WINDOW_WORDS)
+    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language in its use of words, and its ten most telling terms."""
+    return source_divergence(load(spark, data_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged to fill in its middle, with digests of the new and the restored text."""
+    return fill_in_middle(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )

@@ -1,4 +1,5 @@
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from fitloom.llm.sharding import read_shards
 from fitloom.llm.token_files import read_token_files
 from tests.support import column
 
+TABLES = "exact_groups", "remove_repeated_passages", "fill_in_middle"
 READERS = {
     "tokens": read_token_files,
     "shards": read_shards,
-    "exact_groups": lambda spark, output: read_output(spark, output, "exact_groups"),
+    **{name: partial(read_output, name=name) for name in TABLES},
 }
 
 
