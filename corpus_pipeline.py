@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fitloom.jobs.outputs import publish
 from fitloom.llm import recipe
 from fitloom.llm.exact_dedup import drop_exact_duplicates
-from fitloom.llm.mixing import mix_documents, word_count
+from fitloom.llm.mixing import keep_drawn
 from fitloom.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from fitloom.llm.quality import drop_low_quality
 from fitloom.llm.simhash import drop_near_duplicates
@@ -43,8 +43,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents to the target shares of topic, language and source."""
-    return mix_documents(docs, recipe.mixing_axes(), word_count(), recipe.KEEP_FRACTION)
+    """Sample the documents so that their tokens have the target shares of topic, language and source."""
+    return keep_drawn(docs, recipe.weighed(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
