@@ -1,11 +1,15 @@
 """Near-duplicate embeddings: vectors that share a lattice cell are compared by their exact cosine.
 
-No pair ever becomes a row. The members of a cell are compared by a matrix product, a large cell in tiles of bounded
-size, and what leaves a tile is one row for each linked vector: its number of links and a link towards its component.
+Only sketches travel to the cells, where they rule out nearly all pairs but never a close one. The members that are left
+form small groups, and only their vectors are fetched and compared.
+
+No pair ever becomes a row. Members are compared by a matrix product, those of a large cell or group in tiles of bounded
+size, and what leaves a tile is one row for each member that has a partner there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,12 +18,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.matrices import row_slices, to_matrix
-from fitloom.functions.runs import list_column, run_numbers
+from fitloom.functions.runs import binary_column, bounded_runs, list_column, raw_bytes, run_numbers
+from fitloom.functions.tickets import ticket
 from fitloom.llm.components import LINKS, connected_components, smallest_reachable
-from fitloom.llm.joins import spread_join
+from fitloom.llm.joins import look_up, spread_join
 from fitloom.llm.lattice import LatticeHash
+from fitloom.llm.sketches import closeness_factors, sketch
+from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.workspace import materialize, shuffle_width
 
+# The tables are tuned on so many vectors. That bears on the work alone: every vector is hashed and compared.
+_TUNING_VECTORS = 1024
+# A tile has room for so many sketches in place of a vector.
+_SKETCHES_PER_VECTOR = 6
+# Small tiles are stacked up to so many members, to share a matrix product.
+_STACKED_ROWS = 256
+
 
 def embedding_duplicates(
     embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.999, seed: int = 42, tile_rows: int = 768
@@ -36,14 +50,17 @@ def embedding_duplicates(
     rows = embeddings.where(F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("bigint"), "embedding", F.when(_is_usable(), _digest()).alias("digest")
     )
-    distinct = materialize(
-        rows.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
-    )
-    lattice = LatticeHash.tuned(distinct.count(), min_cosine, recall, seed)
-    listed = materialize(distinct.drop("digest").withColumn("cells", _cells(lattice)))
-    found = materialize(_compare(_tiles(listed, tile_rows), min_cosine))
+    usable = rows.where(F.col("digest").isNotNull())
+    sample = _sample(usable, seed)
+    lattice = LatticeHash.tuned(sample, rows.count(), min_cosine, recall, seed)
+    hashed = _hashed(usable, lattice, center=sample.sum(axis=0) / max(1, len(sample))).groupBy("digest")
+    alike = (F.first(name).alias(name) for name in ("sketch", "cells"))
+    distinct = materialize(hashed.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), *alike))
+
+    close = _close_groups(distinct, min_cosine, _SKETCHES_PER_VECTOR * tile_rows)
+    wanted = broadcast_if_small(materialize(close.join(distinct.select("node", "digest", "copies"), "node")))
+    vectors = usable.withColumnRenamed("vec_id", "node").join(wanted, ["node", "digest"]).dropDuplicates(["digest"])
+    found = materialize(_compare(_group_tiles(materialize(vectors), tile_rows), min_cosine))
 
     n_links = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     groups = (
@@ -81,44 +98,100 @@ def _units(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cells(lattice: LatticeHash) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        widths = vectors.value_lengths().to_numpy()
-        names = np.empty((len(vectors), lattice.n_tables * (1 + lattice.n_probes)), np.int64)
-        for width in np.unique(widths).tolist():
-            alike, projection = np.flatnonzero(widths == width), lattice.projection(width)
-            for part in row_slices(len(alike), lattice.values_per_vector):
-                # Adding the width gives vectors that cannot be compared different cells.
-                names[alike[part]] = lattice.cells(_units(vectors.take(alike[part]), width), projection) + width
-        return list_column(names.ravel(), np.full(len(names), names.shape[1]))
+def _sample(usable: DataFrame, seed: int) -> np.ndarray:
+    """A bounded uniform sample as unit vectors, less those that do not have its most frequent width."""
+    first = usable.orderBy(ticket("vec_id", seed), "digest").limit(_TUNING_VECTORS)
+    drawn = first.toArrow()["embedding"].combine_chunks()
+    widths = drawn.value_lengths().to_numpy()
+    width = int(np.bincount(widths).argmax()) if len(widths) else 1
+    return _units(drawn.filter(widths == width), width)
+
+
+def _hashed(usable: DataFrame, lattice: LatticeHash, center: np.ndarray) -> DataFrame:
+    """The rows with the ``sketch`` and the ``cells`` of their vector in its place."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch["embedding"].value_lengths().to_numpy()
+            for width in np.unique(widths).tolist():
+                alike, projection = batch.filter(widths == width), lattice.projection(width)
+                for rows in (alike[part] for part in row_slices(len(alike), lattice.values_per_vector + width)):
+                    units = _units(rows["embedding"], width)
+                    sketches = sketch(units - center if width == len(center) else units)
+                    # Adding the width gives vectors that cannot be compared different cells.
+                    cells = lattice.cells(units, projection) + width
+                    yield pa.record_batch(
+                        {
+                            "vec_id": rows["vec_id"],
+                            "digest": rows["digest"],
+                            "sketch": binary_column(sketches.ravel(), np.arange(len(rows) + 1) * sketches.shape[1]),
+                            "cells": list_column(cells.ravel(), np.full(len(rows), lattice.n_cells)),
+                        }
+                    )
+
+    schema = "vec_id bigint, digest struct<high: bigint, low: bigint>, sketch binary, cells array<bigint>"
+    return usable.mapInArrow(describe, schema)
+
+
+def _tiles(entries: DataFrame, *fields: Column | str) -> DataFrame:
+    """One row of ``members`` for each shared ``cell``, or for each two of its ``n_parts``."""
+    part = F.pmod(F.xxhash64("node"), F.col("n_parts"))
+    placed = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    tile = {"low": F.least(part, "other"), "high": F.greatest(part, "other"), "is_whole": F.col("n_parts") == 1}
+    member = F.struct("node", F.signum(part - F.col("other")).cast("int").alias("side"), *fields)
+    members = placed.withColumns(tile).select("cell", *tile, member.alias("member"))
+    by_tile = members.repartition(shuffle_width(entries.sparkSession), "cell", *tile).groupBy("cell", *tile)
+    return by_tile.agg(F.collect_list("member").alias("members")).where(F.array_size("members") > 1)
 
-    return cells("embedding")
 
+def _close_groups(distinct: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """Each ``node`` whose sketch is close to another in a cell, with the groups that this puts it in as its ``cells``.
+
+    A group is the members of a cell that close sketches connect, or in a cell of several parts, all with a partner.
+    """
+    entries = distinct.select("node", "sketch", F.explode("cells").alias("cell"))
+    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias("n_parts"))
+    parted = look_up(entries, materialize(sizes.where("n_parts > 1")), "cell", "node", "left").fillna({"n_parts": 1})
 
-def _tiles(listed: DataFrame, tile_rows: int) -> DataFrame:
-    """One row of ``members`` for each shared cell, or for each two parts of a large one."""
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["sketch_bytes"].to_numpy()
+            for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
+                stacks = bounded_runs(alike["members"].value_lengths().to_numpy(), _STACKED_ROWS)
+                yield pa.concat_batches([_screen_tiles(alike[tiles], min_cosine) for tiles in stacks])
+
+    tiles = _tiles(parted, "sketch").withColumn("sketch_bytes", F.expr("length(members[0].sketch)"))
+    close = tiles.mapInArrow(screen, "node bigint, cell bigint, root bigint")
+    return close.groupBy("node").agg(F.collect_set(F.xxhash64("cell", "root")).alias("cells"))
+
+
+def _screen_tiles(tiles: pa.RecordBatch, min_cosine: float) -> pa.RecordBatch:
+    """The members of a stack of tiles that may have a link there, each with its ``cell`` and its group's ``root``."""
+    members, tile_of = tiles["members"].flatten(), run_numbers(tiles["members"].value_lengths().to_numpy())
+    sketches, sides = raw_bytes(members.field("sketch"))[0].reshape(len(members), -1), members.field("side").to_numpy()
+    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    one, other = closeness_factors(sketches, math.sqrt(2 - 2 * min_cosine))
+    roots, other = np.arange(len(members)), other[right].T
+    for rows in row_slices(len(left), len(right)):
+        places = np.flatnonzero(one[left[rows]] @ other >= 0)
+        pairs = np.array([left[rows][places // len(right)], right[places % len(right)]])
+        roots = smallest_reachable(*roots[pairs[:, np.equal(*tile_of[pairs])]], len(members))[roots]
+    close = np.flatnonzero(np.bincount(roots)[roots] > 1)
+    roots *= tiles["is_whole"].to_numpy(zero_copy_only=False)[tile_of]
+    columns = [members.field("node").take(close), tiles["cell"].take(tile_of[close]), roots[close]]
+    return pa.record_batch(columns, ["node", "cell", "root"])
+
+
+def _group_tiles(listed: DataFrame, tile_rows: int) -> DataFrame:
+    """The ``members`` of the groups' tiles in order, with their vectors and with the lower groups that they are in."""
     entries = listed.select("node", F.explode("cells").alias("cell"))
     cells = entries.groupBy("cell").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roster"))
-    # Close vectors share most of their cells. Of cells with the same members, only the lowest has work to do.
-    needed = cells.where(F.col("size") > 1).groupBy("size", "roster").agg(F.min("cell").alias("cell"))
-    parted = needed.select("cell", F.ceil(F.col("size") / tile_rows).alias("n_parts"))
-
-    part = F.pmod(F.xxhash64("node"), F.col("n_parts"))
-    placed = spread_join(entries, materialize(parted), "cell", "node").select(
-        "node", "cell", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("other_part")
-    )
-    tile = F.struct("cell", F.least("part", "other_part"), F.greatest("part", "other_part"))
-    member = F.struct(
-        "node",
-        "copies",
-        F.signum(F.col("part") - F.col("other_part")).cast("int").alias("side"),
-        "embedding",
-        F.filter("cells", lambda cell: cell < F.col("cell")).alias("lower_cells"),
-    )
-    members = placed.join(listed, "node").select(tile.alias("tile"), member.alias("member"))
-    by_tile = members.repartition(shuffle_width(listed.sparkSession), "tile").groupBy("tile")
-    return by_tile.agg(F.sort_array(F.collect_list("member")).alias("members")).select("members")
+    # Close vectors meet in most of their cells. Of groups with the same members, only the lowest has work to do.
+    needed = cells.groupBy("size", "roster").agg(F.min("cell").alias("cell"))
+    parted = materialize(needed.select("cell", F.ceil(F.col("size") / tile_rows).alias("n_parts")))
+    members = look_up(listed.withColumn("cell", F.explode("cells")), parted, "cell", "node")
+    lower_cells = F.filter("cells", lambda cell: cell < F.col("cell")).alias("lower_cells")
+    return _tiles(members, "copies", "embedding", lower_cells).select(F.sort_array("members").alias("members"))
 
 
 def _compare(tiles: DataFrame, min_cosine: float) -> DataFrame:

@@ -20,13 +20,12 @@ ROOTS = np.array(
     [root for root in product((-1, 0, 1), repeat=_BLOCK) if root.count(0) == _BLOCK - 2]
     + [root for root in product((-0.5, 0.5), repeat=_BLOCK) if sum(root) % 2 == 0]
 )
-# The mean squared rounding error of E8 in each coordinate.
-_ROUNDING_VARIANCE = 929 / 12960
-# How far apart, in each lattice coordinate, two vectors at the threshold are put. Near the least work for a recall.
-_NEAR_DEVIATION = 0.133
-# Of all vectors, about one in this many may share its own cell of a table with a stranger.
-_SELECTIVITY = 50
-_MAX_BLOCKS = 8
+# How far apart, in each lattice coordinate, two vectors at the threshold may be put.
+_NEAR_DEVIATIONS = (0.08, 0.11, 0.14)
+# Listing a vector in one more cell, which takes a shuffle, costs about as much as comparing it with so many others.
+_COMPARISONS_PER_CELL = 1000
+_MAX_BLOCKS = 12
+_N_MEASURED_BLOCKS = 32
 _N_TRIAL_PAIRS = 2000
 
 
@@ -44,28 +43,36 @@ class LatticeHash:
     scale: float
     n_blocks: int
     n_tables: int
-    n_probes: int = 6
+    n_probes: int
     seed: int = 42
 
     @classmethod
-    def tuned(cls, n_vectors: int, min_cosine: float, recall: float, seed: int = 42) -> LatticeHash:
-        """Enough blocks that strangers seldom meet, and enough tables that a pair at ``min_cosine`` has ``recall``.
+    def tuned(cls, sample: np.ndarray, n_vectors: int, min_cosine: float, recall: float, seed: int = 42) -> LatticeHash:
+        """The tables that find a pair at ``min_cosine`` with the chance ``recall``, for the least work.
 
-        Closer pairs are found more often. The chance in one table is measured on simulated pairs; since the
-        projections are Gaussian, it depends on the cosine alone and not on the data or its dimension.
+        More or finer blocks part more strangers, but need more tables. How often strangers meet is measured on a
+        ``sample`` of the unit vectors, since real ones are seldom orthogonal. The recall does not depend on it.
         """
         if not (0 < min_cosine < 1 and 0 < recall < 1):
             raise ValueError("min_cosine and recall must lie strictly between 0 and 1")
-        scale = _NEAR_DEVIATION / math.sqrt(2 - 2 * min_cosine)
-        log_cells_per_block = _BLOCK / 2 * math.log(max(1.1, 4 * math.pi * (scale**2 + _ROUNDING_VARIANCE)))
-        n_blocks = min(_MAX_BLOCKS, math.ceil(math.log(_SELECTIVITY * max(1, n_vectors)) / log_cells_per_block))
-        table = cls(scale, n_blocks, n_tables=1, seed=seed)
-
-        random = np.random.default_rng(seed)
-        places = random.uniform(0, 2, (_N_TRIAL_PAIRS, n_blocks * _BLOCK))
-        left, right = table._cells_at(places), table._cells_at(random.normal(places, _NEAR_DEVIATION))
-        n_missed = np.sum(~(left[:, :, None] == right[:, None, :]).any(axis=(1, 2)))
-        return replace(table, n_tables=math.ceil(math.log(1 - recall, (n_missed + 1) / (_N_TRIAL_PAIRS + 2))))
+        work = {}
+        for deviation in _NEAR_DEVIATIONS:
+            scale = deviation / math.sqrt(2 - 2 * min_cosine)
+            rates = cls(scale, _N_MEASURED_BLOCKS, 1, 0, seed)._collision_rates(sample, min_cosine)
+            for n_blocks, rate in enumerate(rates, 1):
+                table = cls(scale, n_blocks, n_tables=1, n_probes=n_blocks + 1, seed=seed)
+                crowding = n_vectors * min(1, rate * table.n_cells) / _COMPARISONS_PER_CELL
+                if crowding < 20 or n_blocks == _MAX_BLOCKS:
+                    tables = table._with_recall(deviation, recall)
+                    work[tables] = tables.n_cells * (1 + crowding)
+                if crowding < 1 / 4:
+                    break
+        return min(work, key=work.get)
+
+    @property
+    def n_cells(self) -> int:
+        """In how many cells a vector is listed."""
+        return self.n_tables * (1 + self.n_probes)
 
     @property
     def values_per_vector(self) -> int:
@@ -83,19 +90,54 @@ class LatticeHash:
         directions, shifts = projection
         return self._cells_at(units @ directions + shifts)
 
+    def _collision_rates(self, sample: np.ndarray, min_cosine: float) -> list[float]:
+        """For 1, 2, ... blocks, the chance that two strangers of a sample round to the same points in all of them.
+
+        It is averaged over every choice among the blocks of this table, which resolves far less than one pair.
+        """
+        directions, shifts = self.projection(sample.shape[1])
+        points = nearest_points((sample @ directions + shifts).reshape(-1, _BLOCK))
+        names = self._named(points).reshape(len(sample), self.n_blocks)
+        n_shared = np.zeros((len(sample), len(sample)), np.uint8)
+        for block in names.T:
+            n_shared += block[:, None] == block
+        n_pairs = np.bincount(n_shared[sample @ sample.T < min_cosine]).tolist()
+        return [
+            sum(n * math.comb(shared, size) for shared, n in enumerate(n_pairs))
+            / (max(1, sum(n_pairs)) * math.comb(self.n_blocks, size))
+            for size in range(1, _MAX_BLOCKS + 1)
+        ]
+
+    def _with_recall(self, deviation: float, recall: float) -> LatticeHash:
+        """As many tables like this one as it takes, by trial on simulated pairs that lie ``deviation`` apart.
+
+        The projections are Gaussian, so the chance depends on that distance alone, and is higher for closer pairs.
+        """
+        random = np.random.default_rng(self.seed)
+        places = random.uniform(0, 2, (_N_TRIAL_PAIRS, self.n_blocks * _BLOCK))
+        left, right = self._cells_at(places), self._cells_at(random.normal(places, deviation))
+        n_missed = np.sum(~(left[:, :, None] == right[:, None, :]).any(axis=(1, 2)))
+        return replace(self, n_tables=math.ceil(math.log(1 - recall, (n_missed + 1) / (_N_TRIAL_PAIRS + 2))))
+
     def _cells_at(self, places: np.ndarray) -> np.ndarray:
         blocks = places.reshape(-1, _BLOCK)
         points = nearest_points(blocks)
         leaning = ((blocks - points) @ ROOTS.T).reshape(len(places), self.n_tables, -1)
         walls = np.argpartition(-leaning, self.n_probes, axis=2)[:, :, : self.n_probes]
 
-        # A cell's name is linear in its doubled coordinates, so a step to a neighbour adds a known number to it.
-        shape = (self.n_tables, self.n_blocks, _BLOCK)
-        factors = np.random.default_rng(self.seed).integers(-(2**63), 2**63, shape)
-        own = ((2 * points).astype(np.int64).reshape(-1, *shape) * factors).sum(axis=(2, 3))[:, :, None]
-        steps = (factors @ (2 * ROOTS).astype(np.int64).T).reshape(1, self.n_tables, -1)
+        own = self._named(points).sum(axis=2, keepdims=True)
+        steps = (self._factors() @ (2 * ROOTS).astype(np.int64).T).reshape(1, self.n_tables, -1)
         return np.concatenate([own, own + np.take_along_axis(steps, walls, axis=2)], axis=2).reshape(len(places), -1)
 
+    def _named(self, points: np.ndarray) -> np.ndarray:
+        """What the lattice point of each vector, table and block adds to the name of its cell."""
+        factors = self._factors()
+        return ((2 * points).astype(np.int64).reshape(-1, *factors.shape) * factors).sum(axis=3)
+
+    def _factors(self) -> np.ndarray:
+        """A cell's name is linear in its doubled coordinates, so a step to a neighbour adds a known number to it."""
+        return np.random.default_rng(self.seed).integers(-(2**63), 2**63, (self.n_tables, self.n_blocks, _BLOCK))
+
 
 def _nearest_even(blocks: np.ndarray) -> np.ndarray:
     """The nearest whole point with an even sum: round, and if the sum is odd, re-round the worst coordinate."""

@@ -1,13 +1,16 @@
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.llm import queries
 from fitloom.llm.embedding_dedup import embedding_duplicates
 from fitloom.llm.lattice import ROOTS, LatticeHash, nearest_points
+from fitloom.llm.sketches import closeness_factors, sketch
 from fitloom.sources.small_tables import small_table
 from tests import brute_force as plain
 from tests.llm.support import components, with_clashing_columns
-from tests.support import INF, NAN, assert_same_rows, column, failing_once
+from tests.support import INF, NAN, assert_same_rows, column, failing_once, measured_work
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
@@ -23,6 +26,12 @@ def turned(vectors, cosine, random):
     return cosine * vectors + np.sqrt(1 - cosine**2) * aside
 
 
+def alike_strangers(n_vectors, width, cosine, random):
+    """Unit vectors of which any two have about that cosine."""
+    shared, own = units(random.normal(size=(1, width))), units(random.normal(size=(n_vectors, width)))
+    return units(np.sqrt(cosine) * shared + np.sqrt(1.001 - cosine) * own)
+
+
 def brute_force(ids, vectors):
     linked = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(ids), dtype=bool)
     roots = components(ids, ((ids[left], ids[right]) for left, right in np.argwhere(linked)))
@@ -37,20 +46,53 @@ def test_decoding_gives_the_nearest_lattice_point():
     assert len(ROOTS) == 240 and np.all((blocks - points) @ ROOTS.T <= 1)
 
 
-@pytest.mark.parametrize(("n_vectors", "width", "cosine"), [(10**4, 3, 0.95), (10**10, 64, 0.95), (10**6, 300, 0.9)])
-def test_tuned_tables_find_pairs_at_the_threshold(n_vectors, width, cosine):
-    random, lattice = np.random.default_rng(1), LatticeHash.tuned(n_vectors, cosine, recall=0.99)
-    vectors = units(random.normal(size=(300, width)))
+@pytest.mark.parametrize(
+    ("n_vectors", "width", "cosine", "typical"),
+    [(10**4, 3, 0.95, 0), (10**10, 64, 0.95, 0), (10**6, 300, 0.9, 0), (10**6, 64, 0.95, 0.8)],
+)
+def test_tuned_tables_find_pairs_at_the_threshold_and_part_strangers(n_vectors, width, cosine, typical):
+    random = np.random.default_rng(1)
+    sample, vectors = np.split(alike_strangers(800, width, typical, random), [500])
+    lattice = LatticeHash.tuned(sample, n_vectors, cosine, recall=0.99)
     sides = vectors, turned(vectors, cosine, random)
     cells, near = (lattice.cells(side, lattice.projection(width)) for side in sides)
     assert np.mean([np.isin(own, other).any() for own, other in zip(cells, near)]) >= 0.96
-    assert width < 8 or len(np.unique(cells)) > 0.999 * cells.size
-
-
-def test_the_query_matches_brute_force(spark, tables):
-    vectors = plain.vectors(tables, "embeddings", "embedding", 64)
-    expected = brute_force(list(vectors), np.array(list(vectors.values())))
-    assert_same_rows(queries.embedding_groups(spark, tables).collect(), expected)
+    sizes = np.unique(cells, return_counts=True)[1]
+    met_in_a_cell = n_vectors * (sizes @ (sizes - 1)) / cells.size / len(vectors)
+    assert width < 8 or met_in_a_cell < 2000
+
+
+@pytest.mark.parametrize("width", [1, 7, 64, 768])
+def test_sketches_rule_out_strangers_but_never_a_close_pair(width):
+    random = np.random.default_rng(4)
+    vectors, steps = (units(random.standard_cauchy((200, width)) ** power) for power in (1, 3))
+    one, other = closeness_factors(sketch(np.vstack([vectors, vectors + 0.3 * steps, 0 * vectors])), 0.3)
+    assert np.all(np.diag(one[:200] @ other[200:400].T) >= 0) and np.all(one[400:] @ other[400:].T >= 0)
+    one, other = closeness_factors(sketch(alike_strangers(200, width, 0.5, random)), 0.3)
+    assert width < 8 or np.sum(one @ other.T >= 0) == 200
+
+
+def test_the_query_matches_brute_force(spark, tables, tmp_path):
+    random = np.random.default_rng(5)
+    stored = np.array(list(plain.vectors(tables, "embeddings", "embedding", 64).values()))
+    # The near copies are made up for the test.
+    planted = [turned(units(stored[::step]), cosine, random) for step, cosine in [(3, 0.99), (5, 0.96), (7, 0.94)]]
+    vectors = np.vstack([stored, *planted]).astype(np.float32)
+    table = pa.table({"vec_id": range(len(vectors)), "embedding": list(vectors)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    expected = brute_force(range(len(vectors)), vectors.astype(float))
+    assert_same_rows(queries.embedding_groups(spark, str(tmp_path)).collect(), expected)
+    assert sum(n_links for _, n_links, *_ in expected) > len(stored)
+
+
+def test_vectors_that_all_look_alike_shuffle_under_twice_what_unrelated_ones_do(spark):
+    def shuffled_bytes(typical):
+        vectors = alike_strangers(4000, 64, typical, np.random.default_rng(6))
+        with measured_work(spark) as work:
+            assert not any(column(embedding_duplicates(small_table(spark, enumerate(vectors), EMBEDDINGS)), "n_links"))
+        return work["shuffled_bytes"]
+
+    assert shuffled_bytes(0.8) < 2 * shuffled_bytes(0)
 
 
 @pytest.mark.parametrize("tile_rows", [25, 768])
