@@ -21,14 +21,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.runs import binary_column, list_column, offsets_of, raw_bytes
 from fitloom.llm.texts import identified_texts, map_texts, split_words
-from fitloom.workspace import materialize, shuffle_width
+from fitloom.workspace import materialize, partition_count, shuffle_width, tasks_for_bytes
 
 # The token that ends every document. Being white space, it is no word.
 END = "\n"
 
 _BLOCKS = (
     "doc_ids array<bigint>, training array<boolean>, n_tokens array<bigint>, codes binary, "
-    "shards array<struct<shard: int, words: string, counts: array<int>>>"
+    "shards array<struct<shard: int, words: string, counts: array<int>>>, n_bytes bigint"
 )
 # The seed of Spark's ``xxhash64``, so that tasks and plans agree on a word's shard.
 _HASH_SEED = 42
@@ -50,7 +50,7 @@ class WordBlocks:
         A null text is empty, a text beyond ``block_bytes`` is a block of its own, a row without an id is left out,
         and a row for which ``training`` is null is not learnt from.
         """
-        n_shards = max(_MIN_SHARDS, 4 * shuffle_width(docs.sparkSession))
+        n_shards = max(_MIN_SHARDS, 4 * shuffle_width(docs.sparkSession), 4 * partition_count(docs))
         learnt = F.lit(True) if training is None else F.coalesce(training, F.lit(False))
         texts = identified_texts(docs, learnt.alias("training"))
         blocks = map_texts(texts, lambda run: _encode_block(run, n_shards), _BLOCKS, block_bytes)
@@ -69,7 +69,8 @@ class WordBlocks:
     def with_counts(self, vocabulary: DataFrame) -> DataFrame:
         """The blocks with their words' counts in a stored ``vocabulary``, for :meth:`Block.counts` to read.
 
-        A task first takes in its shards of the vocabulary, and then answers the blocks as they stream past.
+        A task first takes in its shards of the vocabulary, and then answers the blocks as they stream past. There
+        are enough tasks to bound both the words that one takes in and the bytes of the blocks.
         """
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,12 +84,15 @@ class WordBlocks:
         shard = F.pmod(F.xxhash64("word"), F.lit(self.n_shards)).cast("int").alias("shard")
         known = vocabulary.select(shard, F.col("word").alias("words"), "count")
         asked = self.table.select("block_id", F.inline("shards")).drop("counts")
-        n_tasks = max(shuffle_width(vocabulary.sparkSession), math.ceil(vocabulary.count() / _WORDS_PER_TASK))
+        spark, n_bytes = vocabulary.sparkSession, self.table.agg(F.sum("n_bytes")).first()[0] or 0
+        n_filled = max(spark.sparkContext.defaultParallelism, tasks_for_bytes(spark, n_bytes))
+        n_tasks = max(n_filled, math.ceil(vocabulary.count() / _WORDS_PER_TASK))
         together = known.unionByName(asked, allowMissingColumns=True).repartition(n_tasks, "shard")
         known_first = together.sortWithinPartitions(F.asc_nulls_first("block_id"))
         answers = known_first.mapInArrow(answer, "block_id bigint, shard int, counts binary")
         in_order = F.sort_array(F.collect_list(F.struct("shard", "counts")))["counts"].alias("counts")
-        return self.blocks().join(answers.groupBy("block_id").agg(in_order).hint("merge"), "block_id")
+        by_block = answers.repartition(n_filled, "block_id").groupBy("block_id").agg(in_order)
+        return self.blocks().repartition(n_filled, "block_id").join(by_block.hint("merge"), "block_id")
 
 
 @dataclass(frozen=True)
@@ -136,7 +140,7 @@ def _encode_block(docs: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
         "words": pc.binary_join(list_column(distinct.take(order), sizes), " "),
         "counts": list_column(counts, sizes),
     }
-    return pa.record_batch(
+    block = pa.record_batch(
         {
             "doc_ids": list_column(docs["doc_id"], [len(docs)]),
             "training": list_column(docs["training"], [len(docs)]),
@@ -146,6 +150,7 @@ def _encode_block(docs: pa.RecordBatch, n_shards: int) -> pa.RecordBatch:
             "shards": list_column(pa.record_batch(parts).to_struct_array(), [len(shards)]),
         }
     )
+    return block.append_column("n_bytes", pa.array([block.nbytes]))
 
 
 def _answer(asked: pa.RecordBatch, known: pa.Table) -> pa.RecordBatch:
