@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.tickets import uniform
 from fitloom.llm.raking import Axis, rake
 from fitloom.llm.stretches import has_listed_id, is_listed, stretch_of, traceable
-from fitloom.llm.texts import WORD, map_texts
+from fitloom.llm.texts import SHORT_RUN_BYTES, WORD, map_texts, text_runs
 from fitloom.llm.tokenization import ENCODE_BYTES, shared_tokenizer
 from fitloom.llm.topics import with_topics, word_profiles
 from fitloom.workspace import materialize
@@ -40,8 +40,8 @@ def describe_documents(docs: DataFrame, tokenizer_path: str, n_topics: int, seed
 
     def measure(run: pa.RecordBatch) -> pa.RecordBatch:
         n_tokens = pa.array(tokenizer.encoder().encode(run["text"])[1] + 1, pa.int64())
-        counted = run.drop_columns("text").append_column("n_tokens", n_tokens)
-        return counted.append_column("profile", word_profiles(run["text"]))
+        profiles = pa.concat_arrays([word_profiles(part["text"]) for part in text_runs([run], SHORT_RUN_BYTES)])
+        return run.drop_columns("text").append_column("n_tokens", n_tokens).append_column("profile", profiles)
 
     texts = docs.selectExpr("bigint(doc_id)", "string(lang)", "string(source)", "coalesce(text, '') AS text")
     schema = "doc_id bigint, lang string, source string, n_tokens bigint, profile array<float>"
@@ -86,7 +86,7 @@ def mix_documents(
 def keep_drawn(docs: DataFrame, weighed: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is ``kept`` in what :func:`weigh_documents` made of a table that describes them.
 
-    No text is shuffled. Rows that share an id stay if any of them was drawn, and so do the rows without an id.
+    No text is shuffled. Rows that share an id stay if any of them was drawn, and null counts as an id.
     """
     docs = traceable(docs)
     return docs.where(has_listed_id(docs, materialize(weighed.where("kept").select("doc_id"))))

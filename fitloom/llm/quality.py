@@ -22,7 +22,7 @@ from fitloom.functions.runs import raw_bytes, run_numbers, run_places, sum_runs
 from fitloom.functions.tickets import ticket
 from fitloom.llm.bloom import without_ids
 from fitloom.llm.site_priors import with_site_priors
-from fitloom.llm.texts import identified_texts, map_texts, split_words
+from fitloom.llm.texts import SHORT_RUN_BYTES, identified_texts, map_texts, release_memory, split_words
 from fitloom.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ _N_REPETITION_FEATURES = 6
 N_FEATURES = 256 + _MAX_WORD_BYTES + _N_REPETITION_FEATURES
 
 _EXAMPLES = "doc_id bigint, label double, features array<float>"
+_JUDGED = "doc_id bigint, host bigint, path bigint, blank boolean, evidence double"
 _MAX_NEWTON_STEPS = 50
 
 
@@ -61,13 +62,12 @@ class QualityClassifier:
             features = to_vectors(text_features(run["text"]).astype(np.float32))
             return run.drop_columns("text").append_column("features", features)
 
-        measured = map_texts(texts.join(chosen, "doc_id"), measure, _EXAMPLES)
-        examples = measured.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-        outcomes = examples["label"].to_numpy()
+        measured = map_texts(texts.join(chosen, "doc_id"), measure, _EXAMPLES, SHORT_RUN_BYTES)
+        features, outcomes = _by_id(measured.dropDuplicates(["doc_id"]).toArrow())
+        release_memory()
         if not 0 < outcomes.sum() < len(outcomes):
             logger.warning("the labels do not show both good and bad documents, so none is rejected without a label")
             return cls(np.zeros(N_FEATURES), 0.0, 0.5, is_taught=False)
-        features = to_matrix(examples["features"].combine_chunks(), N_FEATURES)
         return cls(*_logistic_fit(features, outcomes, ridge), float(outcomes.mean()))
 
     def evidence(self, features: np.ndarray) -> np.ndarray:
@@ -101,7 +101,7 @@ def score_quality(
         return run.drop_columns("text").append_column("blank", blank).append_column("evidence", evidence)
 
     sites = identified_texts(docs, _site_key(host).alias("host"), _site_key(host, path).alias("path"))
-    judged = map_texts(sites, judge, "doc_id bigint, host bigint, path bigint, blank boolean, evidence double")
+    judged = map_texts(sites, judge, _JUDGED, SHORT_RUN_BYTES)
     belief = _posterior(F.lit(classifier.base_rate))
     outcomes = judged.join(_usable(labels), "doc_id", "left").withColumn("outcome", F.coalesce("label", belief))
 
@@ -154,21 +154,30 @@ def _codes(values: np.ndarray | pa.Array) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def _by_id(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features, still in single precision, and the labels, both in the order of the ids."""
+    order, features = np.argsort(examples["doc_id"].to_numpy()), np.empty((len(examples), N_FEATURES), np.float32)
+    chunks = examples["features"].chunks
+    for chunk, places in zip(chunks, np.split(np.argsort(order), np.cumsum(list(map(len, chunks))))):
+        features[places] = to_matrix(chunk, N_FEATURES)
+    return features, examples["label"].to_numpy()[order]
+
+
 def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, ridge: float) -> tuple[np.ndarray, float]:
     """Weights and intercept by Newton's method, with the step halved while it would raise the penalized loss."""
 
     def scores(model: np.ndarray) -> np.ndarray:
-        return features @ model[1:] + model[0]
+        return np.concatenate([features[rows] @ model[1:] for rows in slices]) + model[0]
 
     def loss(model: np.ndarray) -> float:
         return np.sum(np.logaddexp(0, scores(model)) - outcomes * scores(model)) + ridge / 2 * model @ model
 
-    model = np.zeros(1 + features.shape[1])
+    model, slices = np.zeros(1 + features.shape[1]), list(row_slices(len(features), features.shape[1]))
     for _ in range(_MAX_NEWTON_STEPS):
         beliefs = 0.5 + 0.5 * np.tanh(scores(model) / 2)
         gradient, curvature = ridge * model, ridge * np.eye(len(model))
-        for rows in row_slices(len(features), len(model)):
-            design = np.insert(features[rows], 0, 1.0, axis=1)
+        for rows in slices:
+            design = np.insert(features[rows].astype(np.float64), 0, 1.0, axis=1)
             gradient += design.T @ (beliefs - outcomes)[rows]
             design *= np.sqrt(beliefs * (1 - beliefs))[rows, None]
             curvature += design.T @ design

@@ -15,6 +15,9 @@ from fitloom.functions.runs import bounded_runs, sum_runs
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The amount of text for work that derives some tens of bytes from each one.
+SHORT_RUN_BYTES = 512 << 10
+
 _RUN_BYTES = 2 << 20
 _MIN_TEXT_BYTES = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
@@ -44,14 +47,18 @@ def map_texts(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in text_runs(batches, run_bytes):
             result = function(run)
-            # Arrow's allocator and the C library's both keep what was freed unless they are asked for it.
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            release_memory()
             yield result
 
     return texts.mapInArrow(apply, schema)
 
 
+def release_memory() -> None:
+    """Arrow's allocator and the C library's both keep what was freed unless they are asked for it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_runs(batches: Iterable[pa.RecordBatch], max_bytes: int = _RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs with nearly ``max_bytes`` of ``text``, which bounds what a task derives from one.
 

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fitloom.functions.runs import binary_column, bounded_runs, offsets_of, raw_bytes, run_places, sum_runs
+from fitloom.llm.texts import release_memory
 
 # The amount of text to hand to an encoder at once: more shares more look-ups, and takes more memory.
 ENCODE_BYTES = 3 << 20
@@ -45,7 +46,9 @@ def shared_tokenizer(spark: SparkSession, path: str, control_tokens: Sequence[st
     Those ``control_tokens`` that it lacks get the next free ids. Operators that ask for the same tokenizer get the
     same object, so that a worker holds it only once.
     """
-    return _shared(spark.sparkContext, Path(path).read_bytes(), tuple(control_tokens))
+    shared = _shared(spark.sparkContext, Path(path).read_bytes(), tuple(control_tokens))
+    release_memory()
+    return shared
 
 
 @lru_cache(maxsize=4)
