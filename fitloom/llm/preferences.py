@@ -48,7 +48,7 @@ class ChatTemplate:
         return self.before_role, self.before_text, self.end_of_turn, self.between_turns
 
     def segments(self, turns: Column) -> Column:
-        """The pieces of all turns in order: their ``text``, which ``marker`` each is or -1, and if it is ``trained``."""
+        """The pieces of all turns: their ``text``, which ``marker`` each is or -1, and if it is ``trained``."""
 
         def segment(content: Column | int, trained: Column | bool = False) -> Column:
             text, marker = (F.lit(self.markers[content]), content) if isinstance(content, int) else (content, -1)

@@ -3,8 +3,6 @@
 import re
 from collections import Counter, defaultdict
 
-import pytest
-
 from fitloom.llm import divergence, queries, queries_sql
 from fitloom.llm.divergence import source_divergence
 from fitloom.operators import side_tables
