@@ -41,9 +41,8 @@ class Passages(NamedTuple):
         is_last = (anchors == phrases) | (anchors != np.roll(anchors, -1))
 
         firsts, lasts = marked_runs(opens, is_last)
-        is_listed = np.searchsorted(crowded, anchors[firsts], "right") > np.searchsorted(crowded, anchors[firsts])
         is_crowded = np.zeros(len(opens), bool)
-        is_crowded[opens] = np.repeat(is_listed, lasts - firsts + 1)
+        is_crowded[opens] = np.repeat(is_among(anchors[firsts], crowded), lasts - firsts + 1)
         firsts, lasts = marked_runs(opens, is_last | is_crowded)
         keys = np.where(is_crowded[firsts], windows[firsts], anchors[firsts])
         return cls(keys, firsts, lasts, windows[firsts] + 2 * windows[lasts])
@@ -53,6 +52,16 @@ class Passages(NamedTuple):
         return self.lasts - self.firsts + 1
 
 
+def is_among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """For each key, whether it is in a sorted list."""
+    return np.searchsorted(listed, keys, "right") > np.searchsorted(listed, keys)
+
+
+def scrambled(numbers: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each 64-bit number, which spreads even those that come in regular steps."""
+    return _mixed(numbers.view(np.uint64), 0) >> 32
+
+
 def _over_next(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Each value combined with those after it, ``length`` in all, by doubling. The last ones wrap around."""
     covered = 1

@@ -7,6 +7,8 @@ content, and a passage meets the only one in which it can have a long factor:
 2. Of the passages that still have a new window, only the keys (see :mod:`fitloom.llm.anchors`) are shuffled. A passage
    with a key of its own has no long factor anywhere.
 3. The others are gathered by key into reference blocks, in the order of the corpus, and parsed there.
+4. A *hot* key, which countless runs have, is parsed in many parts first. Only the passages that are new in their part
+   meet in one block, so a text that is copied all over the corpus overfills no task.
 
 Hashes only decide where a passage goes. Whether words are removed is decided on the words, so the result is exact.
 """
@@ -14,13 +16,14 @@ Hashes only decide where a passage goes. Whether words are removed is decided on
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.functions.constants import evaluated_once
 from fitloom.functions.runs import (
     binary_column,
     bounded_runs,
@@ -31,7 +34,7 @@ from fitloom.functions.runs import (
     run_places,
     sum_runs,
 )
-from fitloom.llm.anchors import Passages
+from fitloom.llm.anchors import Passages, is_among, scrambled
 from fitloom.llm.lempel_ziv import repeated_windows
 from fitloom.llm.texts import identified_texts, map_texts, text_runs
 from fitloom.llm.words import Words, marked_runs, word_hashes
@@ -41,7 +44,9 @@ from fitloom.workspace import materialize, partition_count, shuffle_width
 _DOC = ["doc_id", "variant"]
 # A stretch of a text, in bytes.
 _SPAN = "doc_id bigint, variant int, start int, stop int"
-_FINDING = f"{_SPAN}, key bigint, settled boolean"
+# The part is 0 unless the key is hot.
+_FINDING = f"{_SPAN}, key bigint, part int, settled boolean"
+_PASSAGE = f"{_SPAN}, key bigint, part int, text binary"
 _RESULT = (
     "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<first_word: bigint, n_words: bigint>>, "
     "text string"
@@ -51,7 +56,9 @@ _BLOCK_BYTES, _BLOCK_WORDS = 1 << 20, 1 << 18
 _STRETCH_WINDOWS = 480
 # An anchor is crowded if this share of the documents has it in so many different passages.
 _SCOUTED_SHARE, _CROWD = 1 / 32, 8
-_MAX_CROWDED = 1 << 18
+# A key is hot if so many runs of those documents have it.
+_HOT_RUNS, _HOT_PARTS = 256, 1024
+_MAX_LISTED_KEYS = 1 << 18
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -70,34 +77,60 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         raise ValueError("a window needs at least two words")
     spark, texts = docs.sparkSession, identified_texts(docs).withColumn("variant", F.hash("text"))
     n_tasks = max(shuffle_width(spark), partition_count(texts))
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(texts, window))
+    listed = spark.sparkContext.broadcast(_scout(texts, window))
 
-    findings = map_texts(texts, lambda run: _parse_run(run, window, crowded.value), _FINDING)
-    shared = findings.repartition(n_tasks, "key").withColumn("n", F.count("*").over(Window.partitionBy("key")))
-    suspects = materialize(shared.where("settled OR n > 1").drop("n"))
+    findings = map_texts(texts, lambda run: _parse_run(run, window, *listed.value), _FINDING)
+    n_alike = F.count("*").over(Window.partitionBy("key", "part"))
+    shared = findings.repartition(n_tasks, "key", "part").withColumn("n", n_alike)
+    suspects = materialize(shared.where("settled OR part > 0 OR n > 1").drop("n"))
 
     # Both joins build on this one shuffle of the texts.
     by_doc = texts.repartition(n_tasks, *_DOC).hint("merge")
-    wanted = by_doc.join(_lists(suspects.where("NOT settled"), "key"), _DOC)
-    passages = wanted.mapInArrow(_cut_passages, f"{_SPAN}, key bigint, text binary")
-    blocks = passages.repartition(n_tasks, "key").sortWithinPartitions("key", *_DOC, "start")
-    spans = blocks.mapInArrow(partial(_parse_blocks, window=window), _SPAN)
-    spans = spans.union(suspects.where("settled").select(*spans.columns))
+    wanted = by_doc.join(_lists(suspects.where("NOT settled"), "key", "part"), _DOC)
+    passages = wanted.mapInArrow(_cut_passages, _PASSAGE).repartition(n_tasks, "key", "part")
+    spans = _repeated_spans(passages, window).union(suspects.where("settled").select(*_DOC, "start", "stop"))
+    if listed.value.hot.size:
+        # The filter must stay after the shuffle of the passages, which is then read twice but made once.
+        hot = passages.withColumn("is_hot", evaluated_once(F.col("part") > 0)).where("is_hot").drop("is_hot")
+        spans = spans.union(_repeated_spans(_open_passages(hot, window).repartition(n_tasks, "key"), window))
     return map_texts(by_doc.join(_lists(spans), _DOC, "left"), _remove_spans, _RESULT)
 
 
-def _crowded_anchors(texts: DataFrame, window: int) -> np.ndarray:
-    """The anchors that would overfill a block, sorted. They only balance the work: any list gives the same result."""
+class _Listed(NamedTuple):
+    """The anchors that would overfill a block and the keys that would overfill a task, both sorted."""
 
-    def passages_of(run: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(run["text"])
-        codes, distinct = words.coded()
-        passages = Passages.of(word_hashes(distinct)[codes], words.counts, window, np.zeros(0, np.int64))
-        return pa.record_batch({"key": passages.keys, "content": passages.contents})
+    crowded: np.ndarray
+    hot: np.ndarray
 
-    scouted = map_texts(texts.sample(_SCOUTED_SHARE, seed=0), passages_of, "key bigint, content bigint")
-    crowds = scouted.distinct().groupBy("key").count().where(F.col("count") >= _CROWD)
-    return np.sort(crowds.orderBy(F.desc("count")).limit(_MAX_CROWDED).toArrow()["key"].to_numpy())
+
+def _scout(texts: DataFrame, window: int) -> _Listed:
+    """What a sample shows to be frequent. That only balances the work: any lists give the same result."""
+
+    def frequent_keys(crowded: np.ndarray) -> pa.Table:
+        def passages_of(run: pa.RecordBatch) -> pa.RecordBatch:
+            words = Words(run["text"])
+            codes, distinct = words.coded()
+            passages = Passages.of(word_hashes(distinct)[codes], words.counts, window, crowded)
+            is_first = np.zeros(len(passages.keys), bool)
+            is_first[np.unique(passages.keys, return_index=True)[1]] = True
+            return pa.record_batch({"key": passages.keys, "content": passages.contents, "is_first": is_first})
+
+        scouted = map_texts(sample, passages_of, "key bigint, content bigint, is_first boolean")
+        crowding, heat = F.count_distinct("content") / _CROWD, F.count_if("is_first") / _HOT_RUNS
+        keys = scouted.groupBy("key").agg(crowding.alias("crowding"), heat.alias("heat"))
+        excess = F.greatest("crowding", "heat")
+        return keys.where(excess >= 1).orderBy(excess.desc()).limit(_MAX_LISTED_KEYS).toArrow()
+
+    def listed_for(measure: str, keys: pa.Table) -> np.ndarray:
+        return np.sort(keys["key"].to_numpy()[keys[measure].to_numpy() >= 1])
+
+    sample = texts.sample(_SCOUTED_SHARE, seed=0)
+    anchors = frequent_keys(np.zeros(0, np.int64))
+    crowded, hot = listed_for("crowding", anchors), listed_for("heat", anchors)
+    if np.isin(hot, crowded).any():
+        # The windows of a crowded anchor get keys of their own, of which any may still be hot.
+        hot = listed_for("heat", frequent_keys(crowded))
+    return _Listed(crowded, hot)
 
 
 def _lists(spans: DataFrame, *fields: str) -> DataFrame:
@@ -105,7 +138,7 @@ def _lists(spans: DataFrame, *fields: str) -> DataFrame:
     return spans.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "stop", *fields)).alias("spans"))
 
 
-def _parse_run(run: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.RecordBatch:
+def _parse_run(run: pa.RecordBatch, window: int, crowded: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
     """The spans that repeat within some documents, as ``settled``, and the passages that have a window left open."""
     docs = _without_repeats(run.sort_by([(name, "ascending") for name in _DOC]), _DOC)
     words = Words(docs["text"])
@@ -125,32 +158,54 @@ def _parse_run(run: pa.RecordBatch, window: int, crowded: np.ndarray) -> pa.Reco
     is_open = sum_runs(repeated[windows], passages.n_windows) < passages.n_windows
     left_open = _spans(docs, words, passages.firsts[is_open], passages.lasts[is_open], window)
     settled = _spans(docs, words, *marked_runs(repeated), window)
+    findings = pa.concat_batches([left_open, settled])
+    is_settled = np.arange(len(findings)) >= len(left_open)
+    salts = findings["doc_id"].to_numpy() ^ findings["variant"].to_numpy()
     # Settled spans only pass through the shuffle, under any keys that spread them.
-    keys = np.append(passages.keys[is_open], settled["doc_id"].to_numpy() ^ settled["variant"].to_numpy())
-    findings = pa.concat_batches([left_open, settled]).append_column("key", pa.array(keys))
-    return findings.append_column("settled", pa.array(np.arange(len(keys)) >= len(left_open)))
+    keys = np.append(passages.keys[is_open], salts[is_settled])
+    parts = np.where(is_among(keys, hot), 1 + scrambled(salts) % _HOT_PARTS, 0).astype(np.int32)
+    columns = [*findings.columns, keys, parts, is_settled]
+    return pa.record_batch(columns, [*findings.column_names, "key", "part", "settled"])
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in batches:
         (data, bounds), owners = raw_bytes(docs["text"]), run_numbers(docs["spans"].value_lengths().to_numpy())
-        starts, stops, keys = (field.to_numpy() for field in docs["spans"].flatten().flatten())
+        starts, stops, keys, parts = (field.to_numpy() for field in docs["spans"].flatten().flatten())
         for rows in bounded_runs(stops - starts, _BLOCK_BYTES):
             sizes = stops[rows] - starts[rows]
             text = binary_column(data[run_places(sizes, bounds[owners[rows]] + starts[rows])], offsets_of(sizes))
-            columns = [*docs.select(_DOC).take(owners[rows]).columns, starts[rows], stops[rows], keys[rows], text]
-            yield pa.record_batch(columns, [*_DOC, "start", "stop", "key", "text"])
+            fields = starts[rows], stops[rows], keys[rows], parts[rows]
+            columns = [*docs.select(_DOC).take(owners[rows]).columns, *fields, text]
+            yield pa.record_batch(columns, [*_DOC, "start", "stop", "key", "part", "text"])
+
+
+def _repeated_spans(passages: DataFrame, window: int) -> DataFrame:
+    """The spans that repeat an earlier passage of their partition."""
+    return _in_order(passages).mapInArrow(lambda batches: (spans for spans, _ in _parse_blocks(batches, window)), _SPAN)
+
+
+def _open_passages(passages: DataFrame, window: int) -> DataFrame:
+    """The passages that have a window which no earlier one of their partition has."""
+    in_order = _in_order(passages)
+    return in_order.mapInArrow(lambda batches: (new for _, new in _parse_blocks(batches, window)), _PASSAGE)
+
+
+def _in_order(passages: DataFrame) -> DataFrame:
+    """Parts of a key that share a partition are merged, since a block must hold them in the order of the corpus."""
+    return passages.sortWithinPartitions("key", *_DOC, "start")
 
 
-def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans of sorted passages. Of a key that outlasts a block, those with a new window carry over."""
+def _parse_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Each block's repeated spans, and its passages with a new window. Those of a key that outlasts it carry over."""
     carried = []
     for run in text_runs(batches, _BLOCK_BYTES):
         block = _without_repeats(pa.concat_batches([*carried, run]), [*_DOC, "start"])
         words, keys = Words(block["text"]), block["key"].to_numpy()
         repeated = repeated_windows(words.coded()[0], words.counts, window)
-        yield _spans(block, words, *marked_runs(repeated), window, block["start"].to_numpy())
-        carried = [block.filter((keys == keys[-1]) & (sum_runs(repeated, words.counts) <= words.counts - window))]
+        is_open = sum_runs(repeated, words.counts) <= words.counts - window
+        yield _spans(block, words, *marked_runs(repeated), window, block["start"].to_numpy()), block.filter(is_open)
+        carried = [block.filter(is_open & (keys == keys[-1]))]
 
 
 def _without_repeats(rows: pa.RecordBatch, identity: list[str]) -> pa.RecordBatch:

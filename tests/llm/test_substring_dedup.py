@@ -1,18 +1,21 @@
 """All texts here are made up for the tests."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from fitloom.llm import queries, queries_sql, substring_dedup
 from fitloom.llm.anchors import Passages
 from fitloom.llm.lempel_ziv import ReferenceBlock, repeated_windows
 from fitloom.llm.substring_dedup import remove_repeated_passages
+from fitloom.llm.texts import map_texts
 from fitloom.llm.words import Words, word_hashes
 from fitloom.sources.small_tables import small_table
 from fitloom.workspace import materialize
@@ -93,9 +96,10 @@ def test_the_query_matches_sql_and_shuffles_the_texts_once(spark, tables):
     assert len(re.findall(r"FileScan parquet \[[^]]*text", physical_plan(result).split("== Initial Plan ==")[0])) == 1
 
 
-@pytest.mark.parametrize("is_cramped", [False, True])
-def test_spliced_texts_despite_lost_tasks_tiny_blocks_and_crowded_anchors(spark, monkeypatch, is_cramped):
+@pytest.mark.parametrize(("is_cramped", "hot_runs"), [(False, 256), (True, 256), (True, 2)])
+def test_spliced_texts_despite_lost_tasks_tiny_blocks_and_crowded_anchors(spark, monkeypatch, is_cramped, hot_runs):
     cramped = {"_BLOCK_BYTES": 2000, "_BLOCK_WORDS": 300, "_STRETCH_WINDOWS": 9, "_SCOUTED_SHARE": 1.0, "_CROWD": 3}
+    monkeypatch.setattr(substring_dedup, "_HOT_RUNS", hot_runs)
     for name in cramped if is_cramped else ():
         monkeypatch.setattr(substring_dedup, name, cramped[name])
     random, stock = np.random.default_rng(0), prose(900, 0).split()
@@ -118,6 +122,28 @@ def test_a_phrase_in_every_document_overfills_no_task(spark):
     assert work["written"] < 6000 / 10 and work["most_fetched"] < work["shuffled"] / 7
 
 
+@pytest.mark.parametrize("is_surrounded", [False, True])
+def test_a_passage_in_every_run_of_documents_is_parsed_in_parts(spark, monkeypatch, is_surrounded):
+    monkeypatch.setattr(substring_dedup, "map_texts", partial(map_texts, run_bytes=1))
+    monkeypatch.setattr(substring_dedup, "_SCOUTED_SHARE", 0.1)
+    monkeypatch.setattr(substring_dedup, "_HOT_RUNS", 10)
+    own = F.col("id").cast("string") if is_surrounded else F.lit("")
+    text = F.concat_ws(" ", own, F.lit(prose(20, 0)), own)
+    docs = materialize(spark.range(0, 600 << 20, 1 << 20, 4).select(F.col("id").alias("doc_id"), text.alias("text")))
+    met = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def counted(batches, window, parse=substring_dedup._parse_blocks):
+        batches = list(batches)
+        met.add([sum(map(len, batches))])
+        return parse(batches, window)
+
+    monkeypatch.setattr(substring_dedup, "_parse_blocks", counted)
+    found = remove_repeated_passages(docs)
+    assert [row.n_removed for row in sorted(found.collect())] == [0] + [20] * 599
+    assert sum(met.value) >= 600 and max(met.value) < 600 / 4
+    assert len(re.findall("MapInArrow _cut_passages", physical_plan(found).split("== Initial Plan ==")[0])) == 1
+
+
 def test_odd_rows(odd_docs):
     assert_same_rows(remove_repeated_passages(odd_docs).collect(), brute_force(identified(odd_rows())))
 
