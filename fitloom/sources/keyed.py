@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.constants import constant
-from fitloom.operators import side_tables
 from fitloom.operators.key_ranges import RANGE, with_range
+from fitloom.operators.key_sets import KeySet
 from fitloom.sources.small_tables import small_table
 from fitloom.sources.storage import Storage, literal_path
 from fitloom.sources.versioned import Snapshots, VersionedTable
@@ -97,16 +97,15 @@ class KeyedVersion:
         rows = self._settled(buckets).withColumn("_version", F.lit(-1))
         if changed := [bucket for bucket in buckets if bucket.n_changes]:
             rows = rows.unionByName(self._pending(changed, self._changes).drop("bucket"))
-        found = rows.where(key.between(min(lows), max(highs))).join(_sent(keys, sum(counts)), self._key, "left_semi")
+        found = KeySet(keys, self._key, sum(counts)).matching(rows.where(key.between(min(lows), max(highs))))
         return self._newest(found)
 
     def _current(self, buckets: Sequence[_Bucket]) -> DataFrame:
         rows = self._settled([bucket for bucket in buckets if not bucket.n_changes])
         if changed := [bucket for bucket in buckets if bucket.n_changes]:
             changes = self._pending(changed, self._changes).drop("bucket")
-            keys = _sent(changes.select(self._key), sum(bucket.n_changes for bucket in changed))
-            rows = rows.unionByName(self._settled(changed).join(keys, self._key, "left_anti"))
-            rows = rows.unionByName(self._newest(changes))
+            replaced = KeySet(changes, self._key, sum(bucket.n_changes for bucket in changed))
+            rows = rows.unionByName(replaced.others(self._settled(changed))).unionByName(self._newest(changes))
         return rows
 
     def _settled(self, buckets: Sequence[_Bucket]) -> DataFrame:
@@ -231,8 +230,3 @@ def _split(firsts: list[int], sample: np.ndarray, samples_per_bucket: int) -> li
     ranges = np.split(sample, np.searchsorted(sample, firsts[1:]))
     parts = (np.array_split(keys, max(1, round(len(keys) / samples_per_bucket))) for keys in ranges)
     return sorted({*firsts, *(int(part[0]) for of_range in parts for part in of_range[1:])})
-
-
-def _sent(keys: DataFrame, n_keys: int) -> DataFrame:
-    """Integer keys for a join: broadcast if they are few enough, and otherwise without repeats that could skew it."""
-    return F.broadcast(keys) if n_keys <= side_tables.MAX_BROADCAST_ROWS else keys.distinct()
