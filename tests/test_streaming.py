@@ -233,10 +233,13 @@ def test_scattered_batches_write_a_small_multiple_of_their_rows_in_bounded_room(
 
 def test_scratch_tables_do_not_outlast_their_micro_batch(spark, running, output, scratch_folders):
     deliver = running(lambda stream, every: regression.learn_daily(stream, 2, Sgd(), output, every))
-    for message in messages(*random_problem(5, 3), [0, 1, 2, 0, 3]):
+    # The fourth message and the last one reopen a closed day.
+    days = [0, 1, 2, 0, *(3 + place // 9 for place in range(45)), 1]
+    for message in messages(*random_problem(50, 3), days):
         deliver([message])
         assert not scratch_folders()
-    assert regression.read_daily_history(spark, output).count() == 4
+    history = regression.read_daily_history(spark, output)
+    assert history.agg(F.count("*"), F.sum("batch_rows")).collect() == [(8, 50)]
 
 
 @pytest.mark.parametrize("max_model_values", [40, 1000])
