@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +17,7 @@ from fitloom.functions.matrices import to_matrix, to_vectors
 from fitloom.functions.runs import offsets_of
 from fitloom.operators.descent import Measurement
 from fitloom.operators.folds import vector_sum
+from fitloom.operators.point_sets import PointSet, packed_points
 from fitloom.operators.side_tables import in_pages
 from fitloom.operators.validation import required_examples
 from fitloom.sources.small_tables import parsed_schema, small_table
@@ -40,11 +42,14 @@ class BlockLoss:
     gradient: BlockFunction
     per_block: bool = False
 
-    def __call__(self, blocks: DataFrame, weights: np.ndarray, few_tasks: bool = False) -> Measurement:
+    def __call__(self, blocks: DataFrame | PointSet, weights: np.ndarray, few_tasks: bool = False) -> Measurement:
         """Measure weights, or a stack of them, in one pass over validated blocks.
 
-        The sums of ``few_tasks`` are added up right here, which saves a shuffle.
+        The sums of ``few_tasks`` are added up right here, which saves a shuffle. A loss that is a sum over rows also
+        takes :func:`packed_examples`.
         """
+        if isinstance(blocks, PointSet):
+            return self._on_packed(blocks, weights)
         cost, gradient, per_block = self.cost, self.gradient, self.per_block
         stack = np.atleast_2d(weights)
         n_sums = 1 + len(stack) + stack.size
@@ -64,8 +69,28 @@ class BlockLoss:
         parts = blocks.mapInArrow(add_up, parsed_schema("total array<double>"))
         parts = parts if few_tasks else vector_sum(parts, "total", n_sums)
         total = sum((np.array(row.total) for row in parts.collect()), np.zeros(n_sums))
-        sums = total[1:].reshape(*np.shape(weights)[:-1], -1)
-        return Measurement(int(total[0]), sums[..., 0] / max(1, total[0]), sums[..., 1:])
+        return _measurement(total[0], total[1:], weights)
+
+    def _on_packed(self, examples: PointSet, weights: np.ndarray) -> Measurement:
+        cost, gradient, stack = self.cost, self.gradient, np.atleast_2d(weights)
+        shape = len(stack), 2 + stack.shape[1]
+
+        def block_sums(block: np.ndarray) -> np.ndarray:
+            targets, features, sums = block[:, 0], block[:, 1:], np.empty(shape)
+            with np.errstate(all="ignore"):
+                for model, own in zip(stack, sums):
+                    own[:2] = len(block), cost(targets, features, model)
+                    own[2:] = gradient(targets, features, model)
+            return sums
+
+        total = examples.add_up(block_sums, shape)
+        return _measurement(total[0, 0], total[:, 1:], weights)
+
+
+def packed_examples(examples: DataFrame, width: int) -> AbstractContextManager[PointSet]:
+    """Cache validated examples for many passes: as raw bytes, each with its target in front of its features."""
+    rows = required_examples(examples.select("target", "features"), width)
+    return packed_points(rows.selectExpr("concat(array(target), features) AS features"), 1 + width)
 
 
 def huber_block_loss(threshold: float = 1.0) -> BlockLoss:
@@ -153,6 +178,12 @@ def check_gradients(
     )
 
 
+def _measurement(count: float, sums: np.ndarray, weights: np.ndarray) -> Measurement:
+    """From the summed cost and gradient of each of the weights."""
+    sums = sums.reshape(*np.shape(weights)[:-1], -1)
+    return Measurement(int(count), sums[..., 0] / max(1, count), sums[..., 1:])
+
+
 def _handed_over(blocks: pa.RecordBatch, width: int, per_block: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sizes, targets = blocks["targets"].value_lengths(), blocks["targets"].flatten()
     if sizes.null_count or targets.null_count or sizes != blocks["features"].value_lengths():

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.functions.matrices import row_slices, to_vectors
-from fitloom.operators.block_losses import BlockLoss, squared_block_loss
+from fitloom.operators.block_losses import BlockLoss, packed_examples, squared_block_loss
 from fitloom.operators.blocks import gather_blocks, unpack_blocks
 from fitloom.operators.descent import (
     HISTORY_SCHEMA,
@@ -163,6 +163,12 @@ def objective_of(
         return
 
     loss = loss or squared_block_loss()
+    if isinstance(loss, BlockLoss) and not (loss.per_block or batches or _holds_blocks(data)):
+        with packed_examples(data, width) as packed:
+            on_all_rows = _remembering(partial(loss, packed))
+            yield lambda weights, step: on_all_rows(weights)
+        return
+
     with cached(_layout(data, width)) as table:
         n_values = F.sum(F.array_size("targets") if _holds_blocks(table) else F.lit(1)) * width
         n_calls = F.count("*") * int(isinstance(loss, BlockLoss) and loss.per_block)
@@ -203,14 +209,11 @@ def _from_batch_moments(batches: Batches, width: int, steps: int) -> Objective:
 def _from_scans(
     table: DataFrame, batches: Batches | None, steps: int, measure: Callable[[DataFrame, np.ndarray], Measurement]
 ) -> Objective:
-    # Without mini-batches, the same weights are often measured twice in a row: as step 0 and as step 1, for one.
-    @lru_cache(maxsize=1)
-    def on_all_rows(weights: tuple[float, ...], shape: tuple[int, ...]) -> Measurement:
-        return measure(table, np.reshape(weights, shape))
+    on_all_rows = _remembering(partial(measure, table))
 
     def objective(weights: np.ndarray, step: int) -> Measurement:
         if batches is None or step == 0:
-            return on_all_rows(tuple(weights.flat), weights.shape)
+            return on_all_rows(weights)
         first = step - step % batches.steps_per_pass
         batches.settle(range(first, min(first + batches.steps_per_pass, steps + 1)))
         return measure(table.where(batches.condition(step)), weights)
@@ -218,6 +221,12 @@ def _from_scans(
     return objective
 
 
+def _remembering(measure: Callable[[np.ndarray], Measurement]) -> Callable[[np.ndarray], Measurement]:
+    """On all rows, the same weights are often measured twice in a row: as step 0 and as step 1, for one."""
+    remembered = lru_cache(maxsize=1)(lambda values, shape: measure(np.reshape(values, shape)))
+    return lambda weights: remembered(tuple(weights.flat), weights.shape)
+
+
 def _layout(data: DataFrame | Batches, width: int) -> DataFrame:
     """What to cache for repeated passes: blocks if small ones are drawn whole, and otherwise the rows as they are."""
     if not isinstance(data, Batches):
