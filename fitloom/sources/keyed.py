@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
-from operator import attrgetter
+from functools import reduce
+from heapq import nlargest
+from itertools import groupby, pairwise
+from operator import attrgetter, or_
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.constants import constant
@@ -32,6 +34,8 @@ _MAX_BUCKETS = 1 << 16
 _SAMPLES_PER_BUCKET = 32
 # Once this many folders of changes are of the same order of size, they become one.
 _FOLDERS_PER_MERGE = 8
+# A look-up tells the scan this many ranges of keys at most, since every row that is read gets tested against them.
+_MAX_SCAN_RANGES = 32
 _MANIFEST = (
     "buckets array<struct<first_key: bigint, folder: string, n_rows: bigint, n_changes: bigint, changed_from: bigint>>,"
     "changes array<struct<folder: string, n_rows: bigint, newest: bigint>>"
@@ -86,19 +90,24 @@ class KeyedVersion:
         """All current rows. Buckets without changes are a plain scan."""
         return self._current(self._buckets)
 
-    def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows with the keys of ``wanted``. Only their buckets are read, and only those rows are merged."""
+    def look_up(self, wanted: DataFrame, condition: Column | str = "true") -> DataFrame:
+        """The current rows with the keys of ``wanted`` that meet a ``condition``. Only those keys' rows are merged.
+
+        Only their buckets are opened, and since those are sorted, Parquet skips the pages in the widest gaps between
+        one bucket's wanted keys and the next one's. It also skips what its statistics rule out for the ``condition``.
+        """
         keys, key = wanted.select(self._key), F.col(self._key)
         extents = self._routed(keys).groupBy("bucket").agg(F.count("*"), F.min(key), F.max(key)).collect()
         if not extents:
             return self._settled([])
         touched, counts, lows, highs = zip(*extents)
         buckets = list(map({bucket.first_key: bucket for bucket in self._buckets}.get, touched))
-        rows = self._settled(buckets).withColumn("_version", F.lit(-1))
+        # A change that fails the condition still supersedes older rows, so changes are filtered only after the merge.
+        rows = self._settled(buckets).where(condition).withColumn("_version", F.lit(-1))
         if changed := [bucket for bucket in buckets if bucket.n_changes]:
             rows = rows.unionByName(self._pending(changed, self._changes).drop("bucket"))
-        found = KeySet(keys, self._key, sum(counts)).matching(rows.where(key.between(min(lows), max(highs))))
-        return self._newest(found)
+        found = KeySet(keys, self._key, sum(counts)).matching(rows.where(_covering(key, sorted(lows), sorted(highs))))
+        return self._newest(found).where(condition)
 
     def _current(self, buckets: Sequence[_Bucket]) -> DataFrame:
         rows = self._settled([bucket for bucket in buckets if not bucket.n_changes])
@@ -225,6 +234,13 @@ def _with_bucket(rows: DataFrame, key: str, firsts: list[int]) -> DataFrame:
     return with_range(rows, key, firsts[1:]).withColumn("bucket", F.get(constant(firsts, "array<bigint>"), RANGE))
 
 
+def _covering(key: Column, lows: list[int], highs: list[int]) -> Column:
+    """True for the keys in some disjoint ascending ranges. If they are too many, the narrowest gaps are included."""
+    gaps = nlargest(_MAX_SCAN_RANGES - 1, range(1, len(lows)), key=lambda place: lows[place] - highs[place - 1])
+    bounds = pairwise([0, *sorted(gaps), len(lows)])
+    return reduce(or_, (key.between(lows[start], highs[stop - 1]) for start, stop in bounds))
+
+
 def _split(firsts: list[int], sample: np.ndarray, samples_per_bucket: int) -> list[int]:
     """The first keys of some ranges, and of the even parts into which a sorted sample of their keys divides them."""
     ranges = np.split(sample, np.searchsorted(sample, firsts[1:]))

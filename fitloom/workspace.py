@@ -19,6 +19,7 @@ from fitloom.sources.storage import Storage
 MAX_TASKS = 200_000
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_VALUES_PER_TASK = 1 << 20
 _FEW_TASKS = 200
 _SMALL_ROW_GROUPS = {
@@ -79,6 +80,15 @@ def materialize(df: DataFrame, large_rows: bool = False) -> DataFrame:
     return _stored_in(scratch_folder(df.sparkSession), df, large_rows)
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """:func:`materialize`, after which Spark gives back the disk that the shuffles behind the table took.
+
+    Left alone, it does so only after some later garbage collection, so a job's phases may all take room at once.
+    """
+    with _setting(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return materialize(df)
+
+
 class RollingTable:
     """A scratch table that a loop stores anew in every turn, and of which only the newest copy takes room."""
 
@@ -133,19 +143,26 @@ def tasks_for_bytes(spark: SparkSession, n_bytes: int) -> int:
 
 def partition_count(df: DataFrame) -> int:
     """How many tasks will produce ``df``, unless Spark merges small ones. Its shuffles are planned but not run."""
-    settings = df.sparkSession.conf
-    chosen = settings.get(_ADAPTIVE, None)
-    if chosen == "false":
-        return df.select(F.lit(0)).rdd.getNumPartitions()
     # An adaptive plan would run its shuffles to answer, and again when the table is used.
-    settings.set(_ADAPTIVE, "false")
+    with _setting(df.sparkSession, _ADAPTIVE, "false"):
+        return df.select(F.lit(0)).rdd.getNumPartitions()
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session a value for the length of a block."""
+    chosen = spark.conf.get(name, None)
+    if chosen == value:
+        yield
+        return
+    spark.conf.set(name, value)
     try:
-        return partition_count(df)
+        yield
     finally:
         if chosen is None:
-            settings.unset(_ADAPTIVE)
+            spark.conf.unset(name)
         else:
-            settings.set(_ADAPTIVE, chosen)
+            spark.conf.set(name, chosen)
 
 
 def _stored_in(folder: str, df: DataFrame, large_rows: bool = False) -> DataFrame:
