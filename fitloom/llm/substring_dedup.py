@@ -38,7 +38,7 @@ from fitloom.llm.anchors import Passages, is_among, scrambled
 from fitloom.llm.lempel_ziv import repeated_windows
 from fitloom.llm.texts import identified_texts, map_texts, text_runs
 from fitloom.llm.words import Words, marked_runs, word_hashes
-from fitloom.workspace import materialize, partition_count, shuffle_width
+from fitloom.workspace import materialize_and_release, partition_count, shuffle_width
 
 # What identifies and orders a document. The variant tells apart texts that share an id.
 _DOC = ["doc_id", "variant"]
@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     findings = map_texts(texts, lambda run: _parse_run(run, window, *listed.value), _FINDING)
     n_alike = F.count("*").over(Window.partitionBy("key", "part"))
     shared = findings.repartition(n_tasks, "key", "part").withColumn("n", n_alike)
-    suspects = materialize(shared.where("settled OR part > 0 OR n > 1").drop("n"))
+    suspects = materialize_and_release(shared.where("settled OR part > 0 OR n > 1").drop("n"))
 
     # Both joins build on this one shuffle of the texts.
     by_doc = texts.repartition(n_tasks, *_DOC).hint("merge")
