@@ -17,10 +17,10 @@ _VERSION_COLUMNS = ["example_id", "recorded_at", "message_id"]
 class PredictionTable:
     """Each model's prediction for the current version of every example, for raw examples with ``width`` features.
 
-    A merge reads the versions in the ranges of ``example_id`` that its messages touch, and appends the predictions
-    that change, so what it writes follows the batch, not the table. An example that a message has touched also has one
-    row without a model, which records its version. That is all a deleted one keeps, so an older message cannot bring
-    it back.
+    A merge appends the predictions that change, so what it writes follows the batch, not the table. An example that a
+    message has touched also has one row without a model, which records its version. That is all a deleted one keeps,
+    so an older message cannot bring it back. A merge asks only for those rows, and skips the files without any: however
+    its ids are scattered, it scans what the feed has changed or compacted, and none of the table as it was loaded.
     """
 
     def __init__(self, folder: str, models: DataFrame, width: int):
@@ -37,7 +37,7 @@ class PredictionTable:
     def merge(self, feed: DataFrame) -> bool:
         """Insert, replace and delete as the feed's newer messages say; false, and no write, if there are none."""
         before = self._table.at()
-        known = before.look_up(feed).where(F.isnull("model_id")).select(*_VERSION_COLUMNS)
+        known = before.look_up(feed, F.isnull("model_id")).select(*_VERSION_COLUMNS)
         with scratch_scope(feed.sparkSession):
             messages = feed.select(*_VERSION_COLUMNS, "withdrawn", "features")
             newer = materialize(replacements(known, messages).select("new.*"))

@@ -237,6 +237,13 @@ def test_a_small_merge_reads_one_bucket_and_writes_only_its_own_rows(spark, pred
         assert work["written"] == 4 and work["read"] < 400
 
 
+def test_a_merge_that_touches_every_bucket_scans_none_of_the_loaded_rows(spark, predictions_in_30_buckets):
+    with measured_work(spark) as work:
+        assert predictions_in_30_buckets.merge(corrections(spark, 0, range(0, 3000, 50)))
+    # The table has 6,000 rows. What is read is the batch's own 60 messages and 180 new rows.
+    assert work["read"] < 600
+
+
 def test_merges_with_more_keys_than_buckets_write_a_small_multiple_of_their_rows(spark, predictions_in_30_buckets):
     with measured_work(spark) as work:
         for number in range(20):
