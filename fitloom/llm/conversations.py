@@ -1,4 +1,4 @@
-"""Gathering turns into conversations, in rows of bounded size however many turns share a ``conv_id``."""
+"""Gathering turns into conversations, in rows of bounded size however much is said under one ``conv_id``."""
 
 from __future__ import annotations
 
@@ -14,32 +14,43 @@ from fitloom.workspace import materialize
 _SORTED_CHARACTERS = 32
 
 
-def collect_conversations(turns: DataFrame, turns_per_part: int = 4096) -> DataFrame:
+def collect_conversations(turns: DataFrame, turns_per_part: int = 4096, part_bytes: int = 8 << 20) -> DataFrame:
     """Each ``conv_id`` with its ``turns`` as ``(role, text)`` in order, its ``part`` from 0, and its ``n_parts``.
 
-    A conversation is one row unless it has more than ``turns_per_part`` turns. A longer one is numbered across many
-    tasks and cut into consecutive parts, of which only the last is not full.
+    A part has ``turns_per_part`` slots, which share its ``part_bytes`` evenly, and a turn takes as many as its role and
+    text need, at least one. A conversation that fits is one row. A longer one is numbered across many tasks and cut
+    into consecutive parts. No turn is ever cut, so a part may exceed its bytes, but only by its last turn.
 
     Repeated rows count once. Turns without a number come last, and ties go by role and text. Turns without a
     ``conv_id`` belong to no conversation and are left out, and no turns give no rows.
     """
-    if turns_per_part < 1:
+    if min(turns_per_part, part_bytes) < 1:
         raise ValueError("a part needs room for at least one turn")
     turns = turns.where(F.col("conv_id").isNotNull()).select("conv_id", "turn", "role", "text")
-    lengthy = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    slots = _slots(turns_per_part, part_bytes)
+    sizes = turns.groupBy("conv_id").agg(F.sum(slots).alias("n_slots"))
+    lengthy = materialize(sizes.where(F.col("n_slots") > turns_per_part))
     parted = turns.selectExpr("*", "0L AS part", "1L AS n_parts")
     if not lengthy.isEmpty():
         lengthy = broadcast_if_small(lengthy)
-        cut = _in_parts(turns.join(lengthy, "conv_id", "left_semi"), turns_per_part)
+        cut = _in_parts(turns.join(lengthy, "conv_id", "left_semi"), slots, turns_per_part)
         parted = parted.join(lengthy, "conv_id", "left_anti").unionByName(cut)
     in_order = F.sort_array(F.collect_set(F.struct(*_order(), F.struct("role", "text").alias("said"))))
     gathered = parted.groupBy("conv_id", "part", "n_parts").agg(in_order["said"].alias("turns"))
     return gathered.select("conv_id", "turns", "part", "n_parts")
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    numbered = materialize(KeyRanges(materialize(turns.distinct()), "conv_id", *_order()).numbered("number"))
-    n_parts = F.ceil(F.count("*") / turns_per_part).alias("n_parts")
+def _slots(turns_per_part: int, part_bytes: int) -> Column:
+    """The slots that a turn takes. They are a whole part's at most, so that no part stays empty."""
+    n_bytes = sum(F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in ("role", "text"))
+    return F.least(F.greatest(F.ceil(n_bytes * turns_per_part / part_bytes), F.lit(1)), F.lit(turns_per_part))
+
+
+def _in_parts(turns: DataFrame, slots: Column, turns_per_part: int) -> DataFrame:
+    """Each distinct turn with the ``part`` in which its first slot lies."""
+    sized = materialize(turns.distinct().withColumn("slots", slots))
+    numbered = materialize(KeyRanges(sized, "conv_id", *_order(), weight="slots").numbered("number"))
+    n_parts = F.expr(f"(max(number) - min(number)) div {turns_per_part} + 1").alias("n_parts")
     extents = numbered.groupBy("conv_id").agg(F.min("number").alias("start"), n_parts)
     part = F.expr(f"(number - start) div {turns_per_part}").alias("part")
     return spread_join(numbered, extents, "conv_id", "number").select(*turns.columns, part, "n_parts")
