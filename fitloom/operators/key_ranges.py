@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -132,6 +133,11 @@ class KeyRanges:
         return [cut for (cut,) in in_order.select("cut").take(2 * n_cuts // stride)]
 
 
+def is_working_column(name: str) -> bool:
+    """Whether :class:`KeyRanges` would overwrite a column of this name with one of its own."""
+    return re.fullmatch(rf"{RANGE}|_cut|_key\d+", name, re.IGNORECASE) is not None
+
+
 def with_range(rows: DataFrame, key: str, cuts: Sequence[int]) -> DataFrame:
     """Add ``RANGE``, the number of the ascending ``cuts`` that an integer ``key`` has reached."""
     return _route(rows, {key: False}, [json.dumps({key: cut}) for cut in cuts])

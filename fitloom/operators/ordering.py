@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.operators.key_ranges import Descending, KeyRanges, SortKey, key_value, sort_order
+from fitloom.functions.vectors import quoted
+from fitloom.operators.key_ranges import Descending, KeyRanges, SortKey, is_working_column, key_value, sort_order
 from fitloom.operators.side_tables import broadcast_if_small
 from fitloom.workspace import materialize, shuffle_width
 
@@ -16,8 +17,17 @@ _MAX_TOP_ROWS = 10_000
 
 
 def row_index(df: DataFrame, *keys: SortKey, name: str = "row_idx") -> DataFrame:
-    """Add each row's gap-free, 0-based, 64-bit position in the order of a unique key. Costs one shuffle."""
-    return KeyRanges(df, *keys).numbered(name)
+    """Add each row's gap-free, 0-based, 64-bit position in the order of a unique key. Costs one shuffle.
+
+    A column called ``name`` is replaced, and all others are carried along, whatever they are called.
+    """
+    if not any(map(is_working_column, [*df.columns, name])):
+        return KeyRanges(df, *keys).numbered(name)
+    named = {f"key{place}": key for place, key in enumerate(keys)}
+    row = F.struct(*map(quoted, df.drop(name).columns)).alias("row")
+    wrapped = df.select(row, *(key_value(key).alias(alias) for alias, key in named.items()))
+    order = (Descending(alias) if isinstance(key, Descending) else alias for alias, key in named.items())
+    return KeyRanges(wrapped, *order).numbered("position").select("row.*", F.col("position").alias(name))
 
 
 def sort_by(

@@ -81,6 +81,13 @@ def test_row_index_shuffles_once(spark):
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
 
 
+def test_columns_of_any_name_survive_a_sort(spark):
+    rows = spark.range(9).selectExpr("id % 3 AS _RANGE", "id AS _key0", "'x' AS _cut", "-id AS `a.b`", "0 AS _key1")
+    result = sort_by(rows, "_RANGE", "_key0", descending=True, name="_key1")
+    assert result.columns == rows.columns
+    assert result.collect() == [(n % 3, n, "x", -n, place) for place, n in enumerate([2, 5, 8, 1, 4, 7, 0, 3, 6])]
+
+
 def test_row_index_survives_lost_tasks(shuffled):
     undisturbed = row_index(shuffled, "sparse_id").collect()
     assert_same_rows(row_index(failing_once(shuffled), "sparse_id").collect(), undisturbed)
