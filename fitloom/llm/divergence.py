@@ -45,9 +45,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, n_terms: int = 10) ->
 
     A null text, language or source is the empty one. A source without any term is still compared, and if its language
     keeps none, all values are 0. Every row counts as a document, a repeated one and one without an id too. Other
-    columns are ignored, and no documents give no rows.
+    columns are ignored, bytes that are not valid UTF-8 are kept as they are, and no documents give no rows.
     """
-    texts = docs.selectExpr("string(lang)", "string(source)", "text").fillna("")
+    texts = docs.selectExpr("string(lang)", "string(source)", "string(text)").fillna("")
     counts = materialize(_kept_counts(texts, min_docs))
     groups = materialize(_groups(texts, counts))
     shares = look_up(counts, groups, "group", "term").withColumn("p", _share("count", "n_in_group"))
@@ -76,18 +76,18 @@ def term_counts(texts: DataFrame) -> DataFrame:
         yield from _drained(tallies)
 
     use_small_batches(texts.sparkSession)
-    as_bytes = texts.select("lang", "source", F.col("text").cast("binary"))
+    as_bytes = texts.selectExpr("binary(lang)", "binary(source)", "binary(text)")
     return as_bytes.mapInArrow(count, "lang string, source string, term string, count bigint, n_docs bigint")
 
 
-def _drained(tallies: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+def _drained(tallies: dict[tuple[bytes, bytes], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
     while tallies:
         (lang, source), (counts, n_docs) = tallies.popitem()
         # Both counters have met the terms in the same order.
         yield pa.record_batch(
             {
-                "lang": pa.repeat(lang, len(counts)),
-                "source": pa.repeat(source, len(counts)),
+                "lang": pa.repeat(lang, len(counts)).view(pa.string()),
+                "source": pa.repeat(source, len(counts)).view(pa.string()),
                 "term": pa.array(list(counts), pa.binary()).view(pa.string()),
                 "count": np.fromiter(counts.values(), np.int64),
                 "n_docs": np.fromiter(n_docs.values(), np.int64),

@@ -79,5 +79,19 @@ def test_odd_rows(odd_docs):
     assert_same_rows(source_divergence(odd_docs, min_docs=2).collect(), brute_force(odd_rows(), 2))
 
 
+def test_columns_of_nothing_but_nulls(spark):
+    docs = spark.range(0, 2, 1, 1).selectExpr("NULL AS text", "NULL AS lang", "id AS source")
+    assert sorted(source_divergence(docs).collect()) == [("", "0", "pair", "1", 0, 1), ("", "1", "pair", "0", 0, 1)]
+
+
+def test_sources_and_terms_that_are_not_valid_utf8_stay_apart(spark):
+    # These bytes are corrupted on purpose, and stand where "x" and "y" do in the expected rows.
+    rows, letters = [(b"a \xfe \xfe", b"\xfe"), (b"a \xff", b"\xff")], bytes.maketrans(b"\xfe\xff", b"xy")
+    docs = small_table(spark, rows, "text binary, source binary").selectExpr("*", "'l' AS lang")
+    found = source_divergence(docs, 1).selectExpr("lang", "binary(source)", "part", "binary(item)", "value", "rank")
+    readable = [[v.translate(letters).decode() if isinstance(v, bytes) else v for v in row] for row in found.collect()]
+    assert_same_rows(readable, brute_force([(0, "a x x", "l", "x"), (1, "a y", "l", "y")], 1))
+
+
 def test_no_documents(no_docs):
     assert source_divergence(no_docs).collect() == []
